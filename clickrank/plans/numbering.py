@@ -28,7 +28,7 @@ def number_rows(
     rank = F.monotonically_increasing_id() % 2**ROW_IN_TASK_BITS
     # Range bounds come from a sample, so the slices are fixed before they are counted.
     ranked = pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_rank": rank}))
-    return _shift(ranked, ranked.groupBy(*within, "_slice").count(), into)
+    return _shift(ranked, ranked.groupBy(*within, "_slice").agg(F.count("*"), F.min("_rank")), into)
 
 
 def number_by_hash(
@@ -39,17 +39,18 @@ def number_by_hash(
     sliced = rows.withColumn("_slice", F.shiftright(hash_column, 64 - bits))
     in_slice = Window.partitionBy(*within, "_slice").orderBy(hash_column, *ties)
     ranked = sliced.withColumn("_rank", F.row_number().over(in_slice) - 1)
-    return _shift(ranked, sliced.groupBy(*within, "_slice").count(), into)
+    return _shift(ranked, sliced.groupBy(*within, "_slice").agg(F.count("*"), F.lit(0)), into)
 
 
-def _shift(ranked: DataFrame, slice_sizes: DataFrame, into: str) -> DataFrame:
-    keys = slice_sizes.columns[:-1]
+def _shift(ranked: DataFrame, slices: DataFrame, into: str) -> DataFrame:
+    """``slices`` has the group and number of each slice, then its size and its first rank."""
+    keys = slices.columns[:-2]
     seen: Counter = Counter()
     starts = []
-    for *group, slice_no, size in sorted(slice_sizes.collect(), key=lambda row: row["_slice"]):
-        starts.append((*group, slice_no, seen[tuple(group)]))
+    for *group, slice_no, size, first in sorted(slices.collect(), key=lambda row: row["_slice"]):
+        starts.append((*group, slice_no, seen[tuple(group)] - first))
         seen[tuple(group)] += size
-    schema = slice_sizes.withColumnRenamed("count", "_start").schema.toDDL()
+    schema = f"{slices.select(*keys).schema.toDDL()}, _start bigint"
     return (
         ranked.join(F.broadcast(small_table(ranked.sparkSession, starts, schema)), keys)
         .withColumn(into, F.col("_start") + F.col("_rank"))
