@@ -58,6 +58,12 @@ def floored_norm(vector: Column) -> Column:
     return F.sqrt(dot(vector, vector)) + NORM_FLOOR
 
 
+def unit_length(vector: Column) -> Column:
+    """The vector divided by its :func:`floored_norm`, so that inner products are cosines."""
+    norms = F.array_repeat(floored_norm(vector), F.size(vector))
+    return F.zip_with(vector, norms, lambda value, norm: value / norm)
+
+
 def largest_magnitude(vector: Column) -> Column:
     """The largest absolute value of a vector."""
     return F.greatest(F.array_max(vector), -F.array_min(vector)).cast("double")

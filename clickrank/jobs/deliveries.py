@@ -48,22 +48,20 @@ def replace_stored_split(
     Splits that the store does not have yet are first filled from the data folder.
     """
     data, store = Dataset(spark, data_dir), Dataset.for_output(spark, store_dir, "store")
-    readers = {"news": Dataset.news, "behaviors": Dataset.behaviors}
-    lacking = [name for name in SPLITS if not all(store.has(table, name) for table in readers)]
-    store_splits(store, lacking, lambda name, table: split_lists(readers[table](data, name)))
+    id_columns = {"news": "id", "behaviors": "user_id"}
+    lacking = [name for name in SPLITS if not all(store.has(table, name) for table in id_columns)]
+    store_splits(store, lacking, lambda name, table: split_lists(data.lines(table, name)))
     delivery = data.table("delivery_lines").where(F.col("split") == split)
     store_splits(store, [split], lambda _, table: delivered(delivery, table))
 
     ids = union(
-        readers[table](store).select("split", F.lit(table), column, F.lit(True)).toDF(
-            "split", "table_name", "id", "stored"
-        )
-        for table, column in (("news", "id"), ("behaviors", "user_id"))
+        store.lines(table).selectExpr("line_no", "split", f"'{table}' table_name", f"{column} id")
+        for table, column in id_columns.items()
     )
     return (
-        union([ids, combinations(spark, split=SPLITS, table_name=readers)])
+        union([ids, combinations(spark, split=SPLITS, table_name=id_columns)])
         .groupBy("split", "table_name")
-        .agg(F.count("stored").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
+        .agg(F.count("line_no").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
     )
 
 

@@ -202,9 +202,9 @@ def _usable_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _side_by_side(data: Dataset, split: str, models: Mapping[str, registry.Model]) -> DataFrame:
     """The split's articles labelled 0 or 1, with a column of scores for each model."""
-    news = data.news(split, spread=True)
+    news = data.news(split)
     scorers = together(data.spark, *(partial(model.scorer, news) for model in models.values()))
-    log = data.behaviors(split, spread=True)
+    log = data.behaviors(split)
     return score_shown(log, dict(zip(models, scorers)), shown=Shown.BINARY)
 
 

@@ -16,13 +16,13 @@ from clickrank.sources.schemas import LIST_FIELDS
 
 def normalize_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every line's history and impressions, text or arrays, into clean arrays."""
-    log = Dataset(spark, data_dir).behaviors(spread=True)
+    log = Dataset(spark, data_dir).behaviors()
     return impressions.normalize_lists(log.select("line_no", *LIST_FIELDS))
 
 
 def parse_shown_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the log into one row per labelled article shown."""
-    log = Dataset(spark, data_dir).behaviors(spread=True)
+    log = Dataset(spark, data_dir).behaviors()
     shown = impressions.shown_items(log, "line_no", "split", "user_id")
     return shown.select("line_no", "pos", "split", "user_id", "item_id", "label")
 
@@ -31,7 +31,7 @@ def rejected_shown_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the impression elements that sample building skips, each with its reason."""
-    rejected = impressions.rejected_elements(Dataset(spark, data_dir).behaviors(spread=True))
+    rejected = impressions.rejected_elements(Dataset(spark, data_dir).behaviors())
     return Dataset.for_output(spark, output_dir, "rejected").write("rejected_items", rejected)
 
 
@@ -53,14 +53,14 @@ def fit_vocabulary(
 
 def fit_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the train split's users and items dense numbers in text order."""
-    return dictionaries.fit_id_dictionaries(Dataset(spark, data_dir).behaviors("train", spread=True))
+    return dictionaries.fit_id_dictionaries(Dataset(spark, data_dir).behaviors("train"))
 
 
 def encode_titles(spark: SparkSession, data_dir: str, title_len: int = TITLE_LEN) -> DataFrame:
     """Encode every split's articles with the train vocabulary, so an id is one word everywhere."""
     data, shape = Dataset(spark, data_dir), SampleShape(title_len)
     vocabulary = Lookup(dictionaries.fit_vocabulary(data.news("train"), title_len), ["token"])
-    articles = catalogue.article_words(data.news(spread=True), title_len)
+    articles = catalogue.article_words(data.news(), title_len)
     return catalogue.encode_words(articles, vocabulary).select(
         *catalogue.ARTICLE_KEY,
         pad_title(F.col("tokens"), shape).alias("token_ids"),
@@ -76,7 +76,7 @@ def build_interactions(
 
     Beside them go both dictionaries and the malformed elements that were skipped.
     """
-    log = Dataset(spark, data_dir).behaviors("train", spread=True)
+    log = Dataset(spark, data_dir).behaviors("train")
     output = Dataset.for_output(spark, output_dir, "interactions")
     saved, _ = together(
         spark,
@@ -93,8 +93,8 @@ def encode_with_saved_dictionaries(
     """Encode a later split with the saved train dictionaries, which are fitted first if missing."""
     data, store = Dataset(spark, data_dir), Dataset.for_output(spark, dictionary_dir, "dictionaries")
     if not store.has("id_dictionaries"):
-        _save_id_dictionaries(data.behaviors("train", spread=True), store)
-    shown = impressions.shown_items(data.behaviors(split, spread=True), "line_no", "user_id")
+        _save_id_dictionaries(data.behaviors("train"), store)
+    shown = impressions.shown_items(data.behaviors(split), "line_no", "user_id")
     return dictionaries.encode_ids(shown, store.table("id_dictionaries"))
 
 
@@ -108,9 +108,9 @@ def extend_dictionaries(
     data, root = Dataset(spark, data_dir), Dataset.for_output(spark, store_dir, "dictionaries").root
     saved = AppendTable(spark, root, "kind string, entry string, idx bigint, is_new boolean")
     if saved.is_new():
-        fitted = dictionaries.fit_all(data.behaviors("train", spread=True), data.news("train"))
+        fitted = dictionaries.fit_all(data.behaviors("train"), data.news("train"))
         saved.add(fitted.withColumn("is_new", F.lit(False)))
-    added = dictionaries.fit_all(data.behaviors(split, spread=True), data.news(split), saved.read())
+    added = dictionaries.fit_all(data.behaviors(split), data.news(split), saved.read())
     saved.add(added.withColumn("is_new", F.lit(True)))
     return saved.read()
 
@@ -124,7 +124,7 @@ def assign_batches(
     seed: int = 42,
 ) -> DataFrame:
     """Reshuffle the train rows for each epoch and deal them into worker shards and batches."""
-    log = Dataset(spark, data_dir).behaviors("train", spread=True)
+    log = Dataset(spark, data_dir).behaviors("train")
     rows = impressions.shown_items(log, "line_no").select("line_no", "pos")
     return batching.assign_batches(rows, rows.columns, range(epochs), shards, batch_size, seed)
 

@@ -11,7 +11,8 @@ from clickrank.models.attention import AttentionModel
 from clickrank.operators import embeddings, entities, quantization
 from clickrank.operators.catalogue import ARTICLE_KEY, article_words, changed_articles
 from clickrank.operators.dictionaries import fit_id_dictionaries, word_entries
-from clickrank.operators.impressions import normalize_lists, shown_items
+from clickrank.operators.impressions import shown_items
+from clickrank.plans.frames import spread
 from clickrank.plans.lineage import pin
 from clickrank.plans.lookup import Lookup
 from clickrank.sources import text_files
@@ -31,7 +32,7 @@ def init_id_embeddings(
     spark: SparkSession, data_dir: str, width: int = 64, seed: int = 42
 ) -> DataFrame:
     """Create the id-based model's starting user and item tables for the train dictionaries."""
-    log = Dataset(spark, data_dir).behaviors("train", spread=True)
+    log = Dataset(spark, data_dir).behaviors("train")
     return embeddings.id_embeddings(fit_id_dictionaries(log), width, seed)
 
 
@@ -45,7 +46,7 @@ def lookup_word_vectors(
     """Attach the attention model's word vectors to every title of a split, in word order."""
     data = Dataset(spark, data_dir)
     model = registry.load(data, AttentionModel.kind, version, registry_dir)
-    articles = article_words(data.news(split, spread=True), model.shape.title_len)
+    articles = article_words(data.news(split), model.shape.title_len)
     return model.word_vectors(articles).drop("split")
 
 
@@ -59,7 +60,7 @@ def encode_articles(
     """Store one vector per catalogue article, from the attention model's title encoder."""
     data = Dataset(spark, data_dir)
     model = registry.load(data, AttentionModel.kind, version, registry_dir)
-    vectors = model.encode_articles(article_words(data.news(spread=True), model.shape.title_len))
+    vectors = model.encode_articles(article_words(data.news(), model.shape.title_len))
     output = Dataset.for_output(spark, output_dir, "article-vectors")
     return output.write("article_vectors", vectors.select(*ARTICLE_KEY, "vec"))
 
@@ -87,7 +88,7 @@ def refresh_article_vectors(
         return stored.add(vectors.join(articles, list(ARTICLE_KEY)))
 
     if stored.is_new():
-        encode_into_store(article_words(data.news(spread=True), model.shape.title_len))
+        encode_into_store(article_words(data.news(), model.shape.title_len))
     delivery = text_files.delivered(data.table("delivery_lines"), "news")
     arrived = article_words(delivery, model.shape.title_len)
     refresh = encode_into_store(changed_articles(arrived, stored.read()))
@@ -101,15 +102,13 @@ def encode_histories(
     """Compute one user vector per log line from its click history."""
     data = Dataset(spark, data_dir)
     model = registry.load(data, AttentionModel.kind, version, registry_dir)
-    scorer = model.scorer(data.news(spread=True))
-    lines = data.behaviors(spread=True).select("line_no", *scorer.inputs)
-    return scorer.encode_histories(normalize_lists(lines, ["history"]), keep=["line_no"])
+    return model.scorer(data.news()).encode_histories(data.behaviors(), "line_no")
 
 
 def cosine_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each distinct user and item pair of the log by the cosine of their stored vectors."""
     data = Dataset(spark, data_dir)
-    shown = shown_items(data.behaviors(spread=True), "user_id")
+    shown = shown_items(spread(data.behaviors(), "line_no"), "user_id")
     pairs = shown.groupBy("user_id", "item_id").agg(F.count("*").alias("times_shown"))
     return embeddings.cosine_scores(pairs, data.table("id_vectors"))
 
@@ -118,7 +117,7 @@ def quantize_id_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the user and item vectors as 8-bit codes with a scale per kind, and their errors."""
-    vectors = Dataset(spark, data_dir).table("id_vectors", spread=True)
+    vectors = Dataset(spark, data_dir).table("id_vectors")
     output = Dataset.for_output(spark, output_dir, "id-codes")
     scales = Lookup(output.write("scales", quantization.fit_scales(vectors, "kind")), ["kind"])
     codes = output.write("codes", quantization.quantize(vectors, scales).drop("vec", "scale"))
@@ -128,5 +127,5 @@ def quantize_id_vectors(
 def article_entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each article the mean embedding of the entities that it mentions."""
     data = Dataset(spark, data_dir)
-    parsed = text_files.parse_vector_lines(data.table("entity_lines", spread=True))
-    return entities.mean_entity_vectors(data.news(spread=True), text_files.latest_vectors(parsed))
+    parsed = text_files.parse_vector_lines(data.table("entity_lines"))
+    return entities.mean_entity_vectors(data.news(), text_files.latest_vectors(parsed))

@@ -21,10 +21,11 @@ from clickrank.models.layers import Encoder, Sequences, Weights, unit
 from clickrank.models.tensors import Layout, collect_tensors, initial_tensors
 from clickrank.operators.catalogue import ARTICLE_KEY, article_words, encode_words
 from clickrank.operators.embeddings import word_embeddings, xavier_bound
+from clickrank.operators.impressions import normalize_lists
 from clickrank.operators.requests import OK, TOKEN_COLUMNS, with_status
 from clickrank.plans import batches
 from clickrank.plans.batches import ABSENT
-from clickrank.plans.frames import together
+from clickrank.plans.frames import spread, together
 from clickrank.plans.lineage import pin
 from clickrank.plans.lookup import Lookup
 from clickrank.plans.vector_table import Vectors, VectorTable, scoped
@@ -81,13 +82,14 @@ class AttentionModel:
     def dense(self) -> Broadcast:
         """The tensors of both encoders, by name."""
         tensors = collect_tensors(self.weights, DENSE_TENSORS)
-        check_heads(tensors["title_bo"].shape[1], self.heads)
         return self.weights.sparkSession.sparkContext.broadcast(tensors)
 
     @cached_property
     def width(self) -> int:
         """The number of values in a word, article or user vector."""
-        return self.dense.value["title_bo"].shape[1]
+        width = self.dense.value["title_bo"].shape[1]
+        check_heads(width, self.heads)
+        return width
 
     @cached_property
     def words(self) -> VectorTable:
@@ -149,7 +151,7 @@ class AttentionModel:
 
 
 class AttentionScorer:
-    """An attention model with its encoded catalogue. Lines need ``split`` and a ``history`` array."""
+    """An attention model with its encoded catalogue."""
 
     inputs = ("split", "history")
 
@@ -159,16 +161,22 @@ class AttentionScorer:
         keyed = articles.withColumn("key", scoped(F.col("split"), F.col("id")))
         self._vectors = VectorTable(keyed, model.width)
 
-    def encode_histories(self, lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Each line's user ``vec`` and ``hist_len``, the number of known clicks that went into it."""
+    def encode_histories(self, log: DataFrame, key: str, *keep: str) -> DataFrame:
+        """Per unique ``key``, the user ``vec`` of its history and the ``hist_len`` clicks used."""
         dense, heads, slots = self.model.dense, self.model.heads, self.model.shape.hist_slots
 
         def encode(batch: pa.RecordBatch, articles: Vectors) -> list[pa.Array]:
             users, hist_len = _encode_users(dense.value, heads, slots, articles, batch)
             return [hist_len, batches.from_matrix(users)]
 
-        adds = "hist_len int, vec array<double>"
-        return self._vectors.apply(lines, _article_needs(F.col("history")), encode, keep, adds)
+        lines = spread(log, key).select(*dict.fromkeys((key, *keep, *self.inputs)))
+        return self._vectors.apply(
+            normalize_lists(lines, ["history"]),
+            _article_needs(F.col("history")),
+            encode,
+            keep=(key, *keep),
+            adds="hist_len int, vec array<double>",
+        )
 
     def score_lines(self, lines: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
         """``hist_len`` and a score per element of ``shown``; null for an unknown article."""

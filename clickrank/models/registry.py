@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.models import two_tower
 from clickrank.models.attention import AttentionModel
 from clickrank.models.tensors import UnknownModelError
 from clickrank.models.two_tower import TwoTowerModel
@@ -75,12 +74,14 @@ class ModelTables(ModelSource):
 
     def load(self, name: str, version: int) -> Model:
         weights = self._weights.where(_is_model(name, version)).select("tensor", "row_no", "vec")
-        if (some := weights.select("tensor").first()) is None:
+        if name.lower() == TwoTowerModel.kind:
+            model = TwoTowerModel(weights, self.data.table("id_vectors"))
+        else:
+            words = self.data.table("model_words", optional=True)
+            model = AttentionModel(weights, words.withColumnRenamed("row_no", "token_id"))
+        if not model.dense.value:
             raise UnknownModelError(f"there is no version {version} of model {name!r}")
-        if some.tensor in two_tower.DENSE_TENSORS:
-            return TwoTowerModel(weights, self.data.table("id_vectors"))
-        words = self.data.table("model_words", optional=True)
-        return AttentionModel(weights, words.withColumnRenamed("row_no", "token_id"))
+        return model
 
 
 class ModelRegistry(ModelSource):

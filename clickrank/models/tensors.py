@@ -43,7 +43,8 @@ def collect_tensors(weights: DataFrame, names: Sequence[str]) -> dict[str, np.nd
     tensors = {}
     for name in names:
         vectors = rows.filter(pc.field("tensor") == name)["vec"]
-        if not len(vectors):
-            raise UnknownModelError(f"the model has no tensor {name!r}")
-        tensors[name] = batches.to_matrix(vectors, len(vectors[0])).astype(np.float64)
+        if len(vectors):
+            tensors[name] = batches.to_matrix(vectors, len(vectors[0])).astype(np.float64)
+    if tensors and (lacking := set(names) - set(tensors)):
+        raise ValueError(f"the model lacks the tensors {sorted(lacking)}")
     return tensors

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.arrays import collect_in_order
 from clickrank.functions.text import title_words
+from clickrank.plans.frames import spread
 from clickrank.plans.lookup import Lookup
 from clickrank.shape import PAD_ID, TITLE_LEN
 
@@ -37,7 +38,9 @@ def encode_words(articles: DataFrame, vocabulary: Lookup) -> DataFrame:
 
     ``tokens`` leaves unknown words out; ``tokens_in_place`` has the padding id where they stood.
     """
-    words = articles.select(*ARTICLE_KEY, F.posexplode_outer("words").alias("place", "token"))
+    words = spread(articles, *ARTICLE_KEY).select(
+        *ARTICLE_KEY, F.posexplode_outer("words").alias("place", "token")
+    )
     token_id = F.when(F.col("token").isNotNull(), F.coalesce("token_id", F.lit(PAD_ID)))
     return (
         vocabulary.join(words)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.operators.catalogue import ARTICLE_KEY, latest_articles
+from clickrank.plans.frames import spread
 from clickrank.plans.lookup import Lookup
 
 ENTITY_WIDTH = 100
@@ -31,7 +32,7 @@ def mean_entity_vectors(news: DataFrame, vectors: DataFrame, width: int = ENTITY
     Only vectors of exactly ``width`` values match.
     """
     named = F.array_union(*(entity_ids(F.col(f"{part}_entities")) for part in ("title", "abstract")))
-    articles = latest_articles(news.withColumn("named", named), "named")
+    articles = latest_articles(spread(news, "line_no").withColumn("named", named), "named")
     mentions = articles.select(*ARTICLE_KEY, F.explode_outer("named").alias("entity_id"))
     full_vectors = Lookup(vectors.where(F.size("vec") == width), ["entity_id"], pinned=True)
     found = (

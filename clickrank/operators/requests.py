@@ -15,24 +15,23 @@ SERVED_VOCAB_SIZE = 16_000
 def with_status(requests: DataFrame, vocab_size: int, title_len: int = TITLE_LEN) -> DataFrame:
     """Add ``status``: :data:`OK`, or the first reason why a model cannot take the request."""
     candidate, history = map(F.col, TOKEN_COLUMNS)
-
-    def in_any_title(fault) -> Column:
-        return fault(candidate) | F.exists(history, fault)
-
-    def lacks_values(title: Column) -> Column:
-        # Looking for an absent value gives null exactly when the array is null or holds a null.
-        return F.array_contains(F.array_remove(title, PAD_ID), PAD_ID).isNull()
+    tokens = F.concat(candidate, F.flatten(history))
+    # Looking for an absent value gives null exactly when an array is null or holds a null.
+    has_null = F.array_contains(F.array_remove(tokens, PAD_ID), PAD_ID).isNull()
+    titles = F.concat(F.array(candidate), history)
 
     def has_unknown_token(title: Column) -> Column:
         used = F.slice(title, 1, title_len)
         return (F.array_min(used) < 0) | (F.array_max(used) >= vocab_size)
 
+    # Most requests are cleared by this compiled test, before the slower one title by title.
+    suspect = (F.array_min(tokens) < 0) | (F.array_max(tokens) >= vocab_size)
     return requests.withColumn(
         "status",
-        F.when(history.isNull() | in_any_title(lacks_values), "missing")
-        .when((F.size(history) == 0) | in_any_title(lambda title: F.size(title) == 0), "empty")
+        F.when(has_null, "missing")
+        .when((F.size(history) == 0) | F.exists(titles, lambda title: F.size(title) == 0), "empty")
         .when(F.exists(history, lambda title: F.size(title) != F.size(history[0])), "ragged")
-        .when(in_any_title(has_unknown_token), "unknown_token")
+        .when(suspect & F.exists(titles, has_unknown_token), "unknown_token")
         .otherwise(OK),
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickrank.functions import arrays
 from clickrank.operators.catalogue import ARTICLE_KEY, article_words, encode_words
 from clickrank.operators.impressions import LINE_KEY, Shown, id_list, mentions
+from clickrank.plans.frames import spread
 from clickrank.plans.lookup import Lookup
 from clickrank.shape import SampleShape
 
@@ -39,7 +40,8 @@ def resolve_histories(
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', got {keep!r}")
     fields = [name for name in catalogue.table.columns if name not in ARTICLE_KEY]
-    ids = log.select(*LINE_KEY, F.posexplode_outer(id_list(log, "history")).alias("place", "id"))
+    history = F.posexplode_outer(id_list(log, "history")).alias("place", "id")
+    ids = _by_line(log, catalogue).select(*LINE_KEY, history)
     click = F.when(F.col(fields[0]).isNotNull(), F.struct("id", *fields))
     lines = (
         catalogue.join(ids)
@@ -63,7 +65,7 @@ def sample_lines(
     history = arrays.collect_in_order(F.when(in_history, F.col("tokens")), pos)
     samples = F.collect_list(F.when(~in_history, F.struct(pos, "label", "tokens")))
     return (
-        catalogue.join(mentions(log, shown), "inner")
+        catalogue.join(mentions(_by_line(log, catalogue), shown), "inner")
         .groupBy(*LINE_KEY)
         .agg(
             F.slice(history, 1, shape.hist_slots).alias("history"),
@@ -89,6 +91,11 @@ def sample_digests(lines: DataFrame, shape: SampleShape) -> DataFrame:
     return _per_sample(lines.withColumns(digests), shape, *digests)
 
 
+def _by_line(log: DataFrame, catalogue: Lookup) -> DataFrame:
+    """Before a broadcast join, shuffle the compact lines so that their tokens never have to be."""
+    return spread(log.repartition("line_no"), "line_no") if catalogue.is_broadcast else log
+
+
 def _per_sample(lines: DataFrame, shape: SampleShape, *line_columns: str) -> DataFrame:
     samples = lines.select(*LINE_KEY, *line_columns, F.inline("samples"))
     cand = arrays.pad_title(F.col("tokens"), shape).alias("cand")

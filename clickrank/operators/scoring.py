@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.scores import grade
 from clickrank.operators.impressions import Shown, normalize_lists, shown_list
+from clickrank.plans.frames import spread
 
 
 class Scorer(Protocol):
@@ -32,7 +33,8 @@ def score_lines(
         return list(dict.fromkeys(("line_no", *keep, *inputs, "shown")))
 
     names = list(scorers)
-    lines = log.withColumn("shown", shown_list(log, shown)).select(*needed_by(names))
+    lines = spread(log, "line_no").withColumn("shown", shown_list(log, shown))
+    lines = lines.select(*needed_by(names))
     if "history" in lines.columns:
         lines = normalize_lists(lines, ["history"])
     for done, name in enumerate(names):

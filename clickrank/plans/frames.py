@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickrank.sources import folders
+
 T = TypeVar("T")
 
+# Files with fewer bytes per core than this may have too few row groups to occupy all cores.
+_SMALL_BYTES_PER_CORE = 32 * 2**20
+_LEAST_BYTES_PER_TASK = 32 * 2**10
+
 
 def union(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; null where a table lacks a column."""
@@ -39,6 +45,22 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over the cores if they come from small files; a large input stays as it is.
+
+    For work that costs much more than its input's size suggests, which Spark would leave to one
+    or two tasks. The ``keys`` should identify a row.
+    """
+    spark, size = rows.sparkSession, 0
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    for uri in files:
+        size += max(folders.file_bytes(spark, uri), _LEAST_BYTES_PER_TASK)
+        if size >= cores * _SMALL_BYTES_PER_CORE:
+            return rows
+    return rows.repartition(min(cores, size // _LEAST_BYTES_PER_TASK + 1), *keys) if files else rows
+
+
 def together(spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -> list[T]:
     """Run independent actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -26,11 +26,11 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], *, pinned: bool = False) -> None:
         self.table = pin(table) if pinned else table
         self.keys = list(keys)
-        self.size = measure(self.table)
+        self.is_broadcast = measure(self.table).bytes <= broadcast_limit(table.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """``facts`` joined with the table: inner, left, left_semi or left_anti."""
-        if self.size.bytes <= broadcast_limit(self.table.sparkSession):
+        if self.is_broadcast:
             return facts.join(F.broadcast(self.table), self.keys, how)
         hot = F.broadcast(self._hot_keys(facts))
         slices = F.coalesce("_slices", F.lit(1))

@@ -7,7 +7,6 @@ mentions to one task. Here the rows stay together and a vector reaches each task
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +68,10 @@ class VectorTable:
         self.table = table.select("key", "vec")
         self.width = width
         self.size = measure(self.table)
+        self._everywhere: Broadcast | None = None
+        if self.size.bytes <= broadcast_limit(table.sparkSession):
+            content = _keys_and_matrix(self.table.toArrow(), width)
+            self._everywhere = table.sparkSession.sparkContext.broadcast(content)
 
     def apply(
         self, rows: DataFrame, needs: Column, kernel: Kernel, keep: Sequence[str], adds: str
@@ -85,15 +88,10 @@ class VectorTable:
             columns = [*(batch[name] for name in keep), *kernel(batch, vectors)]
             return pa.record_batch(columns, schema=arrow_schema)
 
-        if self.size.bytes <= broadcast_limit(self.table.sparkSession):
+        if self._everywhere is not None:
             return self._apply_in_place(rows, extend, schema)
         return self._apply_in_blocks(rows, needs, extend, schema)
 
-    @cached_property
-    def _everywhere(self) -> Broadcast:
-        content = _keys_and_matrix(self.table.toArrow(), self.width)
-        return self.table.sparkSession.sparkContext.broadcast(content)
-
     def _apply_in_place(self, rows: DataFrame, extend: Callable, schema: StructType) -> DataFrame:
         everywhere = self._everywhere
 

@@ -15,17 +15,9 @@ from clickrank.sources.schemas import SPLITS, TABLES
 # Converted splits number their lines separately, each below this value.
 LINES_PER_SPLIT = 2**60
 
-# A table with fewer stored bytes per core than this has too few row groups to occupy them all.
-_SMALL_BYTES_PER_CORE = 32 * 2**20
-_LEAST_BYTES_PER_TASK = 64 * 2**10
-
 
 class Dataset:
-    """Reads and writes the tables of one data folder.
-
-    ``spread=True`` asks for rows to be dealt over the cores when the table is small. It suits work
-    that costs much more than the scan, and does nothing to a large table.
-    """
+    """Reads and writes the tables of one data folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -44,20 +36,31 @@ class Dataset:
         """Whether a table, or one split of it, is stored."""
         return folders.exists(self.spark, self.path(name, split))
 
-    def table(self, name: str, *, spread: bool = False, optional: bool = False) -> DataFrame:
+    def table(self, name: str, *, optional: bool = False) -> DataFrame:
         """A whole table by name. An ``optional`` one that is not stored reads as empty."""
         if optional and not self.has(name):
             return folders.read_table(self.spark, TABLES[name])
-        rows = self._scan(name, self.path(name))
-        return self._spread(rows, [self.path(name)]) if spread else rows
+        return self._scan(name, self.path(name))
 
-    def news(self, *splits: str, spread: bool = False) -> DataFrame:
+    def news(self, *splits: str) -> DataFrame:
         """The catalogue lines of the given splits, or of all."""
-        return self._splits("news", splits, spread)
+        return self.lines("news", *splits)
 
-    def behaviors(self, *splits: str, spread: bool = False) -> DataFrame:
+    def behaviors(self, *splits: str) -> DataFrame:
         """The log lines of the given splits, or of all."""
-        return self._splits("behaviors", splits, spread)
+        return self.lines("behaviors", *splits)
+
+    def lines(self, name: str, *splits: str) -> DataFrame:
+        """``news`` or ``behaviors`` in either layout, with a ``line_no`` that is unique overall."""
+        if unknown := set(splits) - set(SPLITS):
+            raise ValueError(f"unknown splits {sorted(unknown)}; expected some of {SPLITS}")
+        if self.has(name):
+            rows = self.table(name)
+            return rows.where(F.col("split").isin(*splits)) if splits else rows
+        wanted = splits or [split for split in SPLITS if self.has(name, split)]
+        if not wanted:
+            raise FileNotFoundError(f"{self.root} holds no {name} table")
+        return union(self._one_split(name, split) for split in wanted)
 
     def write(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a table and return what was stored."""
@@ -74,28 +77,8 @@ class Dataset:
             return self.spark.read.parquet(path)
         return folders.read_table(self.spark, TABLES[name], path)
 
-    def _splits(self, name: str, splits: tuple[str, ...], spread: bool) -> DataFrame:
-        if unknown := set(splits) - set(SPLITS):
-            raise ValueError(f"unknown splits {sorted(unknown)}; expected some of {SPLITS}")
-        if self.has(name):
-            rows = self.table(name, spread=spread)
-            return rows.where(F.col("split").isin(*splits)) if splits else rows
-        stored = [split for split in splits or SPLITS if self.has(name, split)]
-        if not stored:
-            raise FileNotFoundError(f"{self.root} holds no {name} table for {splits or SPLITS}")
-        rows = union(self._one_split(name, split) for split in stored)
-        return self._spread(rows, [self.path(name, split) for split in stored]) if spread else rows
-
     def _one_split(self, name: str, split: str) -> DataFrame:
         first_line = SPLITS.index(split) * LINES_PER_SPLIT
         return self._scan(name, self.path(name, split)).withColumns(
             {"line_no": F.col("line_no") % LINES_PER_SPLIT + first_line, "split": F.lit(split)}
         )
-
-    def _spread(self, rows: DataFrame, paths: list[str]) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        size = sum(folders.stored_bytes(self.spark, path) for path in paths)
-        if size >= cores * _SMALL_BYTES_PER_CORE:
-            return rows
-        tasks = max(2, min(cores, size // _LEAST_BYTES_PER_TASK))
-        return rows.repartition(tasks, rows.columns[0])

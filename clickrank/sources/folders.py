@@ -4,6 +4,7 @@ import json
 from collections.abc import Sequence
 from os import PathLike
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,10 +36,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    files, location = locate(spark, path)
-    return files.getContentSummary(location).getLength()
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file that ``DataFrame.inputFiles`` names."""
+    files, location = locate(spark, unquote(uri))
+    return files.getFileStatus(location).getLen()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -10,8 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.scores import is_finite
-from clickrank.functions.text import pieces
+from clickrank.functions.arrays import largest_magnitude
+from clickrank.functions.text import WHITE_SPACE, pieces
 from clickrank.plans.frames import small_table
 from clickrank.plans.numbering import ROW_IN_TASK_BITS
 from clickrank.sources.dataset import LINES_PER_SPLIT
@@ -22,7 +22,7 @@ SPLIT_FOLDER = "MIND{size}_{split}"
 ENTITY_FILE = "entity_embedding.vec"
 
 # A decimal number with optional sign, point and exponent.
-DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def file_name(table: str) -> str:
@@ -110,15 +110,13 @@ def judge_lines(delivery: DataFrame) -> DataFrame:
 
 def parse_vector_lines(lines: DataFrame) -> DataFrame:
     """Add ``entity_id`` and ``vec`` to the non-blank lines; ``vec`` is null for a bad number."""
-    values = F.slice("parts", 2, F.size("parts"))
-    numbers = F.transform(values, lambda text: F.when(text.rlike(DECIMAL), text.try_cast("double")))
-    readable = F.forall("vec", is_finite)
+    parts = pieces(F.col("raw_line"))
+    has_other_text = F.array_join(parts, " ").rlike(rf" (?!{DECIMAL}(?: |\z))")
+    numbers = F.slice(parts, 2, F.size(parts)).try_cast("array<double>")
     return (
-        lines.withColumn("parts", pieces(F.col("raw_line")))
-        .withColumns({"entity_id": F.get("parts", 0), "vec": numbers})
-        .withColumn("vec", F.when(readable, F.col("vec")))
-        .where(F.col("entity_id").isNotNull())
-        .drop("parts")
+        lines.where(F.col("raw_line").rlike(f"[^{WHITE_SPACE}]"))
+        .withColumns({"entity_id": F.get(parts, 0), "vec": F.when(~has_other_text, numbers)})
+        .withColumn("vec", F.when(~largest_magnitude(F.col("vec")).eqNullSafe(math.inf), F.col("vec")))
     )
 
 
