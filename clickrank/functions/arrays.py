@@ -12,7 +12,7 @@ NORM_FLOOR = 1e-8
 def pad(values: Column, length: int, fill: Column) -> Column:
     """The first ``length`` values, filled up on the right. Null counts as empty."""
     filled = F.concat(F.coalesce(values, F.array()), F.array_repeat(fill, length))
-    return F.slice(filled, 1, length)
+    return F.when(F.size(values) == length, values).otherwise(F.slice(filled, 1, length))
 
 
 def pad_title(tokens: Column, shape: SampleShape) -> Column:
@@ -21,9 +21,8 @@ def pad_title(tokens: Column, shape: SampleShape) -> Column:
 
 
 def pad_history(titles: Column, shape: SampleShape) -> Column:
-    """A list of titles as a full block, with all-padding titles in the free slots."""
-    kept = F.transform(F.slice(titles, 1, shape.hist_slots), lambda title: pad_title(title, shape))
-    return pad(kept, shape.hist_slots, F.array_repeat(F.lit(PAD_ID), shape.title_len))
+    """Padded titles as a full block, with all-padding titles in the free slots."""
+    return pad(titles, shape.hist_slots, F.array_repeat(F.lit(PAD_ID), shape.title_len))
 
 
 def last(values: Column, length: int) -> Column:
@@ -31,15 +30,14 @@ def last(values: Column, length: int) -> Column:
     return F.slice(values, F.greatest(F.size(values) - length + 1, F.lit(1)), length)
 
 
-def collect_in_order(value: Column, place: Column) -> Column:
-    """Aggregate the non-null values of an exploded array back into an array, by ``place``."""
-    entry = F.when(value.isNotNull(), F.struct(place.alias("place"), value.alias("value")))
-    return F.sort_array(F.collect_list(entry))["value"]
+def collect_in_order(place: str, *fields: str, where: Column) -> Column:
+    """Aggregate the rows of one exploded array back into an array of structs, by ``place``."""
+    return F.sort_array(F.collect_list(F.when(where, F.struct(place, *fields))))
 
 
-def total(values: Column) -> Column:
-    """The sum of an integer array."""
-    return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+def total(values: Column, kind: str = "long") -> Column:
+    """The sum of an array, in the given SQL type."""
+    return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
 
 
 def place_weighted_total(values: Column) -> Column:
@@ -47,20 +45,10 @@ def place_weighted_total(values: Column) -> Column:
     return total(F.transform(values, lambda value, index: value.cast("long") * (index + 1)))
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The inner product of two vectors, in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-
-
-def floored_norm(vector: Column) -> Column:
-    """The Euclidean length plus :data:`NORM_FLOOR`."""
-    return F.sqrt(dot(vector, vector)) + NORM_FLOOR
-
-
 def unit_length(vector: Column) -> Column:
-    """The vector divided by its :func:`floored_norm`, so that inner products are cosines."""
-    norms = F.array_repeat(floored_norm(vector), F.size(vector))
+    """The vector divided by its length plus :data:`NORM_FLOOR`; inner products become cosines."""
+    square = F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x)
+    norms = F.array_repeat(F.sqrt(square) + NORM_FLOOR, F.size(vector))
     return F.zip_with(vector, norms, lambda value, norm: value / norm)
 
 

@@ -9,7 +9,10 @@ LABELLED = r"\A[^-]*+-\+?[0-9]{1,9}\z"
 
 def is_labelled(element: Column) -> Column:
     """Whether the element is an item id followed by its label."""
-    return element.rlike(LABELLED)
+    # Nearly every label is a plain 0 or 1, which takes no regular expression to see.
+    plain = element.endswith("-0") | element.endswith("-1")
+    one_hyphen = F.octet_length(item_of(element)) + 2 == F.octet_length(element)
+    return (plain & one_hyphen) | (~is_bare(element) & element.rlike(LABELLED))
 
 
 def is_bare(element: Column) -> Column:
@@ -29,7 +32,8 @@ def item_of(element: Column) -> Column:
 
 def label_of(element: Column) -> Column:
     """The label of a labelled element; null for a bare one."""
-    return F.when(~is_bare(element), F.substring_index(element, "-", -1).try_cast("int"))
+    number = F.substring_index(element, "-", -1).try_cast("int")
+    return F.when(element.endswith("-0"), 0).when(~is_bare(element), number)
 
 
 def fault_of(element: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Batch entry points: a session and folders in, a result DataFrame out.
+"""Entry points: a session and folders in, a result DataFrame out.
 
 ``data_dir`` is a data folder as described in :mod:`clickrank.sources.dataset`. A job that stores
 something takes a folder for it and, when given none, uses a new one under ``spark.checkpoint.dir``.

@@ -1,24 +1,18 @@
 """Turning the text files of a download into tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.plans.frames import together, union
 from clickrank.plans.numbering import number_rows
-from clickrank.sources import folders, text_files
+from clickrank.sources import text_files
 from clickrank.sources.dataset import Dataset
 from clickrank.sources.schemas import FILE_FIELDS, LIST_FIELDS, NEWS_FIELDS, SPLITS
 
 
-def download_file(input_dir: str, size: str, split: str, name: str) -> str:
-    """Where the download of a release size keeps one of a split's files."""
-    return folders.join(input_dir, text_files.SPLIT_FOLDER.format(size=size, split=split), name)
-
-
 def scan_news_files(
     spark: SparkSession, input_dir: str, size: str = "small", splits: Sequence[str] = SPLITS
 ) -> DataFrame:
@@ -39,7 +33,8 @@ def scan_entity_vectors(spark: SparkSession, path: str, output_dir: str | None =
     """Read a vector file into one row per entity, setting lines with bad numbers aside."""
     output = Dataset.for_output(spark, output_dir, "entities")
     parsed = text_files.parse_vector_lines(text_files.read_lines(spark, path))
-    output.write("rejected_vector_lines", parsed.where(F.isnull("vec")).select("line_no", "raw_line"))
+    rejected = parsed.where(F.isnull("vec")).select("line_no", "raw_line")
+    output.write("rejected_vector_lines", rejected)
     return text_files.latest_vectors(parsed)
 
 
@@ -55,16 +50,8 @@ def convert_dataset(
     Earlier output of these splits is replaced. The files are read once and nothing is shuffled.
     """
     output = Dataset.for_output(spark, output_dir, "converted")
-    stored = store_splits(output, splits, partial(_scan, spark, input_dir, size))
-    return union(
-        rows.select(
-            "split",
-            F.lit(table).alias("table_name"),
-            F.array(*(name for name in FILE_FIELDS[table] if name not in LIST_FIELDS)).alias("fields"),
-            *(name for name in FILE_FIELDS[table] if name in LIST_FIELDS),
-        )
-        for (_, table), rows in stored.items()
-    )
+    stored = output.replace_splits(splits, partial(_scan, spark, input_dir, size))
+    return union(_in_common_form(rows, table) for (_, table), rows in stored.items())
 
 
 def ingest_for_exploration(
@@ -79,14 +66,15 @@ def ingest_for_exploration(
     A null history is stored as one empty string, so that exploding it keeps the line.
     """
     output = Dataset.for_output(spark, output_dir, "exploration")
-    vector_file = download_file(input_dir, size, split, text_files.ENTITY_FILE)
+    vector_file = text_files.download_file(input_dir, size, split, text_files.ENTITY_FILE)
     scan = partial(_scan, spark, input_dir, size, split)
     never_null = F.coalesce("history", F.array(F.lit("")))
+    scan_vectors = partial(scan_entity_vectors, spark, vector_file, output.root)
     stored = together(
         spark,
         lambda: output.write("news", scan("news")),
         lambda: output.write("behaviors", scan("behaviors").withColumn("history", never_null)),
-        lambda: output.write("entity_vectors", scan_entity_vectors(spark, vector_file, output.root)),
+        lambda: output.write("entity_vectors", scan_vectors()),
     )
     elements = {
         "news": sum(F.isnotnull(name).cast("int") for name in NEWS_FIELDS),
@@ -103,19 +91,13 @@ def ingest_for_exploration(
     )
 
 
-def store_splits(
-    store: Dataset, splits: Sequence[str], rows_of: Callable[[str, str], DataFrame]
-) -> dict[tuple[str, str], DataFrame]:
-    """Replace the catalogue and the log of each split by ``rows_of(split, table)``."""
-
-    def write(split: str, table: str) -> DataFrame:
-        return store.write_split(table, split, rows_of(split, table))
-
-    parts = list(product(dict.fromkeys(splits), FILE_FIELDS))
-    return dict(zip(parts, together(store.spark, *(partial(write, *part) for part in parts))))
+def _in_common_form(rows: DataFrame, table: str) -> DataFrame:
+    lists = [name for name in FILE_FIELDS[table] if name in LIST_FIELDS]
+    fields = F.array(*(name for name in FILE_FIELDS[table] if name not in lists))
+    return rows.select("split", F.lit(table).alias("table_name"), fields.alias("fields"), *lists)
 
 
 def _scan(spark: SparkSession, input_dir: str, size: str, split: str, table: str) -> DataFrame:
-    path = download_file(input_dir, size, split, text_files.file_name(table))
+    path = text_files.download_file(input_dir, size, split, text_files.file_name(table))
     lines = text_files.read_lines(spark, path).withColumn("split", F.lit(split))
     return text_files.parse_lines(lines, table)

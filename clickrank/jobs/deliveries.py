@@ -3,22 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.text import log_time
-from clickrank.jobs.conversion import store_splits
 from clickrank.operators.catalogue import ARTICLE_KEY, changed_articles, latest_articles
-from clickrank.operators.impressions import shown_items
 from clickrank.plans.frames import combinations, together, union
-from clickrank.sources import folders
+from clickrank.plans.lineage import output_folder
+from clickrank.sources.daily_items import DailyItems
 from clickrank.sources.dataset import Dataset
 from clickrank.sources.increments import UpsertTable
 from clickrank.sources.schemas import NEWS_FIELDS, SPLITS
-from clickrank.sources.text_files import delivered, judge_lines, split_lists
+from clickrank.sources.text_files import delivered, judge_lines
 
-_DAY_KEY = ("split", "shown_day")
-_DAILY_ITEMS = (
-    "line_no bigint, user_id string, pos int, item_id string, label int, "
-    "split string, shown_day string"
-)
+_ID_COLUMNS = {"news": "id", "behaviors": "user_id"}
 
 
 def convert_checked_delivery(
@@ -34,32 +28,27 @@ def convert_checked_delivery(
 
     together(
         spark,
-        lambda: store_splits(output, SPLITS, accepted),
+        lambda: output.replace_splits(SPLITS, accepted),
         lambda: output.write("quarantine", judged.where(~ok)),
     )
     return judged.drop("raw_line")
 
 
 def replace_stored_split(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, split: str = "dev"
+    spark: SparkSession, data_dir: str, store_dir: str, split: str = "dev"
 ) -> DataFrame:
-    """Replace one split of a store by its delivered lines, and report what the store then holds.
-
-    Splits that the store does not have yet are first filled from the data folder.
-    """
-    data, store = Dataset(spark, data_dir), Dataset.for_output(spark, store_dir, "store")
-    id_columns = {"news": "id", "behaviors": "user_id"}
-    lacking = [name for name in SPLITS if not all(store.has(table, name) for table in id_columns)]
-    store_splits(store, lacking, lambda name, table: split_lists(data.lines(table, name)))
-    delivery = data.table("delivery_lines").where(F.col("split") == split)
-    store_splits(store, [split], lambda _, table: delivered(delivery, table))
-
+    """Replace one split of a store by its delivered lines, and report what the store then holds."""
+    store = Dataset(spark, store_dir)
+    delivery = Dataset(spark, data_dir).table("delivery_lines").where(F.col("split") == split)
+    store.replace_splits([split], lambda _, table: delivered(delivery, table))
     ids = union(
-        store.lines(table).selectExpr("line_no", "split", f"'{table}' table_name", f"{column} id")
-        for table, column in id_columns.items()
+        store.lines(table).select(
+            "line_no", "split", F.lit(table).alias("table_name"), F.col(column).alias("id")
+        )
+        for table, column in _ID_COLUMNS.items()
     )
     return (
-        union([ids, combinations(spark, split=SPLITS, table_name=id_columns)])
+        union([ids, combinations(spark, split=SPLITS, table_name=_ID_COLUMNS)])
         .groupBy("split", "table_name")
         .agg(F.count("line_no").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
     )
@@ -72,43 +61,18 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     data, fields = Dataset(spark, data_dir), NEWS_FIELDS[1:]
     schema = ", ".join(f"{name} string" for name in (*ARTICLE_KEY, *fields, "change"))
-    root = Dataset.for_output(spark, store_dir, "catalogue").root
-    catalogue = UpsertTable(spark, root, schema, ARTICLE_KEY)
-    if catalogue.is_new():
-        catalogue.add(latest_articles(data.news(), *fields).withColumn("change", F.lit("inserted")))
+    stored = UpsertTable(spark, output_folder(spark, store_dir, "catalogue"), schema, ARTICLE_KEY)
+    if stored.is_new():
+        stored.add(latest_articles(data.news(), *fields).withColumn("change", F.lit("inserted")))
     arrived = latest_articles(delivered(data.table("delivery_lines"), "news"), *fields)
-    merge = catalogue.add(changed_articles(arrived, catalogue.read()))
+    merge = stored.add(changed_articles(arrived, stored.read()))
     change = F.when(F.col("increment") == merge, F.col("change")).otherwise("unchanged")
-    return catalogue.read().select(*ARTICLE_KEY, "category", "title", "abstract", change.alias("change"))
-
+    merged = stored.read().withColumn("change", change)
+    return merged.select("split", "id", "category", "title", "abstract", "change")
 
-def append_daily_interactions(log: DataFrame, table_dir: str) -> None:
-    """Add a delivery's labelled items to a table that has a folder per split and day.
 
-    Only the days that the delivery touches are read, and only rows that they lack are appended.
-    So late lines join their own day, and a repeated or half-finished delivery adds nothing twice.
-    """
-    spark = log.sparkSession
-    day = F.coalesce(log_time(F.col("shown_at")).cast("date").cast("string"), F.lit("unknown"))
-    lines = log.withColumn("shown_day", day)
-    items = shown_items(lines, "line_no", "user_id", *_DAY_KEY)
-    if folders.exists(spark, table_dir):
-        folder = F.concat_ws("/", *_DAY_KEY)
-        touched = [name for (name,) in lines.select(folder).distinct().collect()]
-        stored = folders.read_table(spark, _DAILY_ITEMS, table_dir).where(folder.isin(touched))
-        items = items.join(stored, ["split", "line_no", "pos"], "left_anti")
-    # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-    items.hint("rebalance", *_DAY_KEY).write.parquet(table_dir, "append", list(_DAY_KEY))
-
-
-def daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Count the lines, items and clicks of each day that :func:`append_daily_interactions` stored."""
-    return (
-        folders.read_table(spark, _DAILY_ITEMS, table_dir)
-        .groupBy(*_DAY_KEY)
-        .agg(
-            F.count_distinct("line_no").alias("log_lines"),
-            F.count("*").alias("items"),
-            F.count_if(F.col("label") == 1).alias("positives"),
-        )
-    )
+def append_daily_interactions(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Add the data folder's log to a table of shown items by day, and count each day's rows."""
+    table = DailyItems(spark, table_dir)
+    table.add(Dataset(spark, data_dir).behaviors())
+    return table.totals()

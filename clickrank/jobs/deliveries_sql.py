@@ -11,18 +11,6 @@ SELECT line_no, split, file_name, len(fields)::INT AS field_count,
         ELSE 'ok' END AS verdict
 FROM delivery"""
 
-STORE_AFTER_REPLACING_DEV = f"""
-WITH {DELIVERY},
-kept AS (
-    SELECT split, 'news' AS table_name, id, line_no FROM news WHERE split <> 'dev'
-    UNION ALL SELECT split, 'behaviors', user_id, line_no FROM behaviors WHERE split <> 'dev'
-    UNION ALL SELECT split, file_name[:-5], fields[if(file_name = 'news.tsv', 1, 2)], line_no
-        FROM delivery WHERE split = 'dev' AND NOT blank
-    UNION ALL SELECT split, unnest(['news', 'behaviors']), NULL, NULL
-        FROM unnest(['train', 'dev', 'test']) splits(split))
-SELECT split, table_name, count(line_no) AS row_count, count(DISTINCT id) AS distinct_ids
-FROM kept GROUP BY ALL"""
-
 MERGED_CATALOGUE = f"""
 WITH {CATALOGUE}, {DELIVERY},
 kept AS (

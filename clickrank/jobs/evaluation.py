@@ -1,6 +1,6 @@
 """Measuring stored model outputs, and stored models on a labelled split."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -13,16 +13,17 @@ from clickrank.models.attention import AttentionModel
 from clickrank.operators import metrics, quantization
 from clickrank.operators.calibration import fit_calibration
 from clickrank.operators.catalogue import latest_articles
-from clickrank.operators.impressions import Shown
-from clickrank.operators.scoring import score_shown
+from clickrank.operators.impressions import Shown, shown_items
+from clickrank.operators.scoring import Scorer, ranking, score_lines, score_shown
 from clickrank.plans.frames import small_table, together, union
-from clickrank.plans.lineage import pin
+from clickrank.plans.lineage import output_folder, pin
 from clickrank.plans.lookup import Lookup
 from clickrank.sources.dataset import Dataset
 from clickrank.training.tracking import Tracker
 
 _EPOCH_KEY = ("run_id", "phase", "epoch")
 _SHORT_HISTORY = 10
+_NO_SAMPLES = {"samples": 0, "positives": 0, "unscored": 0, "log_loss": None, "auroc": None}
 
 
 def batch_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,20 +72,22 @@ def evaluate_models(
     """Evaluate the stored models, or just one, by loss and pooled AUROC, and log both."""
     data = Dataset(spark, data_dir)
     source = registry.open_models(data, registry_dir)
-    chosen = source.matching(model, version)
-    scored = _by_model(data, split, [source.load(*key) for key in chosen])
-    found = {row.model: row for row in metrics.quality(scored, ["model"]).collect()}
-    rows = [(*key, *found.get(n, (n, 0, 0, 0, None, None))[1:]) for n, key in enumerate(chosen)]
-    tracker = Tracker(spark, Dataset.for_output(spark, output_dir, "evaluation").root)
-
-    def record(name: str, number: int, *results: float) -> None:
+    chosen = {f"model_{number}": key for number, key in enumerate(source.matching(model, version))}
+    scorers = _scorers(data, split, {n: partial(source.load, *key) for n, key in chosen.items()})
+    scored = _samples(data, split, scorers).unpivot("label", list(chosen), "model", "score")
+    found = {row.model: row.asDict() for row in metrics.quality(scored, ["model"]).collect()}
+    tracker = Tracker(spark, output_folder(spark, output_dir, "evaluation"))
+
+    def record(column: str) -> tuple:
+        (name, number), figures = chosen[column], found.get(column, _NO_SAMPLES)
         with tracker.start("evaluate", {"model": name, "version": number, "split": split}) as run:
-            run.log([("val_loss", 0, results[-2]), ("val_auc", 0, results[-1])])
+            run.log("val_loss", 0, figures["log_loss"])
+            run.log("val_auc", 0, figures["auroc"])
+        return name, number, *(figures[figure] for figure in _NO_SAMPLES)
 
-    together(spark, *(partial(record, *row) for row in rows))
     return small_table(
         spark,
-        rows,
+        together(spark, *(partial(record, column) for column in chosen)),
         "model_name string, model_version int, samples bigint, positives bigint, "
         "unscored bigint, log_loss double, auroc double",
     )
@@ -103,7 +106,7 @@ def evaluate_by_segment(
     categories = latest_articles(data.news(split), "category").select("id", "category")
     scored, by_item = together(
         spark,
-        lambda: _side_by_side(data, split, {"score": model}),
+        lambda: _samples(data, split, {"score": model.scorer(data.news(split))}),
         lambda: Lookup(categories.withColumnRenamed("id", "item_id"), ["item_id"]),
     )
     clicks, slots = F.col("hist_len"), model.shape.hist_slots
@@ -114,7 +117,8 @@ def evaluate_by_segment(
     )
     category = F.coalesce("category", F.lit("(none)"))
     segments = F.stack(F.lit(2), F.lit("category"), category, F.lit("history"), history)
-    rows = by_item.join(scored, "inner").select(segments.alias("dimension", "segment"), "label", "score")
+    rows = by_item.join(scored, "inner", keys_like=shown_items(data.behaviors(split)))
+    rows = rows.select(segments.alias("dimension", "segment"), "label", "score")
     return metrics.quality(rows, ["dimension", "segment"]).drop("unscored")
 
 
@@ -128,12 +132,15 @@ def ranking_metrics(
     """Compare the attention model's versions by how well they order each line's articles."""
     data = Dataset(spark, data_dir)
     source = registry.open_models(data, registry_dir)
-    chosen = source.matching(AttentionModel.kind)
-    scored = _by_model(data, split, [source.load(*key) for key in chosen])
-    found = metrics.ranking_quality(scored.where(F.isnotnull("score")), ["model"], cutoffs)
-    numbered = ((number, version) for number, (_, version) in enumerate(chosen))
-    versions = small_table(spark, numbered, "model int, model_version int")
-    return versions.join(found, "model", "left").fillna({"log_lines": 0}).drop("model")
+    versions = {f"version_{number}": number for _, number in source.matching(AttentionModel.kind)}
+    load = partial(source.load, AttentionModel.kind)
+    scorers = _scorers(data, split, {name: partial(load, n) for name, n in versions.items()})
+    lines = score_lines(data.behaviors(split), scorers)
+    scored = F.filter(ranking(Shown.BINARY), lambda article: article["score"].isNotNull())
+    ranked = lines.unpivot("impressions", list(versions), "model", "score")
+    found = metrics.ranking_quality(ranked.withColumn("ranking", scored), ["model"], cutoffs)
+    listed = small_table(spark, versions.items(), "model string, model_version int")
+    return listed.join(found, "model", "left").fillna({"log_lines": 0}).drop("model")
 
 
 def quantized_score_drift(
@@ -146,10 +153,15 @@ def quantized_score_drift(
     """Measure how far 8-bit weights move the attention model's scores and its AUROC."""
     data = Dataset(spark, data_dir)
     full = registry.load(data, AttentionModel.kind, version, registry_dir)
-    scales = Lookup(quantization.fit_scales(full.weights, "tensor"), ["tensor"], pinned=True)
-    restored = quantization.quantize(full.weights, scales).withColumn("vec", quantization.restored())
-    models = {"full": full, "quantized": replace(full, weights=pin(restored.select(*full.weights.columns)))}
-    scored = pin(_side_by_side(data, split, models).select("label", *models).dropna())
+
+    def quantized() -> AttentionModel:
+        scales = Lookup(quantization.fit_scales(full.weights, "tensor"), ["tensor"], pinned=True)
+        codes = quantization.quantize(full.weights, scales)
+        restored = codes.select("tensor", "row_no", quantization.restored().alias("vec"))
+        return replace(full, weights=pin(restored))
+
+    models = _scorers(data, split, {"full": lambda: full, "quantized": quantized})
+    scored = pin(_samples(data, split, models).select("label", *models).dropna())
 
     gap = F.abs(F.col("full") - F.col("quantized"))
     drift = scored.agg(
@@ -158,10 +170,8 @@ def quantized_score_drift(
         F.max(gap).alias("max_abs_diff"),
     )
     aurocs = metrics.quality(scored.unpivot("label", list(models), "weights", "score"), ["weights"])
-    aurocs = aurocs.select(
-        *(F.when(F.col("weights") == name, F.col("auroc")).alias(f"auroc_{name}") for name in models)
-    )
-    figures = union([drift, aurocs])
+    columns = {f"auroc_{name}": F.when(F.col("weights") == name, F.col("auroc")) for name in models}
+    figures = union([drift, aurocs.withColumns(columns).select(*columns)])
     return figures.agg(*(F.max(name).alias(name) for name in figures.columns))
 
 
@@ -178,18 +188,19 @@ def calibrate_scores(
     """
     data = Dataset(spark, data_dir)
     source = registry.open_models(data, registry_dir)
-    root = Dataset.for_output(spark, output_dir or registry_dir, "calibration").root
+    root = output_folder(spark, output_dir or registry_dir, "calibration")
 
     def calibrate(name: str, version: int) -> tuple:
-        scored = _side_by_side(data, split, {"score": source.load(name, version)})
+        scorer = source.load(name, version).scorer(data.news(split))
+        scored = _samples(data, split, {"score": scorer})
         fitted = fit_calibration(pin(scored.select("score", "label").dropna()))
         registry.ModelRegistry(spark, root).attach(name, version, "calibration", fitted._asdict())
         return (version, *fitted)
 
-    fits = together(spark, *(partial(calibrate, *key) for key in source.matching(AttentionModel.kind)))
+    versions = source.matching(AttentionModel.kind)
     return small_table(
         spark,
-        fits,
+        together(spark, *(partial(calibrate, *key) for key in versions)),
         "model_version int, samples bigint, slope double, intercept double, "
         "loss_before double, loss_after double",
     )
@@ -200,16 +211,17 @@ def _usable_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.where(metrics.is_usable(F.col("logit"), F.col("label")))
 
 
-def _side_by_side(data: Dataset, split: str, models: Mapping[str, registry.Model]) -> DataFrame:
-    """The split's articles labelled 0 or 1, with a column of scores for each model."""
-    news = data.news(split)
-    scorers = together(data.spark, *(partial(model.scorer, news) for model in models.values()))
-    log = data.behaviors(split)
-    return score_shown(log, dict(zip(models, scorers)), shown=Shown.BINARY)
+def _scorers(
+    data: Dataset, split: str, loaders: Mapping[str, Callable[[], registry.Model]]
+) -> dict[str, Scorer]:
+    """Load several models and get them ready for a split, side by side."""
+
+    def prepare(name: str) -> Scorer:
+        return loaders[name]().scorer(data.news(split))
+
+    return dict(zip(loaders, together(data.spark, *(partial(prepare, name) for name in loaders))))
 
 
-def _by_model(data: Dataset, split: str, models: Sequence[registry.Model]) -> DataFrame:
-    """The same with a row for each model: its place ``model`` in the list, and its ``score``."""
-    named = {f"score_{number}": model for number, model in enumerate(models)}
-    scores = F.posexplode(F.array(*named)).alias("model", "score")
-    return _side_by_side(data, split, named).select("line_no", "pos", "label", scores)
+def _samples(data: Dataset, split: str, scorers: Mapping[str, Scorer]) -> DataFrame:
+    """The split's articles labelled 0 or 1, with a column of scores for each scorer."""
+    return score_shown(data.behaviors(split), scorers, shown=Shown.BINARY)

@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from clickrank.functions.arrays import pad_title
 from clickrank.functions.text import lower_case, pieces
 from clickrank.operators import batching, catalogue, dictionaries, impressions
-from clickrank.plans.frames import together
+from clickrank.plans.frames import spread, together
+from clickrank.plans.lineage import output_folder
 from clickrank.plans.lookup import Lookup
 from clickrank.shape import TITLE_LEN, SampleShape
 from clickrank.sources.dataset import Dataset
 from clickrank.sources.increments import AppendTable
 from clickrank.sources.schemas import LIST_FIELDS
 
+# Written after the id dictionaries, so that a stopped write is not mistaken for them.
+_DICTIONARY_RECORD = "id_dictionaries.json"
+
 
 def normalize_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every line's history and impressions, text or arrays, into clean arrays."""
@@ -39,7 +43,9 @@ def tokenize_titles(spark: SparkSession, data_dir: str, title_len: int = TITLE_L
     """Give every catalogue line its first lower-case title words and its uncut word count."""
     news = Dataset(spark, data_dir).news()
     return news.withColumn("words", pieces(lower_case(F.col("title")))).select(
-        "line_no", F.slice("words", 1, title_len).alias("words"), F.size("words").alias("word_count")
+        "line_no",
+        F.slice("words", 1, title_len).alias("words"),
+        F.size("words").alias("word_count"),
     )
 
 
@@ -62,7 +68,8 @@ def encode_titles(spark: SparkSession, data_dir: str, title_len: int = TITLE_LEN
     vocabulary = Lookup(dictionaries.fit_vocabulary(data.news("train"), title_len), ["token"])
     articles = catalogue.article_words(data.news(), title_len)
     return catalogue.encode_words(articles, vocabulary).select(
-        *catalogue.ARTICLE_KEY,
+        "split",
+        "id",
         pad_title(F.col("tokens"), shape).alias("token_ids"),
         pad_title(F.col("tokens_in_place"), shape).alias("ids_in_place"),
         (F.size("tokens_in_place") - F.size("tokens")).alias("unknown_words"),
@@ -91,8 +98,8 @@ def encode_with_saved_dictionaries(
     spark: SparkSession, data_dir: str, dictionary_dir: str | None = None, split: str = "dev"
 ) -> DataFrame:
     """Encode a later split with the saved train dictionaries, which are fitted first if missing."""
-    data, store = Dataset(spark, data_dir), Dataset.for_output(spark, dictionary_dir, "dictionaries")
-    if not store.has("id_dictionaries"):
+    data, store = Dataset(spark, data_dir), Dataset.for_output(spark, dictionary_dir, "ids")
+    if not store.record(_DICTIONARY_RECORD):
         _save_id_dictionaries(data.behaviors("train"), store)
     shown = impressions.shown_items(data.behaviors(split), "line_no", "user_id")
     return dictionaries.encode_ids(shown, store.table("id_dictionaries"))
@@ -105,7 +112,7 @@ def extend_dictionaries(
 
     Trained embedding rows therefore stay valid. ``is_new`` marks entries that train did not have.
     """
-    data, root = Dataset(spark, data_dir), Dataset.for_output(spark, store_dir, "dictionaries").root
+    data, root = Dataset(spark, data_dir), output_folder(spark, store_dir, "dictionaries")
     saved = AppendTable(spark, root, "kind string, entry string, idx bigint, is_new boolean")
     if saved.is_new():
         fitted = dictionaries.fit_all(data.behaviors("train"), data.news("train"))
@@ -125,9 +132,12 @@ def assign_batches(
 ) -> DataFrame:
     """Reshuffle the train rows for each epoch and deal them into worker shards and batches."""
     log = Dataset(spark, data_dir).behaviors("train")
-    rows = impressions.shown_items(log, "line_no").select("line_no", "pos")
+    rows = impressions.shown_items(spread(log, "line_no"), "line_no").select("line_no", "pos")
     return batching.assign_batches(rows, rows.columns, range(epochs), shards, batch_size, seed)
 
 
 def _save_id_dictionaries(log: DataFrame, store: Dataset) -> DataFrame:
-    return store.write("id_dictionaries", dictionaries.fit_id_dictionaries(log), "kind")
+    store.write_record(_DICTIONARY_RECORD, {})
+    saved = store.write("id_dictionaries", dictionaries.fit_id_dictionaries(log), "kind")
+    store.write_record(_DICTIONARY_RECORD, {"kinds": dictionaries.ID_KINDS})
+    return saved

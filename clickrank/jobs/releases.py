@@ -9,15 +9,17 @@ from clickrank.functions.scores import is_finite
 from clickrank.models import registry
 from clickrank.models.attention import WORD, AttentionModel
 from clickrank.plans.frames import together, union
+from clickrank.plans.lineage import output_folder
 from clickrank.shape import PAD_ID
 from clickrank.sources.dataset import Dataset
-from clickrank.training.networks import parameters_of
 
 
-def register_models(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+def register_models(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Register the data folder's models that the registry lacks, and list all as loaded back."""
     source = registry.ModelTables(Dataset(spark, data_dir))
-    target = registry.ModelRegistry(spark, Dataset.for_output(spark, registry_dir, "models").root)
+    target = registry.ModelRegistry(spark, output_folder(spark, registry_dir, "models"))
     registered = target.listing()
 
     def register(name: str, version: int) -> DataFrame:
@@ -37,13 +39,12 @@ def release_quantized_model(
     version: int | None = None,
     registry_dir: str | None = None,
 ) -> DataFrame:
-    """Register an attention model's 8-bit form as ``<model>-int8``, check it, and list its codes."""
+    """Register an attention model in 8 bits as ``<model>-int8``, check it, and list its codes."""
     source = registry.open_models(Dataset(spark, data_dir), registry_dir)
-    version = source.default_version(model) if version is None else version
-    original = source.load(model, version)
+    original, version = source.resolve(model, version)
     if not isinstance(original, AttentionModel):
         raise ValueError(f"only attention models can be released in 8 bits, not {model!r}")
-    root = Dataset.for_output(spark, output_dir or registry_dir, "models").root
+    root = output_folder(spark, output_dir or registry_dir, "models")
     releases, name = registry.ModelRegistry(spark, root), f"{model}-int8"
     if version not in releases.versions(name):
         releases.save_quantized(original, name, version)
@@ -52,7 +53,7 @@ def release_quantized_model(
 
 
 def _labelled_rows(model: registry.Model) -> DataFrame:
-    rows = parameters_of(model)
+    rows = model.parameters()
     if isinstance(model, AttentionModel):
         words = model.vocabulary.select(F.lit(WORD), F.col("token_id").cast("string"), "token")
         rows = rows.join(words.toDF("tensor", "row_key", "token"), ["tensor", "row_key"], "left")
@@ -67,6 +68,7 @@ def _check_scores(model: AttentionModel) -> None:
     probes = model.vocabulary.select(
         title.alias("candidate_tokens"), F.array(title).alias("history_tokens")
     )
-    finite, expected = model.score_requests(probes).where(is_finite(F.col("score"))).count(), probes.count()
+    scored = model.score_requests(probes).where(is_finite(F.col("score")))
+    finite, expected = together(probes.sparkSession, scored.count, probes.count)
     if finite != expected:
         raise ArithmeticError(f"the release gives {finite} finite scores for {expected} inputs")

@@ -42,6 +42,11 @@ WITH {_SAMPLES} SELECT * EXCLUDE (split) FROM samples WHERE split = 'train' AND
 
 HELDOUT_SAMPLES = f"WITH {_SAMPLES} SELECT * FROM samples WHERE split <> 'train'"
 
+TRAIN_LABEL_COUNTS = f"""
+WITH {_SAMPLES}
+SELECT split, label, count(*) AS samples
+FROM samples WHERE split = 'train' AND label IS NOT NULL GROUP BY ALL"""
+
 SAMPLE_TOTALS = f"""
 WITH {_KNOWN_CLICKS},
 totals AS (

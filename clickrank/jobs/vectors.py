@@ -13,7 +13,7 @@ from clickrank.operators.catalogue import ARTICLE_KEY, article_words, changed_ar
 from clickrank.operators.dictionaries import fit_id_dictionaries, word_entries
 from clickrank.operators.impressions import shown_items
 from clickrank.plans.frames import spread
-from clickrank.plans.lineage import pin
+from clickrank.plans.lineage import output_folder, pin
 from clickrank.plans.lookup import Lookup
 from clickrank.sources import text_files
 from clickrank.sources.dataset import Dataset
@@ -62,7 +62,7 @@ def encode_articles(
     model = registry.load(data, AttentionModel.kind, version, registry_dir)
     vectors = model.encode_articles(article_words(data.news(), model.shape.title_len))
     output = Dataset.for_output(spark, output_dir, "article-vectors")
-    return output.write("article_vectors", vectors.select(*ARTICLE_KEY, "vec"))
+    return output.write("article_vectors", vectors.select("split", "id", "vec"))
 
 
 def refresh_article_vectors(
@@ -78,7 +78,7 @@ def refresh_article_vectors(
     """
     data = Dataset(spark, data_dir)
     model = registry.load(data, AttentionModel.kind, version, registry_dir)
-    root = Dataset.for_output(spark, store_dir, "article-vectors").root
+    root = output_folder(spark, store_dir, "article-vectors")
     schema = "split string, id string, words array<string>, vec array<double>"
     stored = UpsertTable(spark, root, schema, ARTICLE_KEY)
 
@@ -93,7 +93,7 @@ def refresh_article_vectors(
     arrived = article_words(delivery, model.shape.title_len)
     refresh = encode_into_store(changed_articles(arrived, stored.read()))
     recomputed = (F.col("increment") == refresh).alias("recomputed")
-    return stored.read().select(*ARTICLE_KEY, recomputed, "vec")
+    return stored.read().select("split", "id", recomputed, "vec")
 
 
 def encode_histories(
@@ -127,5 +127,5 @@ def quantize_id_vectors(
 def article_entity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each article the mean embedding of the entities that it mentions."""
     data = Dataset(spark, data_dir)
-    parsed = text_files.parse_vector_lines(data.table("entity_lines"))
+    parsed = text_files.parse_vector_lines(spread(data.table("entity_lines"), "line_no"))
     return entities.mean_entity_vectors(data.news(), text_files.latest_vectors(parsed))

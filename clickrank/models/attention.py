@@ -6,7 +6,7 @@ encoded once for the whole job rather than once for every sample that mentions i
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import ClassVar
 
@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.models.layers import Encoder, Sequences, Weights, unit
-from clickrank.models.tensors import Layout, collect_tensors, initial_tensors
+from clickrank.models.layers import Encoder, Sequences, Weights
+from clickrank.models.tensors import Layout, collect_tensors, initial_tensors, keyed, numbered
 from clickrank.operators.catalogue import ARTICLE_KEY, article_words, encode_words
 from clickrank.operators.embeddings import word_embeddings, xavier_bound
 from clickrank.operators.impressions import normalize_lists
@@ -28,7 +28,7 @@ from clickrank.plans.batches import ABSENT
 from clickrank.plans.frames import spread, together
 from clickrank.plans.lineage import pin
 from clickrank.plans.lookup import Lookup
-from clickrank.plans.vector_table import Vectors, VectorTable, scoped
+from clickrank.plans.vector_table import Vectors, VectorTable, cosines, scoped
 from clickrank.shape import PAD_ID, SampleShape
 
 DEFAULT_HEADS = 8
@@ -39,8 +39,6 @@ DENSE_TENSORS = tuple(
     for part in ("wq", "wk", "wv", "wo", "bq", "bk", "bv", "bo", "pool")
 )
 
-_PAIRS_PER_STEP = 4096
-
 
 def check_heads(width: int, heads: int) -> None:
     """Refuse a width that cannot be cut into that many heads."""
@@ -66,8 +64,9 @@ class AttentionModel:
         """A model with seeded random weights and zero biases."""
         check_heads(width, heads)
         spark = vocabulary.sparkSession
+        projection = Layout(width, width, xavier_bound(3 * width, width))
         by_part = {
-            **dict.fromkeys(("wq", "wk", "wv"), Layout(width, width, xavier_bound(3 * width, width))),
+            **dict.fromkeys(("wq", "wk", "wv"), projection),
             **dict.fromkeys(("bq", "bk", "bv", "bo"), Layout(1, width, 0.0)),
             "wo": Layout(width, width, width**-0.5),
             "pool": Layout(1, width, xavier_bound(1, width)),
@@ -95,7 +94,20 @@ class AttentionModel:
     def words(self) -> VectorTable:
         """The word vectors, by token id."""
         rows = self.weights.where(F.col("tensor") == WORD)
-        return VectorTable(rows.select(F.col("row_no").cast("long").alias("key"), "vec"), self.width)
+        return VectorTable(rows.withColumn("key", F.col("row_no").cast("long")), self.width)
+
+    @property
+    def vocab_size(self) -> int:
+        """The number of word vectors, that of padding included."""
+        return self.words.size.rows
+
+    def parameters(self) -> DataFrame:
+        """All of the model's values as ``tensor``, ``row_key`` and ``vec``."""
+        return keyed(self.weights)
+
+    def with_parameters(self, parameters: DataFrame) -> "AttentionModel":
+        """The same model with other :meth:`parameters`."""
+        return replace(self, weights=numbered(parameters))
 
     def tokenize(self, articles: DataFrame) -> DataFrame:
         """The ``tokens`` of articles' ``words`` in this model's vocabulary."""
@@ -111,7 +123,8 @@ class AttentionModel:
         def gather(batch: pa.RecordBatch, words: Vectors) -> list[pa.Array]:
             tokens = pa.array(_token_grid(batch["tokens"], title_len, PAD_ID).ravel())
             vectors = batches.from_matrix(words.matrix[words.find(tokens)].astype(np.float32))
-            return [batches.nest(flat, np.full(len(batch), title_len)) for flat in (tokens, vectors)]
+            lengths = np.full(len(batch), title_len)
+            return [batches.nest(tokens, lengths), batches.nest(vectors, lengths)]
 
         titles, adds = self.tokenize(articles), "row_nos array<int>, vectors array<array<float>>"
         return self.words.apply(titles, _title_needs(), gather, ARTICLE_KEY, adds)
@@ -140,7 +153,7 @@ class AttentionModel:
             scores[valid] = _score_tokens(dense.value, heads, title_len, words, batch.filter(valid))
             return [pa.array(scores, mask=~valid)]
 
-        checked = with_status(requests.select(*keep, *TOKEN_COLUMNS), self.words.size.rows, title_len)
+        checked = with_status(requests.select(*keep, *TOKEN_COLUMNS), self.vocab_size, title_len)
         needs = F.array_union("candidate_tokens", F.flatten("history_tokens"))
         return self.words.apply(checked, needs, score, (*keep, "status"), "score double")
 
@@ -158,8 +171,8 @@ class AttentionScorer:
     def __init__(self, model: AttentionModel, articles: DataFrame) -> None:
         self.model = model
         self.articles = articles
-        keyed = articles.withColumn("key", scoped(F.col("split"), F.col("id")))
-        self._vectors = VectorTable(keyed, model.width)
+        key = scoped(F.col("split"), F.col("id"))
+        self._vectors = VectorTable(articles.withColumn("key", key), model.width)
 
     def encode_histories(self, log: DataFrame, key: str, *keep: str) -> DataFrame:
         """Per unique ``key``, the user ``vec`` of its history and the ``hist_len`` clicks used."""
@@ -179,21 +192,17 @@ class AttentionScorer:
         )
 
     def score_lines(self, lines: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
-        """``hist_len`` and a score per element of ``shown``; null for an unknown article."""
+        """``hist_len`` and a score for each of the ``item_ids``; null for an unknown article."""
         dense, heads, slots = self.model.dense, self.model.heads, self.model.shape.hist_slots
 
         def score(batch: pa.RecordBatch, articles: Vectors) -> list[pa.Array]:
             users, hist_len = _encode_users(dense.value, heads, slots, articles, batch)
-            shown, lengths = batches.unnest(batch["shown"])
+            item_ids, lengths = batches.unnest(batch["item_ids"])
             line = batches.owners(lengths)
-            rows = articles.find(shown.field("item_id"), batch["split"].take(line))
-            candidates, rows = articles.in_use(rows)
-            known = rows != ABSENT
-            scores = np.zeros(len(rows))
-            scores[known] = _cosines(users, line[known], candidates, rows[known])
-            return [hist_len, batches.nest(pa.array(scores, mask=~known), lengths)]
-
-        needs = _article_needs(F.array_union("history", "shown.item_id"))
+            candidates = articles.in_use(articles.find(item_ids, batch["split"].take(line)))
+            return [hist_len, batches.nest(cosines(users, line, *candidates), lengths)]
+
+        needs = _article_needs(F.concat("history", "item_ids"))
         return self._vectors.apply(lines, needs, score, keep, f"hist_len int, {into} array<double>")
 
 
@@ -250,14 +259,4 @@ def _score_tokens(
     vectors, which = _encode_titles(weights, heads, words, grid, np.minimum(real, title_len))
     histories = Sequences(count, batches.owners(clicks), which[count:], np.ones(len(clicked), bool))
     users = Encoder(weights, "user", heads, vectors, histories).output
-    return _cosines(users, np.arange(count), vectors, which[:count])
-
-
-def _cosines(
-    users: np.ndarray, user_rows: np.ndarray, items: np.ndarray, item_rows: np.ndarray
-) -> np.ndarray:
-    users, items = unit(users), unit(items)
-    scores = np.empty(len(user_rows))
-    for step in batches.steps(len(scores), _PAIRS_PER_STEP):
-        scores[step] = np.vecdot(users[user_rows[step]], items[item_rows[step]])
-    return scores
+    return cosines(users, np.arange(count), vectors, which[:count]).to_numpy()

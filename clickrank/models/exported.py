@@ -69,7 +69,7 @@ class ExportedModel:
             for batch in chain([first], stream):
                 valid = pc.equal(batch["status"], OK).to_numpy(zero_copy_only=False)
                 scores = np.zeros(len(batch), np.float32)
-                for rows, tokens in _calls(batch, np.flatnonzero(valid)):
+                for rows, *tokens in _calls(batch, np.flatnonzero(valid)):
                     scores[rows] = session.run([output], dict(zip(inputs, tokens)))[0].ravel()
                 yield batch.select(keep).append_column("score", pa.array(scores, mask=~valid))
 
@@ -92,12 +92,12 @@ def _check_signature(content: bytes, inputs: Sequence[str], output: str) -> None
     has_inputs = sorted(node.name for node in session.get_inputs())
     has_outputs = [node.name for node in session.get_outputs()]
     if len(inputs) != len(TOKEN_COLUMNS) or sorted(inputs) != has_inputs:
-        raise ValueError(f"need a candidate and a history input {inputs}; the file has {has_inputs}")
+        raise ValueError(f"need the two token inputs {inputs}; the file has {has_inputs}")
     if output not in has_outputs:
         raise ValueError(f"need the output {output!r}; the file has {has_outputs}")
 
 
-def _calls(batch: pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+def _calls(batch: pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Groups of equally shaped requests among ``rows``, with their two token tensors."""
     candidates, candidate_len = batches.unnest(batch["candidate_tokens"].take(rows))
     titles, history_len = batches.unnest(batch["history_tokens"].take(rows))
@@ -107,7 +107,8 @@ def _calls(batch: pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple[np.ndarray
         (tokens.to_numpy(), np.cumsum(sizes) - sizes, sizes)
         for tokens, sizes in ((candidates, candidate_len), (histories, history_size))
     ]
-    shapes, which = batches.distinct_rows(np.column_stack([candidate_len, history_len, history_size]))
+    shape_of = np.column_stack([candidate_len, history_len, history_size])
+    shapes, which = batches.distinct_rows(shape_of)
     for number, (candidate_size, slots, size) in enumerate(shapes):
         alike = np.flatnonzero(which == number)
         for step in batches.steps(len(alike), max(1, _TOKENS_PER_CALL // (candidate_size + size))):
@@ -116,4 +117,4 @@ def _calls(batch: pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple[np.ndarray
                 tokens[starts[call, None] + np.arange(sizes[call[0]])]
                 for tokens, starts, sizes in columns
             )
-            yield rows[call], [candidate, history.reshape(len(call), slots, -1)]
+            yield rows[call], candidate, history.reshape(len(call), slots, -1)

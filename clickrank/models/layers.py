@@ -29,7 +29,7 @@ class Sequences:
 
     @classmethod
     def from_grid(cls, grid: np.ndarray, seen: np.ndarray | None = None) -> "Sequences":
-        """A sequence per grid row, skipping :data:`ABSENT`; its first ``seen`` places are visible."""
+        """A sequence per grid row, skipping ``ABSENT``; its first ``seen`` places are visible."""
         owners, places = np.nonzero(grid != ABSENT)
         visible = np.ones(len(owners), bool) if seen is None else places < seen[owners]
         return cls(len(grid), owners, grid[owners, places], visible)
@@ -147,13 +147,8 @@ class Encoder:
         return (d_salience.mT @ values).sum(0).ravel()
 
 
-def unit(vectors: np.ndarray) -> np.ndarray:
-    """Rows divided by their floored length, so that inner products are cosine scores."""
-    return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + NORM_FLOOR)
-
-
 def unit_backward(vectors: np.ndarray, d_unit: np.ndarray) -> np.ndarray:
-    """The gradient of ``vectors``, given that of ``unit(vectors)``."""
+    """The gradient of ``vectors``, given that of the same vectors at unit length."""
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
     floored = length + NORM_FLOOR
     along = np.vecdot(vectors / floored, d_unit)[:, None]

@@ -19,6 +19,7 @@ from clickrank.sources import folders
 from clickrank.sources.dataset import Dataset
 
 Model = AttentionModel | TwoTowerModel
+NameAndVersion = tuple[str, int]
 
 # The version in service for each kind, which jobs use unless they are given another.
 SERVED_VERSIONS = {AttentionModel.kind: 2, TwoTowerModel.kind: 1}
@@ -30,7 +31,7 @@ class ModelSource(ABC):
     """A place that holds models."""
 
     @abstractmethod
-    def listing(self) -> list[tuple[str, int]]:
+    def listing(self) -> list[NameAndVersion]:
         """The name and version of every complete model, sorted."""
 
     @abstractmethod
@@ -41,7 +42,7 @@ class ModelSource(ABC):
     def load(self, name: str, version: int) -> Model:
         """One model; :class:`UnknownModelError` if it is not there."""
 
-    def matching(self, name: str | None = None, version: int | None = None) -> list[tuple[str, int]]:
+    def matching(self, name: str | None = None, version: int | None = None) -> list[NameAndVersion]:
         """The listing narrowed to a name and a version, where given; it must not be empty."""
         found = [
             (stored_name, stored_version)
@@ -52,6 +53,11 @@ class ModelSource(ABC):
             raise UnknownModelError(f"no stored model has name {name!r} and version {version}")
         return found
 
+    def resolve(self, name: str, version: int | None = None) -> tuple[Model, int]:
+        """One model and its version: the one asked for, or else the default."""
+        version = self.default_version(name) if version is None else version
+        return self.load(name, version), version
+
     def versions(self, name: str) -> list[int]:
         """The versions stored under a name, oldest first."""
         return [version for found, version in self.listing() if found == name.lower()]
@@ -64,7 +70,7 @@ class ModelTables(ModelSource):
         self.data = data
         self._weights = data.table("model_weights")
 
-    def listing(self) -> list[tuple[str, int]]:
+    def listing(self) -> list[NameAndVersion]:
         models = self._weights.select(F.lower("model_name"), "model_version").distinct()
         return sorted(map(tuple, models.collect()))
 
@@ -95,7 +101,7 @@ class ModelRegistry(ModelSource):
         self.spark = spark
         self.root = str(root)
 
-    def listing(self) -> list[tuple[str, int]]:
+    def listing(self) -> list[NameAndVersion]:
         return sorted(
             (name, int(version))
             for name in folders.children(self.spark, self.root)
@@ -202,8 +208,8 @@ def load(
 
     Without a ``version``, a registry gives its latest and a data folder the one in service.
     """
-    source = open_models(data, registry_dir)
-    return source.load(name, source.default_version(name) if version is None else version)
+    model, _ = open_models(data, registry_dir).resolve(name, version)
+    return model
 
 
 def exported_file(data: Dataset, name: str = AttentionModel.kind) -> DataFrame:

@@ -48,3 +48,13 @@ def collect_tensors(weights: DataFrame, names: Sequence[str]) -> dict[str, np.nd
     if tensors and (lacking := set(names) - set(tensors)):
         raise ValueError(f"the model lacks the tensors {sorted(lacking)}")
     return tensors
+
+
+def keyed(weights: DataFrame) -> DataFrame:
+    """The rows with their number as a textual ``row_key``, the form that id vectors have too."""
+    return weights.select("tensor", F.col("row_no").cast("string").alias("row_key"), "vec")
+
+
+def numbered(parameters: DataFrame) -> DataFrame:
+    """The inverse of :func:`keyed`."""
+    return parameters.select("tensor", F.col("row_key").try_cast("int").alias("row_no"), "vec")

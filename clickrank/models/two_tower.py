@@ -1,7 +1,7 @@
 """The id-based model: ``w2 · relu(w1 · [user; item] + b1) + b2`` over learned id vectors."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import ClassVar
 
@@ -12,17 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.models.layers import hidden_share
-from clickrank.models.tensors import Layout, collect_tensors, initial_tensors
-from clickrank.operators.embeddings import id_embeddings
+from clickrank.models.tensors import Layout, collect_tensors, initial_tensors, keyed, numbered
+from clickrank.operators.embeddings import by_owner, id_embeddings
 from clickrank.plans import batches
-from clickrank.plans.batches import ABSENT
-from clickrank.plans.vector_table import Vectors, VectorTable, scoped
+from clickrank.plans.vector_table import Vectors, VectorTable, pair_scores, scoped
 
 HIDDEN_UNITS = 128
 DENSE_TENSORS = ("w1", "b1", "w2", "b2")
 
-_PAIRS_PER_STEP = 1024
-
 
 @dataclass(frozen=True)
 class TwoTowerModel:
@@ -32,7 +29,6 @@ class TwoTowerModel:
     """
 
     kind: ClassVar[str] = "two_tower"
-    inputs: ClassVar[tuple[str, ...]] = ("user_id",)
 
     weights: DataFrame
     id_vectors: DataFrame
@@ -66,38 +62,55 @@ class TwoTowerModel:
         """The number of values in a user or item vector."""
         return self.dense.value["w1"].shape[1] // 2
 
-    def scorer(self, news: DataFrame | None = None) -> "TwoTowerModel":
-        """The model itself, since it scores without a catalogue."""
-        return self
+    def parameters(self) -> DataFrame:
+        """All of the model's values as ``tensor``, ``row_key`` and ``vec``."""
+        return keyed(self.weights).union(self.id_vectors.select("kind", "owner_id", "vec"))
+
+    def with_parameters(self, parameters: DataFrame) -> "TwoTowerModel":
+        """The same model with other :meth:`parameters`."""
+        is_dense = F.col("tensor").isin(*DENSE_TENSORS)
+        vectors = parameters.where(~is_dense).select("row_key", "tensor", "vec")
+        return replace(
+            self,
+            weights=numbered(parameters.where(is_dense)),
+            id_vectors=vectors.toDF("owner_id", "kind", "vec"),
+        )
+
+    def scorer(self, news: DataFrame | None = None) -> "TwoTowerScorer":
+        """Get ready to score log lines. This model has no use for the catalogue."""
+        return TwoTowerScorer(self.dense, by_owner(self.id_vectors, self.width))
+
+
+@dataclass(frozen=True)
+class TwoTowerScorer:
+    """The id-based model with its vectors ready for lookup."""
+
+    inputs: ClassVar[tuple[str, ...]] = ("user_id",)
+
+    dense: Broadcast
+    vectors: VectorTable
 
     def score_lines(self, lines: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
-        """A logit per element of ``shown``; null where ``user_id`` or the item has no vector.
+        """A logit for each of the ``item_ids``; null where ``user_id`` or the item has no vector.
 
         The first layer is a sum of a user's and an item's share, so its matrix products are
         taken per distinct id and not per pair.
         """
         dense = self.dense
 
+        def logits(user_shares: np.ndarray, item_shares: np.ndarray) -> np.ndarray:
+            hidden = np.maximum(user_shares + item_shares, 0)
+            return hidden @ dense.value["w2"][0] + dense.value["b2"][0]
+
         def score(batch: pa.RecordBatch, vectors: Vectors) -> list[pa.Array]:
-            weights = dense.value
-            shown, lengths = batches.unnest(batch["shown"])
+            item_ids, lengths = batches.unnest(batch["item_ids"])
             users, user_rows = vectors.in_use(vectors.find(batch["user_id"], "user"))
-            items, item_rows = vectors.in_use(vectors.find(shown.field("item_id"), "item"))
-            users, items = hidden_share(weights, "user", users), hidden_share(weights, "item", items)
-            user_rows = np.repeat(user_rows, lengths)
-            unknown = (user_rows == ABSENT) | (item_rows == ABSENT)
-            pairs = np.flatnonzero(~unknown)
-            scores = np.zeros(len(shown))
-            for step in batches.steps(len(pairs), _PAIRS_PER_STEP):
-                hidden = users[user_rows[pairs[step]]] + items[item_rows[pairs[step]]]
-                scores[pairs[step]] = np.maximum(hidden, 0) @ weights["w2"][0] + weights["b2"][0]
-            return [batches.nest(pa.array(scores, mask=unknown), lengths)]
-
-        items = F.transform("shown.item_id", lambda item_id: scoped(F.lit("item"), item_id))
-        needs = F.array_append(items, scoped(F.lit("user"), F.col("user_id")))
-        return self._vectors.apply(lines, needs, score, keep, f"{into} array<double>")
+            items, item_rows = vectors.in_use(vectors.find(item_ids, "item"))
+            users = hidden_share(dense.value, "user", users)
+            items = hidden_share(dense.value, "item", items)
+            scores = pair_scores(logits, users, np.repeat(user_rows, lengths), items, item_rows)
+            return [batches.nest(scores, lengths)]
 
-    @cached_property
-    def _vectors(self) -> VectorTable:
-        keyed = self.id_vectors.withColumn("key", scoped(F.col("kind"), F.col("owner_id")))
-        return VectorTable(keyed, self.width)
+        items = F.transform("item_ids", lambda item_id: scoped(F.lit("item"), item_id))
+        needs = F.array_append(items, scoped(F.lit("user"), F.col("user_id")))
+        return self.vectors.apply(lines, needs, score, keep, f"{into} array<double>")

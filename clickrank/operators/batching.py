@@ -24,10 +24,10 @@ def assign_batches(
     """
     if min(shards, batch_size) < 1:
         raise ValueError("shards and batch_size must be positive")
-    drawn = rows.withColumn("epoch", F.explode(F.lit(list(epochs)))).withColumn(
-        "draw", hashed(seed, F.col("epoch"), *map(F.col, key))
-    )
-    return number_by_hash(drawn, "draw", key, "place", within=["epoch"]).select(
+    epochs = list(epochs)
+    passes = rows.select("*", F.posexplode(F.lit(epochs)).alias("pass_no", "epoch"))
+    drawn = passes.withColumn("draw", hashed(seed, F.col("epoch"), *map(F.col, key)))
+    return number_by_hash(drawn, ["draw", *key], "place", "pass_no", len(epochs)).select(
         "epoch",
         *rows.columns,
         "place",

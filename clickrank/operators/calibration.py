@@ -16,7 +16,7 @@ _NOISE = 1e-12
 
 
 class Calibration(NamedTuple):
-    """A fit and the mean losses without and with it. None where no single finite best fit exists."""
+    """A fit and the mean losses without and with it. None where no one finite fit is best."""
 
     samples: int
     slope: float | None

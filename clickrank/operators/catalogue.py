@@ -9,22 +9,27 @@ from clickrank.plans.frames import spread
 from clickrank.plans.lookup import Lookup
 from clickrank.shape import PAD_ID, TITLE_LEN
 
-ARTICLE_KEY = ("split", "id")
+# The id leads, because Spark sorts fastest by a first column that tells rows apart.
+ARTICLE_KEY = ("id", "split")
+
+
+def article_numbers(news: DataFrame) -> DataFrame:
+    """One row per split and non-null id. ``article``, its last line's number, identifies it too."""
+    lines = news.where(F.isnotnull("id"))
+    return lines.groupBy(*ARTICLE_KEY).agg(F.max("line_no").alias("article"))
 
 
 def latest_articles(news: DataFrame, *fields: str) -> DataFrame:
     """One row per split and non-null id, with the ``fields`` of its last line."""
-    lines = news.where(F.col("id").isNotNull())
-    if not fields:
-        return lines.select(*ARTICLE_KEY).distinct()
     last_line = F.max_by(F.struct(*fields), "line_no").alias("last_line")
-    return lines.groupBy(*ARTICLE_KEY).agg(last_line).select(*ARTICLE_KEY, "last_line.*")
+    articles = news.where(F.isnotnull("id")).groupBy(*ARTICLE_KEY).agg(last_line)
+    return articles.select(*ARTICLE_KEY, "last_line.*")
 
 
-def article_words(news: DataFrame, title_len: int = TITLE_LEN) -> DataFrame:
-    """Each article with the first ``words`` of its latest title."""
-    words = title_words(F.col("title"), title_len).alias("words")
-    return latest_articles(news.select("line_no", *ARTICLE_KEY, words), "words")
+def article_words(news: DataFrame, title_len: int = TITLE_LEN, *fields: str) -> DataFrame:
+    """Each article with the first ``words`` of its latest title, and that line's ``fields``."""
+    articles = latest_articles(spread(news, *ARTICLE_KEY), *fields, "title")
+    return articles.withColumn("words", title_words(F.col("title"), title_len)).drop("title")
 
 
 def word_uses(news: DataFrame, title_len: int = TITLE_LEN) -> DataFrame:
@@ -34,18 +39,18 @@ def word_uses(news: DataFrame, title_len: int = TITLE_LEN) -> DataFrame:
 
 
 def encode_words(articles: DataFrame, vocabulary: Lookup) -> DataFrame:
-    """Turn each article's ``words`` into unpadded token ids.
+    """Replace each article's ``words`` by unpadded token ids.
 
     ``tokens`` leaves unknown words out; ``tokens_in_place`` has the padding id where they stood.
     """
-    words = spread(articles, *ARTICLE_KEY).select(
-        *ARTICLE_KEY, F.posexplode_outer("words").alias("place", "token")
-    )
-    token_id = F.when(F.col("token").isNotNull(), F.coalesce("token_id", F.lit(PAD_ID)))
+    others = articles.drop("words").columns
+    words = articles.select(*others, F.posexplode_outer("words").alias("place", "token"))
+    in_place = collect_in_order("place", "token_id", where=F.isnotnull("place"))["token_id"]
     return (
         vocabulary.join(words)
-        .groupBy(*ARTICLE_KEY)
-        .agg(collect_in_order(token_id, F.col("place")).alias("tokens_in_place"))
+        .fillna({"token_id": PAD_ID})
+        .groupBy(*others)
+        .agg(in_place.alias("tokens_in_place"))
         .withColumn("tokens", F.array_remove("tokens_in_place", PAD_ID))
     )
 

@@ -1,11 +1,11 @@
 """Dense numbers for words, users and items, fitted and kept as tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.operators.catalogue import word_uses
 from clickrank.operators.impressions import shown_items
-from clickrank.plans.frames import union
+from clickrank.plans.frames import spread, union
 from clickrank.plans.lookup import Lookup
 from clickrank.plans.numbering import number_rows
 from clickrank.shape import PAD_ID, TITLE_LEN
@@ -60,16 +60,15 @@ def id_entries(log: DataFrame) -> DataFrame:
 
 def interactions(log: DataFrame) -> DataFrame:
     """The labelled articles shown to known users."""
-    return shown_items(log.where(F.col("user_id").isNotNull()), "line_no", "user_id")
+    known = spread(log, "line_no").where(F.isnotnull("user_id"))
+    return shown_items(known, "line_no", "user_id")
 
 
 def encode_ids(shown: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Replace ``user_id`` and ``item_id`` by their numbers; an unknown id gives null."""
+    encoded = shown
     for kind in ID_KINDS:
-        numbers = dictionaries.where(F.col("kind") == kind).select(*_named_for(kind))
-        shown = Lookup(numbers, [f"{kind}_id"]).join(shown)
-    return shown.select("line_no", "pos", "user_idx", "item_idx", "label")
-
-
-def _named_for(kind: str) -> list[Column]:
-    return [F.col("entry").alias(f"{kind}_id"), F.col("idx").alias(f"{kind}_idx")]
+        entries = dictionaries.where(F.col("kind") == kind).select("entry", "idx")
+        numbers = Lookup(entries.toDF(f"{kind}_id", f"{kind}_idx"), [f"{kind}_id"])
+        encoded = numbers.join(encoded, keys_like=shown)
+    return encoded.select("line_no", "pos", "user_idx", "item_idx", "label")

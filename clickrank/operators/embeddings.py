@@ -1,15 +1,17 @@
-"""Creating embedding tables and joining them onto rows."""
+"""Creating embedding tables and comparing their rows."""
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions import arrays, draws
-from clickrank.plans.lookup import Lookup
+from clickrank.functions import draws
+from clickrank.plans.vector_table import Vectors, VectorTable, cosines, scoped
 
 # Coarse enough that a value inside the bound is still inside it in single precision.
 _SINGLE_PRECISION_BITS = 22
+_PAIRS_PER_CALL = 2**18
 
 
 def xavier_bound(rows: int, columns: int) -> float:
@@ -46,16 +48,23 @@ def id_embeddings(dictionaries: DataFrame, width: int, seed: int) -> DataFrame:
     return dictionaries.withColumn("vec", vec)
 
 
+def by_owner(id_vectors: DataFrame, width: int) -> VectorTable:
+    """User and item vectors, to be found by ``owner_id`` within the scope of their ``kind``."""
+    key = scoped(F.col("kind"), F.col("owner_id"))
+    return VectorTable(id_vectors.withColumn("key", key), width)
+
+
 def cosine_scores(pairs: DataFrame, id_vectors: DataFrame) -> DataFrame:
     """Add the cosine ``score`` of ``user_id`` and ``item_id``; pairs lacking a vector drop out."""
-    scored = pairs
-    for kind in ("user", "item"):
-        vectors = id_vectors.where(F.col("kind") == kind).select(
-            F.col("owner_id").alias(f"{kind}_id"),
-            F.col("vec").alias(f"{kind}_vec"),
-            arrays.floored_norm(F.col("vec")).alias(f"{kind}_norm"),
-        )
-        scored = Lookup(vectors, [f"{kind}_id"]).join(scored, "inner")
-    product = arrays.dot(F.col("user_vec"), F.col("item_vec"))
-    score = product / (F.col("user_norm") * F.col("item_norm"))
-    return scored.select(*pairs.columns, score.alias("score"))
+
+    def score(batch: pa.RecordBatch, vectors: Vectors) -> list[pa.Array]:
+        users = vectors.in_use(vectors.find(batch["user_id"], "user"))
+        items = vectors.in_use(vectors.find(batch["item_id"], "item"))
+        return [cosines(*users, *items)]
+
+    [(width,)] = id_vectors.select(F.size("vec")).take(1) or [(1,)]
+    needs = F.array(*(scoped(F.lit(kind), F.col(f"{kind}_id")) for kind in ("user", "item")))
+    scored = by_owner(id_vectors, width).apply(
+        pairs, needs, score, pairs.columns, "score double", _PAIRS_PER_CALL
+    )
+    return scored.where(F.isnotnull("score"))

@@ -8,6 +8,7 @@ from clickrank.plans.frames import spread
 from clickrank.plans.lookup import Lookup
 
 ENTITY_WIDTH = 100
+_MENTION_FIELDS = ("title_entities", "abstract_entities")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -26,13 +27,15 @@ def entity_ids(mentions: Column) -> Column:
     return F.flatten(F.transform(F.array(parsed), ids))
 
 
-def mean_entity_vectors(news: DataFrame, vectors: DataFrame, width: int = ENTITY_WIDTH) -> DataFrame:
+def mean_entity_vectors(
+    news: DataFrame, vectors: DataFrame, width: int = ENTITY_WIDTH
+) -> DataFrame:
     """Per article: its distinct ``entities``, how many are ``matched``, and their mean ``vec``.
 
     Only vectors of exactly ``width`` values match.
     """
-    named = F.array_union(*(entity_ids(F.col(f"{part}_entities")) for part in ("title", "abstract")))
-    articles = latest_articles(spread(news, "line_no").withColumn("named", named), "named")
+    named = F.array_union(*(entity_ids(F.col(field)) for field in _MENTION_FIELDS))
+    articles = latest_articles(spread(news, *ARTICLE_KEY).withColumn("named", named), "named")
     mentions = articles.select(*ARTICLE_KEY, F.explode_outer("named").alias("entity_id"))
     full_vectors = Lookup(vectors.where(F.size("vec") == width), ["entity_id"], pinned=True)
     found = (
@@ -48,5 +51,5 @@ def mean_entity_vectors(news: DataFrame, vectors: DataFrame, width: int = ENTITY
         lambda total: F.transform(total, lambda value: value / matched),
     )
     return found.select(
-        *ARTICLE_KEY, "entities", matched.alias("matched"), F.when(matched > 0, mean).alias("vec")
+        "split", "id", "entities", matched.alias("matched"), F.when(matched > 0, mean).alias("vec")
     )

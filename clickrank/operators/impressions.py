@@ -12,7 +12,7 @@ from clickrank.functions.scores import is_binary
 from clickrank.functions.text import pieces
 from clickrank.sources.schemas import LIST_FIELDS, UNLABELLED_SPLIT
 
-LINE_KEY = ("split", "line_no")
+LINE_KEY = ("line_no", "split")
 
 
 class Shown(Enum):
@@ -30,6 +30,10 @@ class Shown(Enum):
             return elements.is_labelled(element)
         return elements.is_labelled(element) & is_binary(elements.label_of(element))
 
+    def lines(self, log: DataFrame) -> DataFrame:
+        """The log without the lines that plainly have no such element, found without splitting."""
+        return log if self is Shown.ANY else log.where(F.concat_ws("", "impressions").contains("-"))
+
 
 def id_list(log: DataFrame, name: str) -> Column:
     """A list column, stored as text, an array or a lone value, as an array of non-empty strings."""
@@ -37,7 +41,8 @@ def id_list(log: DataFrame, name: str) -> Column:
     if isinstance(kind, StringType):
         return pieces(F.col(name))
     values = F.col(name) if isinstance(kind, ArrayType) else F.array(name)
-    return F.coalesce(F.filter(values.cast("array<string>"), lambda value: value != ""), F.array())
+    texts = F.coalesce(values.cast("array<string>"), F.array())
+    return F.filter(texts, lambda value: value != "")
 
 
 def normalize_lists(log: DataFrame, names: Sequence[str] = LIST_FIELDS) -> DataFrame:
@@ -53,15 +58,15 @@ def explode_elements(log: DataFrame, *keep: str) -> DataFrame:
 def shown_items(log: DataFrame, *keep: str, shown: Shown = Shown.LABELLED) -> DataFrame:
     """One row per article shown: the ``keep`` columns, ``pos``, ``item_id`` and ``label``."""
     element = F.col("element")
-    taken = explode_elements(log, *keep).where(shown.takes(element))
-    return taken.select(*keep, *_item_fields(element, F.col("pos")))
+    taken = explode_elements(shown.lines(log), *keep).where(shown.takes(element))
+    return taken.select(*keep, *item_fields(element, F.col("pos")))
 
 
 def shown_list(log: DataFrame, shown: Shown) -> Column:
     """A line's :func:`shown_items` as an array of structs, for work that keeps lines whole."""
     items = F.transform(
         id_list(log, "impressions"),
-        lambda element, pos: F.when(shown.takes(element), F.struct(*_item_fields(element, pos))),
+        lambda element, pos: F.when(shown.takes(element), F.struct(*item_fields(element, pos))),
     )
     return F.array_compact(items)
 
@@ -94,7 +99,8 @@ def mentions(log: DataFrame, shown: Shown) -> DataFrame:
     )
 
 
-def _item_fields(element: Column, pos: Column) -> list[Column]:
+def item_fields(element: Column, pos: Column) -> list[Column]:
+    """The ``pos``, ``item_id`` and ``label`` of a labelled or bare element."""
     return [
         pos.alias("pos"),
         elements.item_of(element).alias("item_id"),

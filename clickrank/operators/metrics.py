@@ -1,10 +1,11 @@
 """Logistic loss, AUROC and ranking quality of scored rows with a ``label`` of 0 or 1."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrank.functions.arrays import total
 from clickrank.functions.scores import grade, is_binary, is_finite, logistic_loss
 
 # Bands of scores per doubling of their size. One band holds about 2**15 single-precision values.
@@ -46,6 +47,8 @@ def sketched_auroc(
     Each class is replaced by ``points`` evenly spaced quantiles. That moves its distribution
     function by at most ``1 / (2 points) + 1 / accuracy``, and the AUROC by at most twice that.
     """
+    if not 0 < max_error < 1:
+        raise ValueError(f"max_error must lie between 0 and 1, got {max_error}")
     points = int(1.25 / max_error) + 1
     accuracy = int(10 / max_error) + 1
     shares = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
@@ -96,38 +99,40 @@ def quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
-    """Mean AUC, reciprocal rank and nDCG over the log lines that have both labels."""
-    line = Window.partitionBy(*by, "line_no").orderBy(F.desc("grade"), "pos")
-    by_grade = Window.partitionBy(*by, "line_no").orderBy(F.desc("grade"))
-    label, clicked = F.col("label"), F.col("label") == 1
-    ranked = scored.withColumn("grade", grade(F.col("score"))).withColumns(
-        {
-            "rank": F.row_number().over(line),
-            "ideal_rank": F.sum(label).over(line),
-            "tied_rank": (F.rank().over(by_grade) + F.count("*").over(by_grade)) / 2,
-        }
-    )
+def ranking_quality(lines: DataFrame, by: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
+    """Mean AUC, reciprocal rank and nDCG over the log lines that have both labels.
+
+    ``ranking`` holds a line's articles, best first, each with its ``label`` and a ``standing``
+    that ties share. A line is measured where it is, so only one sum per task is shuffled.
+    """
+    ranks = F.transform("ranking.label", lambda label, place: label * (place + 1))
+    clicked = lines.select(*by, "ranking.standing", F.array_remove(ranks, 0).alias("hits"))
+    shown, positives = F.size("standing"), F.size("hits")
+
+    def over_hits(term: Callable[[Column, Column], Column]) -> Column:
+        """The sum of a term over the clicks, given the rank of each and its best possible rank."""
+        return total(F.transform("hits", lambda rank, place: term(rank, place + 1)), "double")
 
-    def gain(rank: str, cutoff: int) -> Column:
-        counted = clicked & (F.col(rank) <= cutoff)
-        return F.sum(F.when(counted, 1 / F.log2(F.col(rank) + 1)).otherwise(0.0))
+    def lost_pairs(rank: Column, ideal: Column) -> Column:
+        tie = F.element_at("standing", rank)
+        from_end = F.array_position(F.reverse("standing"), tie)
+        return (F.array_position("standing", tie) + shown + 1 - from_end) / 2 - ideal
+
+    def ndcg(cutoff: int) -> Column:
+        def gain(rank: Column) -> Column:
+            return F.when(rank <= cutoff, 1 / F.log2(rank + 1)).otherwise(0.0)
+
+        return over_hits(lambda rank, _: gain(rank)) / over_hits(lambda _, ideal: gain(ideal))
 
-    positives, negatives = F.sum(label), F.sum(1 - label)
-    # The positives' ranks exceed their least possible sum by the number of pairs that they lose.
-    lost_pairs = F.sum(label * F.col("tied_rank")) - positives * (positives + 1) / 2
     measures = {
-        "mean_auc": 1 - F.try_divide(lost_pairs, positives * negatives),
-        "mrr": F.avg(F.when(clicked, 1 / F.col("rank"))),
-        **{f"ndcg_{k}": F.try_divide(gain("rank", k), gain("ideal_rank", k)) for k in cutoffs},
+        "mean_auc": 1 - over_hits(lost_pairs) / positives / (shown - positives),
+        "mrr": over_hits(lambda rank, _: 1 / rank) / positives,
+        **{f"ndcg_{cutoff}": ndcg(cutoff) for cutoff in cutoffs},
     }
-    lines = ranked.groupBy(*by, "line_no").agg(
-        *(value.alias(name) for name, value in measures.items())
-    )
-    return (
-        lines.where(F.col("mean_auc").isNotNull())
-        .groupBy(*by)
-        .agg(F.count("*").alias("log_lines"), *(F.avg(name).alias(name) for name in measures))
+    has_both = positives.between(1, shown - 1)
+    return clicked.groupBy(*by).agg(
+        F.count_if(has_both).alias("log_lines"),
+        *(F.avg(F.when(has_both, value)).alias(name) for name, value in measures.items()),
     )
 
 

@@ -43,11 +43,15 @@ def model_inputs(requests: DataFrame, shape: SampleShape = SampleShape()) -> Dat
     def length(title: Column) -> Column:
         return F.least(F.size(F.array_remove(title, PAD_ID)), F.lit(shape.title_len))
 
-    lengths = F.transform(F.slice(history, 1, shape.hist_slots), length)
-    return requests.select(
+    kept = F.slice(history, 1, shape.hist_slots)
+    titles = {
+        "hist": F.transform(kept, lambda title: pad_title(title, shape)),
+        "hist_lens": F.transform(kept, length),
+    }
+    return requests.withColumns(titles).select(
         "request_id",
         pad_title(candidate, shape).alias("cand"),
-        pad_history(history, shape).alias("hist"),
+        pad_history(F.col("hist"), shape).alias("hist"),
         length(candidate).alias("cand_len"),
-        pad(lengths, shape.hist_slots, F.lit(0)).alias("hist_lens"),
+        pad(F.col("hist_lens"), shape.hist_slots, F.lit(0)).alias("hist_lens"),
     )

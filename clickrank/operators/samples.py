@@ -1,32 +1,114 @@
 """Training samples of the attention model: a candidate title, a click history and a label.
 
-The samples of a log line share its history, and most of a padded history is zeros. So they are
-built and stored as *sample lines*, one row per log line with unpadded titles, some fifty times
-smaller than the fixed-shape rows that :func:`dense_samples` derives without a shuffle.
+Written out in full, a sample takes 6 kB, nearly all of it titles that other samples repeat. So
+samples are built, stored and shuffled as two tables: log lines that refer to articles by number,
+and each article's tokens once. :meth:`Samples.dense` joins them into the full form.
 """
 
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions import arrays
-from clickrank.operators.catalogue import ARTICLE_KEY, article_words, encode_words
+from clickrank.operators.catalogue import ARTICLE_KEY, article_numbers, article_words, encode_words
 from clickrank.operators.impressions import LINE_KEY, Shown, id_list, mentions
 from clickrank.plans.frames import spread
 from clickrank.plans.lookup import Lookup
 from clickrank.shape import SampleShape
 
 SAMPLE_LINES = (
-    "split string, line_no bigint, history array<array<int>>, "
-    "samples array<struct<pos: int, label: int, tokens: array<int>>>"
+    "line_no bigint, split string, history array<bigint>, "
+    "samples array<struct<pos: int, article: bigint, label: int>>"
 )
+ARTICLE_TOKENS = "id string, split string, article bigint, tokens array<int>"
 
 
-def encoded_catalogue(news: DataFrame, vocabulary: DataFrame, shape: SampleShape) -> Lookup:
-    """Each article's ``tokens``, ready to be joined onto a log."""
-    encoded = encode_words(article_words(news, shape.title_len), Lookup(vocabulary, ["token"]))
-    return Lookup(encoded.select(*ARTICLE_KEY, "tokens"), ARTICLE_KEY, pinned=True)
+@dataclass(frozen=True)
+class Samples:
+    """:data:`SAMPLE_LINES` and the :data:`ARTICLE_TOKENS` that they refer to."""
+
+    lines: DataFrame
+    articles: DataFrame
+    shape: SampleShape
+
+    def dense(self) -> DataFrame:
+        """One row per sample, with ``cand`` and ``hist`` at their full, padded shape."""
+        clicked = arrays.collect_in_order("slot", "title", where=F.isnotnull("slot"))["title"]
+        return self._join_titles({}, {"hist": arrays.pad_history(clicked, self.shape)})
+
+    def digests(self) -> DataFrame:
+        """One row per sample, with the history reduced to its length and a checksum.
+
+        ``hist_sum`` adds up token id × slot × place, so two builds can be compared row by row.
+        """
+        hist_sum = F.coalesce(F.sum((F.col("slot") + 1) * F.col("checksum")), F.lit(0))
+        return self._join_titles(
+            {"checksum": arrays.place_weighted_total(F.col("tokens"))},
+            {"hist_len": F.count("slot").cast("int"), "hist_sum": hist_sum},
+        ).drop("checksum")
+
+    def totals(self) -> DataFrame:
+        """Per split, the numbers of samples and clicks, and the sums of all their token ids."""
+        samples = self._join_titles(
+            {"total": arrays.total(F.col("tokens"))}, {"hist_total": F.sum("total")}
+        )
+        return samples.groupBy("split").agg(
+            F.count("*").alias("samples"),
+            F.count_if(F.col("label") == 1).alias("positives"),
+            F.sum("total").alias("cand_total"),
+            F.coalesce(F.sum("hist_total"), F.lit(0)).alias("hist_total"),
+        )
+
+    def _join_titles(self, of_title: dict[str, Column], of_history: dict[str, Column]) -> DataFrame:
+        """Each sample with its candidate's values, and aggregates over its line's clicks."""
+        padded = {"title": arrays.pad_title(F.col("tokens"), self.shape), **of_title}
+        titles = Lookup(self.articles.withColumns(padded).select("article", *padded), ["article"])
+        clicks = F.posexplode_outer("history").alias("slot", "article")
+        histories = (
+            titles.join(self.lines.select("line_no", clicks))
+            .groupBy("line_no")
+            .agg(*(value.alias(name) for name, value in of_history.items()))
+        )
+        # Both sides grow with the log, and either can be far larger than its files suggest.
+        lines = self.lines.join(histories.hint("merge"), "line_no")
+        samples = lines.select(*LINE_KEY, *of_history, F.inline("samples"))
+        return titles.join(samples, keys_like=self.lines.select(F.inline("samples"))).select(
+            "line_no", "pos", "split", "label", F.col("title").alias("cand"), *of_title, *of_history
+        )
+
+
+def article_index(news: DataFrame) -> Lookup:
+    """Each id's ``article`` number, ready to be joined onto a log."""
+    return Lookup(article_numbers(news), ARTICLE_KEY)
+
+
+def article_tokens(news: DataFrame, vocabulary: DataFrame, title_len: int) -> DataFrame:
+    """The :data:`ARTICLE_TOKENS` of a catalogue. Words that the vocabulary lacks are left out."""
+    words = article_words(news.withColumn("article", F.col("line_no")), title_len, "article")
+    return encode_words(words, Lookup(vocabulary, ["token"])).drop("tokens_in_place")
+
+
+def sample_lines(
+    log: DataFrame, index: Lookup, slots: int, shown: Shown = Shown.LABELLED
+) -> DataFrame:
+    """The :data:`SAMPLE_LINES` of a log. Articles that the ``index`` lacks are left out."""
+    in_history = F.col("in_history")
+    history = arrays.collect_in_order("pos", "article", where=in_history)["article"]
+    samples = arrays.collect_in_order("pos", "article", "label", where=~in_history)
+    return (
+        index.join(mentions(_by_line(log, index), shown), "inner")
+        .groupBy(*LINE_KEY)
+        .agg(F.slice(history, 1, slots).alias("history"), samples.alias("samples"))
+        .where(F.size("samples") > 0)
+    )
+
+
+def count_samples(lines: DataFrame) -> int:
+    """The number of samples in lines that each have an array of ``samples``."""
+    [(samples,)] = lines.agg(F.sum(F.size("samples.label"))).collect()
+    return samples or 0
 
 
 def resolve_histories(
@@ -41,62 +123,22 @@ def resolve_histories(
         raise ValueError(f"keep must be 'first' or 'last', got {keep!r}")
     fields = [name for name in catalogue.table.columns if name not in ARTICLE_KEY]
     history = F.posexplode_outer(id_list(log, "history")).alias("place", "id")
-    ids = _by_line(log, catalogue).select(*LINE_KEY, history)
-    click = F.when(F.col(fields[0]).isNotNull(), F.struct("id", *fields))
+    found = arrays.collect_in_order("place", "id", *fields, where=F.isnotnull(fields[0]))
     lines = (
-        catalogue.join(ids)
+        catalogue.join(_by_line(log, catalogue).select(*LINE_KEY, history))
         .groupBy(*LINE_KEY)
-        .agg(arrays.collect_in_order(click, F.col("place")).alias("known"), F.count("id").alias("ids"))
+        .agg(found.alias("known"), F.count("id").alias("ids"))
     )
     known = F.col("known")
+    kept = F.slice(known, 1, slots) if keep == "first" else arrays.last(known, slots)
     return lines.select(
         *LINE_KEY,
-        (F.slice(known, 1, slots) if keep == "first" else arrays.last(known, slots)).alias("clicks"),
+        kept.alias("clicks"),
         (F.col("ids") - F.size(known)).cast("int").alias("dropped_unknown"),
         F.greatest(F.size(known) - slots, F.lit(0)).alias("dropped_known"),
     )
 
 
-def sample_lines(
-    log: DataFrame, catalogue: Lookup, shape: SampleShape, shown: Shown = Shown.LABELLED
-) -> DataFrame:
-    """The :data:`SAMPLE_LINES` of a log. Articles that the catalogue lacks are left out."""
-    in_history, pos = F.col("in_history"), F.col("pos")
-    history = arrays.collect_in_order(F.when(in_history, F.col("tokens")), pos)
-    samples = F.collect_list(F.when(~in_history, F.struct(pos, "label", "tokens")))
-    return (
-        catalogue.join(mentions(_by_line(log, catalogue), shown), "inner")
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.slice(history, 1, shape.hist_slots).alias("history"),
-            F.sort_array(samples).alias("samples"),
-        )
-        .where(F.size("samples") > 0)
-    )
-
-
-def dense_samples(lines: DataFrame, shape: SampleShape) -> DataFrame:
-    """One row per sample, with ``cand`` and ``hist`` at their full, padded shape."""
-    padded = lines.withColumn("hist", arrays.pad_history(F.col("history"), shape))
-    return _per_sample(padded, shape, "hist")
-
-
-def sample_digests(lines: DataFrame, shape: SampleShape) -> DataFrame:
-    """One row per sample, with the history reduced to its length and a checksum.
-
-    ``hist_sum`` adds up token id × slot × place, so two builds can be compared row by row.
-    """
-    per_title = F.transform("history", lambda title: arrays.place_weighted_total(title))
-    digests = {"hist_len": F.size("history"), "hist_sum": arrays.place_weighted_total(per_title)}
-    return _per_sample(lines.withColumns(digests), shape, *digests)
-
-
 def _by_line(log: DataFrame, catalogue: Lookup) -> DataFrame:
-    """Before a broadcast join, shuffle the compact lines so that their tokens never have to be."""
+    """Before a broadcast join, shuffle the compact lines, so that the joined rows never are."""
     return spread(log.repartition("line_no"), "line_no") if catalogue.is_broadcast else log
-
-
-def _per_sample(lines: DataFrame, shape: SampleShape, *line_columns: str) -> DataFrame:
-    samples = lines.select(*LINE_KEY, *line_columns, F.inline("samples"))
-    cand = arrays.pad_title(F.col("tokens"), shape).alias("cand")
-    return samples.select("line_no", "pos", "split", "label", cand, *line_columns)

@@ -3,40 +3,41 @@
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions.elements import item_of
 from clickrank.functions.scores import grade
-from clickrank.operators.impressions import Shown, normalize_lists, shown_list
+from clickrank.operators.impressions import Shown, item_fields, normalize_lists
 from clickrank.plans.frames import spread
+from clickrank.sources.schemas import LIST_FIELDS
 
 
 class Scorer(Protocol):
-    """A model that is ready to score log lines from their ``inputs`` columns and ``shown``."""
+    """A model that is ready to score log lines from their ``inputs`` columns and ``item_ids``."""
 
     inputs: Sequence[str]
 
     def score_lines(self, lines: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
-        """The ``keep`` columns and, in ``into``, a score or null per element of ``shown``."""
+        """The ``keep`` columns and, in ``into``, a score or null for each of the ``item_ids``."""
 
 
-def score_lines(
-    log: DataFrame, scorers: Mapping[str, Scorer], keep: Sequence[str], shown: Shown
-) -> DataFrame:
-    """One row per line, with its ``shown`` array and a matching array of scores per scorer.
+def score_lines(log: DataFrame, scorers: Mapping[str, Scorer], *keep: str) -> DataFrame:
+    """One row per line, with ``impressions`` as an array and matching scores from each scorer.
 
     Lines pass from one model to the next, so comparing models takes one scan and no join.
     """
 
     def needed_by(waiting: Sequence[str]) -> list[str]:
-        inputs = (column for name in waiting for column in scorers[name].inputs)
-        return list(dict.fromkeys(("line_no", *keep, *inputs, "shown")))
-
-    names = list(scorers)
-    lines = spread(log, "line_no").withColumn("shown", shown_list(log, shown))
-    lines = lines.select(*needed_by(names))
-    if "history" in lines.columns:
-        lines = normalize_lists(lines, ["history"])
+        inputs = (column for name in waiting for column in (*scorers[name].inputs, "item_ids"))
+        return list(dict.fromkeys(("line_no", *keep, "impressions", *inputs)))
+
+    names, lists = list(scorers), [name for name in LIST_FIELDS if name in log.columns]
+    lines = (
+        normalize_lists(spread(log, "line_no"), lists)
+        .withColumn("item_ids", F.transform("impressions", item_of))
+        .select(*needed_by(names))
+    )
     for done, name in enumerate(names):
         carried = [*needed_by(names[done + 1 :]), *names[:done]]
         lines = scorers[name].score_lines(lines, carried, into=name)
@@ -47,30 +48,40 @@ def score_shown(
     log: DataFrame, scorers: Mapping[str, Scorer], *keep: str, shown: Shown = Shown.LABELLED
 ) -> DataFrame:
     """One row per article shown, with ``pos``, ``item_id``, ``label`` and a column per scorer."""
-    lines = score_lines(log, scorers, keep, shown)
-    per_line = [name for name in lines.columns if name not in ("shown", *scorers)]
-    items = lines.select(*per_line, F.inline(F.arrays_zip("shown", *scorers)))
-    return items.select(*per_line, "shown.*", *scorers)
+    lines, element = score_lines(shown.lines(log), scorers, *keep), F.col("element")
+    exploded = lines.select("*", F.posexplode("impressions").alias("pos", "element"))
+    return exploded.where(shown.takes(element)).select(
+        *(name for name in lines.columns if name not in ("impressions", *scorers)),
+        *item_fields(element, F.col("pos")),
+        *(F.get(name, "pos").alias(name) for name in scorers),
+    )
 
 
-def rank_shown(log: DataFrame, scorer: Scorer, *keep: str) -> DataFrame:
-    """Each line's ``ranked_ids``, best first; ties and unscored articles keep their order."""
-    standings = F.zip_with(
-        "shown",
-        "score",
-        lambda item, score: F.struct(
-            score.isNull().alias("unscored"),
-            (0.0 - grade(score)).alias("shortfall"),
-            item["pos"].alias("pos"),
-            item["item_id"].alias("item_id"),
+def ranking(shown: Shown) -> Column:
+    """A scored line's articles, best first. Ties, and the unscored at the end, keep their order.
+
+    Each is a struct with ``item_id``, ``label``, ``score`` and the ``standing`` that ties share.
+    """
+
+    def entry(element: Column, pos: Column) -> Column:
+        score = F.get("score", pos)
+        fields = F.struct(
+            F.coalesce(0.0 - grade(score), F.lit(float("inf"))).alias("standing"),
+            *item_fields(element, pos),
             score.alias("score"),
-        ),
-    )
-    lines = score_lines(log, {"score": scorer}, keep, Shown.ANY)
-    return lines.withColumn("ranking", F.sort_array(standings)).select(
+        )
+        return F.when(shown.takes(element), fields)
+
+    return F.sort_array(F.array_compact(F.transform("impressions", entry)))
+
+
+def rank_shown(log: DataFrame, scorer: Scorer, *keep: str) -> DataFrame:
+    """Each line's ``ranked_ids``, how many of them were ``scored``, and its ``top_score``."""
+    lines = score_lines(log, {"score": scorer}, *keep).withColumn("ranking", ranking(Shown.ANY))
+    return lines.select(
         "line_no",
         *keep,
         F.col("ranking.item_id").alias("ranked_ids"),
-        F.size(F.array_compact("score")).alias("scored"),
+        F.size(F.array_compact("ranking.score")).alias("scored"),
         F.get("ranking.score", 0).alias("top_score"),
     )

@@ -1,6 +1,6 @@
 """Moving between Arrow columns and NumPy arrays inside a task, without Python loops over rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,19 @@ def steps(count: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, count)) for start in range(0, count, size))
 
 
+def resized(stream: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``; only the last may be shorter."""
+    parts, room = [], size
+    for batch in stream:
+        while len(batch) >= room:
+            yield pa.concat_batches([*parts, batch[:room]])
+            batch, parts, room = batch[room:], [], size
+        if len(batch):
+            parts, room = [*parts, batch], room - len(batch)
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def whole(values: Values) -> pa.Array:
     """A column as one contiguous array."""
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values

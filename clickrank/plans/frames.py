@@ -16,9 +16,10 @@ from clickrank.sources import folders
 
 T = TypeVar("T")
 
-# Files with fewer bytes per core than this may have too few row groups to occupy all cores.
-_SMALL_BYTES_PER_CORE = 32 * 2**20
-_LEAST_BYTES_PER_TASK = 32 * 2**10
+# An input below this size may have too few row groups to occupy the cores.
+_SMALL_INPUT_BYTES = 256 * 2**20
+_SMALL_INPUT_FILES = 64
+_LEAST_BYTES_PER_TASK = 64 * 2**10
 
 
 def union(tables: Iterable[DataFrame]) -> DataFrame:
@@ -46,19 +47,17 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over the cores if they come from small files; a large input stays as it is.
+    """Deal rows over the cores by key if they come from a few small files; else leave them be.
 
-    For work that costs much more than its input's size suggests, which Spark would leave to one
-    or two tasks. The ``keys`` should identify a row.
+    For work that costs much more than its input's size suggests, which Spark would give to one or
+    two tasks.
     """
-    spark, size = rows.sparkSession, 0
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    for uri in files:
-        size += max(folders.file_bytes(spark, uri), _LEAST_BYTES_PER_TASK)
-        if size >= cores * _SMALL_BYTES_PER_CORE:
-            return rows
-    return rows.repartition(min(cores, size // _LEAST_BYTES_PER_TASK + 1), *keys) if files else rows
+    spark, files = rows.sparkSession, [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) <= _SMALL_INPUT_FILES:
+        return rows
+    size = sum(folders.file_bytes(spark, uri) for uri in files)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < _SMALL_INPUT_BYTES else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -> list[T]:

@@ -29,6 +29,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return folders.join(shared_folder(spark), "clickrank", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """The folder that a job was told to write to, or else a :func:`fresh_folder`."""
+    return str(given) if given else fresh_folder(spark, purpose)
+
+
 def pin(table: DataFrame) -> DataFrame:
     """Compute a table once into a reliable checkpoint, so that all later reads agree."""
     shared_folder(table.sparkSession)
@@ -51,7 +56,7 @@ class Scratch:
         paths = (folders.join(self._root, name) for name in names)
         return folders.read_table(self._spark, schema, *paths)
 
-    def release(self, name: str) -> None:
-        """Free the space of a table, or of one partition of a table, written earlier."""
-        files, location = folders.locate(self._spark, folders.join(self._root, name))
+    def release(self, *name: str) -> None:
+        """Free the space of a table, of one of its partitions or, without a name, of all tables."""
+        files, location = folders.locate(self._spark, folders.join(self._root, *name))
         files.delete(location, True)

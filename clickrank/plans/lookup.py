@@ -28,11 +28,17 @@ class Lookup:
         self.keys = list(keys)
         self.is_broadcast = measure(self.table).bytes <= broadcast_limit(table.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """``facts`` joined with the table: inner, left, left_semi or left_anti."""
+    def join(
+        self, facts: DataFrame, how: str = "left", *, keys_like: DataFrame | None = None
+    ) -> DataFrame:
+        """``facts`` joined with the table: inner, left, left_semi or left_anti.
+
+        Hot keys are found in a sample of ``facts`` or, if those are costly to compute twice, of
+        ``keys_like``. The sample only decides which task a row goes to, never the result.
+        """
         if self.is_broadcast:
             return facts.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(self._hot_keys(facts))
+        hot = F.broadcast(self._hot_keys(facts if keys_like is None else keys_like))
         slices = F.coalesce("_slices", F.lit(1))
         row_hash = F.xxhash64(*facts.columns)
         # A null key matches nothing, so its rows may go anywhere.

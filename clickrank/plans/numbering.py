@@ -7,7 +7,7 @@ give each slice the number of its first row.
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.plans.frames import shuffle_width, small_table
@@ -17,6 +17,11 @@ from clickrank.plans.lineage import pin
 ROW_IN_TASK_BITS = 33
 
 
+def row_in_task() -> Column:
+    """A row's place among those of its task, from 0."""
+    return F.monotonically_increasing_id() % 2**ROW_IN_TASK_BITS
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], into: str, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -25,21 +30,27 @@ def number_rows(
     ``within`` names columns with a handful of values, such as a split; each is numbered apart.
     """
     ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    rank = F.monotonically_increasing_id() % 2**ROW_IN_TASK_BITS
     # Range bounds come from a sample, so the slices are fixed before they are counted.
-    ranked = pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_rank": rank}))
-    return _shift(ranked, ranked.groupBy(*within, "_slice").agg(F.count("*"), F.min("_rank")), into)
+    ranked = pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_rank": row_in_task()}))
+    slices = ranked.groupBy(*within, "_slice").agg(F.count("*"), F.min("_rank"))
+    return _shift(ranked, slices, into)
 
 
 def number_by_hash(
-    rows: DataFrame, hash_column: str, ties: Sequence[str], into: str, within: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[str], into: str, within: str, groups: int
 ) -> DataFrame:
-    """Number rows from 0 by a 64-bit hash. Its top bits give even slices with nothing to pin."""
-    bits = (8 * shuffle_width(rows.sparkSession)).bit_length()
-    sliced = rows.withColumn("_slice", F.shiftright(hash_column, 64 - bits))
-    in_slice = Window.partitionBy(*within, "_slice").orderBy(hash_column, *ties)
-    ranked = sliced.withColumn("_rank", F.row_number().over(in_slice) - 1)
-    return _shift(ranked, sliced.groupBy(*within, "_slice").agg(F.count("*"), F.lit(0)), into)
+    """Like :func:`number_rows` where the first ``order`` column is a 64-bit hash.
+
+    Its top bits give even slices, so nothing has to be sampled or pinned. ``within`` is a column
+    of the integers below ``groups``.
+    """
+    per_group = shuffle_width(rows.sparkSession)
+    top_bits = F.shiftright(order[0], 32) + 2**31
+    slice_no = F.col(within) * per_group + F.shiftright(top_bits * per_group, 32)
+    sliced = rows.withColumn("_slice", slice_no.cast("int"))
+    ordered = sliced.repartitionById(groups * per_group, "_slice").sortWithinPartitions(*order)
+    slices = sliced.groupBy(within, "_slice").agg(F.count("*"), F.lit(0))
+    return _shift(ordered.withColumn("_rank", row_in_task()), slices, into)
 
 
 def _shift(ranked: DataFrame, slices: DataFrame, into: str) -> DataFrame:

@@ -5,26 +5,28 @@ mentions to one task. Here the rows stay together and a vector reaches each task
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickrank.functions.arrays import NORM_FLOOR
 from clickrank.plans import batches
 from clickrank.plans.frames import shuffle_width
 from clickrank.plans.sizes import broadcast_limit, measure
 
 # The vectors of one block take at most about this much, even if no two mentions share one.
 BLOCK_BYTES = 256 * 2**20
-_ROWS_PER_CALL = 10_000
 _SCOPE_MARK = "/"
+# Few enough pairs for their vectors to stay in the CPU cache.
+_PAIRS_PER_STEP = 512
 
 
 def scoped(scope: Column, key: Column) -> Column:
@@ -54,6 +56,34 @@ class Vectors:
         return self.matrix[used[:-1]].astype(np.float64, copy=False), renumbered[rows]
 
 
+def pair_scores(
+    score: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    left: np.ndarray,
+    left_rows: np.ndarray,
+    right: np.ndarray,
+    right_rows: np.ndarray,
+) -> pa.Array:
+    """``score`` of each listed pair of matrix rows; null where either row is ``ABSENT``."""
+    unknown = (left_rows == batches.ABSENT) | (right_rows == batches.ABSENT)
+    known, scores = np.flatnonzero(~unknown), np.zeros(len(unknown))
+    for step in batches.steps(len(known), _PAIRS_PER_STEP):
+        pairs = known[step]
+        scores[pairs] = score(left[left_rows[pairs]], right[right_rows[pairs]])
+    return pa.array(scores, mask=unknown)
+
+
+def cosines(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> pa.Array:
+    """:func:`pair_scores` by cosine."""
+    return pair_scores(np.vecdot, unit(left), left_rows, unit(right), right_rows)
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows divided by their floored length, so that inner products are cosine scores."""
+    return vectors / (np.sqrt(np.vecdot(vectors, vectors))[:, None] + NORM_FLOOR)
+
+
 Kernel = Callable[[pa.RecordBatch, Vectors], Sequence[pa.Array]]
 
 
@@ -74,7 +104,13 @@ class VectorTable:
             self._everywhere = table.sparkSession.sparkContext.broadcast(content)
 
     def apply(
-        self, rows: DataFrame, needs: Column, kernel: Kernel, keep: Sequence[str], adds: str
+        self,
+        rows: DataFrame,
+        needs: Column,
+        kernel: Kernel,
+        keep: Sequence[str],
+        adds: str,
+        rows_per_call: int = 10_000,
     ) -> DataFrame:
         """Compute new columns for ``rows``, which must not be mostly copies of one row.
 
@@ -82,47 +118,40 @@ class VectorTable:
         the DDL ``adds`` declares, for a batch of rows; the ``keep`` columns pass through.
         """
         schema = StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(adds)])
-        arrow_schema = to_arrow_schema(schema)
-
-        def extend(batch: pa.RecordBatch, vectors: Vectors) -> pa.RecordBatch:
-            columns = [*(batch[name] for name in keep), *kernel(batch, vectors)]
-            return pa.record_batch(columns, schema=arrow_schema)
+        arrow_schema, everywhere, width = to_arrow_schema(schema), self._everywhere, self.width
 
-        if self._everywhere is not None:
-            return self._apply_in_place(rows, extend, schema)
-        return self._apply_in_blocks(rows, needs, extend, schema)
+        def extend(stream: Iterable[pa.RecordBatch], vectors: Vectors) -> Iterator[pa.RecordBatch]:
+            for batch in batches.resized(stream, rows_per_call):
+                columns = [*(batch[name] for name in keep), *kernel(batch, vectors)]
+                yield pa.record_batch(columns, schema=arrow_schema)
 
-    def _apply_in_place(self, rows: DataFrame, extend: Callable, schema: StructType) -> DataFrame:
-        everywhere = self._everywhere
+        def extend_partition(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return extend(stream, Vectors(*everywhere.value))
 
-        def extend_all(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (extend(batch, Vectors(*everywhere.value)) for batch in stream)
+        def extend_block(block: pa.Table, supplied: pa.Table) -> pa.Table:
+            vectors = Vectors(*_keys_and_matrix(supplied, width))
+            return pa.Table.from_batches(extend(block.to_batches(), vectors), arrow_schema)
 
-        return rows.mapInArrow(extend_all, schema)
+        if everywhere is not None:
+            return rows.mapInArrow(extend_partition, schema)
+        return self._blocks(rows, needs).applyInArrow(extend_block, schema)
 
-    def _apply_in_blocks(
-        self, rows: DataFrame, needs: Column, extend: Callable, schema: StructType
-    ) -> DataFrame:
-        spark, width = rows.sparkSession, self.width
+    def _blocks(self, rows: DataFrame, needs: Column) -> PandasCogroupedOps:
+        """Even blocks of rows, each beside the vectors that it needs."""
+        spark = rows.sparkSession
         [(mentions,)] = rows.agg(F.sum(F.array_size(needs) + 1)).collect()
-        wanted_bytes = (mentions or 0) * width * np.dtype(np.float64).itemsize
+        wanted_bytes = (mentions or 0) * self.width * np.dtype(np.float64).itemsize
         blocks = max(spark.sparkContext.defaultParallelism, math.ceil(wanted_bytes / BLOCK_BYTES))
         tasks = min(blocks, shuffle_width(spark))
 
         block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int").alias("_block")
         wanted = rows.select(block, needs.alias("key")).withColumn("key", F.explode_outer("key"))
         supplied = wanted.distinct().join(self.table, "key")
-
-        def extend_block(block_rows: pa.Table, block_vectors: pa.Table) -> pa.Table:
-            vectors = Vectors(*_keys_and_matrix(block_vectors, width))
-            calls = block_rows.to_batches(_ROWS_PER_CALL)
-            return pa.Table.from_batches([extend(batch, vectors) for batch in calls])
-
         left, right = (
             side.repartitionById(tasks, "_block").groupBy("_block")
             for side in (rows.select("*", block), supplied)
         )
-        return left.cogroup(right).applyInArrow(extend_block, schema)
+        return left.cogroup(right)
 
 
 def _keys_and_matrix(table: pa.Table, width: int) -> tuple[pa.Array, np.ndarray]:

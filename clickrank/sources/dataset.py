@@ -4,13 +4,17 @@ The catalogue and the click log come in either of two layouts: one table with a
 or ``<root>/<split>/<table>.parquet`` as the conversion jobs write it.
 """
 
+from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.plans.frames import union
-from clickrank.plans.lineage import fresh_folder
+from clickrank.plans.frames import together, union
+from clickrank.plans.lineage import output_folder
 from clickrank.sources import folders
-from clickrank.sources.schemas import SPLITS, TABLES
+from clickrank.sources.schemas import FILE_FIELDS, SPLITS, TABLES
 
 # Converted splits number their lines separately, each below this value.
 LINES_PER_SPLIT = 2**60
@@ -26,7 +30,7 @@ class Dataset:
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None, purpose: str) -> "Dataset":
         """The folder that a job was told to write to, or else a new one in the shared folder."""
-        return cls(spark, root or fresh_folder(spark, purpose))
+        return cls(spark, output_folder(spark, root, purpose))
 
     def path(self, name: str, split: str | None = None) -> str:
         """Where a table, or one split of it, is stored."""
@@ -52,8 +56,7 @@ class Dataset:
 
     def lines(self, name: str, *splits: str) -> DataFrame:
         """``news`` or ``behaviors`` in either layout, with a ``line_no`` that is unique overall."""
-        if unknown := set(splits) - set(SPLITS):
-            raise ValueError(f"unknown splits {sorted(unknown)}; expected some of {SPLITS}")
+        _check_splits(splits)
         if self.has(name):
             rows = self.table(name)
             return rows.where(F.col("split").isin(*splits)) if splits else rows
@@ -71,6 +74,26 @@ class Dataset:
         stored = folders.write_table(rows.drop("split"), self.path(name, split))
         return stored.withColumn("split", F.lit(split))
 
+    def replace_splits(
+        self, splits: Iterable[str], rows_of: Callable[[str, str], DataFrame]
+    ) -> dict[tuple[str, str], DataFrame]:
+        """Replace the catalogue and the log of each split by ``rows_of(split, table)``."""
+
+        def write(split: str, table: str) -> DataFrame:
+            return self.write_split(table, split, rows_of(split, table))
+
+        parts = list(product(dict.fromkeys(splits), FILE_FIELDS))
+        _check_splits(split for split, _ in parts)
+        return dict(zip(parts, together(self.spark, *(partial(write, *part) for part in parts))))
+
+    def record(self, name: str) -> dict | None:
+        """A small JSON record kept beside the tables, if it was completely written."""
+        return folders.read_record(self.spark, folders.join(self.root, name))
+
+    def write_record(self, name: str, record: dict) -> None:
+        """Create or replace such a record."""
+        folders.write_record(self.spark, folders.join(self.root, name), record)
+
     def _scan(self, name: str, path: str) -> DataFrame:
         if name == "behaviors":
             # Its two lists may be stored as text or as arrays, so the files must say which.
@@ -82,3 +105,8 @@ class Dataset:
         return self._scan(name, self.path(name, split)).withColumns(
             {"line_no": F.col("line_no") % LINES_PER_SPLIT + first_line, "split": F.lit(split)}
         )
+
+
+def _check_splits(splits: Iterable[str]) -> None:
+    if unknown := set(splits) - set(SPLITS):
+        raise ValueError(f"unknown splits {sorted(unknown)}; expected some of {SPLITS}")

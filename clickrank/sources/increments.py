@@ -23,7 +23,7 @@ class AppendTable:
         self.schema = schema
 
     def add(self, rows: DataFrame, number: int | None = None) -> int:
-        """Store an increment, by default the next, unless it is there already. Returns its number."""
+        """Store an increment, by default the next, unless it is there. Returns its number."""
         return self._store(rows, self.next_number() if number is None else number, is_full=False)
 
     def read(self) -> DataFrame:
@@ -108,4 +108,4 @@ class UpsertTable(AppendTable):
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         latest = rows.groupBy(*self.keys).agg(F.max_by(values, "increment").alias("latest"))
-        return latest.select(*self.keys, "latest.*")
+        return latest.select(*self.keys, "latest.*").select(*rows.columns)

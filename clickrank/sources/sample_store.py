@@ -1,19 +1,20 @@
 """Stored training samples, built when they are first asked for."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.operators import samples
 from clickrank.operators.dictionaries import fit_vocabulary
 from clickrank.operators.impressions import Shown
-from clickrank.operators.samples import SAMPLE_LINES, dense_samples, encoded_catalogue, sample_lines
+from clickrank.plans.frames import together
 from clickrank.shape import SampleShape
 from clickrank.sources import folders
 from clickrank.sources.dataset import Dataset
 
-VOCABULARY = "token string, token_id int"
+_MANIFEST = "manifest.json"
+_VOCABULARY_RECORD = "vocabulary.json"
 
 
 class NoSamplesError(ValueError):
@@ -27,35 +28,22 @@ class NoSamplesError(ValueError):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A word table and the ``name`` of its origin, such as a split or a model."""
+    """A saved word table, the ``split`` it was fitted on, and its ``size`` with padding."""
 
-    name: str
     table: DataFrame
-
-    @cached_property
-    def identity(self) -> dict[str, int]:
-        """The size, padding included, and a fingerprint of the content."""
-        totals = self.table.agg(F.count("*"), F.bit_xor(F.xxhash64("token", "token_id")))
-        [(words, fingerprint)] = totals.collect()
-        return {"size": words + 1, "fingerprint": fingerprint or 0}
+    split: str
+    size: int
+    fingerprint: int
 
 
 @dataclass(frozen=True)
-class SampleSet:
-    """The stored samples of one split. ``rebuilt`` tells whether they were built just now."""
+class SampleSet(samples.Samples):
+    """The ``count`` stored samples of one split. ``rebuilt`` tells if they were built just now."""
 
-    split: str
-    shape: SampleShape
-    lines: DataFrame
     vocabulary: Vocabulary
-    vocab_size: int
-    samples: int
+    count: int
     rebuilt: bool
 
-    def dense(self) -> DataFrame:
-        """One row per sample with ``cand``, the full ``hist`` block and ``label``."""
-        return dense_samples(self.lines, self.shape)
-
 
 class SampleStore:
     """Keeps one sample set per split, shape and vocabulary, each in a folder of its own.
@@ -68,18 +56,6 @@ class SampleStore:
         self.spark = spark
         self.root = str(root)
 
-    def folder(
-        self,
-        split: str,
-        shape: SampleShape,
-        vocabulary: Vocabulary | None = None,
-        shown: Shown = Shown.LABELLED,
-    ) -> str:
-        """Where a sample set is kept."""
-        words = vocabulary.name if vocabulary else "own"
-        name = f"{shape.title_len}x{shape.hist_slots}-{words}-{shown.name.lower()}"
-        return folders.join(self.root, split, name)
-
     def get(
         self,
         data: Dataset,
@@ -92,38 +68,78 @@ class SampleStore:
     ) -> SampleSet:
         """Hand out a split's samples, building them only if missing, unfinished or forced.
 
-        Without a ``vocabulary`` the split fits its own. Samples that were encoded with another
-        state of the given vocabulary count as missing.
+        Without a ``vocabulary`` the split uses its own, which only ``force`` fits anew. Samples
+        that were encoded with another state of the given vocabulary count as missing.
         """
-        folder = self.folder(split, shape, vocabulary, shown)
-        manifest_path = folders.join(folder, "manifest.json")
-        lines_path = folders.join(folder, "lines.parquet")
-        words_path = folders.join(folder, "vocabulary.parquet")
-
-        manifest = folders.read_record(self.spark, manifest_path)
-        outdated = manifest and vocabulary and manifest["vocabulary"] != vocabulary.identity
-        rebuild = bool(force or not manifest or outdated)
+        place = self.place(split, shape, vocabulary, shown)
+        manifest, words = place.record(_MANIFEST), _saved_vocabulary(place)
+        outdated = words and vocabulary and words.fingerprint != vocabulary.fingerprint
+        rebuild = bool(force or outdated or not manifest or not words)
         if rebuild:
-            news, log = data.news(split, spread=True), data.behaviors(split, spread=True)
-            words = vocabulary.table if vocabulary else fit_vocabulary(news, shape.title_len)
-            folders.write_record(self.spark, manifest_path, {})
-            words = folders.write_table(words, words_path)
-            lines = sample_lines(log, encoded_catalogue(news, words, shape), shape, shown)
-            lines = folders.write_table(lines, lines_path)
-            [(samples,)] = lines.agg(F.sum(F.size("samples.pos"))).collect()
-            if not samples:
+            news, log = data.news(split), data.behaviors(split)
+            place.write_record(_MANIFEST, {})
+
+            def store_articles() -> Vocabulary:
+                if vocabulary:
+                    saved = _save_vocabulary(place, vocabulary.table, vocabulary.split)
+                else:
+                    saved = self.vocabulary(data, split, shape, force=force)
+                place.write("articles", samples.article_tokens(news, saved.table, shape.title_len))
+                return saved
+
+            def store_lines() -> int:
+                index = samples.article_index(news)
+                lines = samples.sample_lines(log, index, shape.hist_slots, shown)
+                return samples.count_samples(place.write("lines", lines))
+
+            words, count = together(self.spark, store_articles, store_lines)
+            if not count:
                 raise NoSamplesError(split)
-            identity = (vocabulary or Vocabulary(split, words)).identity
-            manifest = {"samples": samples, "vocabulary": identity}
-            folders.write_record(self.spark, manifest_path, manifest)
+            place.write_record(_MANIFEST, manifest := {"samples": count})
 
-        words = folders.read_table(self.spark, VOCABULARY, words_path)
         return SampleSet(
-            split=split,
+            lines=folders.read_table(self.spark, samples.SAMPLE_LINES, place.path("lines")),
+            articles=folders.read_table(self.spark, samples.ARTICLE_TOKENS, place.path("articles")),
             shape=shape,
-            lines=folders.read_table(self.spark, SAMPLE_LINES, lines_path),
-            vocabulary=Vocabulary(vocabulary.name if vocabulary else split, words),
-            vocab_size=manifest["vocabulary"]["size"],
-            samples=manifest["samples"],
+            vocabulary=words,
+            count=manifest["samples"],
             rebuilt=rebuild,
         )
+
+    def vocabulary(
+        self, data: Dataset, split: str, shape: SampleShape = SampleShape(), *, force: bool = False
+    ) -> Vocabulary:
+        """A split's own vocabulary, fitted and saved only if missing, unfinished or forced."""
+        place = self.place(split, shape)
+        if not force and (saved := _saved_vocabulary(place)):
+            return saved
+        return _save_vocabulary(place, fit_vocabulary(data.news(split), shape.title_len), split)
+
+    def place(
+        self,
+        split: str,
+        shape: SampleShape,
+        vocabulary: Vocabulary | None = None,
+        shown: Shown = Shown.LABELLED,
+    ) -> Dataset:
+        """The folder of a sample set, with its ``lines``, ``articles`` and ``vocabulary``."""
+        words = f"{vocabulary.split if vocabulary else 'own'}_words"
+        name = f"{shape.title_len}x{shape.hist_slots}-{words}-{shown.name.lower()}"
+        return Dataset(self.spark, folders.join(self.root, split, name))
+
+
+def _saved_vocabulary(place: Dataset) -> Vocabulary | None:
+    record = place.record(_VOCABULARY_RECORD)
+    return Vocabulary(place.table("vocabulary"), **record) if record else None
+
+
+def _save_vocabulary(place: Dataset, words: DataFrame, split: str) -> Vocabulary:
+    """Replace a set's vocabulary, which also withdraws any samples encoded with the old one."""
+    for name in (_MANIFEST, _VOCABULARY_RECORD):
+        place.write_record(name, {})
+    words = place.write("vocabulary", words)
+    totals = words.agg(F.count("*"), F.bit_xor(F.xxhash64("token", "token_id")))
+    [(count, fingerprint)] = totals.collect()
+    record = {"split": split, "size": count + 1, "fingerprint": fingerprint or 0}
+    place.write_record(_VOCABULARY_RECORD, record)
+    return Vocabulary(words, **record)

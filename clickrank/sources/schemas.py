@@ -32,6 +32,7 @@ TABLES = {
         "request_id bigint, sent_at timestamp_ntz, candidate_tokens array<bigint>, "
         "history_tokens array<array<bigint>>"
     ),
+    "vocabulary": "token string, token_id int",
     "id_dictionaries": "kind string, entry string, idx bigint",
     "model_words": "token string, row_no int",
     "model_weights": (

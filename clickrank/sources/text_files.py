@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clickrank.functions.arrays import largest_magnitude
 from clickrank.functions.text import WHITE_SPACE, pieces
 from clickrank.plans.frames import small_table
-from clickrank.plans.numbering import ROW_IN_TASK_BITS
+from clickrank.plans.numbering import ROW_IN_TASK_BITS, row_in_task
+from clickrank.sources import folders
 from clickrank.sources.dataset import LINES_PER_SPLIT
 from clickrank.sources.schemas import FILE_FIELDS, LIST_FIELDS
 
@@ -30,6 +31,11 @@ def file_name(table: str) -> str:
     return f"{table}.tsv"
 
 
+def download_file(input_dir: str, size: str, split: str, name: str) -> str:
+    """Where the download of a release size keeps one of a split's files."""
+    return folders.join(input_dir, SPLIT_FOLDER.format(size=size, split=split), name)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``raw_line`` of a UTF-8 file, or of a folder's files in name order.
 
@@ -47,7 +53,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select(
         file,
         F.col("_metadata.file_block_start").alias("block_start"),
-        (F.monotonically_increasing_id() % 2**ROW_IN_TASK_BITS).alias("row_in_task"),
+        row_in_task().alias("row_in_task"),
         F.col("value").alias("raw_line"),
     )
     block_mark = F.expr(f"(file_start + block_start) div {bytes_per_mark}")
@@ -110,13 +116,15 @@ def judge_lines(delivery: DataFrame) -> DataFrame:
 
 def parse_vector_lines(lines: DataFrame) -> DataFrame:
     """Add ``entity_id`` and ``vec`` to the non-blank lines; ``vec`` is null for a bad number."""
-    parts = pieces(F.col("raw_line"))
-    has_other_text = F.array_join(parts, " ").rlike(rf" (?!{DECIMAL}(?: |\z))")
-    numbers = F.slice(parts, 2, F.size(parts)).try_cast("array<double>")
+    has_other_text = F.array_join("parts", " ").rlike(rf" (?!{DECIMAL}(?: |\z))")
+    numbers = F.slice("parts", 2, F.size("parts")).try_cast("array<double>")
+    overflows = largest_magnitude(F.col("vec")).eqNullSafe(math.inf)
     return (
         lines.where(F.col("raw_line").rlike(f"[^{WHITE_SPACE}]"))
-        .withColumns({"entity_id": F.get(parts, 0), "vec": F.when(~has_other_text, numbers)})
-        .withColumn("vec", F.when(~largest_magnitude(F.col("vec")).eqNullSafe(math.inf), F.col("vec")))
+        .withColumn("parts", pieces(F.col("raw_line")))
+        .withColumns({"entity_id": F.get("parts", 0), "vec": F.when(~has_other_text, numbers)})
+        .withColumn("vec", F.when(~overflows, F.col("vec")))
+        .drop("parts")
     )
 
 

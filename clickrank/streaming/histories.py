@@ -15,7 +15,7 @@ _CLICK_ORDER = ("clicked_at", "line_no", "pos")
 
 
 class ClickHistories(StreamJob):
-    """Upserts the users who clicked. Kept clicks carry their time, so a late one finds its place."""
+    """Upserts the users who clicked. Clicks keep their time, so a late one finds its place."""
 
     source_table = "behaviors"
 

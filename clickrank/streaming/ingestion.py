@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from clickrank.functions.text import title_words
+from clickrank.operators import samples
 from clickrank.operators.catalogue import ARTICLE_KEY
 from clickrank.operators.dictionaries import fit_vocabulary
-from clickrank.operators.samples import (
-    SAMPLE_LINES,
-    dense_samples,
-    encoded_catalogue,
-    sample_digests,
-    sample_lines,
-)
 from clickrank.plans.lookup import Lookup
 from clickrank.shape import TITLE_LEN, SampleShape
 from clickrank.sources import folders
-from clickrank.sources.sample_store import VOCABULARY
+from clickrank.sources.schemas import TABLES
 from clickrank.sources.text_files import parse_lines
 from clickrank.streaming.job import StreamJob, into
 
@@ -96,26 +90,26 @@ class ExtendSamples(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.news, self.split, self.shape = news, split, shape
-        self._lines = self._append_table("sample_lines", SAMPLE_LINES)
+        self._vocabulary = self._append_table("vocabulary", TABLES["vocabulary"])
+        self._articles = self._append_table("articles", samples.ARTICLE_TOKENS)
+        self._lines = self._append_table("sample_lines", samples.SAMPLE_LINES)
 
     def result(self) -> DataFrame:
-        return sample_digests(self._lines.read(), self.shape).drop("split")
+        return self.stored().digests().drop("split")
 
-    def dense(self) -> DataFrame:
-        """The stored samples with ``cand``, the full ``hist`` block and ``label``."""
-        return dense_samples(self._lines.read(), self.shape)
+    def stored(self) -> samples.Samples:
+        """The samples so far, to train on or to read at their full shape."""
+        return samples.Samples(self._lines.read(), self._articles.read(), self.shape)
 
     def _write(self, stream: DataFrame) -> DataStreamWriter:
-        catalogue = self._fixed_catalogue()
-        sink = into(self._lines, lambda log: sample_lines(log, catalogue, self.shape))
+        index, slots = self._fixed_catalogue(), self.shape.hist_slots
+        sink = into(self._lines, lambda log: samples.sample_lines(log, index, slots))
         return stream.where(F.col("split") == self.split).writeStream.foreachBatch(sink)
 
     def _fixed_catalogue(self) -> Lookup:
-        vocabulary = self._append_table("vocabulary", VOCABULARY)
-        articles = self._append_table("articles", "split string, id string, tokens array<int>")
-        news = self.news.where(F.col("split") == self.split)
-        if vocabulary.is_new():
-            vocabulary.add(fit_vocabulary(news, self.shape.title_len))
-        if articles.is_new():
-            articles.add(encoded_catalogue(news, vocabulary.read(), self.shape).table)
-        return Lookup(articles.read(), ARTICLE_KEY)
+        news, title_len = self.news.where(F.col("split") == self.split), self.shape.title_len
+        if self._vocabulary.is_new():
+            self._vocabulary.add(fit_vocabulary(news, title_len))
+        if self._articles.is_new():
+            self._articles.add(samples.article_tokens(news, self._vocabulary.read(), title_len))
+        return Lookup(self._articles.read().drop("tokens"), ARTICLE_KEY)

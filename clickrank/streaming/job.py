@@ -28,7 +28,7 @@ class StreamJob(ABC):
     def start(
         self, source_dir: str, files_per_batch: int | None = None, every: str | None = None
     ) -> StreamingQuery:
-        """Process a folder's new files and stop or, given ``every`` ("30 seconds"), keep watching."""
+        """Process a folder's new files and stop or, given ``every`` ("30 seconds"), keep on."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -40,6 +40,13 @@ class StreamJob(ABC):
         writer = self._write(stream).option("checkpointLocation", self._path("checkpoint"))
         return writer.trigger(**trigger).start()
 
+    def run(
+        self, source_dir: str, files_per_batch: int | None = None, every: str | None = None
+    ) -> DataFrame:
+        """:meth:`start`, wait until the stream stops, and return the :meth:`result`."""
+        self.start(source_dir, files_per_batch, every).awaitTermination()
+        return self.result()
+
     @abstractmethod
     def result(self) -> DataFrame:
         """What has been stored so far."""

@@ -71,12 +71,13 @@ class HourlyQuality(StreamJob):
         }
         scored = score_shown(lines, {"score": self.scorer}, "hour_start", shown=Shown.BINARY)
         arrived = scored.withColumns(sums).select("hour_start", *sums)
+        changed = F.some(F.isnull("increment")).alias("changed")
         return (
             union([arrived, self._hours.read()])
             .groupBy("hour_start")
-            .agg(*(F.sum(name).alias(name) for name in sums), F.some(F.isnull("increment")).alias("new"))
-            .where("new")
-            .drop("new")
+            .agg(*(F.sum(name).alias(name) for name in sums), changed)
+            .where("changed")
+            .drop("changed")
         )
 
 

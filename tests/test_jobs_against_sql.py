@@ -28,7 +28,6 @@ from tests.helpers import assert_matches_sql
 
 SQL_OF = {
     deliveries.convert_checked_delivery: deliveries_sql.LINE_VERDICTS,
-    deliveries.replace_stored_split: deliveries_sql.STORE_AFTER_REPLACING_DEV,
     deliveries.upsert_catalogue: deliveries_sql.MERGED_CATALOGUE,
     preparation.normalize_id_lists: preparation_sql.NORMALIZED_LISTS,
     preparation.parse_shown_items: preparation_sql.SHOWN_ITEMS,
@@ -45,6 +44,7 @@ SQL_OF = {
     samples.build_history_samples: samples_sql.TRAIN_SAMPLES,
     samples.build_heldout_samples: samples_sql.HELDOUT_SAMPLES,
     samples.rebuild_sample_cache: samples_sql.SAMPLE_TOTALS,
+    samples.export_dense_samples: samples_sql.TRAIN_LABEL_COUNTS,
     profiling.summarize_splits: profiling_sql.SPLIT_SIZES,
     profiling.missing_articles: profiling_sql.MISSING_ARTICLES,
     profiling.heldout_coverage: profiling_sql.HELDOUT_COVERAGE,
