@@ -168,4 +168,6 @@ def _by_head(gathered: np.ndarray) -> np.ndarray:
 def _softmax_in_place(values: np.ndarray, axis: int) -> None:
     values -= values.max(axis, keepdims=True)
     np.exp(values, out=values)
+    # Weights far below rounding error would become subnormal, which slows every later product.
+    values *= values > np.finfo(values.dtype).eps ** 1.25
     values *= 1 / values.sum(axis, keepdims=True)

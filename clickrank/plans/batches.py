@@ -111,4 +111,5 @@ def add_rows(totals: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
     distinct, starts, counts = np.unique(targets[order], return_index=True, return_counts=True)
     for count in np.unique(counts):
         alike = counts == count
-        totals[distinct[alike]] += rows[order[starts[alike] + np.arange(count)[:, None]]].sum(0)
+        layers = rows[order[starts[alike] + np.arange(count)[:, None]]]
+        totals[distinct[alike]] += layers[0] if count == 1 else layers.sum(0)

@@ -68,8 +68,8 @@ class SampleStore:
     ) -> SampleSet:
         """Hand out a split's samples, building them only if missing, unfinished or forced.
 
-        Without a ``vocabulary`` the split uses its own, which only ``force`` fits anew. Samples
-        that were encoded with another state of the given vocabulary count as missing.
+        Without a ``vocabulary``, a build fits the split's own. Samples that were encoded with
+        another state of the given vocabulary count as missing.
         """
         place = self.place(split, shape, vocabulary, shown)
         manifest, words = place.record(_MANIFEST), _saved_vocabulary(place)
@@ -83,7 +83,7 @@ class SampleStore:
                 if vocabulary:
                     saved = _save_vocabulary(place, vocabulary.table, vocabulary.split)
                 else:
-                    saved = self.vocabulary(data, split, shape, force=force)
+                    saved = _save_vocabulary(place, fit_vocabulary(news, shape.title_len), split)
                 place.write("articles", samples.article_tokens(news, saved.table, shape.title_len))
                 return saved
 
@@ -107,11 +107,11 @@ class SampleStore:
         )
 
     def vocabulary(
-        self, data: Dataset, split: str, shape: SampleShape = SampleShape(), *, force: bool = False
+        self, data: Dataset, split: str, shape: SampleShape = SampleShape()
     ) -> Vocabulary:
-        """A split's own vocabulary, fitted and saved only if missing, unfinished or forced."""
+        """The vocabulary saved with a split's own samples; fitted and saved if there is none."""
         place = self.place(split, shape)
-        if not force and (saved := _saved_vocabulary(place)):
+        if saved := _saved_vocabulary(place):
             return saved
         return _save_vocabulary(place, fit_vocabulary(data.news(split), shape.title_len), split)
 

@@ -49,8 +49,7 @@ class Optimizer:
             return worker.sum_gradients(loss)
 
         def take_step(values: np.ndarray, moments: np.ndarray, totals: Totals) -> None:
-            paired = moments.reshape(len(values), 2, -1)
-            adam.update(values, paired, totals.value / samples, step, lr)
+            adam.update(values, adam.stacked(moments), totals.value / samples, step, lr)
 
         results = run_workers(self._network, shards, self.state, sum_gradients)
         self._finish_cycle(results, take_step, shards.workers)
