@@ -46,10 +46,11 @@ def _numbered(rows):
     return [(place * place * 2**27 + place, *row) for place, row in enumerate(rows, 1)][::-1]
 
 
-def _news(words):
-    def mentions(*ids):
-        return "[" + ", ".join(f'{{"Label": "x", "EntityId": "{id_}"}}' for id_ in ids) + "]"
+def mentions(*ids):
+    return "[" + ", ".join(f'{{"Label": "x", "EntityId": "{id_}"}}' for id_ in ids) + "]"
+
 
+def _news(words):
     articles = [
         ("N1", "sport", "to be replaced", mentions("E9"), None),
         ("N2", "money", " ".join(words[:45]), mentions("E1", "E1"), mentions("E2", "E1", "E7")),
@@ -107,13 +108,16 @@ def _delivery(words):
         article("N10", "money", "", f"{words[5].upper()}  {words[6]}"),
         article("N50", "new", "", "first draft") + "\r",
         article("N50", "new", "", f'"{words[11]}'),
-        article("N11", "money", "", f"{words[5]} {words[6]}", "", "", '[{"Label": "x", "EntityId": "e1"}]'),
+        article("N11", "money", "", f"{words[5]} {words[6]}", "", "", mentions("e1")),
         article("", "new", "", "no id"),
         "N2\tshort",
         article("N12", "null", "", f"{words[5]} {words[6]} unheard-of") + "\tsurplus",
         *("", "\r", " \t \t\r", NBSP),
     ]
-    log = ["1\tU1\tnow\t N1  N2\tN1-1 \r", "1\tU1\tnow\t\tN1-1", "\tU2\t\t\t", "2", "3\tU3\t\ta\tb\tc", "\t"]
+    log = [
+        *("1\tU1\tnow\t N1  N2\tN1-1 \r", "1\tU1\tnow\t\tN1-1"),
+        *("\tU2\t\t\t", "2", "3\tU3\t\ta\tb\tc", "\t"),
+    ]
     for split in ("train", "dev"):
         yield from ((split, "news.tsv", line) for line in news)
         yield from ((split, "behaviors.tsv", line) for line in [*log, log[0]])
@@ -159,7 +163,8 @@ def _id_vectors():
 
 
 def _batch_outputs():
-    mixed = [(-1, 0), (0.0, 0), (-0.0, 1), (0.5, 0), (1, 1), (1, 1), (900, 0), (-900, 1), (1e-40, 0)]
+    extreme = [(900, 0), (-900, 1), (1e-40, 0)]
+    mixed = [(-1, 0), (0.0, 0), (-0.0, 1), (0.5, 0), (1, 1), (1, 1), *extreme]
     unusable = [(None, 1), (math.nan, 0), (math.inf, 1), (-math.inf, 0), (0.3, None), (0.3, 2)]
     return [
         *(("a", "train", 0, n % 2, n // 4, *row) for n, row in enumerate(mixed + unusable)),

@@ -42,7 +42,8 @@ def lines(data_dir, table="behaviors"):
 
 
 def catalogue(data_dir):
-    return {(row["split"], row["id"]): row for row in lines(data_dir, "news") if row["id"] is not None}
+    identified = (row for row in lines(data_dir, "news") if row["id"] is not None)
+    return {(row["split"], row["id"]): row for row in identified}
 
 
 def words_of(title):
@@ -130,7 +131,8 @@ def two_tower_scored(data_dir):
         for pos, id_, label in candidates(line):
             pair, score = [("user", line["user_id"]), ("item", id_)], None
             if all(key in vectors for key in pair):
-                hidden = weights["w1"] @ np.hstack([vectors[key] for key in pair]) + weights["b1"][0]
+                both = np.hstack([vectors[key] for key in pair])
+                hidden = weights["w1"] @ both + weights["b1"][0]
                 score = float(weights["w2"][0] @ np.maximum(hidden, 0) + weights["b2"][0, 0])
             scored.append(Scored(line["split"], line["line_no"], pos, id_, label, score))
     return scored
@@ -170,6 +172,37 @@ def adam_step(values, first, second, gradient, step, lr):
     return values - lr * corrected, first, second
 
 
+def two_tower_steps(data_dir, steps, lr):
+    """Every parameter row after full-batch Adam steps on train, and the loss before each step."""
+    values = {**tensors(data_dir, "two_tower", 1), **id_vectors(data_dir)}
+    users = {line["line_no"]: line["user_id"] for line in lines(data_dir)}
+    train = samples(two_tower_scored(data_dir), "train")
+    moments, losses = dict.fromkeys(values, (0, 0)), []
+    for step in range(1, steps + 1):
+        gradient, scored = {key: np.zeros_like(value) for key, value in values.items()}, []
+        for row in train:
+            user, item = ("user", users[row.line_no]), ("item", row.item_id)
+            both = np.hstack([values[user], values[item]])
+            hidden = np.maximum(values["w1"] @ both + values["b1"][0], 0)
+            scored.append(row._replace(score=values["w2"][0] @ hidden + values["b2"][0, 0]))
+            error = (sigmoid(scored[-1].score) - row.label) / len(train)
+            d_hidden = error * values["w2"][0] * (hidden > 0)
+            d_user, d_item = np.split(d_hidden @ values["w1"], 2)
+            parts = {"w1": np.outer(d_hidden, both), "b1": d_hidden, "w2": error * hidden}
+            for key, part in {**parts, "b2": error, user: d_user, item: d_item}.items():
+                gradient[key] += part
+        losses.append(mean_loss(scored))
+        for key, value in values.items():
+            values[key], *moments[key] = adam_step(value, *moments[key], gradient[key], step, lr)
+    by_id = [(*key, value.tolist()) for key, value in values.items() if isinstance(key, tuple)]
+    dense = [
+        (tensor, str(row_no), row.tolist())
+        for tensor in ("w1", "b1", "w2", "b2")
+        for row_no, row in enumerate(values[tensor])
+    ]
+    return dense + by_id, losses
+
+
 @cache
 def _vocabulary(data_dir):
     return {row["token"]: row["row_no"] for row in records(data_dir, "model_words")}

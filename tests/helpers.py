@@ -1,7 +1,8 @@
 """Reading tables, running DuckDB SQL and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,7 +54,9 @@ def assert_rows(frame, expected, tolerance=1e-9):
 
 
 def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def files_in(folder):

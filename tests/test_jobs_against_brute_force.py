@@ -1,7 +1,7 @@
 """The jobs that apply a model give what the formulas give when applied one row at a time."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import onnxruntime
@@ -71,7 +71,8 @@ def test_refresh_encodes_only_changed_titles_and_nothing_the_second_time(spark,
             after[line["split"], id_] = title
 
     def changed(key):
-        return key not in before or brute_force.words_of(before[key]) != brute_force.words_of(after[key])
+        words_of = brute_force.words_of
+        return key not in before or words_of(before[key]) != words_of(after[key])
 
     expected = [(*key, changed(key), model.encode(title).tolist()) for key, title in after.items()]
     assert_rows(vectors.refresh_article_vectors(spark, data_dir, tmp_path), expected)
@@ -105,6 +106,20 @@ def test_exported_model_scores_each_request_as_if_it_were_alone(spark, data_dir)
     assert_rows(requests.score_exported_model(spark, data_dir), expected, tolerance=1e-6)
 
 
+@pytest.mark.parametrize("signature", [{"inputs": ["title", "clicks"]}, {"output_name": "logit"}])
+def test_exported_model_with_another_signature_is_refused(spark, awkward_dir, signature):
+    with pytest.raises(ValueError, match="the file has"):
+        requests.score_exported_model(spark, awkward_dir, **signature)
+
+
+@pytest.mark.parametrize(("version", "agrees"), [(2, True), (1, False)])
+def test_export_agrees_only_with_its_own_version(spark, awkward_dir, version, agrees):
+    report = requests.check_export_parity(spark, awkward_dir, version=version).collect()
+    lengths = Counter(len(history[0]) for _, history in valid_requests(awkward_dir).values())
+    assert {row.title_len: row.requests for row in report} == lengths
+    assert all(row.disagreements == 0 and row.max_abs_diff < 1e-5 for row in report) == agrees
+
+
 def test_click_predictions(spark, data_dir):
     by_model = {
         "attention": brute_force.attention(data_dir).scored,
@@ -161,7 +176,9 @@ def test_similar_articles(spark, data_dir):
         for (split, id_), row in brute_force.catalogue(data_dir).items()
         if split == "test" and model.vocabulary.keys() & brute_force.words_of(row["title"])
     }
-    expected = [(id_, *m) for id_, vec in items.items() for m in brute_force.best(vec, items, {id_})]
+    expected = [
+        (id_, *match) for id_, vec in items.items() for match in brute_force.best(vec, items, {id_})
+    ]
     assert_rows(scoring.similar_articles(spark, data_dir), expected)
 
 
@@ -185,10 +202,10 @@ def test_segment_evaluation(spark, data_dir):
         segments["category", "(none)" if category is None else category].append(row)
         band = ["0", "1-9", "10-49", "50"][(clicks > 0) + (clicks > 9) + (clicks > 49)]
         segments["history", band].append(row)
-    expected = [
-        (*key, len(part), sum(r.label for r in part), brute_force.mean_loss(part), brute_force.auroc(part))
-        for key, part in segments.items()
-    ]
+    expected = []
+    for key, part in segments.items():
+        counts = (len(part), sum(row.label for row in part))
+        expected.append((*key, *counts, brute_force.mean_loss(part), brute_force.auroc(part)))
     assert_rows(evaluation.evaluate_by_segment(spark, data_dir), expected)
 
 
