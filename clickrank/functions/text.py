@@ -32,8 +32,15 @@ def title_words(title: Column, limit: int) -> Column:
 
 def log_time(text: Column) -> Column:
     """A time without zone, or null unless ``text`` is a real time in the log's format."""
-    parts = F.split(text, "[/ :]")
-    month, day, year, hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(6))
+    parts = (
+        F.substring_index(text, "/", 1),
+        F.substring_index(F.substring_index(text, "/", 2), "/", -1),
+        F.substring(F.substring_index(text, " ", 1), -4, 4),
+        F.substring_index(F.substring_index(text, ":", 1), " ", -1),
+        F.substring(text, -8, 2),
+        F.substring(text, -5, 2),
+    )
+    month, day, year, hour, minute, second = (part.try_cast("int") for part in parts)
     hour = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
     return F.when(
         text.rlike(LOG_TIME), F.try_make_timestamp_ntz(year, month, day, hour, minute, second)

@@ -107,7 +107,7 @@ def sample_lines(
 
 def count_samples(lines: DataFrame) -> int:
     """The number of samples in lines that each have an array of ``samples``."""
-    [(samples,)] = lines.agg(F.sum(F.size("samples.label"))).collect()
+    [(samples,)] = lines.agg(F.sum(F.array_size("samples.label"))).collect()
     return samples or 0
 
 
