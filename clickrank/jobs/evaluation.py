@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.scores import logistic_loss
 from clickrank.models import registry
 from clickrank.models.attention import AttentionModel
 from clickrank.operators import metrics, quantization
@@ -28,14 +27,8 @@ _NO_SAMPLES = {"samples": 0, "positives": 0, "unscored": 0, "log_loss": None, "a
 
 def batch_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the mean logistic loss of every recorded batch, counting the rows it had to skip."""
-    logit, label = F.col("logit"), F.col("label")
-    usable = metrics.is_usable(logit, label)
     outputs = Dataset(spark, data_dir).table("batch_outputs")
-    return outputs.groupBy(*_EPOCH_KEY, "worker", "batch_no").agg(
-        F.count_if(usable).alias("samples"),
-        F.count_if(~usable).alias("skipped"),
-        F.avg(F.when(usable, logistic_loss(logit, label))).alias("log_loss"),
-    )
+    return metrics.log_loss(outputs, F.col("logit"), [*_EPOCH_KEY, "worker", "batch_no"])
 
 
 def epoch_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:

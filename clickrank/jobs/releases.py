@@ -39,7 +39,7 @@ def release_quantized_model(
     version: int | None = None,
     registry_dir: str | None = None,
 ) -> DataFrame:
-    """Register an attention model in 8 bits as ``<model>-int8``, check it, and list its codes."""
+    """Check an attention model in 8 bits, register it as ``<model>-int8``, and list its codes."""
     source = registry.open_models(Dataset(spark, data_dir), registry_dir)
     original, version = source.resolve(model, version)
     if not isinstance(original, AttentionModel):
@@ -47,8 +47,7 @@ def release_quantized_model(
     root = output_folder(spark, output_dir or registry_dir, "models")
     releases, name = registry.ModelRegistry(spark, root), f"{model}-int8"
     if version not in releases.versions(name):
-        releases.save_quantized(original, name, version)
-    _check_scores(releases.load(name, version))
+        releases.save_quantized(original, name, version, _check_scores)
     return releases.codes(name, version).select("tensor", "row_no", "scale", "codes")
 
 

@@ -1,7 +1,7 @@
 """Finding stored models by name and version. The case of a name does not matter."""
 
-import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
 
@@ -120,12 +120,17 @@ class ModelRegistry(ModelSource):
                 tables["dictionaries"] = model.dictionaries
         return self._store(model, name or model.kind, version, tables)
 
-    def save_quantized(self, model: AttentionModel, name: str, version: int | None = None) -> int:
-        """Store a model as 8-bit ``codes`` and ``scales``; it loads with the restored values."""
+    def save_quantized(
+        self, model: AttentionModel, name: str, version: int | None, check: Callable[[Model], None]
+    ) -> int:
+        """Store a model as 8-bit ``codes`` and ``scales``; it loads with the restored values.
+
+        The version comes to exist only if ``check`` accepts the model as loaded back.
+        """
         scales = Lookup(quantization.fit_scales(model.weights, "tensor"), ["tensor"], pinned=True)
         codes = quantization.quantize(model.weights, scales).select("tensor", "row_no", "codes")
         tables = {"codes": codes, "scales": scales.table, "vocabulary": model.vocabulary}
-        return self._store(model, name, version, tables)
+        return self._store(model, name, version, tables, check)
 
     def card(self, name: str, version: int) -> dict:
         """The record of a version's kind, sizes and tables."""
@@ -133,23 +138,17 @@ class ModelRegistry(ModelSource):
             return card
         raise UnknownModelError(f"{self.root} has no complete version {version} of model {name!r}")
 
-    def table(self, name: str, version: int, table: str) -> DataFrame:
-        """One of a version's stored tables."""
-        schema = self.card(name, version)["tables"][table]
-        return folders.read_table(self.spark, schema, self._path(name, version, f"{table}.parquet"))
-
     def codes(self, name: str, version: int) -> DataFrame:
         """The ``codes`` of a quantised version, each row with its ``scale``."""
-        scales = Lookup(self.table(name, version, "scales"), ["tensor"])
-        return scales.join(self.table(name, version, "codes"), "inner")
+        return _scaled_codes(self._tables(name, version, self.card(name, version)))
 
     def attach(self, name: str, version: int, title: str, record: dict) -> None:
         """Keep a finding about a version, such as its calibration, beside it."""
-        folders.write_record(self.spark, self._path(name, version, f"notes/{title}.json"), record)
+        self._place(name, version).write_record(f"notes/{title}.json", record)
 
     def attachment(self, name: str, version: int, title: str) -> dict | None:
         """What :meth:`attach` kept under that title, if anything."""
-        return folders.read_record(self.spark, self._path(name, version, f"notes/{title}.json"))
+        return self._place(name, version).record(f"notes/{title}.json")
 
     def default_version(self, name: str) -> int:
         """The latest version."""
@@ -157,25 +156,28 @@ class ModelRegistry(ModelSource):
 
     def load(self, name: str, version: int) -> Model:
         card = self.card(name, version)
-        tables = {table: self.table(name, version, table) for table in card["tables"]}
-        if card["kind"] == TwoTowerModel.kind:
-            return TwoTowerModel(**tables)
-        if "codes" in tables:
-            vec = quantization.restored().alias("vec")
-            tables["weights"] = self.codes(name, version).select("tensor", "row_no", vec)
-        shape = SampleShape(card["title_len"], card["hist_slots"])
-        return AttentionModel(tables["weights"], tables["vocabulary"], card["heads"], shape)
+        return _assemble(card, self._tables(name, version, card))
+
+    def _tables(self, name: str, version: int, card: dict) -> dict[str, DataFrame]:
+        place = self._place(name, version)
+        return {
+            table: folders.read_table(self.spark, schema, place.path(table))
+            for table, schema in card["tables"].items()
+        }
 
     def _store(
-        self, model: Model, name: str, version: int | None, tables: dict[str, DataFrame]
+        self,
+        model: Model,
+        name: str,
+        version: int | None,
+        tables: dict[str, DataFrame],
+        check: Callable[[Model], None] | None = None,
     ) -> int:
         version = max(self.versions(name), default=0) + 1 if version is None else version
         if self._read_card(name, version):
             raise FileExistsError(f"version {version} of model {name!r} is already registered")
-        writes = (
-            partial(folders.write_table, rows, self._path(name, version, f"{table}.parquet"))
-            for table, rows in tables.items()
-        )
+        place = self._place(name, version)
+        writes = (partial(place.write, table, rows) for table, rows in tables.items())
         width, *_ = together(self.spark, lambda: model.width, *writes)
         card = {
             "kind": model.kind,
@@ -184,16 +186,16 @@ class ModelRegistry(ModelSource):
         }
         if isinstance(model, AttentionModel):
             card |= {"heads": model.heads, **asdict(model.shape)}
-        folders.write_record(self.spark, self._path(name, version, _CARD), card)
+        if check:
+            check(_assemble(card, self._tables(name, version, card)))
+        place.write_record(_CARD, card)
         return version
 
     def _read_card(self, name: str, version: int) -> dict | None:
-        return folders.read_record(self.spark, self._path(name, version, _CARD))
+        return self._place(name, version).record(_CARD)
 
-    def _path(self, name: str, version: int, entry: str) -> str:
-        if not re.fullmatch(r"[a-z0-9][a-z0-9_-]*", name.lower()):
-            raise ValueError(f"a model name may hold only letters, digits, _ and -, not {name!r}")
-        return folders.join(self.root, name.lower(), version, entry)
+    def _place(self, name: str, version: int) -> Dataset:
+        return Dataset(self.spark, folders.join(self.root, folders.plain(name).lower(), version))
 
 
 def open_models(data: Dataset, registry_dir: str | None = None) -> ModelSource:
@@ -217,5 +219,20 @@ def exported_file(data: Dataset, name: str = AttentionModel.kind) -> DataFrame:
     return data.table("model_files").where(_is_model(name, SERVED_VERSIONS[name]))
 
 
+def _assemble(card: dict, tables: dict[str, DataFrame]) -> Model:
+    if card["kind"] == TwoTowerModel.kind:
+        return TwoTowerModel(**tables)
+    weights = tables.get("weights")
+    if weights is None:
+        vec = quantization.restored().alias("vec")
+        weights = _scaled_codes(tables).select("tensor", "row_no", vec)
+    shape = SampleShape(card["title_len"], card["hist_slots"])
+    return AttentionModel(weights, tables["vocabulary"], card["heads"], shape)
+
+
+def _scaled_codes(tables: dict[str, DataFrame]) -> DataFrame:
+    return Lookup(tables["scales"], ["tensor"]).join(tables["codes"], "inner")
+
+
 def _is_model(name: str, version: int) -> Column:
     return (F.lower("model_name") == name.lower()) & (F.col("model_version") == version)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions import draws
-from clickrank.plans.frames import shuffle_width
 from clickrank.plans.vector_table import Vectors, VectorTable, cosines, scoped
 
 # Coarse enough that a value inside the bound is still inside it in single precision.
@@ -47,7 +46,7 @@ def id_embeddings(dictionaries: DataFrame, width: int, seed: int) -> DataFrame:
         F.array_repeat(row_seed, width), lambda key, place: draws.normal(key, place).cast("float")
     )
     # The vectors are many times the size of the dictionary, and so call for more tasks.
-    tasks = shuffle_width(dictionaries.sparkSession)
+    tasks = dictionaries.sparkSession.sparkContext.defaultParallelism
     return dictionaries.repartition(tasks, "kind", "idx").withColumn("vec", vec)
 
 

@@ -20,6 +20,16 @@ def is_usable(logit: Column, label: Column) -> Column:
     return F.coalesce(is_finite(logit) & is_binary(label), F.lit(False))
 
 
+def log_loss(outputs: DataFrame, logit: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the mean ``log_loss`` of its usable ``samples``, and the rows ``skipped``."""
+    usable = is_usable(logit, F.col("label"))
+    return outputs.groupBy(*by).agg(
+        F.count_if(usable).alias("samples"),
+        F.count_if(~usable).alias("skipped"),
+        F.avg(F.when(usable, logistic_loss(logit, F.col("label")))).alias("log_loss"),
+    )
+
+
 def auroc(scored: DataFrame, score: Column, by: Sequence[str] = (), **sums: Column) -> DataFrame:
     """``positives``, ``negatives`` and the exact ``auroc`` of each group; ties count one half.
 

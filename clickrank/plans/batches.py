@@ -113,3 +113,10 @@ def add_rows(totals: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
         alike = counts == count
         layers = rows[order[starts[alike] + np.arange(count)[:, None]]]
         totals[distinct[alike]] += layers[0] if count == 1 else layers.sum(0)
+
+
+def sum_rows(targets: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` targets, the sum of its rows."""
+    totals = np.zeros((count, rows.shape[1]), rows.dtype)
+    add_rows(totals, targets, rows)
+    return totals

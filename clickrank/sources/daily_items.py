@@ -20,7 +20,8 @@ class DailyItems:
     """Only ever gains files, and all items of a log line go into the same one.
 
     So a late line joins its own day without a rewrite, and a delivery that is repeated, or was
-    stopped halfway, adds just the lines that are still missing.
+    stopped halfway, adds just the lines that are still missing. A line is known by its split and
+    ``line_no``, so the numbering must run on from one delivery to the next.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

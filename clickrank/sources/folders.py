@@ -1,6 +1,7 @@
 """Tables and small JSON records on any file system that Spark can reach."""
 
 import json
+import re
 from collections.abc import Sequence
 from os import PathLike
 from typing import Any
@@ -15,6 +16,13 @@ def join(root: str | PathLike, *parts: str | int) -> str:
     return "/".join([str(root).rstrip("/"), *map(str, parts)])
 
 
+def plain(name: str) -> str:
+    """A name that is safe to use as a folder's; anything else is refused."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
+        raise ValueError(f"a name may hold only letters, digits, _ and -, not {name!r}")
+    return name
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path``, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -12,7 +12,7 @@ from clickrank.models.attention import AttentionModel
 from clickrank.operators.trials import SearchSpace
 from clickrank.shape import SampleShape
 from clickrank.sources.dataset import Dataset
-from clickrank.training import trainer
+from clickrank.training import exchange, trainer
 from clickrank.training.adam import LocalAdam
 from clickrank.training.examples import IdExamples
 from clickrank.training.search import Study
@@ -68,8 +68,9 @@ def test_full_batch_steps_are_plain_adam_across_a_stop(spark, awkward_dir, tmp_p
 
 @pytest.mark.parametrize(("workers", "local_steps"), [(1, 512), (1, 1), (40, 1)])
 def test_one_batch_per_epoch_is_plain_adam_however_it_is_divided(
-    spark, awkward_dir, tmp_path, workers, local_steps
+    spark, awkward_dir, tmp_path, monkeypatch, workers, local_steps
 ):
+    monkeypatch.setattr(exchange, "TEAM_SIZE", 6)
     data = Dataset(spark, awkward_dir)
     model = registry.load(data, "two_tower")
     examples = IdExamples.covered(data.behaviors("train"), model.id_vectors)
@@ -81,6 +82,18 @@ def test_one_batch_per_epoch_is_plain_adam_however_it_is_divided(
     assert [epoch["train"].loss for epoch in fitted.epochs] == pytest.approx(losses, rel=1e-5)
 
 
+def test_averaging_in_teams_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    data = Dataset(spark, awkward_dir)
+    model = registry.load(data, "two_tower")
+    examples = IdExamples.covered(data.behaviors("train"), model.id_vectors)
+    schedule = Schedule(epochs=1, batch_size=2, workers=7)
+    with Tracker(spark, tmp_path).start("fit", {}) as run:
+        at_once = rows(trainer.fit(model, examples, schedule, run).model.parameters())
+        monkeypatch.setattr(exchange, "TEAM_SIZE", 4)
+        in_teams = trainer.fit(model, examples, schedule, run).model.parameters()
+    assert_rows(in_teams, at_once, tolerance=1e-6)
+
+
 def test_an_epoch_of_several_cycles_uses_every_sample_once_with_any_loss(
     spark, awkward_dir, tmp_path
 ):
@@ -184,26 +197,28 @@ def test_a_width_that_the_heads_do_not_divide_is_refused(spark, awkward_dir):
 def test_a_study_survives_failures_and_resumes_without_repeating(spark, tmp_path):
     tried = []
 
-    def objective(trial):
+    def train(trial, run):
         tried.append(trial.trial_no)
+        run.log("val_auc", 0, 0.5 + trial.embed_dim / 1000)
         if len(tried) == 2:
             raise FloatingPointError
         if len(tried) == 4:
             raise KeyboardInterrupt
-        return 0.5 + trial.embed_dim / 1000
 
     study = Study(spark, tmp_path, "search", SearchSpace(), seed=42)
     with pytest.raises(KeyboardInterrupt):
-        study.run(20, objective)
-    study.run(20, objective)
+        study.run(20, train)
+    study.run(20, train)
 
-    trials = study.finished()
+    trials = study.outcomes().orderBy("trial_no").collect()
     possible = [trial.trial_no for trial in trials if trial.embed_dim % trial.heads == 0]
     complete = [trial for trial in trials if trial.outcome == "complete"]
     assert [trial.trial_no for trial in trials] == list(range(20))
     assert sorted(tried) == sorted([*possible, tried[3]])
     assert {trial.trial_no for trial in complete} == set(possible) - {tried[1]}
-    assert study.best() == next(trial for trial in complete if trial.embed_dim == 384)
+    assert {trial.outcome for trial in trials} == {"complete", "pruned"}
+    widest = next(trial for trial in complete if trial.embed_dim == 384)
+    assert experiments.best_trials(spark, tmp_path).first().best_trial_no == widest.trial_no
 
 
 def test_search_trains_each_trial_under_the_sweep(spark, small_dir, tmp_path):
@@ -217,7 +232,7 @@ def test_search_trains_each_trial_under_the_sweep(spark, small_dir, tmp_path):
     runs = {run["name"]: run for run in Tracker(spark, tmp_path).runs()}
     sweep, curves = runs.pop("search attention"), experiments.learning_curves(spark, tmp_path)
     best_by_run = dict(rows(curves.where("epoch = 1").select("run_id", "best_val_auc")))
-    assert sweep["best_trial"]["trial_no"] == best.trial_no
+    assert sweep["best_trial"]["best_trial_no"] == best.trial_no
     for trial in found:
         run = runs[f"trial {trial.trial_no}"]
         assert (run["parent"], best_by_run[run["run_id"]]) == (sweep["run_id"], trial.val_auc)
