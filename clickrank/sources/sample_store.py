@@ -65,6 +65,7 @@ class SampleStore:
         vocabulary: Vocabulary | None = None,
         shown: Shown = Shown.LABELLED,
         force: bool = False,
+        may_be_empty: bool = False,
     ) -> SampleSet:
         """Hand out a split's samples, building them only if missing, unfinished or forced.
 
@@ -93,9 +94,11 @@ class SampleStore:
                 return samples.count_samples(place.write("lines", lines))
 
             words, count = together(self.spark, store_articles, store_lines)
-            if not count:
+            manifest = {"samples": count}
+            if count:
+                place.write_record(_MANIFEST, manifest)
+            elif not may_be_empty:
                 raise NoSamplesError(split)
-            place.write_record(_MANIFEST, manifest := {"samples": count})
 
         return SampleSet(
             lines=folders.read_table(self.spark, samples.SAMPLE_LINES, place.path("lines")),
