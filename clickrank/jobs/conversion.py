@@ -18,7 +18,7 @@ def scan_news_files(
 ) -> DataFrame:
     """Read catalogue files, numbering each split's lines in ``ord``, since later lines win."""
     lines = union(_scan(spark, input_dir, size, split, "news") for split in splits)
-    return number_rows(lines, ["line_no"], "ord", ["split"]).select("split", "ord", *NEWS_FIELDS)
+    return number_rows(lines, ["line_no"], "ord", "split").select("split", "ord", *NEWS_FIELDS)
 
 
 def scan_behavior_files(

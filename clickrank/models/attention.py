@@ -39,6 +39,9 @@ DENSE_TENSORS = tuple(
     for part in ("wq", "wk", "wv", "wo", "bq", "bk", "bv", "bo", "pool")
 )
 
+# How many rows a task takes at a time where each stands for thousands of values.
+_WIDE_ROWS = 2048
+
 
 def check_heads(width: int, heads: int) -> None:
     """Refuse a width that cannot be cut into that many heads."""
@@ -127,7 +130,7 @@ class AttentionModel:
             return [batches.nest(tokens, lengths), batches.nest(vectors, lengths)]
 
         titles, adds = self.tokenize(articles), "row_nos array<int>, vectors array<array<float>>"
-        return self.words.apply(titles, _title_needs(), gather, ARTICLE_KEY, adds)
+        return self.words.apply(titles, _title_needs(), gather, ARTICLE_KEY, adds, _WIDE_ROWS)
 
     def encode_articles(self, articles: DataFrame) -> DataFrame:
         """The ``vec`` of each article's ``words``, and its number of ``known_words``."""
@@ -155,7 +158,8 @@ class AttentionModel:
 
         checked = with_status(requests.select(*keep, *TOKEN_COLUMNS), self.vocab_size, title_len)
         needs = F.array_union("candidate_tokens", F.flatten("history_tokens"))
-        return self.words.apply(checked, needs, score, (*keep, "status"), "score double")
+        keep = (*keep, "status")
+        return self.words.apply(checked, needs, score, keep, "score double", _WIDE_ROWS)
 
     def scorer(self, news: DataFrame) -> "AttentionScorer":
         """Encode a catalogue, to score log lines against it."""

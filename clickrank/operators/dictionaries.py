@@ -22,7 +22,7 @@ def fit_vocabulary(news: DataFrame, title_len: int = TITLE_LEN) -> DataFrame:
 
 def fit_id_dictionaries(log: DataFrame) -> DataFrame:
     """``kind``, ``entry`` and ``idx``: users and items, each numbered from 0 in text order."""
-    return number_rows(id_entries(log), ["entry"], "idx", within=["kind"])
+    return number_rows(id_entries(log), ["entry"], "idx", within="kind")
 
 
 def fit_all(log: DataFrame, news: DataFrame, saved: DataFrame | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def fit_all(log: DataFrame, news: DataFrame, saved: DataFrame | None = None) ->
         entries = entries.join(saved, ["kind", "entry"], "left_anti")
         first_free.update(saved.groupBy("kind").agg(F.max("idx") + 1).collect())
     start = F.coalesce(*(F.when(F.col("kind") == kind, idx) for kind, idx in first_free.items()))
-    numbered = number_rows(entries, ["first_use", "entry"], "rank", within=["kind"])
+    numbered = number_rows(entries, ["first_use", "entry"], "rank", within="kind")
     return numbered.select("kind", "entry", (start + F.col("rank")).alias("idx"))
 
 

@@ -47,10 +47,10 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over the cores by key if they come from a few small files; else leave them be.
+    """Deal rows over the cores, by any ``keys`` given, if they come from a few small files.
 
     For work that costs much more than its input's size suggests, which Spark would give to one or
-    two tasks.
+    two tasks. A large input has tasks enough and is not shuffled.
     """
     spark, files = rows.sparkSession, [] if rows.isStreaming else rows.inputFiles()
     if not 0 < len(files) <= _SMALL_INPUT_FILES:

@@ -4,13 +4,15 @@ Rows are cut into ordered slices and ranked within each. Only the slice sizes co
 give each slice the number of its first row.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.plans.frames import shuffle_width, small_table
+from clickrank.plans.frames import shuffle_width
 from clickrank.plans.lineage import pin
 
 # monotonically_increasing_id() counts a task's rows in this many low bits.
@@ -23,17 +25,17 @@ def row_in_task() -> Column:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], into: str, within: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[str], into: str, within: str | None = None
 ) -> DataFrame:
     """Number rows from 0 by the ``order`` columns, which must not tie.
 
-    ``within`` names columns with a handful of values, such as a split; each is numbered apart.
+    ``within`` names a column with a handful of values, such as a split; each is numbered apart.
     """
-    ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    keys = [within, *order] if within else order
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range bounds come from a sample, so the slices are fixed before they are counted.
     ranked = pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_rank": row_in_task()}))
-    slices = ranked.groupBy(*within, "_slice").agg(F.count("*"), F.min("_rank"))
-    return _shift(ranked, slices, into)
+    return _shift(ranked, ranked, into, F.col(within) if within else F.lit(""))
 
 
 def number_by_hash(
@@ -49,21 +51,19 @@ def number_by_hash(
     slice_no = F.col(within) * per_group + F.shiftright(top_bits * per_group, 32)
     sliced = rows.withColumn("_slice", slice_no.cast("int"))
     ordered = sliced.repartitionById(groups * per_group, "_slice").sortWithinPartitions(*order)
-    slices = sliced.groupBy(within, "_slice").agg(F.count("*"), F.lit(0))
-    return _shift(ordered.withColumn("_rank", row_in_task()), slices, into)
+    return _shift(ordered.withColumn("_rank", row_in_task()), sliced, into, F.col(within))
 
 
-def _shift(ranked: DataFrame, slices: DataFrame, into: str) -> DataFrame:
-    """``slices`` has the group and number of each slice, then its size and its first rank."""
-    keys = slices.columns[:-2]
-    seen: Counter = Counter()
-    starts = []
-    for *group, slice_no, size, first in sorted(slices.collect(), key=lambda row: row["_slice"]):
-        starts.append((*group, slice_no, seen[tuple(group)] - first))
-        seen[tuple(group)] += size
-    schema = f"{slices.select(*keys).schema.toDDL()}, _start bigint"
-    return (
-        ranked.join(F.broadcast(small_table(ranked.sparkSession, starts, schema)), keys)
-        .withColumn(into, F.col("_start") + F.col("_rank"))
-        .drop("_slice", "_rank", "_start")
-    )
+def _shift(ranked: DataFrame, sliced: DataFrame, into: str, group: Column) -> DataFrame:
+    """Add to each rank the rows of earlier slices, less the rows of earlier groups."""
+    in_slice: Counter = Counter()
+    in_group: Counter = Counter()
+    for slice_no, value, size in sliced.groupBy("_slice", group).count().collect():
+        in_slice[slice_no] += size
+        in_group[value] += size
+    starts = [0, *accumulate(in_slice[number] for number in range(max(in_slice, default=0)))]
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_slice")
+    number = start + F.col("_rank")
+    for value, size in in_group.items():
+        number -= F.when(group > value, size).otherwise(0)
+    return ranked.withColumn(into, number).drop("_slice", "_rank")

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from clickrank.functions.arrays import NORM_FLOOR
 from clickrank.plans import batches
 from clickrank.plans.frames import shuffle_width
+from clickrank.plans.lineage import pin
 from clickrank.plans.sizes import broadcast_limit, measure
 
 # The vectors of one block take at most about this much, even if no two mentions share one.
@@ -112,7 +113,7 @@ class VectorTable:
         adds: str,
         rows_per_call: int = 10_000,
     ) -> DataFrame:
-        """Compute new columns for ``rows``, which must not be mostly copies of one row.
+        """Compute new columns for ``rows`` from the vectors that they refer to.
 
         ``needs`` is the array of keys that a row refers to. ``kernel`` returns the columns that
         the DDL ``adds`` declares, for a batch of rows; the ``keep`` columns pass through.
@@ -138,13 +139,15 @@ class VectorTable:
 
     def _blocks(self, rows: DataFrame, needs: Column) -> PandasCogroupedOps:
         """Even blocks of rows, each beside the vectors that it needs."""
+        # The rows are read for both sides, which must agree on the block of each.
+        rows = pin(rows.withColumn("_row", F.monotonically_increasing_id()))
         spark = rows.sparkSession
         [(mentions,)] = rows.agg(F.sum(F.array_size(needs) + 1)).collect()
         wanted_bytes = (mentions or 0) * self.width * np.dtype(np.float64).itemsize
         blocks = max(spark.sparkContext.defaultParallelism, math.ceil(wanted_bytes / BLOCK_BYTES))
         tasks = min(blocks, shuffle_width(spark))
 
-        block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int").alias("_block")
+        block = F.pmod(F.xxhash64("_row"), F.lit(blocks)).cast("int").alias("_block")
         wanted = rows.select(block, needs.alias("key")).withColumn("key", F.explode_outer("key"))
         supplied = wanted.distinct().join(self.table, "key")
         left, right = (

@@ -123,7 +123,8 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
         lines.where(F.col("raw_line").rlike(f"[^{WHITE_SPACE}]"))
         .withColumn("parts", pieces(F.col("raw_line")))
         .withColumns({"entity_id": F.get("parts", 0), "vec": F.when(~has_other_text, numbers)})
-        .withColumn("vec", F.when(~overflows, F.col("vec")))
+        # Passing through a generator keeps a later filter on ``vec`` from repeating the parsing.
+        .withColumn("vec", F.explode(F.array(F.when(~overflows, F.col("vec")))))
         .drop("parts")
     )
 

@@ -50,15 +50,8 @@ class ScoreRequestsOnce(StreamJob):
         return self._answers.read()
 
     def _write(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.dropDuplicates(["request_id"]).writeStream.foreachBatch(self._answer)
-
-    def _answer(self, requests: DataFrame, number: int) -> None:
-        # A large word table makes scoring read the batch again, which must not touch the state.
-        requests.persist()
-        try:
-            into(self._answers, self._score)(requests, number)
-        finally:
-            requests.unpersist()
+        first_deliveries = stream.dropDuplicates(["request_id"])
+        return first_deliveries.writeStream.foreachBatch(into(self._answers, self._score))
 
     def _score(self, requests: DataFrame) -> DataFrame:
         return self.model.score_requests(requests, "request_id", "sent_at")

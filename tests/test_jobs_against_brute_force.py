@@ -182,7 +182,7 @@ def test_similar_articles(spark, data_dir):
     assert_rows(scoring.similar_articles(spark, data_dir), expected)
 
 
-def test_model_evaluation(spark, data_dir):
+def expected_evaluation(data_dir):
     by_model = {("attention", v): brute_force.attention(data_dir, v).scored for v in (1, 2)}
     by_model["two_tower", 1] = brute_force.two_tower_scored(data_dir)
     expected = []
@@ -191,7 +191,15 @@ def test_model_evaluation(spark, data_dir):
         unscored = sum(row.split == "dev" and row.label in (0, 1) for row in scored) - len(dev)
         counts = (len(dev), sum(row.label for row in dev), unscored)
         expected.append((*key, *counts, brute_force.mean_loss(dev), brute_force.auroc(dev)))
-    assert_rows(evaluation.evaluate_models(spark, data_dir), expected)
+    return expected
+
+
+def test_model_evaluation(spark, data_dir):
+    assert_rows(evaluation.evaluate_models(spark, data_dir), expected_evaluation(data_dir))
+
+
+def test_several_models_in_a_row_need_no_broadcast(spark, awkward_dir, without_broadcasts):
+    assert_rows(evaluation.evaluate_models(spark, awkward_dir), expected_evaluation(awkward_dir))
 
 
 def test_segment_evaluation(spark, data_dir):

@@ -84,16 +84,16 @@ def test_a_block_gets_only_the_vectors_that_it_needs(spark, without_broadcasts,
     monkeypatch.setattr(vector_table, "BLOCK_BYTES", 3200)
     vec = F.array(F.col("id") / 2).alias("vec")
     table = VectorTable(spark.range(6000).select(F.col("id").alias("key"), vec), width=1)
-    facts = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    facts = spark.range(6000).selectExpr("if(id % 3 = 0, 7, id) AS key")
     found = rows(table.apply(facts, F.array("key"), first_value, ["key"], "x double, held bigint"))
-    assert Counter(key for key, _, _ in found) == Counter(key for _, key in rows(facts))
+    assert Counter(key for key, _, _ in found) == Counter(key for (key,) in rows(facts))
     assert all(value == key / 2 and held <= 400 for key, value, held in found)
 
 
 def test_numbering_is_gapless_across_many_tasks(spark):
     table = spark.range(5000).selectExpr("id % 3 = 0 AS group", "hex(id) AS key")
     with settings(spark, FIXED_PARTITIONS):
-        numbered = number_rows(table, ["key"], "number", ["group"]).select("group", "key", "number")
+        numbered = number_rows(table, ["key"], "number", "group").select("group", "key", "number")
         found = sorted(rows(numbered.withColumn("task", F.spark_partition_id())))
     assert [row[2] for row in found] == [*range(3333), *range(1667)]
     assert max(Counter(row[3] for row in found).values()) < 1000
