@@ -177,11 +177,16 @@ class ModelRegistry(ModelSource):
         if self._read_card(name, version):
             raise FileExistsError(f"version {version} of model {name!r} is already registered")
         place = self._place(name, version)
-        writes = (partial(place.write, table, rows) for table, rows in tables.items())
-        width, *_ = together(self.spark, lambda: model.width, *writes)
+
+        def write(table: str) -> int:
+            return place.write(table, tables[table]).count()
+
+        writes = (partial(write, table) for table in tables)
+        width, *row_counts = together(self.spark, lambda: model.width, *writes)
         card = {
             "kind": model.kind,
             "width": width,
+            "rows": dict(zip(tables, row_counts)),
             "tables": {table: rows.schema.toDDL() for table, rows in tables.items()},
         }
         if isinstance(model, AttentionModel):

@@ -208,6 +208,7 @@ def test_registry_keeps_versions_apart_and_hides_unfinished_ones(spark, awkward_
         with pytest.raises(UnknownModelError):
             models.load(name, version)
     assert models.listing() == [("clicks", 1)]
+    assert models.card("clicks", 1)["rows"] == {"weights": 131, "id_vectors": 13}
     assert before.items() <= files_in(tmp_path).items()
     assert_rows(models.load("CLICKS", 1).parameters(), rows(model.parameters()), tolerance=0)
 
