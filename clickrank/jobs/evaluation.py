@@ -177,7 +177,7 @@ def calibrate_scores(
 ) -> DataFrame:
     """Fit, per attention version, the slope and intercept that make its cosine a usable logit.
 
-    Each fit is saved with its version: in the registry if there is one, else in ``output_dir``.
+    Each fit is saved with its version: in ``output_dir`` if that is given, else in the registry.
     """
     data = Dataset(spark, data_dir)
     source = registry.open_models(data, registry_dir)

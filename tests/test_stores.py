@@ -231,6 +231,17 @@ def test_a_quantized_release_scores_with_its_restored_weights(spark, awkward_dir
     assert_rows(predicted.select("line_no", "pos", "score"), expected)
 
 
+def test_a_release_that_fails_its_check_is_not_registered(spark, awkward_dir, tmp_path):
+    def refuse(model):
+        raise ArithmeticError
+
+    models = registry.ModelRegistry(spark, tmp_path)
+    original = registry.load(Dataset(spark, awkward_dir), "attention")
+    with pytest.raises(ArithmeticError):
+        models.save_quantized(original, "small", 1, refuse)
+    assert models.listing() == []
+
+
 def test_a_calibration_is_kept_with_its_version(spark, awkward_dir, tmp_path):
     models = registry.ModelRegistry(spark, tmp_path)
     models.save(registry.load(Dataset(spark, awkward_dir), "attention"))

@@ -10,6 +10,7 @@ import pytest
 from clickrank.jobs import streams
 from clickrank.models import registry
 from clickrank.plans.frames import small_table
+from clickrank.plans.sizes import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from clickrank.shape import SampleShape
 from clickrank.sources.dataset import Dataset
 from clickrank.sources.schemas import TABLES
@@ -18,7 +19,7 @@ from clickrank.streaming.ingestion import ExtendSamples, UpsertCatalogue
 from clickrank.streaming.monitoring import HourlyQuality, RunProgress
 from clickrank.streaming.requests import ScoreRequestsOnce
 from tests import brute_force
-from tests.helpers import assert_rows, records, rows
+from tests.helpers import assert_rows, records, rows, settings
 
 
 def forget_last_commit(output_dir):
@@ -52,12 +53,16 @@ def news_line(line_no, id_, title):
     return line_no, "train", id_, None, None, title, None, None, None, None
 
 
-def test_a_request_is_answered_once_however_late_it_comes_again(spark, feed, awkward_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_BROADCAST_BYTES, 0])
+def test_a_request_is_answered_once_however_late_it_comes_again(
+    spark, feed, awkward_dir, tmp_path, broadcast_bytes
+):
     model = registry.load(Dataset(spark, awkward_dir), "attention")
     job = ScoreRequestsOnce(spark, tmp_path, model)
     valid, empty = (1, None, [5, 6], [[7, 0]]), (2, None, [], [[7]])
     score = brute_force.request_score(brute_force.tensors(awkward_dir, "attention", 2), *valid[2:])
-    answers = feed(job, [valid, valid], [empty, valid])
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        answers = feed(job, [valid, valid], [empty, valid])
     assert_rows(answers, [(1, None, "ok", score), (2, None, "empty", None)])
 
 
