@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,21 +43,21 @@ _MODULES = (
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """The public functions of the job modules, by command name."""
     return {
         _dashed(name): job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """The parser for all commands."""
     root = argparse.ArgumentParser(prog="clickrank", description="Run a clickrank job on Spark.")
     commands = root.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -68,12 +68,12 @@ def parser() -> argparse.ArgumentParser:
     return root
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job, and store its result or print the first rows of it."""
-    options = vars(parser().parse_args(arguments))
+    options = vars(parser(modules).parse_args(arguments))
     command, save_to, show = (options.pop(name) for name in ("command", "save_to", "show"))
     spark = SparkSession.builder.appName(f"clickrank {command}").getOrCreate()
-    result = jobs()[command](spark, **options)
+    result = jobs(modules)[command](spark, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

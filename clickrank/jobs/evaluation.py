@@ -16,7 +16,7 @@ from clickrank.operators.impressions import Shown, shown_items
 from clickrank.operators.scoring import Scorer, ranking, score_lines, score_shown
 from clickrank.plans.frames import small_table, together, union
 from clickrank.plans.lineage import output_folder, pin
-from clickrank.plans.lookup import Lookup
+from clickrank.plans.lookup import Lookup, probe_of
 from clickrank.sources.dataset import Dataset
 from clickrank.training.tracking import Tracker
 
@@ -110,7 +110,7 @@ def evaluate_by_segment(
     )
     category = F.coalesce("category", F.lit("(none)"))
     segments = F.stack(F.lit(2), F.lit("category"), category, F.lit("history"), history)
-    rows = by_item.join(scored, "inner", keys_like=shown_items(data.behaviors(split)))
+    rows = by_item.join(scored, "inner", probe=shown_items(probe_of(data.behaviors(split))))
     rows = rows.select(segments.alias("dimension", "segment"), "label", "score")
     return metrics.quality(rows, ["dimension", "segment"]).drop("unscored")
 

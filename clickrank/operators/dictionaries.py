@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickrank.operators.catalogue import word_uses
 from clickrank.operators.impressions import shown_items
 from clickrank.plans.frames import spread, union
-from clickrank.plans.lookup import Lookup
+from clickrank.plans.lookup import Lookup, probe_of
 from clickrank.plans.numbering import number_rows
 from clickrank.shape import PAD_ID, TITLE_LEN
 
@@ -70,5 +70,5 @@ def encode_ids(shown: DataFrame, dictionaries: DataFrame) -> DataFrame:
     for kind in ID_KINDS:
         entries = dictionaries.where(F.col("kind") == kind).select("entry", "idx")
         numbers = Lookup(entries.toDF(f"{kind}_id", f"{kind}_idx"), [f"{kind}_id"])
-        encoded = numbers.join(encoded, keys_like=shown)
+        encoded = numbers.join(encoded, probe=probe_of(shown))
     return encoded.select("line_no", "pos", "user_idx", "item_idx", "label")

@@ -15,7 +15,7 @@ from clickrank.functions import arrays
 from clickrank.operators.catalogue import ARTICLE_KEY, article_numbers, article_words, encode_words
 from clickrank.operators.impressions import LINE_KEY, Shown, id_list, mentions
 from clickrank.plans.frames import spread
-from clickrank.plans.lookup import Lookup
+from clickrank.plans.lookup import Lookup, probe_of
 from clickrank.shape import SampleShape
 
 SAMPLE_LINES = (
@@ -74,7 +74,7 @@ class Samples:
         # Both sides grow with the log, and either can be far larger than its files suggest.
         lines = self.lines.join(histories.hint("merge"), "line_no")
         samples = lines.select(*LINE_KEY, *of_history, F.inline("samples"))
-        return titles.join(samples, keys_like=self.lines.select(F.inline("samples"))).select(
+        return titles.join(samples, probe=probe_of(self.lines).select(F.inline("samples"))).select(
             "line_no", "pos", "split", "label", F.col("title").alias("cand"), *of_title, *of_history
         )
 

@@ -40,6 +40,11 @@ def pin(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`pin`, but as Parquet: smaller, readable by column, and of a size Spark knows."""
+    return folders.write_table(table, fresh_folder(table.sparkSession, purpose))
+
+
 class Scratch:
     """Short-lived tables of an iterative job, in a folder that this object makes for itself."""
 

@@ -1,11 +1,12 @@
 """Joining a dictionary-like table onto many rows, whatever its size and however hot a key."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.plans.frames import shuffle_width, small_table
+from clickrank.plans.frames import column, shuffle_width, small_table, spare_name
 from clickrank.plans.lineage import pin
 from clickrank.plans.sizes import broadcast_limit, measure
 
@@ -29,34 +30,57 @@ class Lookup:
         self.is_broadcast = measure(self.table).bytes <= broadcast_limit(table.sparkSession)
 
     def join(
-        self, facts: DataFrame, how: str = "left", *, keys_like: DataFrame | None = None
+        self, facts: DataFrame, how: str = "left", *, probe: DataFrame | None = None
     ) -> DataFrame:
-        """``facts`` joined with the table: inner, left, left_semi or left_anti.
-
-        Hot keys are found in a sample of ``facts`` or, if those are costly to compute twice, of
-        ``keys_like``. The sample only decides which task a row goes to, never the result.
-        """
+        """``facts`` joined with the table; the arguments are those of :func:`salted_join`."""
         if self.is_broadcast:
             return facts.join(F.broadcast(self.table), self.keys, how)
-        hot = F.broadcast(self._hot_keys(facts if keys_like is None else keys_like))
-        slices = F.coalesce("_slices", F.lit(1))
-        row_hash = F.xxhash64(*facts.columns)
-        # A null key matches nothing, so its rows may go anywhere.
-        has_null = F.array_contains(F.array(*(F.isnull(key) for key in self.keys)), True)
-        salted = facts.join(hot, self.keys, "left").withColumn(
-            "_salt", F.when(has_null, row_hash).otherwise(F.pmod(row_hash, slices))
-        )
-        copies = self.table.join(hot, self.keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-        )
-        joined = salted.drop("_slices").join(copies.drop("_slices"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
-
-    def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """How many slices each hot key gets, fixed now because both join sides must agree."""
-        slices = F.ceil(F.col("count") / (_PROBE_SHARE * ROWS_PER_SLICE))
-        most = 4 * shuffle_width(facts.sparkSession)
-        counts = facts.select(*self.keys).sample(_PROBE_SHARE, seed=0).groupBy(*self.keys).count()
-        hottest = counts.where(slices > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        hot = hottest.select(*self.keys, F.least(slices, F.lit(most)).alias("_slices"))
-        return small_table(facts.sparkSession, hot.collect(), hot.schema.toDDL())
+        return salted_join(facts, self.table, self.keys, how, probe=probe)
+
+
+def probe_of(rows: DataFrame) -> DataFrame:
+    """The sample of rows in which hot keys are looked for."""
+    return rows.sample(_PROBE_SHARE, seed=0)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, left_semi or left_anti join by shuffle that cuts hot keys into slices.
+
+    Hot keys are found in :func:`probe_of` the facts. If those are costly to compute twice, pass a
+    ``probe`` made from a cheaper source. It decides which task a row goes to, never the result.
+    """
+    keys = list(keys)
+    slices_of, salt = (spare_name(name, facts, table) for name in ("slices", "salt"))
+    hot = F.broadcast(_hot_keys(probe_of(facts) if probe is None else probe, keys, slices_of))
+    slices = F.coalesce(slices_of, F.lit(1))
+    row_hash = F.xxhash64(*_hashable_columns(facts))
+    # A null key matches nothing, so its rows may go anywhere.
+    has_null = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
+    salted = facts.join(hot, keys, "left").withColumn(
+        salt, F.when(has_null, row_hash).otherwise(F.pmod(row_hash, slices))
+    )
+    copies = table.join(hot, keys, "left").withColumn(
+        salt, F.explode(F.sequence(F.lit(0), slices - 1))
+    )
+    return salted.drop(slices_of).join(copies.drop(slices_of), [*keys, salt], how).drop(salt)
+
+
+def _hot_keys(probe: DataFrame, keys: list[str], into: str) -> DataFrame:
+    """How many slices each hot key gets, fixed now because both join sides must agree."""
+    slices = F.ceil(F.col("count") / (_PROBE_SHARE * ROWS_PER_SLICE))
+    most = 4 * shuffle_width(probe.sparkSession)
+    hottest = probe.groupBy(*keys).count().where(slices > 1).orderBy(F.desc("count"))
+    hot = hottest.limit(MAX_HOT_KEYS).select(*keys, F.least(slices, F.lit(most)).alias(into))
+    return small_table(probe.sparkSession, hot.collect(), hot.schema.toDDL())
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    """Spark hashes neither maps nor variants."""
+    return [column(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
