@@ -97,4 +97,5 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     table.write.option("partitionOverwriteMode", "static").parquet(
         path, mode="overwrite", partitionBy=list(partition_by) or None
     )
-    return read_table(table.sparkSession, table.schema, path).select(*table.columns)
+    stored = read_table(table.sparkSession, table.schema, path)
+    return stored.select(*table.columns) if partition_by else stored
