@@ -92,7 +92,7 @@ class PieceTokenizer:
     def encode_chunk(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         words, counts = zip(*(self._words(texts[part]) for part in chunks(texts)))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        coded = pa.concat_arrays(words).dictionary_encode()
         ids, per_word = unnest(self._word_ids(coded.dictionary).take(coded.indices))
         bounds = bounds_of(per_word)[bounds_of(np.concatenate(counts))]
         if not self._byte_ids:
