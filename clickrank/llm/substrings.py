@@ -66,12 +66,12 @@ def remove_repeated_passages(
     texts = keyed.select(*keys, text_of(text_col)).toDF(*_ROW, "text")
     shared = _shared_stretches(texts, window)
 
-    # Both joins below read this one shuffle of the texts.
-    placed = keyed.repartition(*keys)
-    listed = spare_name("listed", keyed)
+    # Both joins read this one shuffle of the texts, provided that they ask for the same columns.
+    placed, listed = keyed.repartition(*keys), spare_name("listed", keyed)
+    others = [column(name) for name in docs.columns if name != text_col]
     doubtful = placed.join(_doubtful_stretches(shared).toDF(*keys, listed), keys)
-    compare = partial(_windows, window=window, columns=[*keys, text_col, listed])
-    unique = _unique_windows(doubtful.withColumn(text_col, text_of(text_col)), compare)
+    doubtful = doubtful.select(*keys, text_of(text_col), listed, F.struct(*others))
+    unique = _unique_windows(doubtful.toDF(*_ROW, "text", "stretches", "others"), window)
 
     findings = shared.select(*_ROW, "start", "windows").unionByName(unique)
     by_row = findings.groupBy(*_ROW).agg(F.collect_set(F.struct("start", "windows")))
@@ -104,11 +104,11 @@ def _doubtful_stretches(shared: DataFrame) -> DataFrame:
     return examples.groupBy(*_ROW).agg(listed)
 
 
-def _unique_windows(doubtful: DataFrame, compare: partial) -> DataFrame:
+def _unique_windows(doubtful: DataFrame, window: int) -> DataFrame:
     """The windows that prove unique after all, marked as stretches of no windows."""
-    windows = doubtful.mapInArrow(compare, _WINDOWS).groupBy("anchor", "content")
+    windows = doubtful.mapInArrow(partial(_windows, window=window), _WINDOWS)
     places = (F.min(name).alias(name) for name in [*_ROW, "start"])
-    counted = windows.agg(F.sum("copies").alias("copies"), *places)
+    counted = windows.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), *places)
     return counted.where("copies = 1").select(*_ROW, "start", F.lit(0).alias("windows"))
 
 
@@ -136,19 +136,16 @@ def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
             )
 
 
-def _windows(
-    batches: Iterator[pa.RecordBatch], window: int, columns: list[str]
-) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        *keys, texts, listed = batch.select(columns).columns
-        for part in chunks(texts):
-            words = Words.of(texts[part])
-            stretches, per_row = unnest(listed[part])
+        for part in chunks(batch["text"]):
+            words = Words.of(batch["text"][part])
+            stretches, per_row = unnest(batch["stretches"][part])
             starts, windows, copies, anchors = (field.to_numpy() for field in stretches.flatten())
             row, start = np.repeat(owners(per_row), windows), ranges(starts, windows)
             at = words.bounds[row] + start
             yield pa.record_batch(
-                {name: key[part].take(row) for name, key in zip(_ROW, keys)}
+                {name: batch[name][part].take(row) for name in _ROW}
                 | {
                     "start": start.astype(np.int32),
                     "copies": np.repeat(copies, windows),
