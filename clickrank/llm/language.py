@@ -123,8 +123,8 @@ def _profiles(sample: DataFrame, size: int) -> DataFrame:
     dealt = sample.repartition(shuffle_width(sample.sparkSession), "language", "text")
     partial_counts = dealt.mapInArrow(_count_grams, "language int, gram long, uses long")
     counts = partial_counts.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
+    # The bound on the sample also bounds the distinct n-grams of a language.
     language = Window.partitionBy("language")
-    # Spark applies the limit on the rank before the shuffle too.
     ranked = counts.withColumn("rank", F.row_number().over(language.orderBy(F.desc("uses"), "gram")))
     rates = ranked.where(F.col("rank") <= size).withColumn(
         "rate", F.col("uses") / F.sum("uses").over(language)

@@ -110,7 +110,10 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("symbols", lambda text: 10 * text.n_symbols > text.n_words),
     Rule("word_length", lambda text: ~text.word_chars.between(3 * text.n_words, 10 * text.n_words)),
-    Rule("repeated_lines", lambda text: text.n_dup_lines > F.greatest(0.3 * text.n_lines, F.lit(2))),
+    Rule(
+        "repeated_lines",
+        lambda text: (text.n_dup_lines > 2) & (10 * text.n_dup_lines > 3 * text.n_lines),
+    ),
     Rule(
         "words_without_letters",
         lambda text: 10 * text.matches(rf"(?<!{_WORD})[^\p{{L}}\x20\x09-\x0D]++(?!{_WORD})")
