@@ -55,6 +55,12 @@ def combinations(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
     return small_table(spark, product(*columns.values()), schema)
 
 
+def content_digest(rows: DataFrame) -> int:
+    """A 64-bit fingerprint of distinct rows, whatever their order and partitioning."""
+    [(digest,)] = rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).collect()
+    return digest or 0
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a wide stage of this session may have."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -61,6 +61,10 @@ class Scratch:
         paths = (folders.join(self._root, name) for name in names)
         return folders.read_table(self._spark, schema, *paths)
 
+    def parts(self, name: str) -> list[str]:
+        """The partitions of a table, such as ``day=1``."""
+        return folders.children(self._spark, folders.join(self._root, name))
+
     def release(self, *name: str) -> None:
         """Free the space of a table, of one of its partitions or, without a name, of all tables."""
         files, location = folders.locate(self._spark, folders.join(self._root, *name))

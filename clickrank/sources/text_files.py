@@ -5,15 +5,14 @@ many fields, so they are read as plain lines and cut at tabs rather than parsed
 """
 
 import math
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.arrays import largest_magnitude
 from clickrank.functions.text import WHITE_SPACE, pieces
-from clickrank.plans.frames import small_table
-from clickrank.plans.numbering import ROW_IN_TASK_BITS, row_in_task
+from clickrank.plans.lookup import Lookup
+from clickrank.plans.numbering import ROW_IN_TASK_BITS, number_rows, row_in_task
 from clickrank.sources import folders
 from clickrank.sources.dataset import LINES_PER_SPLIT
 from clickrank.sources.schemas import FILE_FIELDS, LIST_FIELDS
@@ -25,6 +24,8 @@ ENTITY_FILE = "entity_embedding.vec"
 # A decimal number with optional sign, point and exponent.
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
+_MOST_CORES = 2**16
+
 
 def file_name(table: str) -> str:
     """The name of the file that holds ``news`` or ``behaviors``."""
@@ -39,26 +40,38 @@ def download_file(input_dir: str, size: str, split: str, name: str) -> str:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``raw_line`` of a UTF-8 file, or of a folder's files in name order.
 
-    Line numbers rise in reading order but have gaps. They come from the place of each file block
-    and of the line in its task, so they cost neither a shuffle nor a second pass.
+    Line numbers are distinct and rise in reading order, but have gaps. They are the rank of the
+    line's file block followed by its place in its task, so the lines are read once and not shuffled.
     """
     file = F.col("_metadata.file_path").alias("file")
-    # One row per file, as in the listing that Spark keeps for any scan.
-    listing = sorted(spark.read.format("binaryFile").load(path).select(file, "length").collect())
-    *starts, total = accumulate((length for _, length in listing), initial=0)
-    offsets = small_table(
-        spark, zip((name for name, _ in listing), starts), "file string, file_start bigint"
-    )
-    bytes_per_mark = max(1, math.ceil(total / (LINES_PER_SPLIT >> ROW_IN_TASK_BITS)))
+    size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")
+    # Ranks go to all stretches in which a block can start. No two blocks start in the same one.
+    stretch_bytes = _least_block_bytes(spark, size)
+    stretches = F.explode(F.sequence(F.lit(0), F.floor(size / stretch_bytes))).alias("stretch")
+    listed = spark.read.format("binaryFile").load(path).select(file, stretches)
+    ranks = Lookup(number_rows(listed, ["file", "stretch"], "rank"), ["file", "stretch"])
+
+    is_whole = F.col("_metadata.file_block_length") >= F.least(stretch_bytes, size - start)
     lines = spark.read.text(path, lineSep="\n").select(
         file,
-        F.col("_metadata.file_block_start").alias("block_start"),
+        F.when(is_whole, F.floor(start / stretch_bytes)).alias("stretch"),
         row_in_task().alias("row_in_task"),
         F.col("value").alias("raw_line"),
     )
-    block_mark = F.expr(f"(file_start + block_start) div {bytes_per_mark}")
-    line_no = F.shiftleft(block_mark, ROW_IN_TASK_BITS) + F.col("row_in_task")
-    return lines.join(F.broadcast(offsets), "file").select(line_no.alias("line_no"), "raw_line")
+    rank = F.when(F.col("rank") < LINES_PER_SPLIT >> ROW_IN_TASK_BITS, F.col("rank")).otherwise(
+        F.raise_error(f"the blocks of {path} are too many, or their size was changed while reading")
+    )
+    line_no = F.shiftleft(rank, ROW_IN_TASK_BITS) + F.col("row_in_task")
+    numbered = ranks.join(lines, probe=listed.limit(0))
+    return numbered.select(line_no.alias("line_no"), "raw_line")
+
+
+def _least_block_bytes(spark: SparkSession, file_bytes: Column) -> Column:
+    """Spark cuts files into blocks of their bytes per core, kept between two settings."""
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = F.greatest(F.floor(file_bytes / _MOST_CORES), F.lit(1))
+    least = F.greatest(per_core, F.lit(settings.filesOpenCostInBytes()))
+    return F.least(least, F.lit(settings.filesMaxPartitionBytes()))
 
 
 def _is_blank() -> Column:
