@@ -35,48 +35,68 @@ class Samples:
 
     def dense(self) -> DataFrame:
         """One row per sample, with ``cand`` and ``hist`` at their full, padded shape."""
+        padded = {"title": arrays.pad_title(F.col("tokens"), self.shape)}
         clicked = arrays.collect_in_order("slot", "title", where=F.isnotnull("slot"))["title"]
-        return self._join_titles({}, {"hist": arrays.pad_history(clicked, self.shape)})
+        return self._join_titles(padded, {"hist": arrays.pad_history(clicked, self.shape)})
 
-    def digests(self) -> DataFrame:
+    def digests(self, *, fingerprints: bool = False) -> DataFrame:
         """One row per sample, with the history reduced to its length and a checksum.
 
-        ``hist_sum`` adds up token id × slot × place, so two builds can be compared row by row.
+        ``hist_sum`` adds up token id × slot × place, so two builds can be compared row by row. A
+        ``fingerprint`` is a hash of the sample's padded ``cand`` and ``hist``.
         """
         hist_sum = F.coalesce(F.sum((F.col("slot") + 1) * F.col("checksum")), F.lit(0))
-        return self._join_titles(
-            {"checksum": arrays.place_weighted_total(F.col("tokens"))},
-            {"hist_len": F.count("slot").cast("int"), "hist_sum": hist_sum},
-        ).drop("checksum")
+        of_title = {"checksum": arrays.place_weighted_total(F.col("tokens"))}
+        of_history = {"hist_len": F.count("slot").cast("int"), "hist_sum": hist_sum}
+        if not fingerprints:
+            return self._join_titles(of_title, of_history)
+        filled = F.isnotnull("slot") & (F.size("tokens") > 0)
+        of_history["fingerprint"] = F.bit_xor(F.when(filled, F.xxhash64("slot", "tokens")))
+        samples = self._join_titles(of_title, of_history)
+        return samples.withColumn("fingerprint", F.xxhash64("cand", "fingerprint"))
 
     def totals(self) -> DataFrame:
         """Per split, the numbers of samples and clicks, and the sums of all their token ids."""
         samples = self._join_titles(
-            {"total": arrays.total(F.col("tokens"))}, {"hist_total": F.sum("total")}
+            {"total": arrays.total(F.col("tokens"))},
+            {"hist_total": F.sum(F.when(F.isnotnull("slot"), F.col("total")))},
         )
         return samples.groupBy("split").agg(
             F.count("*").alias("samples"),
             F.count_if(F.col("label") == 1).alias("positives"),
-            F.sum("total").alias("cand_total"),
+            F.sum(arrays.total(F.col("cand"))).alias("cand_total"),
             F.coalesce(F.sum("hist_total"), F.lit(0)).alias("hist_total"),
         )
 
     def _join_titles(self, of_title: dict[str, Column], of_history: dict[str, Column]) -> DataFrame:
-        """Each sample with its candidate's values, and aggregates over its line's clicks."""
-        padded = {"title": arrays.pad_title(F.col("tokens"), self.shape), **of_title}
-        titles = Lookup(self.articles.withColumns(padded).select("article", *padded), ["article"])
-        clicks = F.posexplode_outer("history").alias("slot", "article")
-        histories = (
-            titles.join(self.lines.select("line_no", clicks))
-            .groupBy("line_no")
-            .agg(*(value.alias(name) for name, value in of_history.items()))
-        )
-        # Both sides grow with the log, and either can be far larger than its files suggest.
-        lines = self.lines.join(histories.hint("merge"), "line_no")
-        samples = lines.select(*LINE_KEY, *of_history, F.inline("samples"))
-        return titles.join(samples, probe=probe_of(self.lines).select(F.inline("samples"))).select(
-            "line_no", "pos", "split", "label", F.col("title").alias("cand"), *of_title, *of_history
+        """Each sample with its candidate's tokens and aggregates over its line's clicks.
+
+        Clicks and candidates are resolved in one pass; only the clicks have a ``slot``.
+        """
+
+        def mentioned(lines: DataFrame) -> DataFrame:
+            both = F.posexplode(F.concat("history", "samples.article")).alias("place", "article")
+            place, clicks = F.col("place"), F.size("history")
+            sample = F.get("samples", place - clicks)
+            return lines.select("*", both).select(
+                *LINE_KEY,
+                "article",
+                F.when(place < clicks, place).alias("slot"),
+                *(sample[field].alias(field) for field in ("pos", "label")),
+            )
+
+        articles = self.articles.withColumns(of_title).select("article", "tokens", *of_title)
+        titles = Lookup(articles, ["article"])
+        mentions = mentioned(_by_line(self.lines, titles))
+        shown = F.collect_list(F.when(F.isnull("slot"), F.struct("pos", "label", "tokens")))
+        lines = (
+            titles.join(mentions, probe=mentioned(probe_of(self.lines)))
+            .groupBy(*LINE_KEY)
+            .agg(shown.alias("shown"), *(value.alias(name) for name, value in of_history.items()))
         )
+        cand = arrays.pad_title(F.col("tokens"), self.shape).alias("cand")
+        samples = lines.select(*LINE_KEY, *of_history, F.inline("shown"))
+        return samples.select("line_no", "pos", "split", "label", cand, *of_history)
 
 
 def article_index(news: DataFrame) -> Lookup:
