@@ -5,7 +5,6 @@ articles into a user vector, and the score is the cosine of the two. On a log, e
 encoded once for the whole job rather than once for every sample that mentions it.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import ClassVar
@@ -25,10 +24,10 @@ from clickrank.operators.impressions import normalize_lists
 from clickrank.operators.requests import OK, TOKEN_COLUMNS, with_status
 from clickrank.plans import batches
 from clickrank.plans.batches import ABSENT
-from clickrank.plans.frames import spread, together
+from clickrank.plans.frames import content_digest, spread, together, union
 from clickrank.plans.lineage import pin
 from clickrank.plans.lookup import Lookup
-from clickrank.plans.vector_table import Vectors, VectorTable, cosines, scoped
+from clickrank.plans.vector_table import Step, Vectors, VectorTable, apply_steps, cosines, scoped
 from clickrank.shape import PAD_ID, SampleShape
 
 DEFAULT_HEADS = 8
@@ -104,6 +103,11 @@ class AttentionModel:
         """The number of word vectors, that of padding included."""
         return self.words.size.rows
 
+    def fingerprint(self) -> int:
+        """A 64-bit hash of all that decides the model's vectors."""
+        settings = F.lit(repr((self.heads, self.shape)))
+        return content_digest(union([self.weights, self.vocabulary]).withColumn("settings", settings))
+
     def parameters(self) -> DataFrame:
         """All of the model's values as ``tensor``, ``row_key`` and ``vec``."""
         return keyed(self.weights)
@@ -187,15 +191,11 @@ class AttentionScorer:
             return [hist_len, batches.from_matrix(users)]
 
         lines = spread(log, key).select(*dict.fromkeys((key, *keep, *self.inputs)))
-        return self._vectors.apply(
-            normalize_lists(lines, ["history"]),
-            _article_needs(F.col("history")),
-            encode,
-            keep=(key, *keep),
-            adds="hist_len int, vec array<double>",
-        )
+        needs = _article_needs(F.col("history"))
+        step = Step(self._vectors, needs, encode, "hist_len int, vec array<double>")
+        return apply_steps(normalize_lists(lines, ["history"]), [step], (key, *keep), key=key)
 
-    def score_lines(self, lines: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
+    def step(self, into: str) -> Step:
         """``hist_len`` and a score for each of the ``item_ids``; null for an unknown article."""
         dense, heads, slots = self.model.dense, self.model.heads, self.model.shape.hist_slots
 
@@ -207,7 +207,7 @@ class AttentionScorer:
             return [hist_len, batches.nest(cosines(users, line, *candidates), lengths)]
 
         needs = _article_needs(F.concat("history", "item_ids"))
-        return self._vectors.apply(lines, needs, score, keep, f"hist_len int, {into} array<double>")
+        return Step(self._vectors, needs, score, f"hist_len int, {into} array<double>")
 
 
 def _title_needs() -> Column:

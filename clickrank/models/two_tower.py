@@ -1,6 +1,5 @@
 """The id-based model: ``w2 · relu(w1 · [user; item] + b1) + b2`` over learned id vectors."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import ClassVar
@@ -15,7 +14,7 @@ from clickrank.models.layers import hidden_share
 from clickrank.models.tensors import Layout, collect_tensors, initial_tensors, keyed, numbered
 from clickrank.operators.embeddings import by_owner, id_embeddings
 from clickrank.plans import batches
-from clickrank.plans.vector_table import Vectors, VectorTable, pair_scores, scoped
+from clickrank.plans.vector_table import Step, Vectors, VectorTable, pair_scores, scoped
 
 HIDDEN_UNITS = 128
 DENSE_TENSORS = ("w1", "b1", "w2", "b2")
@@ -51,6 +50,12 @@ class TwoTowerModel:
             dictionaries,
         )
 
+    def grown(self, owners: DataFrame, seed: int) -> "TwoTowerModel":
+        """The model with seeded random vectors for each ``kind`` and ``owner_id`` that it lacks."""
+        new = owners.join(self.id_vectors, ["kind", "owner_id"], "left_anti")
+        vectors = id_embeddings(new.withColumn("idx", F.xxhash64("owner_id")), self.width, seed)
+        return TwoTowerModel(self.weights, self.id_vectors.unionByName(vectors.drop("idx")))
+
     @cached_property
     def dense(self) -> Broadcast:
         """The tensors of the two layers, by name."""
@@ -90,7 +95,7 @@ class TwoTowerScorer:
     dense: Broadcast
     vectors: VectorTable
 
-    def score_lines(self, lines: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
+    def step(self, into: str) -> Step:
         """A logit for each of the ``item_ids``; null where ``user_id`` or the item has no vector.
 
         The first layer is a sum of a user's and an item's share, so its matrix products are
@@ -113,4 +118,4 @@ class TwoTowerScorer:
 
         items = F.transform("item_ids", lambda item_id: scoped(F.lit("item"), item_id))
         needs = F.array_append(items, scoped(F.lit("user"), F.col("user_id")))
-        return self.vectors.apply(lines, needs, score, keep, f"{into} array<double>")
+        return Step(self.vectors, needs, score, f"{into} array<double>")

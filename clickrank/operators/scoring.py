@@ -10,6 +10,7 @@ from clickrank.functions.elements import item_of
 from clickrank.functions.scores import grade
 from clickrank.operators.impressions import Shown, item_fields, normalize_lists
 from clickrank.plans.frames import spread
+from clickrank.plans.vector_table import Step, apply_steps
 from clickrank.sources.schemas import LIST_FIELDS
 
 
@@ -18,30 +19,24 @@ class Scorer(Protocol):
 
     inputs: Sequence[str]
 
-    def score_lines(self, lines: DataFrame, keep: Sequence[str], into: str) -> DataFrame:
-        """The ``keep`` columns and, in ``into``, a score or null for each of the ``item_ids``."""
+    def step(self, into: str) -> Step:
+        """What adds, in ``into``, a score or null for each of the ``item_ids``."""
 
 
 def score_lines(log: DataFrame, scorers: Mapping[str, Scorer], *keep: str) -> DataFrame:
     """One row per line, with ``impressions`` as an array and matching scores from each scorer.
 
-    Lines pass from one model to the next, so comparing models takes one scan and no join.
+    All models score a line in the same task, so comparing them takes no further pass and no join.
     """
-
-    def needed_by(waiting: Sequence[str]) -> list[str]:
-        inputs = (column for name in waiting for column in (*scorers[name].inputs, "item_ids"))
-        return list(dict.fromkeys(("line_no", *keep, "impressions", *inputs)))
-
-    names, lists = list(scorers), [name for name in LIST_FIELDS if name in log.columns]
+    kept = list(dict.fromkeys(("line_no", *keep, "impressions")))
+    inputs = (column for scorer in scorers.values() for column in scorer.inputs)
     lines = (
-        normalize_lists(spread(log, "line_no"), lists)
+        normalize_lists(spread(log, "line_no"), [name for name in LIST_FIELDS if name in log.columns])
         .withColumn("item_ids", F.transform("impressions", item_of))
-        .select(*needed_by(names))
+        .select(*dict.fromkeys((*kept, *inputs, "item_ids")))
     )
-    for done, name in enumerate(names):
-        carried = [*needed_by(names[done + 1 :]), *names[:done]]
-        lines = scorers[name].score_lines(lines, carried, into=name)
-    return lines
+    steps = [scorer.step(name) for name, scorer in scorers.items()]
+    return apply_steps(lines, steps, kept, key="line_no")
 
 
 def score_shown(

@@ -7,6 +7,7 @@ mentions to one task. Here the rows stay together and a vector reaches each task
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from clickrank.functions.arrays import NORM_FLOOR
 from clickrank.plans import batches
-from clickrank.plans.frames import shuffle_width
+from clickrank.plans.frames import shuffle_width, union
 from clickrank.plans.lineage import pin
 from clickrank.plans.sizes import broadcast_limit, measure
 
@@ -28,6 +29,7 @@ BLOCK_BYTES = 256 * 2**20
 _SCOPE_MARK = "/"
 # Few enough pairs for their vectors to stay in the CPU cache.
 _PAIRS_PER_STEP = 512
+_ROWS_PER_CALL = 10_000
 
 
 def scoped(scope: Column, key: Column) -> Column:
@@ -88,6 +90,19 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 Kernel = Callable[[pa.RecordBatch, Vectors], Sequence[pa.Array]]
 
 
+class Step(NamedTuple):
+    """A computation on the vectors of a ``table``.
+
+    ``needs`` is the array of keys that a row refers to. ``kernel`` returns, for a batch of rows, the
+    columns that the DDL ``adds`` declares.
+    """
+
+    table: "VectorTable"
+    needs: Column
+    kernel: Kernel
+    adds: str
+
+
 class VectorTable:
     """A table of ``key`` and ``vec`` with one row per key and ``width`` values per vector.
 
@@ -99,10 +114,10 @@ class VectorTable:
         self.table = table.select("key", "vec")
         self.width = width
         self.size = measure(self.table)
-        self._everywhere: Broadcast | None = None
+        self.everywhere: Broadcast | None = None
         if self.size.bytes <= broadcast_limit(table.sparkSession):
             content = _keys_and_matrix(self.table.toArrow(), width)
-            self._everywhere = table.sparkSession.sparkContext.broadcast(content)
+            self.everywhere = table.sparkSession.sparkContext.broadcast(content)
 
     def apply(
         self,
@@ -111,50 +126,76 @@ class VectorTable:
         kernel: Kernel,
         keep: Sequence[str],
         adds: str,
-        rows_per_call: int = 10_000,
+        rows_per_call: int = _ROWS_PER_CALL,
     ) -> DataFrame:
-        """Compute new columns for ``rows`` from the vectors that they refer to.
-
-        ``needs`` is the array of keys that a row refers to. ``kernel`` returns the columns that
-        the DDL ``adds`` declares, for a batch of rows; the ``keep`` columns pass through.
-        """
-        schema = StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(adds)])
-        arrow_schema, everywhere, width = to_arrow_schema(schema), self._everywhere, self.width
+        """:func:`apply_steps` for a single :class:`Step`."""
+        return apply_steps(rows, [Step(self, needs, kernel, adds)], keep, rows_per_call)
 
-        def extend(stream: Iterable[pa.RecordBatch], vectors: Vectors) -> Iterator[pa.RecordBatch]:
-            for batch in batches.resized(stream, rows_per_call):
-                columns = [*(batch[name] for name in keep), *kernel(batch, vectors)]
-                yield pa.record_batch(columns, schema=arrow_schema)
 
-        def extend_partition(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return extend(stream, Vectors(*everywhere.value))
-
-        def extend_block(block: pa.Table, supplied: pa.Table) -> pa.Table:
-            vectors = Vectors(*_keys_and_matrix(supplied, width))
-            return pa.Table.from_batches(extend(block.to_batches(), vectors), arrow_schema)
+def apply_steps(
+    rows: DataFrame,
+    steps: Sequence[Step],
+    keep: Sequence[str],
+    rows_per_call: int = _ROWS_PER_CALL,
+    key: str | None = None,
+) -> DataFrame:
+    """The ``keep`` columns and those that the steps add, the last of a name, in a single pass.
 
+    If any table is too large to broadcast, the rows are read more than once. Name their unique
+    ``key`` where that is cheap, as for a scan; otherwise they are pinned first.
+    """
+    names = [StructType.fromDDL(step.adds).names for step in steps]
+    added = {field.name: field for step in steps for field in StructType.fromDDL(step.adds)}
+    schema = StructType([*(rows.schema[name] for name in keep), *added.values()])
+    arrow_schema, kernels = to_arrow_schema(schema), [step.kernel for step in steps]
+    sources = [(step.table.everywhere, step.table.width) for step in steps]
+
+    def vectors_of(number: int, supplied: pa.Table | None) -> Vectors:
+        everywhere, width = sources[number]
         if everywhere is not None:
-            return rows.mapInArrow(extend_partition, schema)
-        return self._blocks(rows, needs).applyInArrow(extend_block, schema)
-
-    def _blocks(self, rows: DataFrame, needs: Column) -> PandasCogroupedOps:
-        """Even blocks of rows, each beside the vectors that it needs."""
-        # The rows are read for both sides, which must agree on the block of each.
-        rows = pin(rows.withColumn("_row", F.monotonically_increasing_id()))
-        spark = rows.sparkSession
-        [(mentions,)] = rows.agg(F.sum(F.array_size(needs) + 1)).collect()
-        wanted_bytes = (mentions or 0) * self.width * np.dtype(np.float64).itemsize
-        blocks = max(spark.sparkContext.defaultParallelism, math.ceil(wanted_bytes / BLOCK_BYTES))
-        tasks = min(blocks, shuffle_width(spark))
-
-        block = F.pmod(F.xxhash64("_row"), F.lit(blocks)).cast("int").alias("_block")
-        wanted = rows.select(block, needs.alias("key")).withColumn("key", F.explode_outer("key"))
-        supplied = wanted.distinct().join(self.table, "key")
-        left, right = (
-            side.repartitionById(tasks, "_block").groupBy("_block")
-            for side in (rows.select("*", block), supplied)
-        )
-        return left.cogroup(right)
+            return Vectors(*everywhere.value)
+        return Vectors(*_keys_and_matrix(supplied.filter(pc.equal(supplied["step"], number)), width))
+
+    def extend(
+        stream: Iterable[pa.RecordBatch], supplied: pa.Table | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        held = [vectors_of(number, supplied) for number in range(len(sources))]
+        for batch in batches.resized(stream, rows_per_call):
+            columns = {name: batch[name] for name in keep}
+            for own_names, kernel, vectors in zip(names, kernels, held):
+                columns.update(zip(own_names, kernel(batch, vectors)))
+            yield pa.record_batch(list(columns.values()), schema=arrow_schema)
+
+    def extend_block(block: pa.Table, supplied: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(extend(block.to_batches(), supplied), arrow_schema)
+
+    joined = {number: step for number, step in enumerate(steps) if step.table.everywhere is None}
+    if not joined:
+        return rows.mapInArrow(extend, schema)
+    if key is None:
+        rows, key = pin(rows.withColumn("_row", F.monotonically_increasing_id())), "_row"
+    return _blocks(rows, key, joined).applyInArrow(extend_block, schema)
+
+
+def _blocks(rows: DataFrame, key: str, steps: dict[int, Step]) -> PandasCogroupedOps:
+    """Even blocks of rows, each beside the vectors that its steps need."""
+    spark = rows.sparkSession
+    values = sum((F.array_size(step.needs) + 1.0) * step.table.width for step in steps.values())
+    [(wanted_values,)] = rows.agg(F.sum(values)).collect()
+    wanted_bytes = (wanted_values or 0) * np.dtype(np.float64).itemsize
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(wanted_bytes / BLOCK_BYTES))
+    tasks = min(blocks, shuffle_width(spark))
+    block = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("_block")
+
+    def supply(number: int, step: Step) -> DataFrame:
+        wanted = rows.select(block, step.needs.alias("key")).withColumn("key", F.explode_outer("key"))
+        return wanted.distinct().join(step.table.table, "key").withColumn("step", F.lit(number))
+
+    left, right = (
+        side.repartitionById(tasks, "_block").groupBy("_block")
+        for side in (rows.select("*", block), union(supply(*step) for step in steps.items()))
+    )
+    return left.cogroup(right)
 
 
 def _keys_and_matrix(table: pa.Table, width: int) -> tuple[pa.Array, np.ndarray]:

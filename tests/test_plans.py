@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.jobs import evaluation, experiments, preparation, profiling, samples, scoring
+from clickrank.models import registry
+from clickrank.operators.scoring import score_shown
 from clickrank.plans import vector_table
 from clickrank.plans.lineage import shared_folder
 from clickrank.plans.lookup import Lookup
 from clickrank.plans.numbering import number_rows
 from clickrank.plans.sizes import BROADCAST_SETTING
 from clickrank.plans.vector_table import VectorTable
+from clickrank.sources.dataset import Dataset
 from tests.helpers import plan_of, rows, settings
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}
@@ -56,6 +59,21 @@ def test_the_split_and_the_columns_reach_the_scan(spark, awkward_dir):
     assert "ReadSchema: struct<line_no:bigint,split:string,impressions:string>" in plan
 
 
+def test_stored_sample_lines_are_read_and_shuffled_once(spark, awkward_dir):
+    plan = plan_of(samples.build_history_samples(spark, awkward_dir))
+    assert (shuffles(plan), plan.count("lines.parquet]")) == (1, 1)
+
+
+def test_large_models_share_one_blocking_of_an_unpinned_log(spark, awkward_dir, without_broadcasts):
+    data = Dataset(spark, awkward_dir)
+    scorer = registry.load(data, "two_tower").scorer()
+    scored = score_shown(data.behaviors(), {"one": scorer, "other": scorer})
+    plan = plan_of(scored)
+    assert len(re.findall(r"^\(\d+\) FlatMapCoGroupsInArrow", plan, re.MULTILINE)) == 1
+    assert "ExistingRDD" not in plan
+    assert set(rows(scored.selectExpr("one = other"))) == {(True,), (None,)}
+
+
 def test_a_lookup_is_broadcast_by_measured_size_only(spark):
     table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
     for limit, expected in {5_000: False, 20_000: True}.items():
