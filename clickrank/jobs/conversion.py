@@ -17,7 +17,7 @@ def scan_news_files(
     spark: SparkSession, input_dir: str, size: str = "small", splits: Sequence[str] = SPLITS
 ) -> DataFrame:
     """Read catalogue files, numbering each split's lines in ``ord``, since later lines win."""
-    lines = union(_scan(spark, input_dir, size, split, "news") for split in splits)
+    lines = _scan_splits(spark, input_dir, size, splits, "news")
     return number_rows(lines, ["line_no"], "ord", "split").select("split", "ord", *NEWS_FIELDS)
 
 
@@ -25,7 +25,7 @@ def scan_behavior_files(
     spark: SparkSession, input_dir: str, size: str = "small", splits: Sequence[str] = SPLITS
 ) -> DataFrame:
     """Read click log files, with the two id lists as arrays."""
-    lines = union(_scan(spark, input_dir, size, split, "behaviors") for split in splits)
+    lines = _scan_splits(spark, input_dir, size, splits, "behaviors")
     return lines.select("split", *FILE_FIELDS["behaviors"])
 
 
@@ -51,6 +51,8 @@ def convert_dataset(
     """
     output = Dataset.for_output(spark, output_dir, "converted")
     stored = output.replace_splits(splits, partial(_scan, spark, input_dir, size))
+    for split in splits:
+        output.mark_own_numbering(split)
     return union(_in_common_form(rows, table) for (_, table), rows in stored.items())
 
 
@@ -97,6 +99,13 @@ def _in_common_form(rows: DataFrame, table: str) -> DataFrame:
     return rows.select("split", F.lit(table).alias("table_name"), fields.alias("fields"), *lists)
 
 
+def _scan_splits(
+    spark: SparkSession, input_dir: str, size: str, splits: Sequence[str], table: str
+) -> DataFrame:
+    scans = (partial(_scan, spark, input_dir, size, split, table) for split in splits)
+    return union(together(spark, *scans))
+
+
 def _scan(spark: SparkSession, input_dir: str, size: str, split: str, table: str) -> DataFrame:
     path = text_files.download_file(input_dir, size, split, text_files.file_name(table))
     lines = text_files.read_lines(spark, path).withColumn("split", F.lit(split))

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from clickrank.operators.catalogue import ARTICLE_KEY, changed_articles, latest_articles
 from clickrank.plans.frames import combinations, together, union
 from clickrank.plans.lineage import output_folder
+from clickrank.plans.numbering import number_rows
+from clickrank.sources import folders
+from clickrank.sources.appends import append_delivery
 from clickrank.sources.daily_items import DailyItems
 from clickrank.sources.dataset import Dataset
 from clickrank.sources.increments import UpsertTable
+from clickrank.sources.sample_store import SampleStore
 from clickrank.sources.schemas import NEWS_FIELDS, SPLITS
 from clickrank.sources.text_files import delivered, judge_lines
 
@@ -72,7 +76,50 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def append_daily_interactions(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
-    """Add the data folder's log to a table of shown items by day, and count each day's rows."""
-    table = DailyItems(spark, table_dir)
-    table.add(Dataset(spark, data_dir).behaviors())
+    """Add the data folder's log to a table of shown items by day, and count each day's rows.
+
+    A converted download numbers its lines anew, and is told from other deliveries by its content.
+    """
+    data, table = Dataset(spark, data_dir), DailyItems(spark, table_dir)
+    converted = [split for split in SPLITS if data.has_own_numbering(split)]
+    for split in converted:
+        table.add_self_numbered(data.behaviors(split))
+    table.add(data.behaviors().where(~F.col("split").isin(converted)))
     return table.totals()
+
+
+def refresh_training_set(
+    spark: SparkSession,
+    store_dir: str,
+    delivery_dir: str,
+    split: str = "train",
+    delivery_name: str | None = None,
+) -> DataFrame:
+    """Append a delivery's raw files to a stored split, and bring the split's samples up to date.
+
+    The store is a converted data folder, with its samples in ``samples/`` as in a work folder. They
+    are built anew, because a revised or late article changes the samples of old lines too. Each is
+    listed with its line's place in the log, and its ``change`` since before the first delivery.
+    """
+    store = Dataset(spark, store_dir)
+    samples, progress = SampleStore(spark, folders.join(store_dir, "samples")), f"{split}/refresh.json"
+    if not store.record(progress):
+        start = samples.get(store, split, may_be_empty=True).digests(fingerprints=True)
+        store.write_split("first_samples", split, start.select("line_no", "pos", "fingerprint"))
+        store.write_record(progress, {"deliveries": []})
+
+    reached = {"deliveries": append_delivery(store, split, delivery_dir, delivery_name)}
+    current = samples.get(store, split, force=store.record(progress) != reached, may_be_empty=True)
+    store.write_record(progress, reached)
+
+    first = spark.read.parquet(store.path("first_samples", split)).toDF("line_no", "pos", "before")
+    places = number_rows(store.behaviors(split).select("line_no"), ["line_no"], "log_place")
+    change = (
+        F.when(F.isnull("before"), "added")
+        .when(F.col("before") == F.col("fingerprint"), "unchanged")
+        .otherwise("changed")
+    )
+    compared = current.digests(fingerprints=True).join(places, "line_no")
+    return compared.join(first, ["line_no", "pos"], "left").select(
+        "log_place", "pos", "label", "cand", "hist_len", "hist_sum", change.alias("change")
+    )

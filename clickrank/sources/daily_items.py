@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.text import log_time
-from clickrank.operators.impressions import Shown, shown_items
+from clickrank.operators.impressions import Shown, id_list, shown_items
+from clickrank.plans.frames import content_digest
+from clickrank.plans.numbering import number_rows
 from clickrank.sources import folders
 
 UNKNOWN_DAY = "unknown"
 
 _DAY_KEY = ("split", "shown_day")
+_LINE_KEY = ["line_no", "delivery", "split"]
 _SCHEMA = (
-    "line_no bigint, user_id string, pos int, item_id string, label int, "
-    "split string, shown_day string"
+    "line_no bigint, delivery bigint, line_hash bigint, user_id string, pos int, item_id string, "
+    "label int, split string, shown_day string"
 )
 
 
@@ -20,23 +23,42 @@ class DailyItems:
     """Only ever gains files, and all items of a log line go into the same one.
 
     So a late line joins its own day without a rewrite, and a delivery that is repeated, or was
-    stopped halfway, adds just the lines that are still missing. A line is known by its split and
-    ``line_no``, so the numbering must run on from one delivery to the next.
+    stopped halfway, adds just the lines that are still missing. A line is known by its split, its
+    ``line_no`` and the ``delivery`` within which that number counts.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
 
-    def add(self, log: DataFrame) -> None:
-        """Store the items of the lines that the table does not have yet."""
+    def add_self_numbered(self, log: DataFrame) -> None:
+        """Like :meth:`add`, for a log whose numbers start anew. Its content names the delivery."""
+        places = number_rows(log, ["line_no"], "place")
+        log = places.withColumn("line_no", F.col("place")).drop("place")
+        self.add(log, content_digest(log))
+
+    def add(self, log: DataFrame, delivery: int = 0) -> None:
+        """Store the items of the lines that the table does not have yet.
+
+        Logs whose numbers run on share one ``delivery``. If a day already has a line's number with
+        other content, the job fails and stores nothing.
+        """
         day = log_time(F.col("shown_at")).cast("date").cast("string")
-        lines = Shown.LABELLED.lines(log).withColumn("shown_day", F.nvl(day, F.lit(UNKNOWN_DAY)))
+        lines = Shown.LABELLED.lines(log).withColumns(
+            {
+                "shown_day": F.nvl(day, F.lit(UNKNOWN_DAY)),
+                "delivery": F.lit(delivery).cast("long"),
+                "line_hash": F.xxhash64("user_id", "shown_at", id_list(log, "impressions")),
+            }
+        )
         if folders.exists(self.spark, self.path):
-            lines = lines.join(self._lines_near(lines), ["line_no", "split"], "left_anti")
+            clash = F.format_string("line %d of %s is stored with other content", "line_no", "split")
+            is_new = F.when(F.col("stored_hash") != F.col("line_hash"), F.raise_error(clash))
+            compared = lines.join(self._lines_near(lines), _LINE_KEY, "left")
+            lines = compared.where(is_new.otherwise(F.isnull("stored_hash")))
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
         by_day = lines.hint("rebalance", *_DAY_KEY).sortWithinPartitions(*_DAY_KEY, "line_no")
-        writer = shown_items(by_day, "line_no", "user_id", *_DAY_KEY).write
+        writer = shown_items(by_day, *_LINE_KEY, "line_hash", "user_id", "shown_day").write
         writer.option("maxRecordsPerFile", 0).parquet(self.path, "append", list(_DAY_KEY))
 
     def read(self) -> DataFrame:
@@ -46,7 +68,7 @@ class DailyItems:
     def totals(self) -> DataFrame:
         """The numbers of ``log_lines``, ``items`` and ``positives`` of each split and day."""
         return self.read().groupBy(*_DAY_KEY).agg(
-            F.count_distinct("line_no").alias("log_lines"),
+            F.count_distinct("delivery", "line_no").alias("log_lines"),
             F.count("*").alias("items"),
             F.count_if(F.col("label") == 1).alias("positives"),
         )
@@ -57,4 +79,4 @@ class DailyItems:
         extent = lines.agg(F.collect_set(folder), F.min("line_no"), F.max("line_no"))
         [(days, first, last)] = extent.collect()
         near = self.read().where(folder.isin(days) & F.col("line_no").between(first, last))
-        return near.select("line_no", "split").distinct()
+        return near.select(*_LINE_KEY, F.col("line_hash").alias("stored_hash")).distinct()

@@ -86,6 +86,14 @@ class Dataset:
         _check_splits(split for split, _ in parts)
         return dict(zip(parts, together(self.spark, *(partial(write, *part) for part in parts))))
 
+    def mark_own_numbering(self, split: str) -> None:
+        """Note that a split's log is numbered from its own files, not on from earlier deliveries."""
+        folders.write_record(self.spark, self._numbering_mark(split), {"restarts": True})
+
+    def has_own_numbering(self, split: str) -> bool:
+        """Whether :meth:`mark_own_numbering` holds. The mark goes when the log is replaced."""
+        return folders.exists(self.spark, self._numbering_mark(split))
+
     def record(self, name: str) -> dict | None:
         """A small JSON record kept beside the tables, if it was completely written."""
         return folders.read_record(self.spark, folders.join(self.root, name))
@@ -94,10 +102,15 @@ class Dataset:
         """Create or replace such a record."""
         folders.write_record(self.spark, folders.join(self.root, name), record)
 
+    def _numbering_mark(self, split: str) -> str:
+        return folders.join(self.path("behaviors", split), "_numbering.json")
+
     def _scan(self, name: str, path: str) -> DataFrame:
         if name == "behaviors":
             # Its two lists may be stored as text or as arrays, so the files must say which.
-            return self.spark.read.parquet(path)
+            rows = self.spark.read.parquet(path)
+            declared = ("line_no", "split", *FILE_FIELDS[name])
+            return rows.select(*(column for column in rows.columns if column in declared))
         return folders.read_table(self.spark, TABLES[name], path)
 
     def _one_split(self, name: str, split: str) -> DataFrame:
