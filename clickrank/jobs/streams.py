@@ -11,7 +11,6 @@ from clickrank.models import registry
 from clickrank.models.attention import AttentionModel
 from clickrank.models.exported import ExportedModel
 from clickrank.models.two_tower import TwoTowerModel
-from clickrank.operators.requests import SERVED_VOCAB_SIZE
 from clickrank.sources.dataset import Dataset
 from clickrank.streaming.histories import ClickHistories
 from clickrank.streaming.ingestion import ExtendSamples, IngestBehaviors, UpsertCatalogue
@@ -26,9 +25,10 @@ def serve_request_stream(
     output_dir: str,
     files_per_batch: int | None = None,
     every: str | None = None,
-    vocab_size: int = SERVED_VOCAB_SIZE,
+    *,
+    vocab_size: int,
 ) -> DataFrame:
-    """Answer every arriving request with an ONNX model file."""
+    """Answer every arriving request with an ONNX model file of ``vocab_size`` word rows."""
     job = ServeRequests(spark, output_dir, ExportedModel.from_file(spark, model_file), vocab_size)
     return job.run(source_dir, files_per_batch, every)
 
@@ -55,7 +55,10 @@ def stream_ingest_behaviors(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Convert raw log files into the stored log as they land in each split's folder."""
+    """Convert raw log files into the stored log as they land in each split's folder.
+
+    ``output_dir`` is then a data folder whose log every batch job can read.
+    """
     return IngestBehaviors(spark, output_dir).run(source_dir, files_per_batch, every)
 
 

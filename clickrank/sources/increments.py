@@ -2,33 +2,62 @@
 
 An increment counts only once its marker is written, so a stopped write leaves the table as it
 was, and a repeated number, such as a replayed micro-batch's, is stored once.
+
+When ``compact_after`` increments of one tier have gathered, the next takes them in and forms one
+of the tier above. So a read opens, and a row is rewritten, only logarithmically often. Earlier
+folders stay for readers that are still using them.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.sources import folders
 
+COMPACT_AFTER = 16
 _MARKER = "_increment.json"
 
 
+class _Increment(NamedTuple):
+    """A folder that stands for the increments from ``since`` to ``number``."""
+
+    number: int
+    since: int
+    tier: int
+
+
 class AppendTable:
     """A table whose rows are those of all its increments."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, compact_after: int = COMPACT_AFTER
+    ) -> None:
         self.spark = spark
         self.path = str(path)
         self.schema = schema
+        self.compact_after = compact_after
 
     def add(self, rows: DataFrame, number: int | None = None) -> int:
         """Store an increment, by default the next, unless it is there. Returns its number."""
-        return self._store(rows, self.next_number() if number is None else number, is_full=False)
+        number = self.next_number() if number is None else number
+        if self.holds(number):
+            return number
+        live, taken_in, tier = self._live(), [], 0
+        while len(peers := [part for part in live if part.tier == tier]) >= self.compact_after:
+            taken_in, tier = taken_in + peers, tier + 1
+        if taken_in:
+            rows = self._compacted(self._read(taken_in).unionByName(rows))
+        folders.write_table(rows, self._folder(number))
+        marker = {"since": taken_in[-1].since if taken_in else number, "tier": tier}
+        folders.write_record(self.spark, folders.join(self._folder(number), _MARKER), marker)
+        return number
 
     def read(self) -> DataFrame:
         """The table as of now. Later increments do not affect the returned DataFrame."""
-        return folders.read_table(self.spark, self.schema, *map(self._folder, self._live()))
+        live = self._live()
+        return self._compacted(self._read(live)) if len(live) > 1 else self._read(live)
 
     def is_new(self) -> bool:
         """Whether no increment is stored yet."""
@@ -42,21 +71,19 @@ class AppendTable:
         """The number after the last complete increment; 0 for a table that has none."""
         return next((number + 1 for number in self._newest_first() if self.holds(number)), 0)
 
-    def _store(self, rows: DataFrame, number: int, is_full: bool) -> int:
-        if not self.holds(number):
-            folder = self._folder(number)
-            folders.write_table(rows, folder)
-            folders.write_record(self.spark, folders.join(folder, _MARKER), {"is_full": is_full})
-        return number
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _read(self, parts: list[_Increment]) -> DataFrame:
+        paths = (self._folder(part.number) for part in parts)
+        return folders.read_table(self.spark, self.schema, *paths)
 
-    def _live(self) -> list[int]:
-        """The complete increments, back to the latest that holds the full table."""
-        live = []
+    def _live(self) -> list[_Increment]:
+        """The complete increments that no later one has taken in, newest first."""
+        live: list[_Increment] = []
         for number in self._newest_first():
-            if marker := self._marker(number):
-                live.append(number)
-                if marker["is_full"]:
-                    break
+            if (not live or number < live[-1].since) and (marker := self._marker(number)):
+                live.append(_Increment(number, **marker))
         return live
 
     def _newest_first(self) -> list[int]:
@@ -71,11 +98,7 @@ class AppendTable:
 
 
 class UpsertTable(AppendTable):
-    """A table with one row per key: that of the latest ``increment`` that has the key.
-
-    An upsert writes just the changed rows. Every ``compact_after``-th writes the full table, which
-    bounds the work of a read. Earlier folders stay for readers that are still using them.
-    """
+    """A table with one row per key: that of the latest ``increment`` that has the key."""
 
     def __init__(
         self,
@@ -83,29 +106,17 @@ class UpsertTable(AppendTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 16,
+        compact_after: int = COMPACT_AFTER,
     ) -> None:
-        super().__init__(spark, path, f"{schema}, increment bigint")
+        super().__init__(spark, path, f"{schema}, increment bigint", compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def add(self, rows: DataFrame, number: int | None = None) -> int:
         """Insert or replace rows, at most one per key."""
         number = self.next_number() if number is None else number
-        changes = rows.withColumn("increment", F.lit(number).cast("long"))
-        compact = len(self._live()) >= self.compact_after
-        if compact:
-            changes = self._latest(super().read().unionByName(changes))
-        return self._store(changes, number, is_full=compact)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as of now, or only its rows for the keys in ``matching``."""
-        rows = super().read()
-        if matching is not None:
-            rows = rows.join(matching.select(*self.keys), self.keys, "left_semi")
-        return self._latest(rows) if len(self._live()) > 1 else rows
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
+        return super().add(rows.withColumn("increment", F.lit(number).cast("long")), number)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         latest = rows.groupBy(*self.keys).agg(F.max_by(values, "increment").alias("latest"))
         return latest.select(*self.keys, "latest.*").select(*rows.columns)

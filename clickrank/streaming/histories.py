@@ -1,61 +1,87 @@
 """Each user's latest clicks, kept current as the history for their next scoring request."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickrank.functions.arrays import last
 from clickrank.functions.text import log_time
 from clickrank.operators.impressions import shown_items
-from clickrank.plans.frames import union
+from clickrank.plans import batches
 from clickrank.shape import HIST_SLOTS
 from clickrank.streaming.job import StreamJob, into
 
-_CLICK_ORDER = ("clicked_at", "line_no", "pos")
+# A click's fields, in the order in which they rank it.
+_CLICK = ("micros", "line_no", "pos", "item_id")
+_CONTENDERS = "user_id string, micros bigint, line_no bigint, pos int, item_id string, clicks bigint"
+_STATE = (
+    "click_count bigint, micros array<bigint>, line_no array<bigint>, pos array<int>, "
+    "item_id array<string>"
+)
+_HISTORY = "user_id string, recent_ids array<string>, click_count bigint, last_click_at timestamp_ntz"
+_CLICKS_PER_STEP = 2**20
 
 
 class ClickHistories(StreamJob):
-    """Upserts the users who clicked. Clicks keep their time, so a late one finds its place."""
+    """Keeps each user's last clicks as keyed state, and upserts the users who clicked.
+
+    A micro-batch touches only those users. Clicks keep their time, so a late one finds its place.
+    """
 
     source_table = "behaviors"
 
     def __init__(self, spark: SparkSession, output_dir: str, slots: int = HIST_SLOTS) -> None:
         super().__init__(spark, output_dir)
         self.slots = slots
-        self._users = self._upsert_table(
-            "histories",
-            "user_id string, click_count bigint, "
-            "clicks array<struct<clicked_at: timestamp_ntz, line_no: bigint, pos: int, "
-            "item_id: string>>",
-            ["user_id"],
-        )
+        self._users = self._upsert_table("histories", _HISTORY, ["user_id"])
 
     def result(self) -> DataFrame:
-        return self._users.read().select(
-            "user_id",
-            F.col("clicks.item_id").alias("recent_ids"),
-            "click_count",
-            F.array_max("clicks.clicked_at").alias("last_click_at"),
-        )
+        return self._users.read().drop("increment")
 
     def _write(self, stream: DataFrame) -> DataStreamWriter:
         lines = stream.withColumn("clicked_at", log_time(F.col("shown_at")))
         shown = shown_items(lines, "user_id", "clicked_at", "line_no")
         clicks = shown.where(F.col("label") == 1).dropna(subset=["user_id", "clicked_at"])
-        return clicks.writeStream.foreachBatch(into(self._users, self._merge))
-
-    def _merge(self, clicks: DataFrame) -> DataFrame:
-        # Spark applies this limit before the shuffle too, so a very active user stays small.
-        newest_first = Window.partitionBy("user_id").orderBy(*map(F.desc, _CLICK_ORDER))
-        newest = (
-            clicks.withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") <= self.slots)
-            .select("user_id", F.array(F.struct(*_CLICK_ORDER, "item_id")).alias("clicks"))
-        )
-        counts = clicks.groupBy("user_id").agg(F.count("*").alias("click_count"))
-        merged = last(F.sort_array(F.flatten(F.collect_list("clicks"))), self.slots)
-        return (
-            union([newest, counts, self._users.read(matching=counts)])
-            .groupBy("user_id")
-            .agg(F.sum("click_count").alias("click_count"), merged.alias("clicks"))
+        contenders = clicks.mapInArrow(partial(_newest_clicks, slots=self.slots), _CONTENDERS)
+        histories = contenders.groupBy("user_id").applyInPandasWithState(
+            partial(_update, self.slots), _HISTORY, _STATE, "update", GroupStateTimeout.NoTimeout
         )
+        return histories.writeStream.outputMode("update").foreachBatch(into(self._users))
+
+
+def _newest_clicks(stream: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    """Shrinks a very active user before the shuffle. The newest click carries the count of all."""
+    for batch in batches.resized(stream, _CLICKS_PER_STEP):
+        batch = batch.append_column("micros", batch["clicked_at"].cast(pa.int64()))
+        fields = ["user_id", *_CLICK]
+        batch = batch.select(fields).sort_by([(name, "descending") for name in fields])
+        counts = batch["user_id"].value_counts().field("counts").to_numpy()
+        age = batches.places(counts)
+        clicks = pa.array(np.repeat(counts, counts) * (age == 0))
+        yield batch.append_column("clicks", clicks).filter(age < slots)
+
+
+def _update(
+    slots: int, key: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    count, *fields = state.get if state.exists else (0,)
+    clicks = list(zip(*fields))
+    for rows in arrived:
+        count += int(rows["clicks"].sum())
+        clicks = sorted([*clicks, *zip(*(rows[name].tolist() for name in _CLICK))])[-slots:]
+    micros, line_nos, places, item_ids = map(list, zip(*clicks))
+    state.update((count, micros, line_nos, places, item_ids))
+    yield pd.DataFrame(
+        {
+            "user_id": key,
+            "recent_ids": [item_ids],
+            "click_count": count,
+            "last_click_at": np.array(micros[-1:], "datetime64[us]"),
+        }
+    )

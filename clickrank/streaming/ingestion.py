@@ -9,34 +9,59 @@ from clickrank.operators import samples
 from clickrank.operators.catalogue import ARTICLE_KEY
 from clickrank.operators.dictionaries import fit_vocabulary
 from clickrank.plans.lookup import Lookup
+from clickrank.plans.numbering import number_rows, row_in_task
 from clickrank.shape import TITLE_LEN, SampleShape
 from clickrank.sources import folders
-from clickrank.sources.schemas import TABLES
+from clickrank.sources.dataset import Dataset
+from clickrank.sources.schemas import BEHAVIOR_FIELDS, TABLES
 from clickrank.sources.text_files import parse_lines
 from clickrank.streaming.job import StreamJob, into
 
 
 class IngestBehaviors(StreamJob):
-    """Converts log files that land in ``<source>/<split>/`` into a Parquet table kept by split."""
+    """Converts log files that land in ``<source>/<split>/`` into the log of a data folder.
+
+    Each micro-batch is a partition of the table, so a replay replaces its own lines. Their numbers
+    run on from the batch before, in the order of the files' arrival.
+    """
 
     source_table = "behaviors"
 
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        self._store = Dataset(spark, output_dir)
+
     def result(self) -> DataFrame:
         schema = (
-            "impression_id string, user_id string, shown_at string, history array<string>, "
-            "impressions array<string>, split string"
+            "split string, impression_id string, user_id string, shown_at string, "
+            "history array<string>, impressions array<string>"
         )
-        stored = folders.read_table(self.spark, schema, self._path("behaviors"))
-        return stored.select("split", *stored.drop("split").columns)
+        paths = [self._store.path("behaviors")] if self._store.has("behaviors") else []
+        return folders.read_table(self.spark, schema, *paths).select("split", *BEHAVIOR_FIELDS)
 
     def _read(self, reader: DataStreamReader, source_dir: str) -> DataFrame:
         lines = reader.text(folders.join(source_dir, "*"), lineSep="\n")
         folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        return lines.select(folder.alias("split"), F.col("value").alias("raw_line"))
+        block = (f"_metadata.file_{part}" for part in ("modification_time", "path", "block_start"))
+        return lines.select(
+            folder.alias("split"), F.struct(*block).alias("arrival"), F.col("value").alias("raw_line")
+        )
 
     def _write(self, stream: DataFrame) -> DataStreamWriter:
-        writer = parse_lines(stream, self.source_table).writeStream.format("parquet")
-        return writer.partitionBy("split").option("path", self._path("behaviors"))
+        return stream.writeStream.foreachBatch(self._store_batch)
+
+    def _store_batch(self, lines: DataFrame, number: int) -> None:
+        def record_of(batch: int) -> str:
+            return f"behaviors.parquet/batch={batch}/_lines.json"
+
+        if self._store.record(record_of(number)):
+            return
+        first = self._store.record(record_of(number - 1))["next_line_no"] if number else 0
+        placed = number_rows(lines.withColumn("row", row_in_task()), ["arrival", "row"], "place")
+        numbered = placed.select((F.col("place") + first).alias("line_no"), "split", "raw_line")
+        partition = folders.join(self._store.path("behaviors"), f"batch={number}")
+        folders.write_table(parse_lines(numbered, self.source_table), partition, ["split"])
+        self._store.write_record(record_of(number), {"next_line_no": first + placed.count()})
 
 
 class UpsertCatalogue(StreamJob):

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickrank.models.attention import AttentionModel
 from clickrank.models.exported import ExportedModel
-from clickrank.operators.requests import SERVED_VOCAB_SIZE, with_status
+from clickrank.operators.requests import with_status
 from clickrank.sources import folders
 from clickrank.streaming.job import StreamJob, into
 
@@ -16,11 +16,7 @@ class ServeRequests(StreamJob):
     source_table = "score_requests"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        model: ExportedModel,
-        vocab_size: int = SERVED_VOCAB_SIZE,
+        self, spark: SparkSession, output_dir: str, model: ExportedModel, vocab_size: int
     ) -> None:
         super().__init__(spark, output_dir)
         self.model, self.vocab_size = model, vocab_size

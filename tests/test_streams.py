@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from clickrank.jobs import streams
+from clickrank.jobs import preparation, streams
 from clickrank.models import registry
 from clickrank.plans.frames import small_table
 from clickrank.plans.sizes import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
@@ -72,7 +72,9 @@ def test_the_service_answers_every_delivery(spark, awkward_dir, tmp_path):
     valid, inbox = (1, None, [5, 6], [[7, 0]]), str(tmp_path / "inbox")
     for portion in ([valid, (2, None, None, None)], [valid]):
         small_table(spark, portion, TABLES["score_requests"]).write.parquet(inbox, "append")
-        answers = streams.serve_request_stream(spark, tmp_path / "model.onnx", inbox, tmp_path)
+        answers = streams.serve_request_stream(
+            spark, tmp_path / "model.onnx", inbox, tmp_path, vocab_size=16_000
+        )
         forget_last_commit(tmp_path)
     score = brute_force.request_score(brute_force.tensors(awkward_dir, "attention", 2), *valid[2:])
     assert_rows(answers, [(1, "ok", score), (1, "ok", score), (2, "missing", None)], 1e-6)
@@ -132,3 +134,27 @@ def test_no_log_file_is_lost_or_read_twice(spark, tmp_path):
         forget_last_commit(tmp_path)
     expected = [("train", "1", "U1", None, ["a", "", "b"], None), ("dev", "2", '"U2', *[None] * 3)]
     assert_rows(stored, expected)
+
+
+def test_batch_jobs_read_the_streamed_log_in_order_of_arrival(spark, tmp_path):
+    (tmp_path / "inbox" / "train").mkdir(parents=True)
+    for name, items in {"b": ["N1-1 N2-0", "N3-0"], "a": ["N4-1"]}.items():
+        lines = (f"1\tU1\t\t\t{shown}\n" for shown in items)
+        (tmp_path / "inbox" / "train" / name).write_text("".join(lines))
+        streams.stream_ingest_behaviors(spark, tmp_path / "inbox", tmp_path / "data")
+    shown = preparation.parse_shown_items(spark, tmp_path / "data").select("line_no", "item_id")
+    assert_rows(shown, [(0, "N1"), (0, "N2"), (1, "N3"), (2, "N4")])
+
+
+def test_a_micro_batch_neither_reads_nor_rewrites_the_stored_users(spark, tmp_path):
+    def arrive(*lines):
+        small_table(spark, lines, TABLES["behaviors"]).write.parquet(str(tmp_path / "in"), "append")
+        ClickHistories(spark, tmp_path).start(tmp_path / "in").awaitTermination()
+
+    noon = "3/1/2024 12:00:00 PM"
+    arrive(log_line(1, "U1", noon, "A-1"), log_line(2, "U2", noon, "B-1"))
+    for stored in (tmp_path / "histories").rglob("*.parquet"):
+        stored.write_text("corrupted on purpose")
+    arrive(log_line(3, "U1", noon, "C-1"))
+    written = spark.read.parquet(str(tmp_path / "histories" / "00000001"))
+    assert_rows(written.select("user_id", "recent_ids", "click_count"), [("U1", ["A", "C"], 2)])
