@@ -6,13 +6,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.functions.text import title_words
 from clickrank.models import registry
 from clickrank.models.attention import AttentionModel
 from clickrank.operators import embeddings, entities, quantization
-from clickrank.operators.catalogue import ARTICLE_KEY, article_words, changed_articles
+from clickrank.operators.catalogue import ARTICLE_KEY, article_words, latest_articles
 from clickrank.operators.dictionaries import fit_id_dictionaries, word_entries
 from clickrank.operators.impressions import shown_items
-from clickrank.plans.frames import spread
+from clickrank.plans.frames import spread, union
 from clickrank.plans.lineage import output_folder, pin
 from clickrank.plans.lookup import Lookup
 from clickrank.sources import text_files
@@ -74,24 +75,32 @@ def refresh_article_vectors(
 ) -> DataFrame:
     """Update stored article vectors from a delivery, encoding only new and reworded titles.
 
-    A new store starts from the data folder's catalogue. Keep one store per model version.
+    A new store starts from the data folder's catalogue. Every vector is stored with a fingerprint
+    of its model, and those of any other model are encoded again too.
     """
     data = Dataset(spark, data_dir)
     model = registry.load(data, AttentionModel.kind, version, registry_dir)
     root = output_folder(spark, store_dir, "article-vectors")
-    schema = "split string, id string, words array<string>, vec array<double>"
+    schema = "split string, id string, title string, model bigint, vec array<double>"
     stored = UpsertTable(spark, root, schema, ARTICLE_KEY)
+    fingerprint = F.lit(model.fingerprint()).cast("long")
+
+    def with_words(articles: DataFrame) -> DataFrame:
+        return articles.withColumn("words", title_words(F.col("title"), model.shape.title_len))
 
     def encode_into_store(articles: DataFrame) -> int:
-        articles = pin(articles.select(*ARTICLE_KEY, "words"))
-        vectors = model.encode_articles(articles).select(*ARTICLE_KEY, "vec")
-        return stored.add(vectors.join(articles, list(ARTICLE_KEY)))
+        articles = pin(articles.select(*ARTICLE_KEY, "title", fingerprint.alias("model")))
+        vectors = model.encode_articles(with_words(articles).select(*ARTICLE_KEY, "words"))
+        return stored.add(vectors.select(*ARTICLE_KEY, "vec").join(articles, list(ARTICLE_KEY)))
 
     if stored.is_new():
-        encode_into_store(article_words(data.news(), model.shape.title_len))
-    delivery = text_files.delivered(data.table("delivery_lines"), "news")
-    arrived = article_words(delivery, model.shape.title_len)
-    refresh = encode_into_store(changed_articles(arrived, stored.read()))
+        encode_into_store(latest_articles(spread(data.news(), *ARTICLE_KEY), "title"))
+    arrived = latest_articles(text_files.delivered(data.table("delivery_lines"), "news"), "title")
+    before, is_current = stored.read(), F.col("model") == fingerprint
+    usable = with_words(before.where(is_current))
+    changed = with_words(arrived).join(usable, [*ARTICLE_KEY, "words"], "left_anti")
+    outdated = before.where(~is_current).join(arrived, list(ARTICLE_KEY), "left_anti")
+    refresh = encode_into_store(union([changed, outdated]))
     recomputed = (F.col("increment") == refresh).alias("recomputed")
     return stored.read().select("split", "id", recomputed, "vec")
 

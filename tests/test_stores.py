@@ -14,6 +14,7 @@ from clickrank.jobs import (
     requests,
     samples,
     scoring,
+    vectors,
 )
 from clickrank.models import registry
 from clickrank.models.tensors import UnknownModelError
@@ -22,7 +23,7 @@ from clickrank.plans.frames import small_table
 from clickrank.shape import SampleShape
 from clickrank.sources.daily_items import DailyItems
 from clickrank.sources.dataset import Dataset
-from clickrank.sources.increments import UpsertTable
+from clickrank.sources.increments import AppendTable, UpsertTable
 from clickrank.sources.sample_store import NoSamplesError, SampleStore
 from clickrank.sources.text_files import download_file, read_lines
 from tests import brute_force
@@ -85,6 +86,86 @@ def test_line_numbers_follow_reading_order_across_files_and_blocks(spark, tmp_pa
     assert [numbered[line_no] for line_no in sorted(numbered)] == lines
 
 
+def test_a_tiny_file_before_a_very_large_one_keeps_its_place(spark, tmp_path):
+    (tmp_path / "a").write_text("first\n")
+    with open(tmp_path / "b", "wb") as large:
+        for megabyte in range(1, 301):
+            large.seek(megabyte * 2**20 - 1)
+            large.write(b"\n")
+    (tmp_path / "c").write_text("last")
+    lines = read_lines(spark, str(tmp_path)).withColumn("start", F.left("raw_line", F.lit(5)))
+    numbered = dict(rows(lines.select("line_no", "start")))
+    assert (len(numbered), numbered[min(numbered)], numbered[max(numbered)]) == (302, "first", "last")
+
+
+def test_two_converted_deliveries_for_one_day_both_count_and_a_repeat_does_not(
+    spark, convert, tmp_path
+):
+    first, second = (f"1\tU1\t3/1/2024 1:00:00 PM\t\t{s}" for s in ("A-1 B-0", "A-0 C-0 D-1"))
+    for line in (first, second, first):
+        totals = deliveries.append_daily_interactions(spark, convert(log=[line]).root, tmp_path / "t")
+    assert_rows(totals, [("train", "2024-03-01", 2, 5, 2)])
+
+
+def test_a_known_line_number_with_other_content_is_refused(spark, awkward_dir, tmp_path):
+    log, table = Dataset(spark, awkward_dir).behaviors(), DailyItems(spark, tmp_path / "days")
+    table.add(log)
+    with pytest.raises(Exception, match="stored with other content"):
+        table.add(log.withColumn("impressions", F.lit("N1-1 N404-0")))
+
+
+def test_refreshed_samples_follow_revised_titles_new_articles_and_new_lines(spark, convert, tmp_path):
+    def deliver(name, **content):
+        write_download(tmp_path / name, **content)
+        folder = download_file(tmp_path / name, "large", "train", "")
+        return deliveries.refresh_training_set(spark, store.root, folder)
+
+    old_log = ["1\tU\t\tN9\tN1-1 N9-0", "2\tU\t\t\tN8-1", "3\tU\t\tN7\tN1-0 N2-1"]
+    store = convert(titles={"N1": "a b", "N2": "c"}, log=old_log)
+    first = {"titles": {"N2": "d a", "N7": ""}, "log": ["4\tU\t\tN2\u00a0N1\tN1-1"] * 2}
+    deliver("one", **first)
+    log_files = set(Path(store.path("behaviors", "train")).glob("*.parquet"))
+    second = {"titles": {"N9": "e"}, "log": ["5\tU\t\t\tN9-1"]}
+    deliver("two", **second)
+    # As if the second delivery had been stopped before its log lines were written.
+    for lost in set(Path(store.path("behaviors", "train")).glob("*.parquet")) - log_files:
+        lost.unlink()
+    deliver("two", **second)
+    refreshed = deliver("one again", **first).withColumn("cand", F.slice("cand", 1, 2))
+    assert sorted(rows(refreshed)) == [
+        (0, 0, 1, [1, 2], 1, 5, "changed"),
+        (0, 1, 0, [5, 0], 1, 5, "added"),
+        (2, 0, 0, [1, 2], 1, 0, "unchanged"),
+        (2, 1, 1, [4, 1], 1, 0, "changed"),
+        (3, 0, 1, [1, 2], 2, 16, "added"),
+        (4, 0, 1, [1, 2], 2, 16, "added"),
+        (5, 0, 1, [5, 0], 0, 0, "added"),
+    ]
+    stored = SampleStore(spark, tmp_path / "data" / "samples").get(store, "train")
+    assert (stored.rebuilt, stored.count, stored.vocabulary.size) == (False, 7, 6)
+
+
+def test_a_refresh_never_returns_the_vectors_of_another_model(spark, awkward_dir, tmp_path):
+    vectors.refresh_article_vectors(spark, awkward_dir, tmp_path, version=1)
+    expected = rows(vectors.refresh_article_vectors(spark, awkward_dir, version=2))
+    for recomputed in (True, False):
+        refreshed = vectors.refresh_article_vectors(spark, awkward_dir, tmp_path, version=2)
+        assert_rows(refreshed, [(split, id_, recomputed, vec) for split, id_, _, vec in expected])
+
+
+def test_a_foreign_model_file_needs_its_vocabulary_size(spark, awkward_dir):
+    with pytest.raises(ValueError, match="vocab_size"):
+        requests.score_exported_model(spark, awkward_dir, model_file="own.onnx")
+
+
+def test_appends_are_compacted_in_tiers(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, "id bigint", compact_after=2)
+    for number in range(13):
+        table.add(spark.range(number, number + 1, numPartitions=1))
+    assert sorted(rows(table.read())) == [(number,) for number in range(13)]
+    assert {int(Path(file).parent.name) for file in table.read().inputFiles()} == {8, 11, 12}
+
+
 def test_stored_samples_are_handed_out_without_reading_data_or_writing(spark, convert, tmp_path):
     data, store = convert(), SampleStore(spark, tmp_path / "store")
     built = store.get(data, "train")
