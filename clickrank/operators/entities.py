@@ -15,12 +15,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def entity_ids(mentions: Column) -> Column:
     """The ``EntityId`` texts of a JSON array of objects; none if the text is anything else."""
     # The parser would accept a lone object and ignore trailing text; inside a pair it cannot.
-    pair = F.concat(F.lit("["), mentions, F.lit(",[]]"))
-    parsed = F.from_json(pair, "array<array<struct<EntityId: variant>>>", _STRICT_JSON)
+    # The second half holds the text's own hash, so that the text cannot close the pair itself.
+    seal = F.md5(mentions)
+    pair = F.concat(F.lit("["), mentions, F.lit(',[{"_seal":"'), seal, F.lit('"}]]'))
+    parsed = F.from_json(pair, "array<array<struct<EntityId: variant, _seal: string>>>", _STRICT_JSON)
 
     def ids(parts: Column) -> Column:
         objects = F.get(parts, 0)
-        well_formed = (F.size(parts) == 2) & F.forall(objects, lambda item: item.isNotNull())
+        sealed = F.get(F.get(parts, 1), 0)["_seal"] == seal
+        well_formed = sealed & F.forall(objects, lambda item: item.isNotNull())
         texts = F.filter(objects["EntityId"], lambda value: F.schema_of_variant(value) == "STRING")
         return F.when(well_formed, texts.cast("array<string>")).otherwise(F.array())
 
