@@ -1,6 +1,7 @@
 """Advancing a training state by cycles, each of which ends in a table in the shared folder."""
 
 import math
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -11,88 +12,125 @@ from pyspark.sql import functions as F
 from clickrank.operators.samples import count_samples
 from clickrank.plans.lineage import Scratch
 from clickrank.training import adam
+from clickrank.training.cycles import BEFORE_FIRST, REPORTS, Cycles, PlannedCycles
 from clickrank.training.examples import Shards
 from clickrank.training.exchange import Combine, Totals, merge, run_workers
 from clickrank.training.losses import Loss
 from clickrank.training.networks import Network
-from clickrank.training.state import TrainingState
+from clickrank.training.state import STATE_ROWS, TrainingState
 from clickrank.training.tracking import Run
 from clickrank.training.worker import Worker
 
-_REPORTS = "loss double, logits array<float>, labels array<int>"
+_REPORTS = "batch_no int, samples bigint, loss double, logits array<float>, labels array<int>"
 
 
 class Optimizer:
-    """Takes Adam steps and logs the ``batch_loss`` before each to the run.
+    """Takes Adam steps through ``cycles``, and logs the ``batch_loss`` before each to the run.
 
-    Its ``scratch`` folder holds the latest ``state`` and the reports of all cycles, so losing an
-    executor costs at most the current cycle.
+    Its ``scratch`` folder holds every parameter row's latest value and the reports of all cycles,
+    so losing an executor costs at most the current cycle.
     """
 
     def __init__(
-        self, network: Network, state: TrainingState, lr: float, loss: Loss, run: Run
+        self,
+        network: Network,
+        state: TrainingState,
+        cycles: Cycles,
+        scratch: Scratch,
+        lr: float,
+        loss: Loss,
+        run: Run,
     ) -> None:
-        self.state = state
-        self.scratch = Scratch(state.rows.sparkSession)
-        self._network, self._lr, self._loss, self._run = network, lr, loss, run
-        self._report_tables: list[str] = []
-        self._cycles = 0
-
-    def synchronous_step(self, shards: Shards, samples: int | None = None) -> None:
-        """One step on the mean loss of all shards; pass their ``samples`` to spare counting."""
-        loss, lr, step = self._loss, self._lr, self.state.step + 1
+        self.scratch = scratch
+        self._network, self._cycles, self._lr, self._loss, self._run = network, cycles, lr, loss, run
+        self._start, self._step, self._cycle = state, state.step, 0
+        self._tables_due: dict[int, list[str]] = defaultdict(list)
+        if isinstance(cycles, PlannedCycles):
+            self._pass_on(state.rows, BEFORE_FIRST)
+
+    @property
+    def state(self) -> TrainingState:
+        """The rows that the next cycle uses; after the last cycle, all rows."""
+        tables = self._tables_due[self._cycle]
+        rows = self.scratch.read(STATE_ROWS, *tables) if tables else self._start.rows
+        return replace(self._start, rows=rows, step=self._step)
+
+    def synchronous_step(self, samples: int | None = None) -> None:
+        """One step on the mean loss of the cycle; pass its ``samples`` to spare counting."""
+        shards = self._cycles.shards_of(self._cycle)
+        loss, lr, step = self._loss, self._lr, self._step + 1
         samples = samples or count_samples(shards.rows)
-        if not samples:
-            return
 
         def sum_gradients(worker: Worker) -> pa.Table:
             return worker.sum_gradients(loss)
 
         def take_step(values: np.ndarray, moments: np.ndarray, totals: Totals) -> None:
-            adam.update(values, adam.stacked(moments), totals.value / samples, step, lr)
+            if samples:
+                adam.update(values, adam.stacked(moments), totals.value / samples, step, lr)
 
-        results = run_workers(self._network, shards, self.state, sum_gradients)
-        self._finish_cycle(results, take_step, shards.workers)
+        self._finish_cycle(run_workers(self._network, shards, self.state, sum_gradients), take_step)
 
-    def local_steps(self, shards: Shards, batch_size: int) -> None:
-        """Train on each shard apart, then average each row over the workers that used it."""
-        loss, lr, step = self._loss, self._lr, self.state.step
+    def local_steps(self, batch_size: int, summed_steps: float) -> None:
+        """Train on each shard of the cycle apart, then :func:`combine_changes` row by row."""
+        shards = self._cycles.shards_of(self._cycle)
+        loss, lr, step = self._loss, self._lr, self._step
 
         def take_steps(worker: Worker) -> pa.Table:
             return worker.take_steps(loss, batch_size, lr, step)
 
-        def average(values: np.ndarray, moments: np.ndarray, totals: Totals) -> None:
-            values += totals.value / np.maximum(totals.samples, 1)
-            np.divide(totals.moments, totals.samples, out=moments, where=totals.samples > 0)
+        def combine(values: np.ndarray, moments: np.ndarray, totals: Totals) -> None:
+            if totals.samples.any():
+                values += combine_changes(totals.value, totals.square, summed_steps * lr)
+                np.divide(totals.moments, totals.samples, out=moments, where=totals.samples > 0)
 
         results = run_workers(self._network, shards, self.state, take_steps, with_moments=True)
-        self._finish_cycle(results, average, shards.workers)
+        self._finish_cycle(results, combine)
 
     def reports(self) -> DataFrame:
         """The mean ``loss``, the ``logits`` and the ``labels`` of every batch trained on."""
-        return self.scratch.read(_REPORTS, *self._report_tables)
+        return self.scratch.read(_REPORTS, *self._tables_due[REPORTS])
 
     def evaluate(self, shards: Shards) -> DataFrame:
-        """Like :meth:`reports`, for other samples at the current state, which stays as it is."""
+        """Like :meth:`reports`, for other samples after the last cycle."""
         loss = self._loss
         return run_workers(self._network, shards, self.state, lambda worker: worker.evaluate(loss))
 
-    def _finish_cycle(self, results: DataFrame, combine: Combine, workers: int) -> None:
-        self._cycles += 1
-        name, is_report = f"cycle-{self._cycles}", F.col("part") == "reports"
-        merged = merge(self.state, results, combine, workers)
-        merged = merged.withColumn("part", F.when(F.isnull("tensor"), "reports").otherwise("state"))
-        stored = self.scratch.write(name, merged, partition_by=["part"])
-
+    def _finish_cycle(self, results: DataFrame, combine: Combine) -> None:
+        merged = merge(self.state, results, combine, self._cycles.shards.workers)
+        tables = self._pass_on(merged, self._cycle)
+        if REPORTS in tables:
+            self._log_losses(self.scratch.read(_REPORTS, tables[REPORTS]))
+        for table in self._tables_due.pop(self._cycle):
+            self.scratch.release(table)
+        self._cycle += 1
+
+    def _pass_on(self, rows: DataFrame, cycle: int) -> dict[int, str]:
+        """Store rows by the cycle in which they are due, and return those parts' names."""
+        name = f"after-cycle-{cycle}"
+        routed = self._cycles.with_due(rows, cycle, self._network.embeddings)
+        self.scratch.write(name, routed, partition_by=["due"])
+        parts = {int(part.removeprefix("due=")): f"{name}/{part}" for part in self.scratch.parts(name)}
+        for due, part in parts.items():
+            self._tables_due[due].append(part)
+        return parts
+
+    def _log_losses(self, reports: DataFrame) -> None:
         mean_loss = F.sum(F.col("loss") * F.col("samples")) / F.sum("samples")
-        losses = sorted(stored.where(is_report).groupBy("batch_no").agg(mean_loss).collect())
-        for step, (_, loss) in enumerate(losses, start=self.state.step):
-            self._run.log("batch_loss", step, loss)
+        for _, loss in sorted(reports.groupBy("batch_no").agg(mean_loss).collect()):
+            self._run.log("batch_loss", self._step, loss)
             if not math.isfinite(loss):
-                raise FloatingPointError(f"the loss is {loss} at step {step}")
+                raise FloatingPointError(f"the loss is {loss} at step {self._step}")
+            self._step += 1
+
 
-        rows = stored.where(~is_report).select(*self.state.rows.columns)
-        self.state = replace(self.state, rows=rows, step=self.state.step + len(losses))
-        self.scratch.release(f"cycle-{self._cycles - 1}", "part=state")
-        if losses:
-            self._report_tables.append(f"{name}/part=reports")
+def combine_changes(total: np.ndarray, squares: np.ndarray, safe_size: float) -> np.ndarray:
+    """One change per row, from the ``total`` and the summed mean ``squares`` of the workers' changes.
+
+    A plain average would learn less with every further worker. So changes add up as far as they are
+    unrelated, and are averaged as far as they repeat each other (Maleki et al., Scaling Distributed
+    Training with Adaptive Summation, 2021). Up to a root mean square of ``safe_size`` even equal
+    changes add up, as they would have if one worker had taken the steps in turn.
+    """
+    square = np.mean(np.square(total), axis=1, keepdims=True, dtype=np.float64)
+    allowed = np.maximum(squares, safe_size * np.sqrt(square))
+    return total * np.divide(allowed, square, out=np.ones_like(square), where=allowed < square)

@@ -1,20 +1,23 @@
 """Gradients and updates are exact, training learns, and runs leave a full record."""
 
-from dataclasses import replace
+import threading
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.jobs import experiments, training
+from clickrank.jobs import experiments, releases, training
 from clickrank.models import registry
 from clickrank.models.attention import AttentionModel
 from clickrank.operators.trials import SearchSpace
+from clickrank.plans.lineage import Scratch
 from clickrank.shape import SampleShape
 from clickrank.sources.dataset import Dataset
 from clickrank.training import exchange, trainer
 from clickrank.training.adam import LocalAdam
-from clickrank.training.examples import IdExamples
+from clickrank.training.examples import IdExamples, TitleExamples
+from clickrank.training.optimizer import combine_changes
 from clickrank.training.search import Study
 from clickrank.training.tracking import Tracker
 from clickrank.training.trainer import Schedule
@@ -130,8 +133,9 @@ def test_skipping_idle_rows_gives_the_steps_of_dense_adam():
     assert moments["table"] == pytest.approx(np.stack(expected[1:]))
 
 
-def test_two_tower_learns_and_is_saved_with_its_dictionaries(spark, medium_dir, tmp_path):
-    scored = training.train_two_tower(spark, medium_dir, tmp_path).collect()
+@pytest.mark.parametrize("workers", [4, 8])
+def test_two_tower_learns_and_is_saved_with_its_dictionaries(spark, medium_dir, tmp_path, workers):
+    scored = training.train_two_tower(spark, medium_dir, tmp_path, workers=workers).collect()
     assert brute_force.auroc(scored) >= 0.55
     assert brute_force.mean_loss(scored) < 0.6
 
@@ -167,14 +171,15 @@ def test_attention_model_learns_and_its_run_is_recorded(spark, medium_dir, tmp_p
     assert padding_vector(saved) == padding_vector(start)
 
 
-def test_training_needs_no_dev_split(spark, small_dir, tmp_path):
-    data, train_only = Dataset(spark, small_dir), Dataset(spark, tmp_path / "data")
+def test_training_learns_without_a_dev_split(spark, medium_dir, tmp_path):
+    data, train_only = Dataset(spark, medium_dir), Dataset(spark, tmp_path / "data")
     train_only.replace_splits(["train"], lambda split, table: data.lines(table, split))
     epochs = training.train_attention_unvalidated(spark, train_only.root, tmp_path).collect()
-    train = brute_force.attention(small_dir).samples("train")
+    train = brute_force.attention(medium_dir).samples("train")
     counts = (len(train), sum(row.label for row in train))
     assert [epoch[:3] for epoch in epochs] == [(number, *counts) for number in range(3)]
     assert 0.313 < epochs[2].train_loss < epochs[0].train_loss < 1.314
+    assert epochs[2].train_auc >= 0.55
     assert not logged(spark, tmp_path, "val_auc")
 
 
@@ -221,13 +226,35 @@ def test_a_study_survives_failures_and_resumes_without_repeating(spark, tmp_path
     assert experiments.best_trials(spark, tmp_path).first().best_trial_no == widest.trial_no
 
 
-def test_search_trains_each_trial_under_the_sweep(spark, small_dir, tmp_path):
-    space = replace(SearchSpace(), embed_dims=(8, 16), heads=(2, 4))
-    found = training.tune_attention_ranker(
-        spark, small_dir, tmp_path, trials=2, epochs=2, search_space=space
-    ).collect()
+def test_trials_whose_jobs_are_cancelled_run_again(spark, tmp_path):
+    study, tried = Study(spark, tmp_path, "search", SearchSpace(heads=(4,)), seed=42), []
+
+    def hang(trial, run):
+        tried.append(trial.trial_no)
+        spark.range(1, numPartitions=1).selectExpr("reflect('java.lang.Thread', 'sleep', 8000L)").collect()
+
+    def cancel_once_both_run():
+        while len(tried) < 2 or len(spark.sparkContext.statusTracker().getActiveJobsIds()) < 2:
+            time.sleep(0.05)
+        spark.sparkContext.cancelAllJobs()
+
+    threading.Thread(target=cancel_once_both_run, daemon=True).start()
+    with pytest.raises(Exception, match="cancelled"):
+        study.run(3, hang, at_once=2)
+    assert (sorted(tried), study.outcomes().count()) == ([0, 1], 0)
+    study.run(3, lambda trial, run: run.log("val_auc", 0, 0.6), at_once=2)
+    assert rows(study.outcomes().select("outcome")) == [("complete",)] * 3
+    assert Tracker(spark, tmp_path).metrics().select("log_no").distinct().count() == 3
+
+
+def test_a_search_learns_and_its_winner_is_promoted_without_training(
+    spark, medium_dir, tmp_path, monkeypatch
+):
+    space = SearchSpace(embed_dims=(16, 32), heads=(2, 4), batch_sizes=(256,), lr=(1e-3, 1e-2))
+    study = {"trials": 2, "epochs": 2, "search_space": space}
+    found = training.tune_attention_ranker(spark, medium_dir, tmp_path, workers=3, **study).collect()
     [best] = (trial for trial in found if trial.is_best)
-    assert best.val_auc == max(trial.val_auc for trial in found)
+    assert best.val_auc == max(trial.val_auc for trial in found) >= 0.55
 
     runs = {run["name"]: run for run in Tracker(spark, tmp_path).runs()}
     sweep, curves = runs.pop("search attention"), experiments.learning_curves(spark, tmp_path)
@@ -236,3 +263,103 @@ def test_search_trains_each_trial_under_the_sweep(spark, small_dir, tmp_path):
     for trial in found:
         run = runs[f"trial {trial.trial_no}"]
         assert (run["parent"], best_by_run[run["run_id"]]) == (sweep["run_id"], trial.val_auc)
+        assert run["workers"] == 3
+
+    monkeypatch.delattr(trainer, "fit")
+    with pytest.raises(ValueError, match="was started with"):
+        training.tune_attention_ranker(spark, medium_dir, tmp_path, workers=5, **study)
+    scored = training.promote_best_trial(spark, medium_dir, tmp_path, tmp_path / "live", **study)
+    scored = scored.collect()
+    assert keys_of(scored) == keys_of(brute_force.attention(medium_dir).samples("dev"))
+    assert {row[4:8] for row in scored} == {(2, 3, best.trial_no, best.val_auc)}
+    assert scored[0].last_val_auc == pytest.approx(brute_force.auroc(scored), abs=0.001)
+    card = registry.ModelRegistry(spark, tmp_path / "live").card("attention", 1)
+    assert (card["width"], card["heads"]) == (best.embed_dim, best.heads)
+
+
+def test_changes_add_up_when_small_or_unrelated_and_are_averaged_when_they_repeat():
+    changes = np.array([[[3, 0], [0, 3]], [[3, 3], [3, 3]], [[0.1, 0.1], [0.1, 0.1]], [[0, 0]] * 2])
+    squares = np.square(changes).mean(axis=2).sum(axis=1, keepdims=True)
+    combined = combine_changes(changes.sum(axis=1), squares, safe_size=1)
+    assert combined == pytest.approx(np.array([[3, 3], [3, 3], [0.2, 0.2], [0, 0]]))
+
+
+def test_a_cycle_writes_only_the_rows_that_it_uses(spark, awkward_dir, tmp_path, monkeypatch):
+    data, written, write = Dataset(spark, awkward_dir), {}, Scratch.write
+    model = registry.load(data, "attention")
+    examples = TitleExamples.from_log(data.behaviors("train"), data.news("train"), model)
+
+    def counting_write(scratch, name, table, partition_by=()):
+        stored = write(scratch, name, table, partition_by)
+        if "value" in stored.columns:
+            written[name] = stored.where("tensor = 'word'").count()
+        return stored
+
+    monkeypatch.setattr(Scratch, "write", counting_write)
+    schedule = Schedule(epochs=1, batch_size=examples.count // 7, workers=2, local_steps=2)
+    with Tracker(spark, tmp_path).start("fit", {}) as run:
+        fitted = trainer.fit(model, examples, schedule, run)
+    used = examples.articles.select(F.explode("tokens")).distinct().count() + 1
+    before_first, *cycles = written.values()
+    assert before_first == fitted.model.vocab_size == model.vocab_size
+    assert len(cycles) == 2 and max(cycles) <= used < 100
+    assert fitted.epochs[0]["train"].samples == examples.count
+
+
+def test_a_stopped_training_ends_with_the_same_weights(spark, awkward_dir, tmp_path, monkeypatch):
+    data, deal, dealt = Dataset(spark, awkward_dir), IdExamples.deal, []
+    model = registry.load(data, "two_tower")
+    examples = IdExamples.covered(data.behaviors("train"), model.id_vectors)
+    schedule = Schedule(epochs=2, batch_size=8, workers=2)
+
+    def deal_or_stop(self, *arguments):
+        dealt.append(arguments[-1])
+        if len(dealt) == 2:
+            raise KeyboardInterrupt
+        return deal(self, *arguments)
+
+    with Tracker(spark, tmp_path).start("fit", {}) as run:
+        unbroken = trainer.fit(model, examples, schedule, run)
+        monkeypatch.setattr(IdExamples, "deal", deal_or_stop)
+        with pytest.raises(KeyboardInterrupt):
+            trainer.fit(model, examples, schedule, run, state_dir=tmp_path)
+        resumed = trainer.fit(model, examples, schedule, run, state_dir=tmp_path)
+    assert dealt == [0, 1, 1]
+    assert [epoch["train"].auc for epoch in resumed.epochs] == [e["train"].auc for e in unbroken.epochs]
+    assert_rows(resumed.model.parameters(), rows(unbroken.model.parameters()), tolerance=0)
+
+
+def test_fine_tuning_from_a_registry_adds_its_next_version_there(spark, awkward_dir, tmp_path):
+    releases.register_models(spark, awkward_dir, tmp_path)
+    training.fine_tune_attention(spark, awkward_dir, registry_dir=tmp_path, workers=2)
+    assert registry.ModelRegistry(spark, tmp_path).versions("attention") == [1, 2, 3]
+
+
+def test_growing_scores_every_sample_from_singly_shuffled_full_batches(spark, medium_dir, tmp_path):
+    grown = training.grow_two_tower(spark, medium_dir, tmp_path, local_steps=3).toPandas()
+    users = {line["line_no"]: line["user_id"] for line in brute_force.lines(medium_dir)}
+    shown = [row for row in brute_force.two_tower_scored(medium_dir) if row.split == "train"]
+    shown = [row for row in shown if row.label in (0, 1) and users[row.line_no] is not None]
+    assert keys_of(grown.itertuples()) == keys_of(shown)
+    assert np.isfinite(grown.score_after).all() and grown.score_before.isna().any()
+    both = grown.dropna()
+    before, after = (np.logaddexp(0, s) - both.label * s for s in (both.score_before, both.score_after))
+    assert after.mean() < before.mean()
+
+    def pairs(*columns):
+        sizes = grown.assign(all=0).groupby(list(columns)).size()
+        return (sizes * (sizes - 1)).sum()
+
+    in_line = pairs("line_no", "worker", "batch_no") / pairs("line_no")
+    assert in_line == pytest.approx(pairs("worker", "batch_no") / pairs("all"), abs=0.005)
+    for _, sizes in grown.groupby(["worker", "batch_no"]).size().groupby("worker"):
+        assert (sizes[:-1] == 1024).all()
+
+    models = registry.ModelRegistry(spark, tmp_path / "models")
+    old, new = (
+        {(kind, owner): vec for owner, kind, vec in rows(models.load("two_tower", no).id_vectors)}
+        for no in (1, 2)
+    )
+    used = {key for row in shown for key in (("user", users[row.line_no]), ("item", row.item_id))}
+    assert new.keys() == old.keys() | used
+    assert all(new[key] == old[key] for key in old.keys() - used)
