@@ -9,7 +9,9 @@ the BPE encoding exactly if each pair of neighbours would be encoded as that pai
 der Merwe, 2023). So other transitions are barred, and the one path left is the BPE encoding.
 """
 
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +20,9 @@ from clickrank.llm.hashing import BASE
 from clickrank.llm.key_index import KeyIndex
 from clickrank.plans.batches import steps
 
-_WORDS_PER_BATCH = 4096
+_EXACT_LENGTHS = 32
+_BATCH_LENGTHS = 2**12
+_BATCH_CELLS = 2**16
 _MEMO_BITS = 20
 
 
@@ -43,11 +47,17 @@ class Lattice:
         """
         ending = np.full(len(codes), -1, np.int32)
         lengths = np.diff(bounds)
-        for length in np.flatnonzero(np.bincount(lengths)):
-            starts = bounds[:-1][lengths == length]
-            for batch in steps(len(starts), _WORDS_PER_BATCH):
-                places = starts[batch] + np.arange(length)[:, None]
-                ending[places] = self._trace(self._best_last_pieces(codes[places]))
+        # Long words are too few to fill a batch of each length, so theirs are rounded up.
+        heights = np.where(lengths > _EXACT_LENGTHS, 2 ** np.frexp(lengths)[1], lengths)
+        for height in np.flatnonzero(np.bincount(heights[heights <= _BATCH_LENGTHS])):
+            alike, offsets = np.flatnonzero(heights == height), np.arange(height)[:, None]
+            for words in (alike[batch] for batch in steps(len(alike), _BATCH_CELLS // height)):
+                places, inside = bounds[words] + offsets, offsets < lengths[words]
+                last = self._best_last_pieces(codes[np.where(inside, places, places[0])])
+                ending[places[inside]] = self._trace(last, lengths[words])[inside]
+        for word in np.flatnonzero(heights > _BATCH_LENGTHS):
+            own = slice(bounds[word], bounds[word + 1])
+            self._segment_alone(codes[own], ending[own])
         return ending
 
     def _best_last_pieces(self, codes: np.ndarray) -> np.ndarray:
@@ -71,16 +81,45 @@ class Lattice:
             best[end], last[end] = totals[choice, every], found[choice, every]
         return last
 
-    def _trace(self, last: np.ndarray) -> np.ndarray:
+    def _trace(self, last: np.ndarray, ends: np.ndarray) -> np.ndarray:
         on_path = np.full_like(last, -1)
         words = np.arange(last.shape[1])
-        ends = np.full(len(words), len(last) - 1)
         while len(words):
             on_path[ends, words] = pieces = last[ends, words]
             ends = ends - self.lengths[pieces]
             words, ends = words[ends > 0], ends[ends > 0]
         return on_path[1:]
 
+    def _segment_alone(self, codes: np.ndarray, ending: np.ndarray) -> None:
+        """The same for one word of thousands of characters, where only the probes can be batched."""
+
+        @lru_cache(_BATCH_CELLS)
+        def is_barred(left: int, right: int) -> bool:
+            return self._merges.would_merge(np.array([left]), np.array([right]))[0]
+
+        best, last = array("d", [0] + [-np.inf] * len(codes)), array("i", [0] * (len(codes) + 1))
+        for start, end, piece, score in self._occurrences(codes):
+            if best[start] + score > best[end]:
+                if not (self._merges and start and is_barred(last[start], piece)):
+                    best[end], last[end] = best[start] + score, piece
+        end = len(codes)
+        while end:
+            ending[end - 1] = last[end]
+            end -= self.lengths[last[end]]
+
+    def _occurrences(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """The start, end, number and score of every piece in a word, by start."""
+        longest = self.lengths.max()
+        for part in steps(len(codes), _BATCH_LENGTHS):
+            places = np.arange(part.start, part.stop)[:, None] + np.arange(longest)
+            hashes = (codes.take(places, mode="clip").astype(np.uint64) + 1) * BASE
+            for length in range(1, longest):
+                hashes[:, length] += hashes[:, length - 1] * BASE
+            found = self.keys.find(hashes)
+            hits = np.nonzero((found != self.keys.absent) & (places < len(codes)))
+            fields = hits[0] + part.start, places[hits] + 1, found[hits], self.scores[found[hits]]
+            yield from zip(*(field.tolist() for field in fields))
+
 
 class _Merges:
     """How BPE builds each piece from its characters, to tell which pieces can be neighbours.

@@ -57,6 +57,13 @@ def test_random_rows_of_pieces_are_encoded_like_the_library(both):
     assert ours.encode_chunk(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
+def test_very_long_words_are_encoded_like_the_library(both):
+    ours, library = both
+    letters = "".join(random.Random(0).choices("aeinst", k=8000))
+    texts = ["a" * 300_001, " " * 50_000, "ha" * 9000, *(letters[:size] for size in (33, 700, 8000))]
+    assert ours.encode_chunk(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999)), min_size=1))
 def test_any_ids_are_decoded_like_the_library(both, lists):
@@ -72,6 +79,7 @@ def test_a_unigram_model_takes_the_path_with_the_best_score():
     scored = [(text, -chance.randint(1, 4000) / 256, 1) for text in texts]
     content = unigram_model([("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *scored])
     given_texts = ["".join(chance.choices("aaabbbccc xy", k=size)) for size in range(300)]
+    given_texts += ["".join(chance.choices("abc", k=size)) for size in (100, 4500)]
     expected = SentencePieceProcessor(model_proto=content).encode(given_texts, num_threads=1)
     assert PieceTokenizer(content).encode_chunk(pa.array(given_texts)).to_pylist() == expected
 
