@@ -9,6 +9,7 @@ its filter's false positives explain, gives the share of the text that the langu
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from typing import Self
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from clickrank.llm.hashing import gram_hashes
 from clickrank.llm.kernels import annotate, chunks, share, text_of
 from clickrank.llm.texts import SPACE, bit_totals, code_points, padded, ranges
+from clickrank.plans.batches import steps
 from clickrank.plans.frames import column, shuffle_width, small_table
 
 UNDETERMINED = "und"
@@ -95,7 +97,12 @@ class LanguageFilters:
     def keep_recognized(
         self, docs: DataFrame, *, min_score: float = MIN_SCORE, text_col: str = "text"
     ) -> DataFrame:
-        """The rows, unchanged, of whose text some learned language accounts for ``min_score``."""
+        """The rows, unchanged, of whose text some learned language accounts for ``min_score``.
+
+        If no language was learned there is nothing to judge by, and only texts without a letter go.
+        """
+        if not self.languages:
+            return docs.where(text_of(text_col).rlike(r"\p{L}"))
         prefix = "_" * max(map(len, docs.columns))
         language, score = f"{prefix}lang_pred", f"{prefix}score"
         judged = self.predict(docs, text_col=text_col, prefix=prefix)
@@ -154,7 +161,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hashes of all n-grams and their number in each text.
+    """The hashes of all n-grams in bounded portions, each with its number from each text.
 
     Texts are lower-cased, and whatever lies before, between and after letters is one space.
     """
@@ -166,9 +173,11 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     kept[bounds[:-1]] = True
     at = np.flatnonzero(kept)
     codes, bounds = np.where(letters, codes, SPACE)[at], np.searchsorted(at, bounds)
-    for length in _GRAM_LENGTHS:
-        counts = np.maximum(np.diff(bounds) - length + 1, 0)
-        yield gram_hashes(codes, length)[ranges(bounds[:-1], counts)], counts
+    for length, slab in product(_GRAM_LENGTHS, steps(len(codes), _COUNTING_BYTES)):
+        own = codes[slab.start : slab.stop + length - 1]
+        edges = np.clip(bounds - slab.start, 0, len(own))
+        counts = np.maximum(np.diff(edges) - length + 1, 0)
+        yield gram_hashes(own, length)[ranges(edges[:-1], counts)], counts
 
 
 def _slots(hashes: np.ndarray) -> list[np.ndarray]:

@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that ``lang`` names, and drop the texts that are in none of them.
 
     Null texts and texts without a letter go. A row without a label is judged by its text like any
-    other; if no row has a label, no language is known and all go.
+    other; if no row has a label, nothing else goes.
     """
     docs = on_all_cores(docs)
     return LanguageFilters.fit(docs).keep_recognized(docs)

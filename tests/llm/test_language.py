@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clickrank.llm import jobs
+from clickrank.llm import jobs, language
 from clickrank.llm.language import LanguageFilters
 from clickrank.plans.frames import small_table
 from tests.helpers import assert_rows, records, rows
@@ -31,9 +31,9 @@ def test_held_out_labels_are_not_read_and_only_letterless_texts_are_undetermined
 ):
     docs = records(odd_dir, "documents")
     found = sorted(rows(jobs.identify_languages(spark, odd_dir)))
-    for doc, (_, _, language, score) in zip(docs, found, strict=True):
-        assert (language == "und") == (not any(map(str.isalpha, doc["text"] or "")))
-        assert 0 <= score <= (language != "und")
+    for doc, (_, _, predicted, score) in zip(docs, found, strict=True):
+        assert (predicted == "und") == (not any(map(str.isalpha, doc["text"] or "")))
+        assert 0 <= score <= (predicted != "und")
     relabelled = [doc | {"lang": "zz"} if is_held_out(doc) else doc for doc in docs]
     pq.write_table(pa.Table.from_pylist(relabelled), tmp_path / "documents.parquet")
     assert_rows(jobs.identify_languages(spark, str(tmp_path)), found)
@@ -62,6 +62,17 @@ def test_a_crowded_filter_gets_no_credit_for_its_false_positives():
     assert score == pytest.approx(0, abs=0.03)
 
 
-def test_without_labels_every_text_is_undetermined(spark):
-    docs = small_table(spark, [(None, "some words")], "lang string, text string")
-    assert_rows(LanguageFilters.fit(docs).predict(docs), [(None, "some words", "und", 0.0)])
+def test_a_long_text_scores_the_same_in_any_portions(monkeypatch):
+    planes = np.random.default_rng(0).integers(0, 4, (1, 2**19), np.uint8)
+    filters = LanguageFilters(["one", "other"], planes, np.zeros(2))
+    texts = pa.array(["", prose(0, 900), "a", prose(1, 40)])
+    whole = filters.judge(texts)
+    monkeypatch.setattr(language, "_COUNTING_BYTES", 97)
+    np.testing.assert_equal(filters.judge(texts), whole)
+
+
+def test_without_labels_every_text_is_undetermined_but_not_dropped(spark):
+    docs = small_table(spark, [(None, "words"), (None, "1")], "lang string, text string")
+    filters = LanguageFilters.fit(docs)
+    assert_rows(filters.predict(docs), [(None, "words", "und", 0.0), (None, "1", "und", 0.0)])
+    assert_rows(filters.keep_recognized(docs), [(None, "words")])
