@@ -14,14 +14,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="clickrank-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="clickrank-"))
+    return named or context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,6 +27,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return folders.join(shared_folder(spark), "clickrank", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def application_folder(spark: SparkSession, purpose: str, key: str) -> str:
+    """A path in the shared folder that is the same for one ``key`` until the application ends."""
+    context = spark.sparkContext
+    name = uuid.uuid5(uuid.NAMESPACE_OID, f"{context.applicationId} {context.startTime} {key}")
+    return folders.join(shared_folder(spark), "clickrank", f"{purpose}-{name.hex}")
+
+
 def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
     """The folder that a job was told to write to, or else a :func:`fresh_folder`."""
     return str(given) if given else fresh_folder(spark, purpose)
