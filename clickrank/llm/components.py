@@ -10,7 +10,7 @@ from clickrank.plans.lookup import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` of the links ``(high, low)``, ``high > low``, its smallest reachable ``root``.
+    """The smallest reachable ``root`` of each ``node``, given links from ``high`` to ``low``.
 
     The number of steps grows with the logarithm of a component's size, and no step adds links.
     Minima are aggregated before they are shuffled and hubs are salted, so a component of any size

@@ -194,7 +194,7 @@ class _Postings:
 
 
 def _side_by_side(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The parts of the last axis as columns of one height, short ones repeating their last value."""
+    """The parts of the last axis as equal columns; short ones repeat their last value."""
     lengths = np.diff(firsts, append=values.shape[-1])
     offsets = np.minimum(np.arange(lengths.max(initial=1))[:, None], lengths - 1)
     return values.take(firsts + offsets, axis=-1)

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a data folder with ``documents``, ``pages`` and ``benchmark``."""
+"""The corpus operators as jobs on a data folder's ``documents``, ``pages`` and ``benchmark``."""
 
 from collections.abc import Sequence
 
@@ -133,14 +133,20 @@ def cut_repeated_passages(
     """Cut out the passages that occur twice in the corpus, and report what is left of each text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cut = substrings.remove_repeated_passages(docs, window=window, keep_spacing=False)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
 
 
-def encode_pieces(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+def encode_pieces(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
     """Encode every document with a SentencePiece model, and check that it decodes to its text."""
     docs = read_table(spark, data_dir, "documents")
     encoded = PieceTokenizer.load(spark, model_path).encode(docs, verify=True)
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
+    return encoded.select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip"
+    )
 
 
 def judge_quality(

@@ -45,7 +45,8 @@ measured AS (
     SELECT doc_id, text, words, len(words) AS n_words,
            length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
-           [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines,
+           [l FOR l IN string_split(text, chr(10))
+              IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines,
            coalesce(n_repeat_words, 0) AS n_repeat_words
     FROM texts LEFT JOIN repeats USING (doc_id))
 SELECT doc_id, n_words, word_chars, n_symbols,

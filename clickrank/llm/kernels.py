@@ -68,7 +68,9 @@ def annotate(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in chunks(columns[0], chunk):
                 results = kernel(*(values[part] for values in columns))
-                arrays = [pa.array(r, field.type) for r, field in zip(results, targets, strict=True)]
+                arrays = [
+                    pa.array(r, field.type) for r, field in zip(results, targets, strict=True)
+                ]
                 yield pa.StructArray.from_arrays(arrays, fields=targets)
 
     # Without the mark, the optimiser would run the kernel again for every filter on its results.

@@ -20,7 +20,7 @@ class KeyIndex:
         self._directory = np.searchsorted(self._keys, buckets).astype(np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Each hash's place in the keys as they were given, or :attr:`absent`, one past the last."""
+        """Each hash's place in the keys as given, or :attr:`absent`, one past the last."""
         wanted = hashes.ravel()
         at = self._directory.take((wanted >> self._shift).view(np.int64)).astype(np.intp)
         met = self._keys.take(at)

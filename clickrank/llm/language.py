@@ -132,7 +132,9 @@ def _profiles(sample: DataFrame, size: int) -> DataFrame:
     counts = partial_counts.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
     # The bound on the sample also bounds the distinct n-grams of a language.
     language = Window.partitionBy("language")
-    ranked = counts.withColumn("rank", F.row_number().over(language.orderBy(F.desc("uses"), "gram")))
+    ranked = counts.withColumn(
+        "rank", F.row_number().over(language.orderBy(F.desc("uses"), "gram"))
+    )
     rates = ranked.where(F.col("rank") <= size).withColumn(
         "rate", F.col("uses") / F.sum("uses").over(language)
     )

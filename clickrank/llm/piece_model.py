@@ -48,11 +48,15 @@ class PieceModel:
     def parse(cls, content: bytes) -> Self:
         """Read a model file. Models that segment by other rules than pieces' scores are refused."""
         message = dict(_fields(content))
-        trainer, normalizer = (dict(_fields(message.get(no, b""))) for no in (_TRAINER, _NORMALIZER))
+        trainer, normalizer = (
+            dict(_fields(message.get(no, b""))) for no in (_TRAINER, _NORMALIZER)
+        )
         pieces = [_piece(value) for number, value in _fields(content) if number == _PIECES]
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX):
-            raise ValueError("only unigram and BPE models that mark the start of a word are supported")
+            raise ValueError(
+                "only unigram and BPE models that mark the start of a word are supported"
+            )
         if any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces):
             raise ValueError("models with user-defined or unused pieces are not supported")
         return cls(

@@ -1,7 +1,7 @@
 """Finding personal data by bootstrapped contextual extraction (after Agichtein and Gravano, 2000).
 
-Identifiers with a checkable form are the seeds. The words around them are patterns, such as
-``call <id>``, and patterns and the distinct values that fill them form a graph over the corpus. Each
+Identifiers with a checkable form are the seeds. The words around them are patterns, such as ``call
+<id>``, and patterns and the distinct values that fill them form a graph over the corpus. Each
 iteration scores patterns by the confidence of their values, and values by the patterns trusted so
 far. That finds what no form describes, such as a telephone number without a country code, and
 through those values further patterns. Where identifiers have no typical context, nothing is added.
@@ -36,7 +36,9 @@ _UNKNOWN_WEIGHT = 0.25
 _PRIOR_MISSES = 2
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
-_MENTIONS = "text binary, start int, end int, value string, kind string, pattern string, misses long"
+_MENTIONS = (
+    "text binary, start int, end int, value string, kind string, pattern string, misses long"
+)
 _PATTERNS = "pattern string, kind string, confidence double"
 
 
@@ -44,8 +46,8 @@ _PATTERNS = "pattern string, kind string, confidence double"
 class PersonalData:
     """What bootstrapping learned from a corpus, to be applied to that corpus.
 
-    ``patterns`` lists each trusted ``pattern`` with its ``kind`` and ``confidence``. ``discoveries``
-    holds, by digest of the ``text``, the ``spans`` that no form describes.
+    ``patterns`` lists each trusted ``pattern`` with its ``kind`` and ``confidence``.
+    ``discoveries`` holds, by digest of the ``text``, the ``spans`` that no form describes.
     """
 
     patterns: DataFrame
@@ -67,7 +69,8 @@ class PersonalData:
         numbers. Values are hashed before anything is stored or shuffled.
         """
         scratch = Scratch(docs.sparkSession)
-        mentions = scratch.write("mentions", _mentions(docs.select(text_of(text_col).alias("text"))))
+        texts = docs.select(text_of(text_col).alias("text"))
+        mentions = scratch.write("mentions", _mentions(texts))
         known = mentions.select("value", "kind")
         if seeds is not None:
             known = known.union(seeds.select(F.xxhash64("value"), "kind"))
@@ -98,7 +101,7 @@ class PersonalData:
         return self._annotate(docs, _list_spans, f"base_spans {_SPANS}, spans {_SPANS}", text_col)
 
     def redact(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
-        """Replace every span by a tag such as ``[EMAIL]``. All else, null texts too, stays as it is."""
+        """Replace every span by a tag such as ``[EMAIL]``. All else stays, null texts too."""
         redacted = spare_name("redacted", docs)
         judged = self._annotate(docs, _mask_spans, f"{redacted} string", text_col)
         return judged.withColumn(text_col, F.coalesce(redacted, column(text_col))).drop(redacted)
@@ -118,7 +121,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 
 def _promising_edges(mentions: DataFrame, scratch: Scratch, min_confidence: float) -> DataFrame:
-    """The graph, less the patterns that would not be trusted even if all their values were seeds."""
+    """The graph, less the patterns that even seeds for all their values would not make trusted."""
     pairs = mentions.groupBy("pattern", "value").agg(F.max("misses").alias("misses"))
     pairs = scratch.write("pairs", pairs)
     totals = pairs.groupBy("pattern").agg(
@@ -159,7 +162,9 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     return zip(rows.tolist(), texts.take(rows).to_pylist())
 
 
-def _list_mentions(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _list_mentions(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch["text"]):
             found = []

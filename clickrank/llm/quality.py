@@ -120,8 +120,12 @@ STYLE_RULES = (
         > 3 * text.n_words,
     ),
     Rule("capitals", lambda text: 2 * text.matches(r"\p{Lu}") > text.word_chars),
-    Rule("bullet_lines", lambda text: 10 * text.matches(r"(?md)^[ \t]*+[•‣▪*-]") > 9 * text.n_lines),
-    Rule("cut_off_lines", lambda text: 10 * text.matches(r"(?md)(…|\.\.\.)\r?$") > 3 * text.n_lines),
+    Rule(
+        "bullet_lines", lambda text: 10 * text.matches(r"(?md)^[ \t]*+[•‣▪*-]") > 9 * text.n_lines
+    ),
+    Rule(
+        "cut_off_lines", lambda text: 10 * text.matches(r"(?md)(…|\.\.\.)\r?$") > 3 * text.n_lines
+    ),
 )
 
 
@@ -148,7 +152,7 @@ class Cascade:
         sample_documents: int = SAMPLE_DOCUMENTS,
         text_col: str = "text",
     ) -> Self:
-        """Time every rule on a random sample of about ``sample_documents`` and count its rejections."""
+        """Time every rule and count its rejections on about ``sample_documents`` random rows."""
         texts = docs.select(column(text_col).alias("text"))
         share = min(sample_documents / max(texts.count(), 1), 1.0)
         sample, text = with_words(store(texts.sample(share, seed=0), "quality-sample"), "text")
@@ -233,5 +237,7 @@ def _repeated_starts(ordered: Column) -> Column:
 
 
 def _covered_words(starts: Column) -> Column:
-    own = F.transform(starts, lambda at, no: F.least(F.get(starts, no + 1) - at, F.lit(REPEAT_WINDOW)))
+    own = F.transform(
+        starts, lambda at, no: F.least(F.get(starts, no + 1) - at, F.lit(REPEAT_WINDOW))
+    )
     return F.aggregate(own, F.lit(0).cast("long"), lambda total, words: total + words)

@@ -24,7 +24,7 @@ _SLAB_WINDOWS = 2**17
 
 
 class Level(NamedTuple):
-    """Symbols that spell the whole sequence; symbol ``i`` covers ``edges[i]`` to ``edges[i + 1]``."""
+    """Symbols that spell the sequence; number ``i`` covers ``edges[i]`` to ``edges[i + 1]``."""
 
     names: np.ndarray
     edges: np.ndarray

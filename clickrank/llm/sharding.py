@@ -38,7 +38,9 @@ def schedule_groups(rows: DataFrame, shards: int, group_col: str, size_col: str)
     keyed = rows.withColumn(key, F.struct(column(group_col).alias("value")))
     size = F.sum(F.greatest(column(size_col).cast("long"), F.lit(0))).alias("size")
     groups = store(keyed.groupBy(key).agg(size), "shard-groups")
-    ranked = number_rows(groups.withColumn("descending", -F.col("size")), ["descending", key], "rank")
+    ranked = number_rows(
+        groups.withColumn("descending", -F.col("size")), ["descending", key], "rank"
+    )
     earlier = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
     planned = Lookup(_plan(groups, shards), ["size"]).join(ranked, "inner")
     placed = planned.select(key, F.get("shards", earlier).alias("shard"))
@@ -50,9 +52,9 @@ def assign_shards(
 ) -> DataFrame:
     """The manifest of a sharding: each row's id, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
-    Equal texts stay together, in neighbouring slots. A size is the text's UTF-8 bytes plus one, and a
-    null text is an empty one. Slots are gapless from 0 in each shard; repeated rows and rows without
-    an id get one each. Shards stay empty if there are fewer groups. No text is shuffled.
+    Equal texts stay together, in neighbouring slots. A size is the text's UTF-8 bytes plus one, and
+    a null text is an empty one. Slots are gapless from 0 in each shard; repeated rows and rows
+    without an id get one each. Shards stay empty if there are fewer groups. No text is shuffled.
     """
     content = F.coalesce(column(text_col).cast("binary"), F.lit(b""))
     measures = _size(content), F.crc32(content), _digest(content)
@@ -66,7 +68,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, *, text_col: str = "text") -> None:
-    """Store the rows in a new Parquet table partitioned by the ``shard`` of :func:`assign_shards`."""
+    """Store the rows as a new table, partitioned by the ``shard`` of :func:`assign_shards`."""
     content = F.coalesce(column(text_col).cast("binary"), F.lit(b""))
     digest, size = spare_name("digest", docs), spare_name("size", docs)
     measured = docs.withColumns({digest: _digest(content), size: _size(content)})
@@ -99,7 +101,7 @@ def deal(heap: list[tuple[int, int]], size: int, groups: int) -> Counter:
 
 
 def _plan(groups: DataFrame, shards: int) -> DataFrame:
-    """For each size: its ``shards``, and the rank among all groups at which each one's share ends."""
+    """For each size: its ``shards``, and the overall rank at which each one's groups end."""
     spark = groups.sparkSession
     histogram = groups.groupBy("size").count().orderBy(F.desc("size"))
     entries = _entries(histogram.toLocalIterator(prefetchPartitions=True), shards)

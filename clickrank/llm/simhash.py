@@ -55,7 +55,8 @@ def near_duplicate_components(
 
     Fingerprints link when they differ in at most ``radius`` bits. Null and blank texts link through
     their zero fingerprint. Repeated rows are returned as often as they came. A row without an id
-    links like any other, and a component with no id at all is named null. Other columns are left out.
+    links like any other, and a component with no id at all is named null. Other columns are left
+    out.
     """
     printed = with_fingerprints(docs, shingle_words=shingle_words, text_col=text_col)
     prints = store(printed.select(column(id_col).alias("id"), "fingerprint"), "fingerprints")
@@ -98,8 +99,9 @@ def drop_near_duplicates(
 def close_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Distinct links ``(high, low)`` that connect all values of ``fingerprint`` within ``radius``.
 
-    Whatever lies within ``radius // 2`` of a variant is close to everything else that met there. The
-    smallest such fingerprint is linked to the others, which connects them without listing all pairs.
+    Whatever lies within ``radius // 2`` of a variant is close to everything else that met there.
+    The smallest such fingerprint is linked to the others, which connects them without listing all
+    pairs.
     """
     if not 0 <= radius <= 6:
         raise ValueError(f"the radius must be from 0 to 6 bits, not {radius}")

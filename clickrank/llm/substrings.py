@@ -2,8 +2,8 @@
 
 Comparing all windows would shuffle a row per word. Instead:
 
-1. Recompression gives each window an anchor symbol. A *stretch* of about a dozen neighbouring windows
-   shares one, and makes one row.
+1. Recompression gives each window an anchor symbol. A *stretch* of about a dozen neighbouring
+   windows shares one, and makes one row.
 2. Anchors are counted over the corpus. A window whose anchor occurs once is unique. If all
    stretches of a shared anchor are equal, all their windows are repeats.
 3. Only where an anchor's stretches differ, as at the ends of a shared passage, are windows compared
@@ -52,9 +52,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out each word covered by ``window`` consecutive words that also start anywhere else.
 
-    Adds ``kept_text``, ``n_words``, ``n_removed`` and ``removed``, the cut ranges in word positions,
-    replacing columns of those names. A kept word keeps the white space after it, or one space
-    without ``keep_spacing``; outer white space goes. All occurrences are cut, also within one
+    Adds ``kept_text``, ``n_words``, ``n_removed`` and ``removed``, the cut ranges in word
+    positions, replacing columns of those names. A kept word keeps the white space after it, or one
+    space without ``keep_spacing``; outer white space goes. All occurrences are cut, also within one
     document and in repeated rows, and windows are judged on the input. A text shorter than a window
     stays whole, and a null text counts as empty. Ids only spread the work, and may be null.
     """
@@ -62,7 +62,9 @@ def remove_repeated_passages(
         raise ValueError(f"a window needs at least one word, not {window}")
     keys = [spare_name(name, docs) for name in _ROW]
     own_id = column(id_col)
-    keyed = docs.withColumns(dict(zip(keys, [F.xxhash64(own_id, column(text_col)), F.hash(own_id)])))
+    keyed = docs.withColumns(
+        dict(zip(keys, [F.xxhash64(own_id, column(text_col)), F.hash(own_id)]))
+    )
     texts = keyed.select(*keys, text_of(text_col)).toDF(*_ROW, "text")
     shared = _shared_stretches(texts, window)
 
@@ -81,7 +83,7 @@ def remove_repeated_passages(
 
 
 def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """The stretches whose anchor occurs twice or more, and whether that anchor's ones ``differ``."""
+    """The stretches of shared anchors, each with whether the stretches of its anchor ``differ``."""
     scratch = Scratch(texts.sparkSession)
     found = texts.mapInArrow(partial(_stretches, window=window), _STRETCHES)
     stretches = scratch.write("stretches", found)

@@ -1,6 +1,7 @@
 """A chunk of texts as flat arrays of bytes, code points or words.
 
-Each form comes with ``bounds``: text ``i`` owns the elements from ``bounds[i]`` to ``bounds[i + 1]``.
+Each form comes with ``bounds``: text ``i`` owns the elements from ``bounds[i]`` to ``bounds[i +
+1]``.
 """
 
 from dataclasses import dataclass

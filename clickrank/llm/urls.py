@@ -59,8 +59,9 @@ class Rule(NamedTuple):
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], *, url_col: str = "url") -> DataFrame:
     """Add or replace ``host``, ``path``, the longest ``rule`` that fits, and its ``verdict``.
 
-    The host follows the first ``://`` and has A to Z lower-cased. Host and path are empty if the URL
-    is null or has no ``://``. Of equally long rules a blocking one wins; with none, both are null.
+    The host follows the first ``://`` and has A to Z lower-cased. Host and path are empty if the
+    URL is null or has no ``://``. Of equally long rules a blocking one wins; with none, both are
+    null.
     """
     host, path = (F.regexp_extract(text_of(url_col), "://([^/?#]*)([^?#]*)", no) for no in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
@@ -83,8 +84,8 @@ def judge_urls(
 ) -> DataFrame:
     """:func:`apply_rules`, with the verdict of a :class:`UrlClassifier` where no rule fits.
 
-    The classifier learns from all URLs that a rule fits, and its columns are added too. If the rules
-    give it only one sort of example, or none, every other URL is allowed.
+    The classifier learns from all URLs that a rule fits, and its columns are added too. If the
+    rules give it only one sort of example, or none, every other URL is allowed.
     """
     url_only = pages.select(column(url_col).alias("url"))
     examples = apply_rules(url_only, rules).select("url", "verdict")
@@ -151,11 +152,13 @@ class UrlClassifier:
     curve: tuple[float, float] | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, *, order: int = ORDER, model_grams: int = MODEL_GRAMS) -> Self:
+    def fit(
+        cls, examples: DataFrame, *, order: int = ORDER, model_grams: int = MODEL_GRAMS
+    ) -> Self:
         """Learn from all distinct rows of ``url`` and ``verdict``, which is allow or block.
 
-        Contexts have up to ``order`` bytes, and the models hold at most ``model_grams`` n-grams. The
-        curve comes from a fifth of the URLs, scored by models of the rest.
+        Contexts have up to ``order`` bytes, and the models hold at most ``model_grams`` n-grams.
+        The curve comes from a fifth of the URLs, scored by models of the rest.
         """
         if not 0 <= order <= 6:
             raise ValueError(f"the order must be from 0 to 6, not {order}")
@@ -210,10 +213,8 @@ def _grams(urls: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
 def _count(examples: DataFrame, order: int) -> DataFrame:
     fields = "held_out boolean, verdict string, gram long, uses long"
     partial_counts = examples.mapInArrow(partial(_count_grams, order=order), fields)
-    uses = (
-        F.sum(F.when(F.col("verdict") == verdict, F.col("uses")).otherwise(0)).alias(f"{verdict}_uses")
-        for verdict in _VERDICTS
-    )
+    own = {verdict: (F.col("verdict") == verdict).cast("long") for verdict in _VERDICTS}
+    uses = (F.sum(own[verdict] * F.col("uses")).alias(f"{verdict}_uses") for verdict in _VERDICTS)
     return partial_counts.groupBy("held_out", "gram").agg(*uses)
 
 
@@ -230,7 +231,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 
 def _calibrate(scored: DataFrame) -> tuple[float, float]:
-    """Logistic regression on the histogram of the ratios, drawn weakly towards slope 1 through 0."""
+    """Logistic regression on the ratios' histogram, drawn weakly towards slope 1 through 0."""
     bins = scored.groupBy(F.round("log_ratio", _SCORE_DIGITS))
     histogram = bins.agg(F.count("*"), F.count_if(F.col("verdict") == "block")).toArrow()
     ratio, urls, blocked = (v.to_numpy() for v in histogram.sort_by(histogram.column_names[0]))

@@ -43,7 +43,8 @@ class Lattice:
     def segment(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each code point of the words between ``bounds``, the piece that ends there, or -1.
 
-        Every character of a longer word must be a piece. A lone one that is not gives ``keys.absent``.
+        Every character of a longer word must be a piece. A lone one that is not gives
+        ``keys.absent``.
         """
         ending = np.full(len(codes), -1, np.int32)
         lengths = np.diff(bounds)
@@ -61,7 +62,7 @@ class Lattice:
         return ending
 
     def _best_last_pieces(self, codes: np.ndarray) -> np.ndarray:
-        """The backpointers of words given as columns; row ``i`` is for their first ``i`` characters."""
+        """The backpointers of words given as columns; row ``i`` is for ``i`` characters."""
         length, words = codes.shape
         longest, every = self.lengths.max(), np.arange(words)
         best = np.zeros((length + 1, words))
@@ -91,7 +92,7 @@ class Lattice:
         return on_path[1:]
 
     def _segment_alone(self, codes: np.ndarray, ending: np.ndarray) -> None:
-        """The same for one word of thousands of characters, where only the probes can be batched."""
+        """The same for one word of thousands of characters, where only the probes are batched."""
 
         @lru_cache(_BATCH_CELLS)
         def is_barred(left: int, right: int) -> bool:

@@ -33,7 +33,9 @@ _RECORDS = (
 )
 _BATCH_BYTES = 2**20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def write_archives(
@@ -84,10 +86,10 @@ def read_archives(
 ) -> DataFrame:
     """A row per record of the ``*.warc.gz`` files below ``folder``, with its digests verified.
 
-    The columns are ``archive`` and those of :class:`~clickrank.llm.warc_format.Record`. Damage never
-    fails the job: it shows in ``status``. Without ``payloads`` they are checked but left null.
-    Files up to ``whole_file_bytes`` come through Spark's reader. Larger ones are streamed, and must
-    lie in a store that PyArrow can open too.
+    The columns are ``archive`` and those of :class:`~clickrank.llm.warc_format.Record`. Damage
+    never fails the job: it shows in ``status``. Without ``payloads`` they are checked but left
+    null. Files up to ``whole_file_bytes`` come through Spark's reader. Larger ones are streamed,
+    and must lie in a store that PyArrow can open too.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(folder, pathGlobFilter=f"*{SUFFIX}")
@@ -120,7 +122,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordB
             yield pa.record_batch({"block": [block[:-1]]})
 
 
-def _page_record(record_id: str, refers_to: str | None, url: str, payload: bytes, date: str) -> bytes:
+def _page_record(
+    record_id: str, refers_to: str | None, url: str, payload: bytes, date: str
+) -> bytes:
     fields = {
         "WARC-Type": "revisit" if refers_to else "response",
         "WARC-Record-ID": record_id,
@@ -131,7 +135,9 @@ def _page_record(record_id: str, refers_to: str | None, url: str, payload: bytes
     }
     head = _HTTP_HEAD % len(payload)
     if refers_to:
-        return member(fields | {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": refers_to}, head)
+        return member(
+            fields | {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": refers_to}, head
+        )
     return member(fields, head + payload)
 
 

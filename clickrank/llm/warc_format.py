@@ -159,7 +159,8 @@ def _digest_holds(declared: str | None, content: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
     actual = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex())
+    in_base32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (in_base32.rstrip("="), actual.hex())
 
 
 def _next_record(archive: BinaryIO, offset: int, size: int) -> int:

@@ -53,7 +53,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each ``doc_id`` its piece ``ids``, none for a null text, and check their decoding."""
     encoded = PieceTokenizer.load(spark).encode(on_all_cores(docs), verify=True)
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
+    return encoded.select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip"
+    )
 
 
 STAGES = [

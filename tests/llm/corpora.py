@@ -34,8 +34,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for working columns and results.
-CLASHING = """id count size shard slot rank place first fingerprint component_id digest spans value kind
-pattern language share score lang_pred host path verdict start anchor ids words matches payload
+CLASHING = """id count size shard slot rank place first fingerprint component_id digest spans value
+kind pattern language share score lang_pred host path verdict start anchor ids words matches payload
 _result _salt _slices _digest _found _listed _row_hash _words _group _size _failed""".split()
 
 
@@ -77,7 +77,9 @@ def write_odd_tables(folder: Path) -> str:
         languages.append(list(SYLLABLES)[number % 3])
         texts.append(prose(100 + number, 120, languages[-1]))
     urls = [None, "", "no scheme", "http://", "HTTP://WWW.Example.COM/en/É?a#b", "a://b\r\nc/ d"]
-    urls += [f"https://site{no % 3}.example.{top}/{no}" for no in range(9) for top in ("com", "org")]
+    urls += [
+        f"https://site{no % 3}.example.{top}/{no}" for no in range(9) for top in ("com", "org")
+    ]
     urls += [f"https://bad.example.net/es/{number % 5}" for number in range(10)]
     tables = {
         "documents": {

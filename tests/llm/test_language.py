@@ -45,7 +45,9 @@ def test_more_languages_than_a_byte_has_bits_and_unknown_scripts_are_dropped(spa
         return "".join(letters)
 
     given = [(f"l{no}", in_script(no, seed)) for no in range(11) for seed in range(5)]
-    labelled = small_table(spark, [*given, ("digits", "123"), (None, "x")], "lang string, text string")
+    labelled = small_table(
+        spark, [*given, ("digits", "123"), (None, "x")], "lang string, text string"
+    )
     filters = LanguageFilters.fit(with_clashes(labelled))
     docs = with_clashes(documents(spark, [*(in_script(no, 99) for no in range(12)), None, "42"]))
     judged = filters.predict(docs).where("doc_id < 11").select("doc_id", "lang_pred")

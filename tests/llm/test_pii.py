@@ -68,7 +68,9 @@ def test_long_runs_take_linear_time():
 
 def test_patterns_lead_to_new_values_and_those_to_new_patterns(spark):
     local = [f"555-01{number:02}" for number in range(20)]
-    texts = [f"{prose(no, 9)} please call +1 202 555 02{no:02} {prose(no + 50, 9)}" for no in range(50)]
+    texts = [
+        f"{prose(no, 9)} please call +1 202 555 02{no:02} {prose(no + 50, 9)}" for no in range(50)
+    ]
     texts += [f"{prose(value, 9)} please call {value}, {prose(value * 2, 9)}" for value in local]
     texts += [f"{prose(value * 3, 9)} Fax: {value} {prose(value * 4, 9)}" for value in local]
     texts += ["new fax (030) 99 88 77.", "order 555-7777 shipped", "fax me", None]

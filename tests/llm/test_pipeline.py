@@ -24,7 +24,9 @@ def test_every_stage_removes_or_changes_its_own_cases_only(spark, odd_dir):
     }
     texts = [*clean.items(), *planted.items(), (1, clean[1])]
     given = [(doc_id, text, "aa" if doc_id else None, 0) for doc_id, text in texts]
-    docs = with_clashes(small_table(spark, given, "doc_id long, text string, lang string, n_chars long"))
+    docs = with_clashes(
+        small_table(spark, given, "doc_id long, text string, lang string, n_chars long")
+    )
     survivors = {
         "language_id": [*clean, 1, 30, 40, 50],
         "near_dedup": [*clean, 40, 50],

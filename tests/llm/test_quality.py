@@ -20,7 +20,9 @@ def test_verdicts_agree_with_the_quality_labels(spark, medium_dir):
     judged = jobs.judge_quality(spark, medium_dir, sample_documents=30).where("n_words >= 20")
     kept = dict(rows(judged.select("doc_id", "kept")))
     for quality, least in ((1, 0.99), (0, 0.9)):
-        labelled = (row["doc_id"] for row in records(medium_dir, "labels") if row["quality"] == quality)
+        labelled = (
+            row["doc_id"] for row in records(medium_dir, "labels") if row["quality"] == quality
+        )
         agree = [kept[doc_id] == quality for doc_id in labelled if doc_id in kept]
         assert sum(agree) >= least * len(agree)
 
@@ -67,7 +69,9 @@ def test_rules_run_by_rejections_per_cost_and_later_ones_are_skipped(spark):
     never = Rule("never", lambda text: text.n_words < 0)
     single = Rule("single", lambda text: text.n_words == 1)
     fitted = Cascade.fit(docs, [never, single]).estimates
-    assert [(estimate.rule, estimate.rejected) for estimate in fitted] == [(single, 0.5), (never, 0)]
+    assert [(estimate.rule, estimate.rejected) for estimate in fitted] == [
+        (single, 0.5), (never, 0)
+    ]
 
     trap = Rule("trap", lambda text: F.assert_true(text.n_words > 1).isNotNull())
     cascade = Cascade.ordered([Estimate(trap, 0.9, 10), Estimate(single, 0.5, 1)])

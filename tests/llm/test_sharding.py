@@ -39,7 +39,9 @@ def test_the_job_balances_bytes_keeps_copies_together_and_leaves_no_gaps(
     spark, corpus_dir, monkeypatch
 ):
     monkeypatch.setattr(sharding, "_SIZES_PER_BATCH", 400)
-    texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in records(corpus_dir, "documents")}
+    texts = {
+        doc["doc_id"]: (doc["text"] or "").encode() for doc in records(corpus_dir, "documents")
+    }
     placed = jobs.balance_shards(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in placed) == sorted(texts)
     groups, loads, slots = Counter(), Counter(), defaultdict(list)

@@ -60,7 +60,9 @@ def test_random_rows_of_pieces_are_encoded_like_the_library(both):
 def test_very_long_words_are_encoded_like_the_library(both):
     ours, library = both
     letters = "".join(random.Random(0).choices("aeinst", k=8000))
-    texts = ["a" * 300_001, " " * 50_000, "ha" * 9000, *(letters[:size] for size in (33, 700, 8000))]
+    texts = [
+        "a" * 300_001, " " * 50_000, "ha" * 9000, *(letters[:size] for size in (33, 700, 8000))
+    ]
     assert ours.encode_chunk(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 

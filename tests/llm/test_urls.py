@@ -45,7 +45,7 @@ def test_the_longest_fitting_rule_wins(spark):
         ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
         ("http://M.Example.com/en/A?b/c", "m.example.com", "/en/A", "example.com/en/", "block"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
-        ("x://É.www.example.com/en/#y", "É.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://É.www.example.com/en/#", "É.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("a://b.net/fr/\nc://d.com/", "b.net", "/fr/\nc://d.com/", "net/fr/", "block"),
         ("a://b.net:80/fr/", "b.net:80", "/fr/", None, None),
         ("a://b.net?/es/", "b.net", "", None, None),
