@@ -101,8 +101,8 @@ def refresh_training_set(
     are built anew, because a revised or late article changes the samples of old lines too. Each is
     listed with its line's place in the log, and its ``change`` since before the first delivery.
     """
-    store = Dataset(spark, store_dir)
-    samples, progress = SampleStore(spark, folders.join(store_dir, "samples")), f"{split}/refresh.json"
+    store, progress = Dataset(spark, store_dir), f"{split}/refresh.json"
+    samples = SampleStore(spark, folders.join(store_dir, "samples"))
     if not store.record(progress):
         start = samples.get(store, split, may_be_empty=True).digests(fingerprints=True)
         store.write_split("first_samples", split, start.select("line_no", "pos", "fingerprint"))

@@ -106,7 +106,9 @@ class AttentionModel:
     def fingerprint(self) -> int:
         """A 64-bit hash of all that decides the model's vectors."""
         settings = F.lit(repr((self.heads, self.shape)))
-        return content_digest(union([self.weights, self.vocabulary]).withColumn("settings", settings))
+        return content_digest(
+            union([self.weights, self.vocabulary]).withColumn("settings", settings)
+        )
 
     def parameters(self) -> DataFrame:
         """All of the model's values as ``tensor``, ``row_key`` and ``vec``."""

@@ -18,7 +18,9 @@ def entity_ids(mentions: Column) -> Column:
     # The second half holds the text's own hash, so that the text cannot close the pair itself.
     seal = F.md5(mentions)
     pair = F.concat(F.lit("["), mentions, F.lit(',[{"_seal":"'), seal, F.lit('"}]]'))
-    parsed = F.from_json(pair, "array<array<struct<EntityId: variant, _seal: string>>>", _STRICT_JSON)
+    parsed = F.from_json(
+        pair, "array<array<struct<EntityId: variant, _seal: string>>>", _STRICT_JSON
+    )
 
     def ids(parts: Column) -> Column:
         objects = F.get(parts, 0)

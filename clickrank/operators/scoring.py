@@ -30,8 +30,9 @@ def score_lines(log: DataFrame, scorers: Mapping[str, Scorer], *keep: str) -> Da
     """
     kept = list(dict.fromkeys(("line_no", *keep, "impressions")))
     inputs = (column for scorer in scorers.values() for column in scorer.inputs)
+    lists = [name for name in LIST_FIELDS if name in log.columns]
     lines = (
-        normalize_lists(spread(log, "line_no"), [name for name in LIST_FIELDS if name in log.columns])
+        normalize_lists(spread(log, "line_no"), lists)
         .withColumn("item_ids", F.transform("impressions", item_of))
         .select(*dict.fromkeys((*kept, *inputs, "item_ids")))
     )

@@ -93,8 +93,8 @@ Kernel = Callable[[pa.RecordBatch, Vectors], Sequence[pa.Array]]
 class Step(NamedTuple):
     """A computation on the vectors of a ``table``.
 
-    ``needs`` is the array of keys that a row refers to. ``kernel`` returns, for a batch of rows, the
-    columns that the DDL ``adds`` declares.
+    ``needs`` is the array of keys that a row refers to. ``kernel`` returns, for a batch of rows,
+    the columns that the DDL ``adds`` declares.
     """
 
     table: "VectorTable"
@@ -154,7 +154,8 @@ def apply_steps(
         everywhere, width = sources[number]
         if everywhere is not None:
             return Vectors(*everywhere.value)
-        return Vectors(*_keys_and_matrix(supplied.filter(pc.equal(supplied["step"], number)), width))
+        own = supplied.filter(pc.equal(supplied["step"], number))
+        return Vectors(*_keys_and_matrix(own, width))
 
     def extend(
         stream: Iterable[pa.RecordBatch], supplied: pa.Table | None = None
@@ -188,8 +189,9 @@ def _blocks(rows: DataFrame, key: str, steps: dict[int, Step]) -> PandasCogroupe
     block = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("_block")
 
     def supply(number: int, step: Step) -> DataFrame:
-        wanted = rows.select(block, step.needs.alias("key")).withColumn("key", F.explode_outer("key"))
-        return wanted.distinct().join(step.table.table, "key").withColumn("step", F.lit(number))
+        needed = rows.select(block, step.needs.alias("key"))
+        wanted = needed.withColumn("key", F.explode_outer("key")).distinct()
+        return wanted.join(step.table.table, "key").withColumn("step", F.lit(number))
 
     left, right = (
         side.repartitionById(tasks, "_block").groupBy("_block")

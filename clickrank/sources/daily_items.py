@@ -52,7 +52,9 @@ class DailyItems:
             }
         )
         if folders.exists(self.spark, self.path):
-            clash = F.format_string("line %d of %s is stored with other content", "line_no", "split")
+            clash = F.format_string(
+                "line %d of %s is stored with other content", "line_no", "split"
+            )
             is_new = F.when(F.col("stored_hash") != F.col("line_hash"), F.raise_error(clash))
             compared = lines.join(self._lines_near(lines), _LINE_KEY, "left")
             lines = compared.where(is_new.otherwise(F.isnull("stored_hash")))

@@ -87,7 +87,7 @@ class Dataset:
         return dict(zip(parts, together(self.spark, *(partial(write, *part) for part in parts))))
 
     def mark_own_numbering(self, split: str) -> None:
-        """Note that a split's log is numbered from its own files, not on from earlier deliveries."""
+        """Note that a split's log is numbered anew, not on from earlier deliveries."""
         folders.write_record(self.spark, self._numbering_mark(split), {"restarts": True})
 
     def has_own_numbering(self, split: str) -> bool:

@@ -41,7 +41,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``raw_line`` of a UTF-8 file, or of a folder's files in name order.
 
     Line numbers are distinct and rise in reading order, but have gaps. They are the rank of the
-    line's file block followed by its place in its task, so the lines are read once and not shuffled.
+    line's file block followed by its place in its task, so the lines are read once and not
+    shuffled.
     """
     file = F.col("_metadata.file_path").alias("file")
     size, start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")

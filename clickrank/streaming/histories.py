@@ -19,12 +19,14 @@ from clickrank.streaming.job import StreamJob, into
 
 # A click's fields, in the order in which they rank it.
 _CLICK = ("micros", "line_no", "pos", "item_id")
-_CONTENDERS = "user_id string, micros bigint, line_no bigint, pos int, item_id string, clicks bigint"
+_CONTENDERS = "user_id string, micros long, line_no long, pos int, item_id string, clicks long"
 _STATE = (
     "click_count bigint, micros array<bigint>, line_no array<bigint>, pos array<int>, "
     "item_id array<string>"
 )
-_HISTORY = "user_id string, recent_ids array<string>, click_count bigint, last_click_at timestamp_ntz"
+_HISTORY = (
+    "user_id string, recent_ids array<string>, click_count bigint, last_click_at timestamp_ntz"
+)
 _CLICKS_PER_STEP = 2**20
 
 

@@ -44,7 +44,9 @@ class IngestBehaviors(StreamJob):
         folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
         block = (f"_metadata.file_{part}" for part in ("modification_time", "path", "block_start"))
         return lines.select(
-            folder.alias("split"), F.struct(*block).alias("arrival"), F.col("value").alias("raw_line")
+            folder.alias("split"),
+            F.struct(*block).alias("arrival"),
+            F.col("value").alias("raw_line"),
         )
 
     def _write(self, stream: DataFrame) -> DataStreamWriter:

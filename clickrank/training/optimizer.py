@@ -41,8 +41,8 @@ class Optimizer:
         loss: Loss,
         run: Run,
     ) -> None:
-        self.scratch = scratch
-        self._network, self._cycles, self._lr, self._loss, self._run = network, cycles, lr, loss, run
+        self.scratch, self._cycles = scratch, cycles
+        self._network, self._lr, self._loss, self._run = network, lr, loss, run
         self._start, self._step, self._cycle = state, state.step, 0
         self._tables_due: dict[int, list[str]] = defaultdict(list)
         if isinstance(cycles, PlannedCycles):
@@ -109,7 +109,9 @@ class Optimizer:
         name = f"after-cycle-{cycle}"
         routed = self._cycles.with_due(rows, cycle, self._network.embeddings)
         self.scratch.write(name, routed, partition_by=["due"])
-        parts = {int(part.removeprefix("due=")): f"{name}/{part}" for part in self.scratch.parts(name)}
+        parts = {
+            int(part.removeprefix("due=")): f"{name}/{part}" for part in self.scratch.parts(name)
+        }
         for due, part in parts.items():
             self._tables_due[due].append(part)
         return parts
@@ -124,7 +126,7 @@ class Optimizer:
 
 
 def combine_changes(total: np.ndarray, squares: np.ndarray, safe_size: float) -> np.ndarray:
-    """One change per row, from the ``total`` and the summed mean ``squares`` of the workers' changes.
+    """A row's one change, from the ``total`` and the summed mean ``squares`` of the workers'.
 
     A plain average would learn less with every further worker. So changes add up as far as they are
     unrelated, and are averaged as far as they repeat each other (Maleki et al., Scaling Distributed

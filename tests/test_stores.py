@@ -95,7 +95,9 @@ def test_a_tiny_file_before_a_very_large_one_keeps_its_place(spark, tmp_path):
     (tmp_path / "c").write_text("last")
     lines = read_lines(spark, str(tmp_path)).withColumn("start", F.left("raw_line", F.lit(5)))
     numbered = dict(rows(lines.select("line_no", "start")))
-    assert (len(numbered), numbered[min(numbered)], numbered[max(numbered)]) == (302, "first", "last")
+    assert (len(numbered), numbered[min(numbered)], numbered[max(numbered)]) == (
+        302, "first", "last"
+    )
 
 
 def test_two_converted_deliveries_for_one_day_both_count_and_a_repeat_does_not(
@@ -103,7 +105,9 @@ def test_two_converted_deliveries_for_one_day_both_count_and_a_repeat_does_not(
 ):
     first, second = (f"1\tU1\t3/1/2024 1:00:00 PM\t\t{s}" for s in ("A-1 B-0", "A-0 C-0 D-1"))
     for line in (first, second, first):
-        totals = deliveries.append_daily_interactions(spark, convert(log=[line]).root, tmp_path / "t")
+        totals = deliveries.append_daily_interactions(
+            spark, convert(log=[line]).root, tmp_path / "t"
+        )
     assert_rows(totals, [("train", "2024-03-01", 2, 5, 2)])
 
 
@@ -114,7 +118,9 @@ def test_a_known_line_number_with_other_content_is_refused(spark, awkward_dir, t
         table.add(log.withColumn("impressions", F.lit("N1-1 N404-0")))
 
 
-def test_refreshed_samples_follow_revised_titles_new_articles_and_new_lines(spark, convert, tmp_path):
+def test_refreshed_samples_follow_revised_titles_new_articles_and_new_lines(
+    spark, convert, tmp_path
+):
     def deliver(name, **content):
         write_download(tmp_path / name, **content)
         folder = download_file(tmp_path / name, "large", "train", "")

@@ -231,7 +231,9 @@ def test_trials_whose_jobs_are_cancelled_run_again(spark, tmp_path):
 
     def hang(trial, run):
         tried.append(trial.trial_no)
-        spark.range(1, numPartitions=1).selectExpr("reflect('java.lang.Thread', 'sleep', 8000L)").collect()
+        spark.range(1, numPartitions=1).selectExpr(
+            "reflect('java.lang.Thread', 'sleep', 8000L)"
+        ).collect()
 
     def cancel_once_both_run():
         while len(tried) < 2 or len(spark.sparkContext.statusTracker().getActiveJobsIds()) < 2:
@@ -252,7 +254,9 @@ def test_a_search_learns_and_its_winner_is_promoted_without_training(
 ):
     space = SearchSpace(embed_dims=(16, 32), heads=(2, 4), batch_sizes=(256,), lr=(1e-3, 1e-2))
     study = {"trials": 2, "epochs": 2, "search_space": space}
-    found = training.tune_attention_ranker(spark, medium_dir, tmp_path, workers=3, **study).collect()
+    found = training.tune_attention_ranker(
+        spark, medium_dir, tmp_path, workers=3, **study
+    ).collect()
     [best] = (trial for trial in found if trial.is_best)
     assert best.val_auc == max(trial.val_auc for trial in found) >= 0.55
 
@@ -325,7 +329,9 @@ def test_a_stopped_training_ends_with_the_same_weights(spark, awkward_dir, tmp_p
             trainer.fit(model, examples, schedule, run, state_dir=tmp_path)
         resumed = trainer.fit(model, examples, schedule, run, state_dir=tmp_path)
     assert dealt == [0, 1, 1]
-    assert [epoch["train"].auc for epoch in resumed.epochs] == [e["train"].auc for e in unbroken.epochs]
+    assert [epoch["train"].auc for epoch in resumed.epochs] == [
+        e["train"].auc for e in unbroken.epochs
+    ]
     assert_rows(resumed.model.parameters(), rows(unbroken.model.parameters()), tolerance=0)
 
 
@@ -343,7 +349,9 @@ def test_growing_scores_every_sample_from_singly_shuffled_full_batches(spark, me
     assert keys_of(grown.itertuples()) == keys_of(shown)
     assert np.isfinite(grown.score_after).all() and grown.score_before.isna().any()
     both = grown.dropna()
-    before, after = (np.logaddexp(0, s) - both.label * s for s in (both.score_before, both.score_after))
+    before, after = (
+        np.logaddexp(0, s) - both.label * s for s in (both.score_before, both.score_after)
+    )
     assert after.mean() < before.mean()
 
     def pairs(*columns):
