@@ -5,6 +5,7 @@ give each slice the number of its first row.
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
@@ -35,7 +36,7 @@ def number_rows(
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range bounds come from a sample, so the slices are fixed before they are counted.
     ranked = pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_rank": row_in_task()}))
-    return _shift(ranked, ranked, into, F.col(within) if within else F.lit(""))
+    return _shift(ranked, into, F.col(within) if within else F.lit(""))
 
 
 def number_by_hash(
@@ -46,24 +47,30 @@ def number_by_hash(
     Its top bits give even slices, so nothing has to be sampled or pinned. ``within`` is a column
     of the integers below ``groups``.
     """
-    per_group = shuffle_width(rows.sparkSession)
+    per_group = math.ceil(shuffle_width(rows.sparkSession) / groups)
     top_bits = F.shiftright(order[0], 32) + 2**31
     slice_no = F.col(within) * per_group + F.shiftright(top_bits * per_group, 32)
     sliced = rows.withColumn("_slice", slice_no.cast("int"))
     ordered = sliced.repartitionById(groups * per_group, "_slice").sortWithinPartitions(*order)
-    return _shift(ordered.withColumn("_rank", row_in_task()), sliced, into, F.col(within))
+    sizes, starts = dict(sliced.groupBy("_slice").count().collect()), []
+    for first in range(0, groups * per_group, per_group):
+        starts += accumulate((sizes.get(first + no, 0) for no in range(per_group - 1)), initial=0)
+    return ordered.withColumn(into, _start_of_slice(starts) + row_in_task()).drop("_slice")
 
 
-def _shift(ranked: DataFrame, sliced: DataFrame, into: str, group: Column) -> DataFrame:
+def _start_of_slice(starts: list[int]) -> Column:
+    return F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_slice")
+
+
+def _shift(ranked: DataFrame, into: str, group: Column) -> DataFrame:
     """Add to each rank the rows of earlier slices, less the rows of earlier groups."""
     in_slice: Counter = Counter()
     in_group: Counter = Counter()
-    for slice_no, value, size in sliced.groupBy("_slice", group).count().collect():
+    for slice_no, value, size in ranked.groupBy("_slice", group).count().collect():
         in_slice[slice_no] += size
         in_group[value] += size
     starts = [0, *accumulate(in_slice[number] for number in range(max(in_slice, default=0)))]
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_slice")
-    number = start + F.col("_rank")
+    number = _start_of_slice(starts) + F.col("_rank")
     for value, size in in_group.items():
         number -= F.when(group > value, size).otherwise(0)
     return ranked.withColumn(into, number).drop("_slice", "_rank")
