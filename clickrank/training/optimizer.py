@@ -73,7 +73,7 @@ class Optimizer:
     def local_steps(self, batch_size: int, summed_steps: float) -> None:
         """Train on each shard of the cycle apart, then :func:`combine_changes` row by row."""
         shards = self._cycles.shards_of(self._cycle)
-        loss, lr, step = self._loss, self._lr, self._step
+        loss, lr, step, workers = self._loss, self._lr, self._step, shards.workers
 
         def take_steps(worker: Worker) -> pa.Table:
             return worker.take_steps(loss, batch_size, lr, step)
@@ -82,6 +82,8 @@ class Optimizer:
             if totals.samples.any():
                 values += combine_changes(totals.value, totals.square, summed_steps * lr)
                 np.divide(totals.moments, totals.samples, out=moments, where=totals.samples > 0)
+                # Every worker goes on with this momentum, which must not count once for each.
+                adam.stacked(moments)[0] /= workers
 
         results = run_workers(self._network, shards, self.state, take_steps, with_moments=True)
         self._finish_cycle(results, combine)

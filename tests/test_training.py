@@ -151,8 +151,9 @@ def test_two_tower_learns_and_is_saved_with_its_dictionaries(spark, medium_dir,
     assert [step for step, _ in logged(spark, tmp_path, "train_loss")] == [0, 1, 2, 3, 4]
 
 
-def test_attention_model_learns_and_its_run_is_recorded(spark, medium_dir, tmp_path):
-    scored = training.train_attention_ranker(spark, medium_dir, tmp_path).collect()
+@pytest.mark.parametrize("workers", [4, 8])
+def test_attention_model_learns_and_its_run_is_recorded(spark, medium_dir, tmp_path, workers):
+    scored = training.train_attention_ranker(spark, medium_dir, tmp_path, workers=workers).collect()
     assert keys_of(scored) == keys_of(brute_force.attention(medium_dir).samples("dev"))
     assert brute_force.auroc(scored) >= 0.55
     assert brute_force.mean_loss(scored) < 0.6
