@@ -2,7 +2,6 @@
 
 import os
 import re
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
