@@ -216,7 +216,7 @@ def _words(content: Column) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.ltrim(line, F.lit(" \t\v\f\r"))
+    return F.btrim(line, F.lit(" \t\v\f\r"))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
