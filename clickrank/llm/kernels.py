@@ -48,7 +48,7 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of whole texts or lists, each of about ``size`` bytes or elements."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     lengths = measure(values).fill_null(0).to_numpy() + 1
-    firsts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1))
+    firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(values)]))
 
 
@@ -72,6 +72,8 @@ def annotate(
                     pa.array(r, field.type) for r, field in zip(results, targets, strict=True)
                 ]
                 yield pa.StructArray.from_arrays(arrays, fields=targets)
+            # Workers outlive their tasks, and Arrow would keep the most that any ever needed.
+            pa.default_memory_pool().release_unused()
 
     # Without the mark, the optimiser would run the kernel again for every filter on its results.
     function = F.arrow_udf(run, schema).asNondeterministic()

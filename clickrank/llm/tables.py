@@ -5,13 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.plans.frames import spread
 from clickrank.sources import folders
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name``, ready for work that costs much per byte."""
-    return on_all_cores(spark.read.parquet(folders.join(data_dir, f"{name}.parquet")))
+    """The Parquet table ``name``, :func:`prepared`."""
+    return prepared(spark.read.parquet(folders.join(data_dir, f"{name}.parquet")))
+
 
+def prepared(rows: DataFrame) -> DataFrame:
+    """Get a table and its session ready for work on long texts.
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a small table whose few files would leave most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return spread(rows) if 2 * len(rows.inputFiles()) <= cores else rows
+    A small table whose few files would leave most cores idle is dealt out. Unless the session says
+    otherwise, texts go to Python in small batches, since each is buffered several times on its way.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    idle = 2 * len(rows.inputFiles()) <= spark.sparkContext.defaultParallelism
+    return spread(rows) if idle else rows

@@ -12,7 +12,7 @@ from clickrank.llm.decontamination import drop_contaminated
 from clickrank.llm.language import LanguageFilters
 from clickrank.llm.pii import PersonalData
 from clickrank.llm.simhash import drop_near_duplicates
-from clickrank.llm.tables import on_all_cores, read_table
+from clickrank.llm.tables import prepared, read_table
 from clickrank.llm.tokenizer import PieceTokenizer
 from clickrank.plans.lineage import Scratch
 from clickrank.sources import folders
@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A row without a label is judged by its text like any
     other; if no row has a label, nothing else goes.
     """
-    docs = on_all_cores(docs)
+    docs = prepared(docs)
     return LanguageFilters.fit(docs).keep_recognized(docs)
 
 
@@ -33,17 +33,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Null and blank texts form one group. Rows without an id stay.
     """
-    return drop_near_duplicates(on_all_cores(docs))
+    return drop_near_duplicates(prepared(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's ``benchmark``. Null texts stay."""
-    return drop_contaminated(on_all_cores(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(prepared(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and bring any ``n_chars`` up to date. Every row stays."""
-    docs = on_all_cores(docs)
+    docs = prepared(docs)
     masked = PersonalData.bootstrap(docs).redact(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -52,7 +52,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each ``doc_id`` its piece ``ids``, none for a null text, and check their decoding."""
-    encoded = PieceTokenizer.load(spark).encode(on_all_cores(docs), verify=True)
+    encoded = PieceTokenizer.load(spark).encode(prepared(docs), verify=True)
     return encoded.select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip"
     )

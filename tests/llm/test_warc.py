@@ -53,7 +53,7 @@ def test_payloads_round_trip_loaded_or_streamed_and_each_record_is_a_member(spar
 
 
 def test_a_huge_page_may_end_an_archive_and_archives_are_cut_by_size(spark, tmp_path):
-    sizes = [700_000, 700_001, 2**24]
+    sizes = [2**20, 2**20 + 1, 2**24]
     pages = small_table(spark, [(size,) for size in sizes], "page_id long").coalesce(1)
     pages = pages.selectExpr("page_id", "'a://b' AS url", "repeat('x', int(page_id)) AS html")
     warc.write_archives(pages, str(tmp_path / "out"), archive_bytes=1)
