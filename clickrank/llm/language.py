@@ -18,11 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrank.functions.draws import uniform
+from clickrank.llm.frequent import most_used
 from clickrank.llm.hashing import gram_hashes
 from clickrank.llm.kernels import annotate, chunks, share, text_of
 from clickrank.llm.texts import SPACE, bit_totals, code_points, padded, ranges
 from clickrank.plans.batches import steps
 from clickrank.plans.frames import column, shuffle_width, small_table
+from clickrank.plans.lineage import store
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.4
@@ -74,7 +77,7 @@ class LanguageFilters:
             [(lang, no, documents_per_language / size) for no, (lang, size) in enumerate(sizes)],
             "lang string, language int, share double",
         )
-        draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
+        draw = uniform(F.col("text"))
         sample = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
         profiles = _profiles(sample.select("language", "text").distinct(), profile_grams)
         bits = _filter_bits(profiles, len(sizes))
@@ -130,14 +133,7 @@ def _profiles(sample: DataFrame, size: int) -> DataFrame:
     dealt = sample.repartition(shuffle_width(sample.sparkSession), "language", "text")
     partial_counts = dealt.mapInArrow(_count_grams, "language int, gram long, uses long")
     counts = partial_counts.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
-    # The bound on the sample also bounds the distinct n-grams of a language.
-    language = Window.partitionBy("language")
-    ranked = counts.withColumn(
-        "rank", F.row_number().over(language.orderBy(F.desc("uses"), "gram"))
-    )
-    rates = ranked.where(F.col("rank") <= size).withColumn(
-        "rate", F.col("uses") / F.sum("uses").over(language)
-    )
+    rates = most_used(store(counts, "language-grams"), size, "language")
     compared = rates.withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
     return compared.where(F.col("rate") * _FOREIGN_RATIO >= F.col("highest"))
 
