@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrank.llm.frequent import most_used
 from clickrank.llm.hashing import mix
 from clickrank.llm.kernels import annotate, chunks, share, text_of
 from clickrank.llm.key_index import KeyIndex
@@ -122,8 +123,9 @@ class MarkovPair:
             f"{verdict}_weight": F.sum(used + F.least(used, F.lit(1))).over(followers)
             for verdict, used in zip(_VERDICTS, uses)
         }
-        most_used = counts.withColumns(weights).orderBy(sum(uses).desc(), "gram").limit(model_grams)
-        return cls(most_used.toArrow(), order)
+        weighed = counts.withColumns({**weights, "uses": sum(uses), "model": F.lit(0)})
+        kept = most_used(weighed, model_grams, "model").select(*counts.columns, *weights)
+        return cls(kept.toArrow().sort_by("gram"), order)
 
     def log_likelihoods(self, urls: pa.Array) -> np.ndarray:
         """For each URL, its mean log-likelihood per byte as an allowed and as a blocked one."""
@@ -157,7 +159,7 @@ class UrlClassifier:
     ) -> Self:
         """Learn from all distinct rows of ``url`` and ``verdict``, which is allow or block.
 
-        Contexts have up to ``order`` bytes, and the models hold at most ``model_grams`` n-grams.
+        Contexts have up to ``order`` bytes, and the models hold about ``model_grams`` n-grams.
         The curve comes from a fifth of the URLs, scored by models of the rest.
         """
         if not 0 <= order <= 6:
