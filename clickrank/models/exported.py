@@ -23,6 +23,11 @@ except ImportError:
 MAX_FILE_BYTES = 2**30
 # Bounds the memory of one call, whatever the shape of its requests.
 _TOKENS_PER_CALL = 2**12
+_LOG_FATAL_ONLY = 4
+
+
+class UnusableFileError(ValueError):
+    """A model file is too large, does not load, or lacks the expected inputs or output."""
 
 
 class ExportedModel:
@@ -37,7 +42,7 @@ class ExportedModel:
         if len(found) != 1:
             raise UnknownModelError(f"found {'several' if found else 'no'} model files")
         if found[0][0] is None:
-            raise ValueError(f"the model file is larger than {MAX_FILE_BYTES} bytes")
+            raise UnusableFileError(f"the model file is larger than {MAX_FILE_BYTES} bytes")
         content = bytes(found[0][0])
         _check_signature(content, inputs, output)
         self.inputs, self.output = tuple(inputs), output
@@ -55,10 +60,11 @@ class ExportedModel:
         file = spark.read.format("binaryFile").load(str(path))
         return cls(file.select(F.col("content").alias("file_bytes")), inputs, output)
 
-    def score(self, requests: DataFrame, *keep: str) -> DataFrame:
+    def score(self, requests: DataFrame, *keep: str, strict: bool = True) -> DataFrame:
         """The ``keep`` columns and ``score`` of a table or stream; null unless ``status`` is ok.
 
-        Padding would change a score, so only requests of the very same shape share a call.
+        Padding would change a score, so only requests of the very same shape share a call. A call
+        that the file refuses fails the job or, unless ``strict``, leaves its scores null.
         """
         content, inputs, output = self._content, self.inputs, self.output
 
@@ -70,7 +76,13 @@ class ExportedModel:
                 valid = pc.equal(batch["status"], OK).to_numpy(zero_copy_only=False)
                 scores = np.zeros(len(batch), np.float32)
                 for rows, *tokens in _calls(batch, np.flatnonzero(valid)):
-                    scores[rows] = session.run([output], dict(zip(inputs, tokens)))[0].ravel()
+                    try:
+                        [answers] = session.run([output], dict(zip(inputs, tokens)))
+                        scores[rows] = answers.reshape(len(rows))
+                    except _file_errors():
+                        if strict:
+                            raise
+                        valid[rows] = False
                 yield batch.select(keep).append_column("score", pa.array(scores, mask=~valid))
 
         schema = StructType([requests.schema[name] for name in keep]).add("score", FloatType())
@@ -84,17 +96,29 @@ def _open(content: bytes) -> "onnxruntime.InferenceSession":
     options = onnxruntime.SessionOptions()
     # Spark already runs a task on every core.
     options.intra_op_num_threads = options.inter_op_num_threads = 1
+    # Errors are raised as well, so the log need not repeat them for every refused call.
+    options.log_severity_level = _LOG_FATAL_ONLY
     return onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
 
 
+def _file_errors() -> tuple[type[Exception], ...]:
+    """What a faulty file raises. The runtime's own errors have no common base class."""
+    state = onnxruntime.capi.onnxruntime_pybind11_state
+    invalid = state.InvalidArgument, state.InvalidGraph, state.InvalidProtobuf
+    return ValueError, state.Fail, state.NotImplemented, state.RuntimeException, *invalid
+
+
 def _check_signature(content: bytes, inputs: Sequence[str], output: str) -> None:
-    session = _open(content)
+    try:
+        session = _open(content)
+    except _file_errors() as error:
+        raise UnusableFileError(f"the model file does not load: {error}") from error
     has_inputs = sorted(node.name for node in session.get_inputs())
     has_outputs = [node.name for node in session.get_outputs()]
     if len(inputs) != len(TOKEN_COLUMNS) or sorted(inputs) != has_inputs:
-        raise ValueError(f"need the two token inputs {inputs}; the file has {has_inputs}")
+        raise UnusableFileError(f"need the two token inputs {inputs}; the file has {has_inputs}")
     if output not in has_outputs:
-        raise ValueError(f"need the output {output!r}; the file has {has_outputs}")
+        raise UnusableFileError(f"need the output {output!r}; the file has {has_outputs}")
 
 
 def _calls(batch: pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

@@ -40,6 +40,9 @@ TABLES = {
     ),
     "id_vectors": "owner_id string, kind string, vec array<float>",
     "model_files": "model_name string, model_version int, file_bytes binary",
+    "export_candidates": (
+        "export_id bigint, model_name string, model_version int, file_bytes binary"
+    ),
     "batch_outputs": (
         "run_id string, phase string, epoch int, worker int, batch_no int, logit float, label int"
     ),
