@@ -1,15 +1,27 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
+Between the steps, each task replaces bounded blocks of its links by stars. That keeps what is
+connected, drops redundant links and shortens paths, so that fewer steps are needed.
+"""
+
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.plans.batches import resized
 from clickrank.plans.lineage import Scratch
 from clickrank.plans.lookup import salted_join
 
+# A block takes about 100 bytes per link while it is contracted.
+BLOCK_LINKS = 2**20
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, *, block_links: int = BLOCK_LINKS) -> DataFrame:
     """The smallest reachable ``root`` of each ``node``, given links from ``high`` to ``low``.
 
     The number of steps grows with the logarithm of a component's size, and no step adds links.
@@ -17,17 +29,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     is spread over many tasks. Each step's links are stored in the shared folder.
     """
     scratch = Scratch(links.sparkSession)
-    links = scratch.write("0", links.select("high", "low").distinct())
+    links = scratch.write("0", _contracted(links, block_links))
     for step in count(1):
         if _is_stars(links):
             break
         move = _large_star if step % 2 else _small_star
-        links = scratch.write(str(step), move(links).distinct())
+        links = scratch.write(str(step), _contracted(move(links), block_links))
         scratch.release(str(step - 1))
     roots = links.select("low").distinct().select("low", "low")
     return links.union(roots).toDF("node", "root")
 
 
+def _contracted(links: DataFrame, block_links: int) -> DataFrame:
+    """Distinct links with the same components. Rebalancing splits the partition of a hub."""
+    dealt = links.select("high", "low").hint("rebalance", "high")
+    return dealt.mapInArrow(partial(_block_stars, size=block_links), dealt.schema).distinct()
+
+
+def _block_stars(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Link every node of a block to the smallest one that it reaches within the block."""
+    for block in resized(batches, size):
+        nodes, ends = np.unique(np.stack([block["high"], block["low"]]), return_inverse=True)
+        roots = np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(further := roots[roots], roots):
+                roots = further
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"high": nodes[leaves], "low": nodes[roots[leaves]]})
+
+
 def _is_stars(links: DataFrame) -> bool:
     """Whether every node is a root, or a leaf with nothing but its link to one."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from clickrank.llm import jobs
-from clickrank.llm.components import connected_components
+from clickrank.llm.components import BLOCK_LINKS, connected_components
 from clickrank.llm.simhash import close_fingerprints, drop_near_duplicates
 from clickrank.plans.frames import small_table
 from tests.helpers import assert_rows, records, rows
@@ -57,11 +57,13 @@ def test_links_are_close_and_connect_all_close_pairs(spark, radius):
     assert by_links == smallest_reachable(values, lambda a, b: distance(a, b) <= radius)
 
 
-def test_a_long_chain_and_a_large_hub_each_become_one_component(spark):
+@pytest.mark.parametrize("block_links", [1, 25, BLOCK_LINKS])
+def test_a_long_chain_and_a_large_hub_each_become_one_component(spark, block_links):
     chain = random.Random(0).sample(range(40), 40)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     links += [(5000, leaf) for leaf in range(1000, 3000)]
-    found = connected_components(small_table(spark, links, "high long, low long"))
+    table = small_table(spark, links, "high long, low long")
+    found = connected_components(table, block_links=block_links)
     nodes = {node for link in links for node in link}
     assert_rows(found, [(node, 0 if node < 40 else 1000) for node in nodes])
 
