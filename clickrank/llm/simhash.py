@@ -19,7 +19,7 @@ from clickrank.llm.components import connected_components
 from clickrank.llm.hashing import xxh64
 from clickrank.llm.kernels import annotate, text_of
 from clickrank.llm.texts import BLANKS, Words, bit_totals
-from clickrank.plans.frames import column, shuffle_width
+from clickrank.plans.frames import column, shuffle_width, spare_name
 from clickrank.plans.lineage import store
 from clickrank.plans.lookup import salted_join
 
@@ -78,22 +78,26 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id of each component.
+    """Keep exactly one row of each component, with all its columns: that with the smallest id.
 
-    Of rows with equal id and text one stays. Other rows that share an id stay if any of them names
-    its component, and rows without an id stay.
+    A null id counts as the largest. Rows that share an id are each judged by their own text, whose
+    hash settles a tie. Of rows with equal id and text, any one stays.
     """
+    key, own_id = spare_name("row", docs), column(id_col)
+    unnamed, content = own_id.isNull().alias("unnamed"), F.xxhash64(text_of(text_col)).alias("text")
+    keyed = docs.withColumn(key, F.struct(unnamed, own_id.alias("id"), content))
     components = near_duplicate_components(
-        docs, radius=radius, shingle_words=shingle_words, id_col=id_col, text_col=text_col
-    ).toDF("id", "fingerprint", "component_id")
-    by_id = components.groupBy("id").agg(
-        F.bool_and(F.col("id") != F.col("component_id")).alias("goes"),
-        (F.count("*") > 1).alias("repeated"),
+        keyed, radius=radius, shingle_words=shingle_words, id_col=key, text_col=text_col
     )
-    cases = store(by_id.where("goes OR repeated"), "duplicate-ids")
-    going = cases.where("goes")
-    kept = docs.join(going, docs[f"`{id_col}`"] == going["id"], "left_anti")
-    return kept if cases.where("repeated").isEmpty() else kept.dropDuplicates([id_col, text_col])
+    by_key = components.groupBy(key).agg(
+        F.bool_or(F.col(key) == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
+    )
+    cases = store(by_key.where("NOT stays OR rows > 1"), "duplicate-rows")
+    kept, repeated = salted_join(keyed, cases.select(key), [key], "left_anti"), cases.where("stays")
+    if not repeated.isEmpty():
+        copies = salted_join(keyed, repeated.select(key), [key], "left_semi")
+        kept = kept.union(copies.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def close_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:

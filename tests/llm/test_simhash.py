@@ -1,6 +1,7 @@
 """Fingerprints, links and components equal those found by comparing all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 import xxhash
@@ -75,4 +76,13 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashes(small_table(spark, given, "doc_id long, text string"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "id"), [(3, "id"), (7, "id"), (9, "id"), (None, "id")])
+    assert_rows(kept.select("doc_id", "id"), [(3, "id"), (7, "id"), (9, "id")])
+
+
+def test_null_and_shared_ids_leave_exactly_one_row_of_each_group(spark, without_broadcasts):
+    texts = [prose(number, 200) for number in range(4)]
+    given = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[2].upper())]
+    given += [(None, texts[3]), (None, texts[3]), (None, texts[3].upper()), (None, texts[0])]
+    kept = drop_near_duplicates(small_table(spark, given, "doc_id long, text string"))
+    found = [(doc_id, fingerprint(text)) for doc_id, text in rows(kept)]
+    assert Counter(found) == Counter(zip([1, 2, 3, None], map(fingerprint, texts)))
