@@ -31,7 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of near copies, and one of any repeated rows.
 
-    Null and blank texts form one group. Rows without an id stay.
+    Null and blank texts form one group. A row without an id stays only if none of its group has
+    one, and rows that share an id are each judged by their own text.
     """
     return drop_near_duplicates(prepared(docs))
 
