@@ -111,7 +111,9 @@ def close_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         raise ValueError(f"the radius must be from 0 to 6 bits, not {radius}")
     own, hub = F.col("fingerprint"), F.col("hub")
     # The tasks are fixed here, since Spark would size them before the balls multiply the rows.
-    distinct = prints.select(own).distinct().repartition(shuffle_width(prints.sparkSession), own)
+    # It would drop a repartition by the fingerprint itself as a repeat of the shuffle before.
+    tasks = shuffle_width(prints.sparkSession)
+    distinct = prints.select(own).distinct().repartition(tasks, F.xxhash64(own))
     flips = F.from_json(F.lit(str(_ball((radius + 1) // 2))), "array<bigint>")
     variants = distinct.select(own, F.explode(flips).alias("flip")).select(
         own.bitwiseXOR(F.col("flip")).alias("variant"), "flip"

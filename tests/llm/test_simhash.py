@@ -10,7 +10,7 @@ from clickrank.llm import jobs
 from clickrank.llm.components import BLOCK_LINKS, connected_components
 from clickrank.llm.simhash import close_fingerprints, drop_near_duplicates
 from clickrank.plans.frames import small_table
-from tests.helpers import assert_rows, records, rows
+from tests.helpers import assert_rows, plan_of, records, rows
 from tests.llm.corpora import prose, with_clashes, words_of
 
 
@@ -58,6 +58,11 @@ def test_links_are_close_and_connect_all_close_pairs(spark, radius):
     assert by_links == smallest_reachable(values, lambda a, b: distance(a, b) <= radius)
 
 
+def test_the_tasks_that_emit_variants_cannot_be_merged(spark):
+    prints = spark.range(100).selectExpr("id % 9 AS fingerprint")
+    assert "REPARTITION_BY_NUM" in plan_of(close_fingerprints(prints))
+
+
 @pytest.mark.parametrize("block_links", [1, 25, BLOCK_LINKS])
 def test_a_long_chain_and_a_large_hub_each_become_one_component(spark, block_links):
     chain = random.Random(0).sample(range(40), 40)
