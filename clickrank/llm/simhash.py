@@ -21,7 +21,7 @@ from clickrank.llm.kernels import annotate, text_of
 from clickrank.llm.texts import BLANKS, Words, bit_totals
 from clickrank.plans.frames import column, shuffle_width, spare_name
 from clickrank.plans.lineage import store
-from clickrank.plans.lookup import salted_join
+from clickrank.plans.lookup import Lookup, salted_join
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -93,9 +93,9 @@ def drop_near_duplicates(
         F.bool_or(F.col(key) == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
     )
     cases = store(by_key.where("NOT stays OR rows > 1"), "duplicate-rows")
-    kept, repeated = salted_join(keyed, cases.select(key), [key], "left_anti"), cases.where("stays")
+    kept, repeated = Lookup(cases.select(key), [key]).join(keyed, "left_anti"), cases.where("stays")
     if not repeated.isEmpty():
-        copies = salted_join(keyed, repeated.select(key), [key], "left_semi")
+        copies = Lookup(repeated.select(key), [key]).join(keyed, "left_semi")
         kept = kept.union(copies.dropDuplicates([key]))
     return kept.drop(key)
 
