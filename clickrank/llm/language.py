@@ -6,7 +6,7 @@ mask of all languages that contain it. Counting each language's bit over a text,
 its filter's false positives explain, gives the share of the text that the language accounts for.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -19,36 +19,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.draws import uniform
-from clickrank.llm.frequent import most_used
 from clickrank.llm.hashing import gram_hashes
 from clickrank.llm.kernels import annotate, chunks, share, text_of
 from clickrank.llm.texts import SPACE, bit_totals, code_points, padded, ranges
 from clickrank.plans.batches import steps
-from clickrank.plans.frames import column, shuffle_width, small_table
+from clickrank.plans.frames import column, shuffle_width, small_table, spare_name
 from clickrank.plans.lineage import store
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.4
 DOCUMENTS_PER_LANGUAGE = 5_000
-PROFILE_GRAMS = 50_000
 MAX_LANGUAGES = 256
 
 # Pairs carry scripts with many characters; groups of four tell related languages apart.
 _GRAM_LENGTHS = (2, 4)
 # An n-gram that is this many times likelier in another language is taken for a quotation from it.
 _FOREIGN_RATIO = 10
-_SLOT_BITS = 19
+# A language's threshold lies well below the score that all but a few of its held-out texts reach.
+_LOW_QUANTILE = 0.05
+_MARGIN = 2 / 3
+_LEAST_SLOTS = 2**19
+_SLOTS_PER_GRAM = 10
 _PROBES = 2
+_PROBE_BITS = 64 // _PROBES
 _COUNTING_BYTES = 2**21
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``planes[j, slot]`` holds the slot's bits for the languages ``8 j`` to ``8 j + 7``."""
+    """``planes[j][slot]`` holds the slot's bits for the languages ``8 j`` to ``8 j + 7``.
+
+    Each plane's length is a power of two that suits the largest of its languages. ``thresholds``
+    are the scores from which the languages recognise a text.
+    """
 
     languages: list[str]
-    planes: np.ndarray
+    planes: Sequence[np.ndarray]
     false_positive_rates: np.ndarray
+    thresholds: np.ndarray | float = MIN_SCORE
 
     @classmethod
     def fit(
@@ -56,11 +64,10 @@ class LanguageFilters:
         docs: DataFrame,
         *,
         documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
-        profile_grams: int = PROFILE_GRAMS,
         text_col: str = "text",
         language_col: str = "lang",
     ) -> Self:
-        """Learn each language's ``profile_grams`` most frequent n-grams from labelled rows.
+        """Learn each language's n-grams, however many, and its threshold from labelled rows.
 
         A hash of the text draws at most about ``documents_per_language`` rows of each language, and
         copies count once. Rows without a label, and languages without a letter, are ignored.
@@ -79,12 +86,16 @@ class LanguageFilters:
         )
         draw = uniform(F.col("text"))
         sample = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
-        profiles = _profiles(sample.select("language", "text").distinct(), profile_grams)
-        bits = _filter_bits(profiles, len(sizes))
-        learned = np.flatnonzero(bits.any(axis=1))
-        planes = np.packbits(bits[learned], axis=0, bitorder="little")
-        rates = bits[learned].mean(axis=1) ** _PROBES
-        return cls([sizes[number]["lang"] for number in learned], planes, rates)
+        dealt = sample.select("language", "text").distinct()
+        dealt = dealt.repartition(shuffle_width(docs.sparkSession), "language", "text")
+        sample = store(dealt, "language-sample")
+        profiles = store(_profiles(sample), "language-grams")
+        grams = dict(sorted(profiles.groupBy("language").count().collect()))
+        names = [sizes[number]["lang"] for number in grams]
+        # Left out of the sample, a text would find just those of its n-grams that another has too.
+        held_out = cls(names, *_filters(profiles.where("is_shared"), grams))
+        thresholds = _thresholds(held_out.predict(sample), dict(zip(grams, names)))
+        return cls(names, *_filters(profiles, grams), thresholds)
 
     def predict(self, docs: DataFrame, *, text_col: str = "text", prefix: str = "") -> DataFrame:
         """Add or replace ``lang_pred`` and its ``score`` from 0 to 1, both named after ``prefix``.
@@ -98,64 +109,115 @@ class LanguageFilters:
         return annotate(docs, lambda texts: shared.value.judge(texts), fields, text_of(text_col))
 
     def keep_recognized(
-        self, docs: DataFrame, *, min_score: float = MIN_SCORE, text_col: str = "text"
+        self, docs: DataFrame, *, min_score: float | None = None, text_col: str = "text"
     ) -> DataFrame:
-        """The rows, unchanged, of whose text some learned language accounts for ``min_score``.
+        """The rows, unchanged, whose text reaches the threshold of some learned language.
 
-        If no language was learned there is nothing to judge by, and only texts without a letter go.
+        A ``min_score`` replaces the thresholds of all languages. If no language was learned there
+        is nothing to judge by, and only texts without a letter go.
         """
         if not self.languages:
             return docs.where(text_of(text_col).rlike(r"\p{L}"))
-        prefix = "_" * max(map(len, docs.columns))
-        language, score = f"{prefix}lang_pred", f"{prefix}score"
-        judged = self.predict(docs, text_col=text_col, prefix=prefix)
-        known = (F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)
-        return judged.where(known).drop(language, score)
+        shared, known = share(docs.sparkSession, self), spare_name("known", docs)
+        thresholds = self.thresholds if min_score is None else min_score
+
+        def recognize(texts: pa.Array) -> tuple[np.ndarray]:
+            scores, grams = shared.value.coverage(texts)
+            return ((grams > 0) & (scores.clip(0, 1) >= thresholds).any(axis=1),)
+
+        judged = annotate(docs, recognize, f"{known} boolean", text_of(text_col))
+        return judged.where(F.col(known)).drop(known)
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The language and the score of each text of a chunk."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+        scores, grams = self.coverage(texts)
+        best, score = np.array(self.languages)[scores.argmax(axis=1)], scores.max(axis=1).clip(0, 1)
+        return np.where(grams > 0, best, UNDETERMINED), np.where(grams > 0, score, 0)
+
+    def coverage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, each language's estimated share of its n-grams, and their number."""
         hits, grams = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for hashes, counts in _grams(texts):
-            masks = reduce(np.bitwise_and, (self.planes.take(at, axis=1) for at in _slots(hashes)))
+            masks = np.stack([_masks(plane, hashes) for plane in self.planes])
             hits += bit_totals(masks, counts)[:, : len(self.languages)]
             grams += counts
         # Of the n-grams that a language lacks, its false positives do not show as misses.
         lacking = (grams[:, None] - hits) / np.maximum(1 - self.false_positive_rates, 1e-9)
-        score = np.clip(1 - lacking.min(axis=1) / np.maximum(grams, 1), 0, 1)
-        best = np.array(self.languages)[lacking.argmin(axis=1)]
-        return np.where(grams > 0, best, UNDETERMINED), np.where(grams > 0, score, 0)
-
-
-def _profiles(sample: DataFrame, size: int) -> DataFrame:
-    """The most frequent n-grams of each language that are not much likelier in another."""
-    dealt = sample.repartition(shuffle_width(sample.sparkSession), "language", "text")
-    partial_counts = dealt.mapInArrow(_count_grams, "language int, gram long, uses long")
-    counts = partial_counts.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
-    rates = most_used(store(counts, "language-grams"), size, "language")
+        return 1 - lacking / np.maximum(grams, 1)[:, None], grams
+
+
+def _profiles(sample: DataFrame) -> DataFrame:
+    """Each language's n-grams that are not much likelier in another, and if texts share them."""
+    texts = sample.withColumn("owner", F.xxhash64("text"))
+    fields = "language int, gram long, uses long, first long, last long"
+    by_gram = texts.mapInArrow(_count_grams, fields).groupBy("language", "gram")
+    is_shared = (F.min("first") != F.max("last")).alias("is_shared")
+    counts = store(by_gram.agg(F.sum("uses").alias("uses"), is_shared), "language-counts")
+    totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))
+    rate = F.col("uses") / F.col("total")
+    rates = counts.join(F.broadcast(totals), "language").withColumn("rate", rate)
     compared = rates.withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
-    return compared.where(F.col("rate") * _FOREIGN_RATIO >= F.col("highest"))
-
-
-def _filter_bits(profiles: DataFrame, languages: int) -> np.ndarray:
-    """A row per language and a column per slot."""
-    language, gram = (values.to_numpy() for values in profiles.select("language", "gram").toArrow())
-    bits = np.zeros((languages, 2**_SLOT_BITS), bool)
-    for slots in _slots(gram.view(np.uint64)):
-        bits[language, slots] = True
-    return bits
+    own = compared.where(F.col("rate") * _FOREIGN_RATIO >= F.col("highest"))
+    return own.select("language", "gram", "is_shared")
+
+
+def _filters(profiles: DataFrame, grams: dict[int, int]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The planes and false positive rates of languages that have so many ``grams`` each."""
+    planes, rates = [], []
+    for group in steps(len(grams), 8):
+        numbers = list(grams)[group]
+        wanted = max(_LEAST_SLOTS, _SLOTS_PER_GRAM * max(map(grams.get, numbers)))
+        plane = np.zeros(2 ** min((wanted - 1).bit_length(), _PROBE_BITS), np.uint8)
+        for bit, packed in enumerate(_filter_bits(profiles, numbers, len(plane))):
+            bits = np.unpackbits(packed, bitorder="little")
+            rates.append(bits.mean() ** _PROBES)
+            plane |= bits << bit
+        planes.append(plane)
+    return planes, np.array(rates)
+
+
+def _filter_bits(profiles: DataFrame, numbers: list[int], slots: int) -> np.ndarray:
+    """A row of packed bits per language. Executors set them, so no n-gram is ever collected."""
+    probes = (F.shiftrightunsigned("gram", probe * _PROBE_BITS) for probe in range(_PROBES))
+    slot = F.explode(F.array(*(probe.bitwiseAND(slots - 1) for probe in probes)))
+    taken = profiles.where(F.col("language").isin(numbers)).select("language", slot.alias("slot"))
+    by_word = taken.groupBy("language", F.shiftright("slot", 6).cast("int"))
+    words = by_word.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+    language, place, word = (values.to_numpy() for values in words)
+    packed = np.zeros((len(numbers), slots // 64), "<i8")
+    packed[np.searchsorted(numbers, language), place] = word
+    return packed.view(np.uint8)
+
+
+def _thresholds(held_out: DataFrame, names: dict[int, str]) -> np.ndarray:
+    """``MIN_SCORE``, or less for a language whose own unseen texts come near it or fall short.
+
+    Large alphabets do that, as no sample has most of their n-grams. Texts that are taken for
+    another language or for none may be mislabelled, and are no evidence.
+    """
+    by_outcome = held_out.where("score > 0").groupBy("language", "lang_pred")
+    lows = by_outcome.agg(F.percentile("score", _LOW_QUANTILE)).collect()
+    low = {number: score for number, name, score in lows if names.get(number) == name}
+    return np.array([min(MIN_SCORE, _MARGIN * low.get(number, 1)) for number in names])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts, each with the ``first`` and the ``last`` owner among its texts."""
+    measures = [("owner", "count"), ("owner", "min"), ("owner", "max")]
+    names = {"owner_count": "uses", "owner_min": "first", "owner_max": "last"}
     for batch in batches:
         for language in batch["language"].unique():
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for part in chunks(texts, _COUNTING_BYTES):
-                for hashes, _ in _grams(texts[part]):
-                    grams, uses = pa.array(hashes.view(np.int64)).value_counts().flatten()
-                    languages = pa.repeat(language, len(grams))
-                    yield pa.record_batch({"language": languages, "gram": grams, "uses": uses})
+            own = batch.filter(pc.equal(batch["language"], language))
+            for part in chunks(own["text"], _COUNTING_BYTES):
+                for hashes, counts in _grams(own["text"][part]):
+                    owners = np.repeat(own["owner"][part].to_numpy(), counts)
+                    uses = pa.table({"gram": hashes.view(np.int64), "owner": owners})
+                    found = uses.group_by("gram", use_threads=False).aggregate(measures)
+                    found = found.select(["gram", *names]).rename_columns(names)
+                    languages = pa.repeat(language, len(found))
+                    yield from found.add_column(0, "language", languages).to_batches()
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -178,6 +240,6 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield gram_hashes(own, length)[ranges(edges[:-1], counts)], counts
 
 
-def _slots(hashes: np.ndarray) -> list[np.ndarray]:
-    mask = 2**_SLOT_BITS - 1
-    return [(hashes >> probe * _SLOT_BITS & mask).view(np.int64) for probe in range(_PROBES)]
+def _masks(plane: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = (hashes >> probe * _PROBE_BITS & len(plane) - 1 for probe in range(_PROBES))
+    return reduce(np.bitwise_and, (plane.take(at.view(np.int64)) for at in slots))

@@ -18,6 +18,15 @@ def is_held_out(doc):
     return zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2
 
 
+def ideographic_texts(count, first=0x4E00):
+    """A made-up language without spaces: 3,500 characters in 50,000 words of Zipf frequencies."""
+    chance = np.random.default_rng(0)
+    spellings = zip(first + chance.integers(0, 3500, (50_000, 3)), chance.integers(1, 4, 50_000))
+    words = np.array(["".join(map(chr, codes[:length])) for codes, length in spellings])
+    weights = 1 / np.arange(1, len(words) + 1)
+    return list(map("".join, chance.choice(words, (count, 300), p=weights / weights.sum())))
+
+
 def test_held_out_documents_get_their_language(spark, medium_dir):
     found = {row[0]: row[1:] for row in rows(jobs.identify_languages(spark, medium_dir))}
     docs = records(medium_dir, "documents")
@@ -78,3 +87,27 @@ def test_without_labels_every_text_is_undetermined_but_not_dropped(spark):
     filters = LanguageFilters.fit(docs)
     assert_rows(filters.predict(docs), [(None, "words", "und", 0.0), (None, "1", "und", 0.0)])
     assert_rows(filters.keep_recognized(docs), [(None, "words")])
+
+
+def test_a_language_keeps_all_of_very_many_grams_in_a_filter_that_suits_them(spark):
+    texts = ideographic_texts(1000)
+    assert len({text[at : at + 4] for text in texts for at in range(len(text) - 3)}) > 400_000
+    docs = small_table(spark, [("zz", text) for text in texts], "lang string, text string")
+    filters = LanguageFilters.fit(docs)
+    assert filters.keep_recognized(docs).count() == len(texts)
+    assert filters.judge(pa.array(texts))[1].min() == 1
+    assert filters.false_positive_rates.max() < 0.04
+
+
+def test_each_language_keeps_its_unseen_texts_by_a_threshold_of_its_own(spark):
+    given = [("zz", text) for text in ideographic_texts(1000)]
+    given += [("aa", prose(number, 100)) for number in range(100)]
+    # Made-up texts that are wholly or mostly in a script that no label names.
+    foreign = ideographic_texts(20, first=0xAC00)
+    strangers = [(None, text) for text in (*foreign, f"{prose(0, 30)} {foreign[0]}")]
+    docs = small_table(spark, given + strangers, "lang string, text string")
+    filters = LanguageFilters.fit(docs, documents_per_language=300)
+    assert_rows(filters.keep_recognized(docs), given)
+    thresholds = dict(zip(filters.languages, filters.thresholds))
+    assert 0 < thresholds["zz"] < thresholds["aa"] == language.MIN_SCORE
+    assert filters.keep_recognized(docs, min_score=0).count() == docs.count()
