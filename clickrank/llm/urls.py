@@ -4,6 +4,8 @@ The URLs that rules allow and block train two variable-order Markov models over
 by Witten and Bell (1991). Another URL's score is the difference of its two log-likelihoods per
 byte. A logistic curve fitted on held-out URLs (Platt, 1999) turns that into the chance that the
 URL is of the blocked sort.
+
+The models keep every n-gram. The most used are broadcast, and URLs fetch the others by a join.
 """
 
 import string
@@ -14,6 +16,7 @@ from typing import Literal, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +25,19 @@ from clickrank.llm.hashing import mix
 from clickrank.llm.kernels import annotate, chunks, share, text_of
 from clickrank.llm.key_index import KeyIndex
 from clickrank.llm.texts import bounds_of, flat_bytes, padded, ranges
-from clickrank.plans.frames import column
+from clickrank.plans.batches import nest
+from clickrank.plans.frames import column, shuffle_width, spare_name
 from clickrank.plans.lineage import store
+from clickrank.plans.lookup import Lookup, probe_of, salted_join
 
 ORDER = 5
+# How many n-grams and contexts are broadcast. It affects the cost, never a score.
 MODEL_GRAMS = 500_000
 BLOCK_ABOVE = 0.5
 
 _VERDICTS = ("allow", "block")
+# No packed n-gram has this bit, so contexts can be keys of the same table.
+_CONTEXT_MARK = 2**62
 _HELD_OUT_ONE_IN = 5
 _SCORE_DIGITS = 3
 _NEWTON_STEPS = 100
@@ -96,54 +104,85 @@ def judge_urls(
     return judged.withColumn("verdict", F.coalesce("verdict", learned))
 
 
+class Chances:
+    """By n-gram its direct chance, and by context that of escaping it, in each of the models."""
+
+    def __init__(self, entries: pa.Table) -> None:
+        keys, rows = np.unique(entries["gram"].to_numpy().view(np.uint64), return_index=True)
+        values = np.column_stack([entries[verdict] for verdict in _VERDICTS])
+        self._index, self._values = KeyIndex(mix(keys)), np.vstack([values[rows], np.zeros(2)])
+
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys have no entry."""
+        return self._index.find(mix(keys)) == self._index.absent
+
+    def get(self, keys: np.ndarray, default: np.ndarray | float) -> np.ndarray:
+        """A row per key and a column per model."""
+        at = self._index.find(mix(keys))
+        return np.where((at == self._index.absent)[:, None], default, self._values.take(at, axis=0))
+
+
+@dataclass(frozen=True)
 class MarkovPair:
-    """The models of allowed and of blocked URLs, as two columns over one set of n-grams."""
-
-    def __init__(self, grams: pa.Table, order: int) -> None:
-        def both(measure: str) -> np.ndarray:
-            return np.column_stack([grams[f"{verdict}_{measure}"] for verdict in _VERDICTS])
-
-        packed = grams["gram"].to_numpy().view(np.uint64)
-        contexts, context_of = np.unique(packed >> 8, return_inverse=True)
-        direct = both("uses") / np.maximum(both("weight"), 1)
-        # What a context does not give to its kept n-grams goes to the next shorter context.
-        self._escape = np.ones((len(contexts) + 1, 2))
-        np.subtract.at(self._escape, context_of, direct)
-        self._direct = np.vstack([direct, np.zeros(2)])
-        self._grams, self._contexts = KeyIndex(mix(packed)), KeyIndex(mix(contexts))
-        self._order = order
+    """The models of allowed and of blocked URLs, as two columns over one set of n-grams.
+
+    ``stored`` has all their entries, unless the ``frequent`` ones are all there are.
+    """
+
+    frequent: Chances
+    stored: DataFrame | None
+    order: int
 
     @classmethod
     def fit(cls, counts: DataFrame, order: int, model_grams: int) -> Self:
-        """Keep the most used n-grams, so that contexts are long only where they are frequent."""
-        uses = [F.col(f"{verdict}_uses") for verdict in _VERDICTS]
-        # A context has at most 256 followers, and each distinct one adds a use for the unseen ones.
-        followers = Window.partitionBy(F.shiftright("gram", 8))
-        weights = {
-            f"{verdict}_weight": F.sum(used + F.least(used, F.lit(1))).over(followers)
-            for verdict, used in zip(_VERDICTS, uses)
-        }
-        weighed = counts.withColumns({**weights, "uses": sum(uses), "model": F.lit(0)})
-        kept = most_used(weighed, model_grams, "model").select(*counts.columns, *weights)
-        return cls(kept.toArrow().sort_by("gram"), order)
-
-    def log_likelihoods(self, urls: pa.Array) -> np.ndarray:
-        """For each URL, its mean log-likelihood per byte as an allowed and as a blocked one."""
-        by_order, lengths = _grams(urls, self._order)
-        chance = np.full(2, 1 / 256)
-        for grams in by_order:
-            escape = self._escape.take(self._contexts.find(mix(grams >> 8)), axis=0)
-            chance = self._direct.take(self._grams.find(mix(grams)), axis=0) + escape * chance
-        return np.add.reduceat(np.log(chance), bounds_of(lengths)[:-1]) / lengths[:, None]
+        """Turn all counts into chances, and collect about ``model_grams`` of the most used."""
+        uses = {verdict: F.col(f"{verdict}_uses") for verdict in _VERDICTS}
+        context = F.shiftright("gram", 8) + _CONTEXT_MARK
+        direct, escape = [], []
+        for verdict, used in uses.items():
+            # A context has at most 256 followers, and each distinct one adds a use for the unseen.
+            weight = F.sum(used + F.least(used, F.lit(1)))
+            own = F.try_divide(used, weight.over(Window.partitionBy("context")))
+            direct.append(F.coalesce(own, F.lit(0.0)).alias(verdict))
+            unseen = F.try_divide(F.count_if(used > 0), weight)
+            escape.append(F.coalesce(unseen, F.lit(1.0)).alias(verdict))
+        counts = counts.withColumns({"uses": sum(uses.values()), "context": context})
+        contexts = counts.groupBy("context").agg(F.sum("uses"), *escape)
+        entries = store(counts.select("gram", "uses", *direct).union(contexts), "url-chances")
+        if entries.count() <= model_grams:
+            return cls(Chances(entries.drop("uses").toArrow()), None, order)
+        frequent = most_used(entries.withColumn("model", F.lit(0)), model_grams, "model")
+        collected = Chances(frequent.select("gram", *_VERDICTS).toArrow())
+        return cls(collected, entries.drop("uses"), order)
 
     def with_ratio(self, pages: DataFrame, url_col: str) -> DataFrame:
         """Add or replace ``log_ratio``, which is positive for URLs more like the blocked ones."""
-        models = share(pages.sparkSession, self)
-
-        def ratio(urls: pa.Array) -> np.ndarray:
-            return np.diff(models.value.log_likelihoods(urls)).T
-
-        return annotate(pages, ratio, "log_ratio double", _spelling(url_col))
+        frequent = share(pages.sparkSession, self.frequent)
+        kernel = partial(_log_ratios, frequent=frequent, order=self.order)
+        if self.stored is None:
+            return annotate(pages, kernel, "log_ratio double", _spelling(url_col))
+        spelling, ratio = (spare_name(name, pages) for name in ("spelling", "ratio"))
+        urls = pages.select(_spelling(url_col).alias("url")).distinct()
+        supplied = self._with_rare_entries(urls, frequent)
+        scored = annotate(supplied, kernel, f"{ratio} double", F.col("url"), F.col("rare"))
+        ratios = store(scored.select(F.col("url").alias(spelling), ratio), "url-ratios")
+        joined = Lookup(ratios, [spelling]).join(pages.withColumn(spelling, _spelling(url_col)))
+        return joined.withColumn("log_ratio", F.col(ratio)).drop(spelling, ratio)
+
+    def _with_rare_entries(self, urls: DataFrame, frequent: Broadcast) -> DataFrame:
+        """Add ``rare``: the stored entries that a ``url`` needs besides the frequent ones."""
+        dealt = urls.repartition(shuffle_width(urls.sparkSession), "url")
+        urls = store(dealt.withColumn("number", F.monotonically_increasing_id()), "url-spellings")
+        kernel = partial(_rare_keys, frequent=frequent, order=self.order)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            listed = annotate(rows, kernel, "keys array<long>", F.col("url"))
+            return listed.select("number", F.explode(F.array_distinct("keys")).alias("gram"))
+
+        probe = wanted(probe_of(urls))
+        found = salted_join(wanted(urls), self.stored, ["gram"], "inner", probe=probe)
+        entries = F.collect_list(F.struct("gram", *_VERDICTS)).alias("rare")
+        return urls.join(found.groupBy("number").agg(entries), "number", "left")
 
 
 @dataclass(frozen=True)
@@ -159,7 +198,7 @@ class UrlClassifier:
     ) -> Self:
         """Learn from all distinct rows of ``url`` and ``verdict``, which is allow or block.
 
-        Contexts have up to ``order`` bytes, and the models hold about ``model_grams`` n-grams.
+        Contexts have up to ``order`` bytes, and about ``model_grams`` n-grams are broadcast.
         The curve comes from a fifth of the URLs, scored by models of the rest.
         """
         if not 0 <= order <= 6:
@@ -212,6 +251,37 @@ def _grams(urls: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return by_order, lengths
 
 
+def _contexts(grams: np.ndarray) -> np.ndarray:
+    return grams >> 8 | _CONTEXT_MARK
+
+
+def _rare_keys(urls: pa.Array, *, frequent: Broadcast, order: int) -> tuple[pa.Array]:
+    """For each URL, those of its n-grams and contexts that were not broadcast."""
+    by_order, lengths = _grams(urls, order)
+    keys = [*by_order, *map(_contexts, by_order)]
+    is_rare = np.column_stack([frequent.value.lacks(part) for part in keys])
+    counts = np.add.reduceat(is_rare.sum(axis=1), bounds_of(lengths)[:-1])
+    return (nest(pa.array(np.column_stack(keys)[is_rare].view(np.int64)), counts),)
+
+
+def _log_ratios(
+    urls: pa.Array, rare: pa.Array | None = None, *, frequent: Broadcast, order: int
+) -> np.ndarray:
+    """For each URL, its mean log-likelihood per byte as a blocked one less that as allowed."""
+    tables = [frequent.value]
+    if rare is not None:
+        tables.append(Chances(pa.Table.from_struct_array(rare.flatten())))
+    by_order, lengths = _grams(urls, order)
+    chance = np.full(2, 1 / 256)
+    for grams in by_order:
+        # What a context does not give to its own n-grams goes to the next shorter context.
+        direct, escape = 0.0, 1.0
+        for table in tables:
+            direct, escape = table.get(grams, direct), table.get(_contexts(grams), escape)
+        chance = direct + escape * chance
+    return np.diff(np.add.reduceat(np.log(chance), bounds_of(lengths)[:-1]) / lengths[:, None]).T
+
+
 def _count(examples: DataFrame, order: int) -> DataFrame:
     fields = "held_out boolean, verdict string, gram long, uses long"
     partial_counts = examples.mapInArrow(partial(_count_grams, order=order), fields)

@@ -91,3 +91,20 @@ def test_a_pruned_model_judges_unseen_hosts_by_their_spelling(spark):
     judged = judge_urls(pages, rules, model_grams=2000).where("rule IS NULL")
     assert rows(judged.selectExpr("count(*)", "count_if(verdict = truth) >= 97")) == [(100, True)]
     assert judge_urls(pages, rules[:1]).where("verdict = 'block'").isEmpty()
+
+
+def test_grams_beyond_the_broadcast_count_like_all_others(spark, without_broadcasts):
+    # Made-up addresses.
+    allowed = [f"{prose(no, 1)}.org/{prose(no + 50, 1)}" for no in range(20)]
+    blocked = [f"{prose(no, 1, 'bb')}.bet/{no}" for no in range(20)]
+    given = [*((url, "allow") for url in allowed), *((url, "block") for url in blocked)]
+    examples = small_table(spark, given, "url string, verdict string")
+    urls = [*allowed[:3] * 2, *blocked[:3], "kalo.bet/7", "la" * 300, "漢", "", None]
+    pages = with_clashes(small_table(spark, [(url,) for url in urls], "url string"))
+
+    def ratio(url):
+        return mean_log_likelihood(url, blocked, 5) - mean_log_likelihood(url, allowed, 5)
+
+    scored = UrlClassifier.fit(examples, model_grams=50).score(pages)
+    assert scored.columns == [*pages.columns, "log_ratio", "block_chance"]
+    assert_rows(scored.select("url", "log_ratio"), [(url, ratio(url or "")) for url in urls])
