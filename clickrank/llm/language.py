@@ -69,14 +69,15 @@ class LanguageFilters:
     ) -> Self:
         """Learn each language's n-grams, however many, and its threshold from labelled rows.
 
-        A hash of the text draws at most about ``documents_per_language`` rows of each language, and
-        copies count once. Rows without a label, and languages without a letter, are ignored.
+        A hash of the text draws about ``documents_per_language`` distinct texts of each language,
+        or all if it has fewer. Rows without a label, and languages without a letter, are ignored.
         """
         labelled = docs.select(
             column(language_col).cast("string").alias("lang"), text_of(text_col).alias("text")
         ).where(F.col("lang").isNotNull())
-        by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        sizes = by_size.limit(MAX_LANGUAGES + 1).collect()
+        measures = F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text"))
+        by_size = labelled.groupBy("lang").agg(*measures).orderBy(F.desc("rows"), "lang")
+        sizes = by_size.limit(MAX_LANGUAGES + 1).drop("rows").collect()
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"{language_col} holds more than {MAX_LANGUAGES} languages")
         shares = small_table(

@@ -111,3 +111,11 @@ def test_each_language_keeps_its_unseen_texts_by_a_threshold_of_its_own(spark):
     thresholds = dict(zip(filters.languages, filters.thresholds))
     assert 0 < thresholds["zz"] < thresholds["aa"] == language.MIN_SCORE
     assert filters.keep_recognized(docs, min_score=0).count() == docs.count()
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    texts = ideographic_texts(50)
+    given = [("zz", text) for text in texts + ["copy"] * 20_000]
+    docs = small_table(spark, given, "lang string, text string")
+    _, scores = LanguageFilters.fit(docs, documents_per_language=51).judge(pa.array(texts))
+    assert np.count_nonzero(scores == 1) == len(texts)
