@@ -9,6 +9,8 @@ Under one hash function an item's least shingle is in the document with a chance
 ``threshold``. A block has at most twice the item's shingles, so it is then also the least of its
 block with a chance of at least a third. That holds for documents of any length, also if the item's
 shingles are scattered, and fixes the number of hash functions. Candidates are verified on words.
+
+An item too short for a shingle is one shingle of its own length, looked up at every word of a text.
 """
 
 import math
@@ -58,11 +60,12 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Add or replace the column ``into``: the ``(item_id, containment)`` of each item in the text.
 
-    ``items`` has ``item_id`` and ``text``. Case and punctuation are ignored. Texts with fewer than
-    ``shingle_words`` words, null ones included, have no shingle and match nothing. Repeated items
-    count once; repeated documents are each judged. An item at the threshold is missed with at most
-    ``miss_chance``, and none is reported wrongly. The items go to the documents, in blocks of about
-    ``pass_bytes`` with a scan for each; one block needs no shuffle at all.
+    ``items`` has ``item_id`` and ``text``. Case and punctuation are ignored. An item with fewer
+    than ``shingle_words`` words is in the texts that have all its words in a row. Texts and items
+    without a word, null ones included, match nothing. Repeated items count once; repeated documents
+    are each judged. An item at the threshold is missed with at most ``miss_chance``, and none is
+    reported wrongly. The items go to the documents, in blocks of about ``pass_bytes`` with a scan
+    for each; one block needs no shuffle at all.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -97,7 +100,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
 
 
 class ItemIndex:
-    """The MinHash values of a block of test items, in a table for each size class."""
+    """The MinHash values of a block of test items, in a table for each size class.
+
+    Items shorter than a shingle have a table for each length, with one hash of all their words.
+    """
 
     def __init__(
         self, items: pa.Table, threshold: float, shingle_words: int, miss_chance: float
@@ -108,45 +114,59 @@ class ItemIndex:
         functions = math.ceil(math.log(miss_chance) / math.log(1 - threshold / 3))
         self._factors = mix(np.arange(1, functions + 1, dtype=np.uint64)) | 1
 
-        hashes, counts = self._shingle_hashes(self._words)
+        word_hashes = self._words.hashes()
+        hashes, counts = _shingle_hashes(self._words, word_hashes, shingle_words)
         present = np.flatnonzero(counts)
         signatures = self._signatures(hashes, bounds_of(counts)[present])
-        sizes = np.array([len(self._shingles(self._words, item)) for item in present])
+        sizes = np.array([len(_shingles(self._words, item, shingle_words)) for item in present])
         block_sizes = 2 ** np.frexp(sizes)[1]
         self._classes = {
             int(size): _Postings(signatures[:, block_sizes == size], present[block_sizes == size])
             for size in np.unique(block_sizes)
         }
 
+        self._lengths = np.minimum(self._words.counts, shingle_words)
+        self._short = {}
+        for length in np.setdiff1d(self._lengths, [0, shingle_words]).tolist():
+            own = np.flatnonzero(self._lengths == length)
+            hashes = gram_hashes(word_hashes, length)[self._words.bounds[own]]
+            self._short[length] = _Postings(hashes[None], own)
+
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id and exact containment of the items that it holds."""
         words = _normal_words(texts)
         matches: list[list[tuple]] = [[] for _ in range(len(texts))]
         for row, items in self.candidates(words).items():
-            held = self._shingles(words, row)
-            for item in items:
-                wanted = self._shingles(self._words, item)
-                if (containment := len(wanted & held) / len(wanted)) >= self._threshold:
+            lengths = {item: self._lengths[item] for item in items}
+            held = {length: _shingles(words, row, length) for length in set(lengths.values())}
+            for item, length in lengths.items():
+                wanted = _shingles(self._words, item, length)
+                if (containment := len(wanted & held[length]) / len(wanted)) >= self._threshold:
                     matches[row].append((self._ids[item], containment))
         return matches
 
     def candidates(self, words: Words) -> dict[int, set[int]]:
-        """By text, the items that share a MinHash value with one of its blocks."""
+        """By text, the items that share a hash value with one of its blocks or runs of words."""
         found = defaultdict(set)
-        for size, signatures, blocks in self._block_signatures(words):
-            block, item = self._classes[size].probe(signatures)
+        for postings, signatures, blocks in self._probes(words):
+            block, item = postings.probe(signatures)
             for pair in np.unique(owners(blocks)[block] << 32 | item).tolist():
                 found[pair >> 32].add(pair & 0xFFFFFFFF)
         return found
 
-    def _block_signatures(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size class: the size, every block's signature, and each text's block count.
+    def _probes(self, words: Words) -> Iterator[tuple["_Postings", np.ndarray, np.ndarray]]:
+        """For each table of items: the table, every block's signature, and each text's block count.
 
-        A larger block's signature is the minimum over those of the smaller blocks in it.
+        For short items every run of their length is a block. A larger block's signature is the
+        minimum over those of the smaller blocks in it.
         """
-        values, counts = self._shingle_hashes(words)
+        word_hashes = words.hashes()
+        for length, postings in self._short.items():
+            values, counts = _shingle_hashes(words, word_hashes, length)
+            yield postings, values[None], counts
+        values, counts = _shingle_hashes(words, word_hashes, self._shingle_words)
         unit = 1
-        for size in self._classes:
+        for size, postings in self._classes.items():
             step = size // unit
             blocks = -(-counts // step)
             firsts = np.repeat(bounds_of(counts)[:-1], blocks) + step * places(blocks)
@@ -155,7 +175,7 @@ class ItemIndex:
             else:
                 values = _side_by_side(values, firsts).min(axis=-2)
             counts, unit = blocks, size
-            yield size, values, blocks
+            yield postings, values, blocks
 
     def _signatures(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """A row per hash function and a column per part of ``hashes``."""
@@ -164,15 +184,6 @@ class ItemIndex:
         grid = _side_by_side(hashes, firsts)
         return np.stack([(grid * factor).min(axis=0) for factor in self._factors])
 
-    def _shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.maximum(words.counts - self._shingle_words + 1, 0)
-        return gram_hashes(words.hashes(), self._shingle_words)[words.first_words(counts)], counts
-
-    def _shingles(self, words: Words, row: int) -> set[tuple[bytes, ...]]:
-        first, last = words.bounds[row], words.bounds[row + 1] - 1
-        own = words.data[words.starts[first] : words.ends[last]].split(b" ")
-        return set(zip(*(own[offset:] for offset in range(self._shingle_words))))
-
 
 class _Postings:
     """The items of one size class by MinHash value."""
@@ -193,6 +204,19 @@ class _Postings:
         return np.repeat(hits % signatures.shape[1], counts), self._items[ranges(first, counts)]
 
 
+def _shingle_hashes(
+    words: Words, word_hashes: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.maximum(words.counts - length + 1, 0)
+    return gram_hashes(word_hashes, length)[words.first_words(counts)], counts
+
+
+def _shingles(words: Words, row: int, length: int) -> set[tuple[bytes, ...]]:
+    first, last = words.bounds[row], words.bounds[row + 1] - 1
+    own = words.data[words.starts[first] : words.ends[last]].split(b" ")
+    return set(zip(*(own[offset:] for offset in range(length))))
+
+
 def _side_by_side(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The parts of the last axis as equal columns; short ones repeat their last value."""
     lengths = np.diff(firsts, append=values.shape[-1])

@@ -15,14 +15,18 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 ITEMS = "item_id long, text string"
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(*(words[offset:] for offset in range(5))))
+def plain_words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(text, lengths):
+    words = plain_words(text)
+    return {run for size in lengths for run in zip(*(words[offset:] for offset in range(size)))}
 
 
 def contained(texts, items, threshold=0.8):
-    wanted = {item_id: shingles(text) for item_id, text in items}
-    for held in map(shingles, texts):
+    wanted = {item_id: shingles(text, [min(len(plain_words(text)), 5)]) for item_id, text in items}
+    for held in (shingles(text, range(1, 6)) for text in texts):
         shares = ((item_id, len(own & held) / len(own)) for item_id, own in wanted.items() if own)
         yield sorted(match for match in shares if match[1] >= threshold)
 
@@ -70,3 +74,24 @@ def test_dropping_keeps_other_rows_and_columns_and_needs_no_shuffle(spark):
     assert "Exchange" not in plan_of(kept)
     assert_rows(kept.select("doc_id", "matches"), [(2, "matches"), (3, "matches"), (3, "matches")])
     assert drop_contaminated(docs, small_table(spark, [], ITEMS)).count() == len(given)
+
+
+def test_items_shorter_than_a_shingle_are_found_as_whole_runs_of_words(spark):
+    # Made-up items and documents.
+    short = ["Zebra", "red fox", "one two three", "who wrote this book"]
+    short += ["天是蓝的，草是绿的。", "?!", None]
+    cases = [
+        ("zebra", [0]),
+        (f"{prose(1, 900)} RED, fox! Who wrote this book? {prose(2, 900)}", [1, 3]),
+        ("one two three", [2]),
+        ("他说：天是蓝的，草是绿的。对吗", [4]),
+        ("zebras, fox red, who wrote that book, one two", []),
+        ("three", []),
+        ("?!", []),
+        (None, []),
+    ]
+    docs = documents(spark, [*(text for text, _ in cases), f"zebra {prose(3, 20)}"])
+    for items, last in ((short, [0]), ([*short, prose(3, 20)], [0, 7])):
+        searched = with_benchmark_matches(docs, small_table(spark, enumerate(items), ITEMS))
+        found = [list(map(tuple, row.matches)) for row in searched.orderBy("doc_id").collect()]
+        assert found == [[(no, 1.0) for no in ids] for ids in (*dict(cases).values(), last)]
