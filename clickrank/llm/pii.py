@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
+from itertools import count
 from typing import Self
 
 import numpy as np
@@ -23,12 +24,11 @@ from pyspark.sql.types import StructType
 
 from clickrank.llm.identifiers import TELLTALE, Span, contexts, in_order, masked, recognized
 from clickrank.llm.kernels import Kernel, annotate, chunks, text_digest, text_of
-from clickrank.plans.frames import column, small_table, spare_name
+from clickrank.plans.frames import column, content_digest, small_table, spare_name
 from clickrank.plans.lineage import Scratch
 from clickrank.plans.lookup import Lookup, salted_join
 
 MIN_CONFIDENCE = 0.8
-ITERATIONS = 4
 
 # A value of unknown kind speaks against a pattern less than an ordinary word or another kind does.
 _UNKNOWN_WEIGHT = 0.25
@@ -60,13 +60,17 @@ class PersonalData:
         *,
         seeds: DataFrame | None = None,
         min_confidence: float = MIN_CONFIDENCE,
-        iterations: int = ITERATIONS,
+        iterations: int | None = None,
         text_col: str = "text",
     ) -> Self:
         """Learn from all of ``docs``. Copies of a text or a value add no evidence.
 
         ``seeds`` may name more known identifiers by ``kind`` and ``value``, such as customer
         numbers. Values are hashed before anything is stored or shuffled.
+
+        Learning goes on until the trusted patterns and their kinds stop changing. Rather than leave
+        identifiers unfound, it raises a ``RuntimeError`` if they go round in a cycle, or still
+        change in the last of the ``iterations`` that the caller allows.
         """
         scratch = Scratch(docs.sparkSession)
         texts = docs.select(text_of(text_col).alias("text"))
@@ -78,14 +82,9 @@ class PersonalData:
         values = known = known.withColumn("confidence", F.lit(1.0))
 
         edges = scratch.write("edges", _promising_edges(mentions, scratch, min_confidence))
-        patterns, trusted = small_table(docs.sparkSession, [], _PATTERNS), 0
-        for step in range(0 if edges.isEmpty() else iterations):
-            scored = _score_patterns(edges, values).where(F.col("confidence") >= min_confidence)
-            patterns = scratch.write(f"patterns-{step}", scored)
-            before, trusted = trusted, patterns.count()
-            if trusted == before:
-                break
-            values = scratch.write(f"values-{step}", _score_values(edges, patterns, known))
+        patterns = small_table(docs.sparkSession, [], _PATTERNS)
+        if not edges.isEmpty():
+            patterns, values = _settle(edges, known, scratch, min_confidence, iterations)
 
         open_cases = mentions.where("kind IS NULL").select("text", "start", "end", "value")
         spans = salted_join(open_cases, values, ["value"], "inner").select("text", *Span._fields)
@@ -132,6 +131,28 @@ def _promising_edges(mentions: DataFrame, scratch: Scratch, min_confidence: floa
     return salted_join(pairs.drop("misses"), promising, ["pattern"], "inner")
 
 
+def _settle(
+    edges: DataFrame, seeds: DataFrame, scratch: Scratch, min_confidence: float, limit: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The trusted patterns and their values, once an iteration trusts what the one before did."""
+    values, trusted, states = seeds, content_digest(seeds.limit(0)), set()
+    for step in count() if limit is None else range(limit):
+        scored = _score_patterns(edges, values).where(F.col("confidence") >= min_confidence)
+        patterns = scratch.write(f"patterns-{step}", scored)
+        before, trusted = trusted, content_digest(patterns.select("pattern", "kind"))
+        if trusted == before:
+            return patterns, values
+        # Confidences are rounded, so a run that never settles must return to an earlier state.
+        if (state := content_digest(patterns)) in states:
+            raise RuntimeError(f"the trusted patterns go round in a cycle by iteration {step + 1}")
+        states.add(state)
+        values = scratch.write(f"values-{step}", _score_values(edges, patterns, seeds))
+        if step:
+            scratch.release(f"patterns-{step - 1}")
+            scratch.release(f"values-{step - 1}")
+    raise RuntimeError(f"the trusted patterns still change after {limit} iterations")
+
+
 def _score_patterns(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Each pattern's likeliest kind, and that kind's share of the evidence."""
     filled = salted_join(edges, values, ["value"], "inner")

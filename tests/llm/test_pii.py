@@ -7,6 +7,7 @@ import hashlib
 import re
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -86,6 +87,24 @@ def test_patterns_lead_to_new_values_and_those_to_new_patterns(spark):
     assert all(text.count("[PHONE]") == 1 and "555" not in text for text in results[:-4])
 
 
+def test_patterns_are_followed_through_all_generations_and_a_limit_is_not_silent(spark):
+    # Made-up account numbers. Each cue stands beside one generation of them and the next.
+    sizes = [72, 60, 48, 36, 24, 12, 1]
+    values = [[f"K-{age}{no:04}" for no in range(size)] for age, size in enumerate(sizes)]
+    texts = [
+        f"a{cue} b{cue} {value} c{cue} d{cue}"
+        for cue, older, newer in zip("uvwxyz", values, values[1:])
+        for value in older + newer
+    ]
+    docs = documents(spark, texts)
+    known = [("account", value) for value in values[0]]
+    seeds = small_table(spark, known, "kind string, value string")
+    redacted = PersonalData.bootstrap(docs, seeds=seeds).redact(docs)
+    assert redacted.where("contains(text, '[ACCOUNT]')").count() == len(texts)
+    with pytest.raises(RuntimeError, match="still change"):
+        PersonalData.bootstrap(docs, seeds=seeds, iterations=1)
+
+
 def test_given_seeds_teach_a_new_kind_but_copies_and_common_words_teach_nothing(spark):
     known = [f"K-{number:05}" for number in range(12)]
     texts = [f"{prose(value, 5)} customer {value} {prose(value * 2, 5)}" for value in known]
