@@ -1,16 +1,29 @@
-"""The corpus operators as jobs on a data folder's ``documents``, ``pages`` and ``benchmark``."""
+"""The corpus operators as jobs on the tables of a data folder."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.llm import decontamination, language, pii, quality, simhash, substrings, urls, warc
+from clickrank.llm import (
+    decontamination,
+    filter_audit,
+    fingerprints,
+    language,
+    lexical_search,
+    pii,
+    quality,
+    simhash,
+    substrings,
+    urls,
+    warc,
+)
 from clickrank.llm.identifiers import KINDS
 from clickrank.llm.sharding import assign_shards
 from clickrank.llm.tables import read_table
 from clickrank.llm.tokenizer import PieceTokenizer
-from clickrank.plans.lineage import output_folder
+from clickrank.plans.lineage import output_folder, store
+from clickrank.plans.lookup import Lookup
 
 URL_RULES = (
     "allow com/",
@@ -188,6 +201,36 @@ def balance_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> Da
     )
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a piecewise fingerprint, to compare later versions with it."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprints.with_fingerprints(docs).select("doc_id", "fingerprint")
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per language, what five filters remove in each of their 120 orders.
+
+    A document fails A under 200 words, B if under half of them are distinct, C with over 3% of
+    capitals, D with any of ``#$%&*|``, and E as a copy of an earlier text. ``good_lost`` and
+    ``toxic_lost`` count the removed documents that any row of ``labels`` marks so.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    marks = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    by_document = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = by_document.agg(*(F.some(mark).alias(name) for name, mark in marks.items()))
+    labelled = Lookup(store(labels, "labels"), ["doc_id"]).join(filter_audit.measured(docs))
+    filters, losses = filter_audit.standard_filters(), {name: F.col(name) for name in marks}
+    return filter_audit.audit_orders(labelled, filters, F.col("lang"), losses)
+
+
+def rank_documents(
+    spark: SparkSession, data_dir: str, *, top: int = lexical_search.TOP
+) -> DataFrame:
+    """Find for every benchmark item the documents that match its terms best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.top_documents(docs, items, top)
+
+
 def _count_of(kind: str) -> Column:
     return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long")
 

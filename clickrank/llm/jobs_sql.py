@@ -76,3 +76,57 @@ SELECT page_id, payload_bytes,
        CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
        nullif(original, page_id) AS refers_to
 FROM payloads"""
+
+FILTER_ORDER_COUNTS = f"""
+WITH texts AS ({_WORDS}),
+judged AS (
+    SELECT doc_id, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(text, '[A-Z]')) > 3 * length(text), 'C', ''),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')) AS failed
+    FROM texts),
+kinds AS (
+    SELECT coalesce(lang, '') AS part, failed, quality, toxic, count(*) AS n
+    FROM judged JOIN documents USING (doc_id) LEFT JOIN labels USING (doc_id) GROUP BY ALL),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS l),
+orders AS (
+    SELECT a.l || b.l || c.l || d.l || e.l AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.l, b.l, c.l, d.l, e.l])) = 5),
+fates AS (
+    SELECT *, filter_order[step] AS name,
+           coalesce([s for s in range(1, 6) if contains(failed, filter_order[s])][1], 6) AS goes
+    FROM kinds, orders, range(1, 6) steps(step))
+SELECT part, filter_order, step::INT AS step, sum(if(goes > step, n, 0))::BIGINT AS kept,
+       sum(if(goes = step, n, 0))::BIGINT AS removed,
+       sum(if(goes < step AND contains(failed, name), n, 0))::BIGINT AS redundant,
+       sum(if(failed = name, n, 0))::BIGINT AS unique_fails,
+       sum(if(goes = step AND quality = 1, n, 0))::BIGINT AS good_lost,
+       sum(if(goes = step AND toxic = 1, n, 0))::BIGINT AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, name))::BIGINT AS shapley, name AS "filter"
+FROM fates GROUP BY part, filter_order, fates.step, name"""
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BEST_MATCHING_DOCUMENTS = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL),
+asked AS (SELECT item_id, {_TERMS} FROM (SELECT DISTINCT item_id, text FROM benchmark)),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf)::BIGINT AS terms FROM counts),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, docs),
+factors AS (
+    SELECT doc_id, 25 + 75 * sum(tf)::BIGINT * docs // terms AS m
+    FROM counts, corpus GROUP BY doc_id, docs, terms),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN factors USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""

@@ -36,7 +36,8 @@ ODD_TEXTS = [
 # Names that the operators use for working columns and results.
 CLASHING = """id count size shard slot rank place first fingerprint component_id digest spans value
 kind pattern language share score lang_pred host path verdict start anchor ids words matches payload
-_result _salt _slices _digest _found _listed _row_hash _words _group _size _failed""".split()
+_result _salt _slices _digest _found _listed _row_hash _words _group _size _failed _fingerprint
+_id _first part mask step removed n_words is_copy item terms counts length hash members""".split()
 
 
 def prose(seed, words, language="aa"):
@@ -90,6 +91,11 @@ def write_odd_tables(folder: Path) -> str:
             "n_chars": [None if text is None else len(text) for text in texts],
         },
         "benchmark": {"item_id": [0, 0, 1, 2], "text": [item, item, None, "two words"]},
+        "labels": {
+            "doc_id": [-20, -13, 78, 113, 120, 5],
+            "quality": [1, None, 1, 0, 1, 1],
+            "toxic": [None, 1, 1, 1, 0, 1],
+        },
         "pages": {"page_id": range(-3, len(urls) - 3), "url": urls, "html": texts[: len(urls)]},
     }
     for name, columns in tables.items():
