@@ -16,7 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.models.layers import Encoder, Sequences, Weights
+from clickrank.models.layers import Encoder, Weights
+from clickrank.models.sequences import Sequences
 from clickrank.models.tensors import Layout, collect_tensors, initial_tensors, keyed, numbered
 from clickrank.operators.catalogue import ARTICLE_KEY, article_words, encode_words
 from clickrank.operators.embeddings import word_embeddings, xavier_bound
@@ -27,6 +28,7 @@ from clickrank.plans.batches import ABSENT
 from clickrank.plans.frames import content_digest, spread, together, union
 from clickrank.plans.lineage import pin
 from clickrank.plans.lookup import Lookup
+from clickrank.plans.numbering import number_rows
 from clickrank.plans.vector_table import Step, Vectors, VectorTable, apply_steps, cosines, scoped
 from clickrank.shape import PAD_ID, SampleShape
 
@@ -50,7 +52,10 @@ def check_heads(width: int, heads: int) -> None:
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """``weights`` has a row per ``tensor`` and ``row_no``; ``vocabulary`` names the word rows."""
+    """``weights`` has a row per ``tensor`` and ``row_no``; ``vocabulary`` names the word rows.
+
+    A ``known_width`` spares a look at the weights.
+    """
 
     kind: ClassVar[str] = "attention"
 
@@ -58,6 +63,7 @@ class AttentionModel:
     vocabulary: DataFrame
     heads: int = DEFAULT_HEADS
     shape: SampleShape = SampleShape()
+    known_width: int | None = None
 
     @classmethod
     def untrained(
@@ -77,7 +83,29 @@ class AttentionModel:
         words = word_embeddings(spark, vocabulary.count() + 1, width, seed).select(
             F.lit(WORD).alias("tensor"), F.col("token_id").alias("row_no"), "vec"
         )
-        return cls(words.union(initial_tensors(spark, layouts, seed)), vocabulary, heads, shape)
+        weights = words.union(initial_tensors(spark, layouts, seed))
+        return cls(weights, vocabulary, heads, shape, width)
+
+    def grown(self, vocabulary: DataFrame, seed: int) -> "AttentionModel":
+        """The model with a row for each ``token`` that it lacks, added in ``token_id`` order.
+
+        The old words keep their rows. The new rows start as in an untrained table of the new size.
+        """
+        spark = vocabulary.sparkSession
+        lacking = vocabulary.join(self.vocabulary.select("token"), "token", "left_anti")
+        ranked, old_size = together(
+            spark,
+            lambda: number_rows(lacking, ["token_id"], "rank"),
+            self.weights.where(F.col("tensor") == WORD).count,
+        )
+        added = ranked.select("token", (F.col("rank") + old_size).cast("int").alias("token_id"))
+        table = word_embeddings(spark, old_size + added.count(), self.width, seed)
+        rows = table.where(F.col("token_id") >= old_size).select(
+            F.lit(WORD).alias("tensor"), F.col("token_id").alias("row_no"), "vec"
+        )
+        return replace(
+            self, weights=union([self.weights, rows]), vocabulary=union([self.vocabulary, added])
+        )
 
     @cached_property
     def dense(self) -> Broadcast:
@@ -88,7 +116,7 @@ class AttentionModel:
     @cached_property
     def width(self) -> int:
         """The number of values in a word, article or user vector."""
-        width = self.dense.value["title_bo"].shape[1]
+        width = self.known_width or self.dense.value["title_bo"].shape[1]
         check_heads(width, self.heads)
         return width
 

@@ -1,60 +1,25 @@
 """The arithmetic that a task applies to one batch of rows, with its derivatives."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 
 from clickrank.functions.arrays import NORM_FLOOR
-from clickrank.plans.batches import ABSENT, add_rows
+from clickrank.models.sequences import Chunk, Sequences
 
 Weights = Mapping[str, np.ndarray]
 
-# Sequences are attended in chunks of about this many values, which keeps them in the CPU cache.
-_CHUNK_VALUES = 2**18
-
-
-class Sequences:
-    """Sequences of rows of an input matrix, each position either visible to attention or not.
-
-    The encoder knows no positions, so equal positions of a sequence (repeated clicks, all of its
-    padding) are kept once with a count. That changes no result and saves most of the work.
-    """
-
-    def __init__(self, count: int, owners: np.ndarray, rows: np.ndarray, visible: np.ndarray):
-        span = 2 * (int(rows.max(initial=0)) + 1)
-        codes, self.counts = np.unique(owners * span + 2 * rows + visible, return_counts=True)
-        self.rows, self.visible = np.divmod(codes % span, 2)
-        self.lengths = np.bincount(codes // span, minlength=count)
-        self.attended = np.unique(codes[self.visible == 1] // span)
-
-    @classmethod
-    def from_grid(cls, grid: np.ndarray, seen: np.ndarray | None = None) -> "Sequences":
-        """A sequence per grid row, skipping ``ABSENT``; its first ``seen`` places are visible."""
-        owners, places = np.nonzero(grid != ABSENT)
-        visible = np.ones(len(owners), bool) if seen is None else places < seen[owners]
-        return cls(len(grid), owners, grid[owners, places], visible)
-
-    def chunks(self, heads: int, width: int, dtype: np.dtype) -> Iterator[tuple[np.ndarray, ...]]:
-        """Sequences of similar length: their numbers, rows, and log counts as queries and keys."""
-        starts = np.cumsum(self.lengths) - self.lengths
-        waiting = self.attended[np.argsort(-self.lengths[self.attended], kind="stable")]
-        while len(waiting):
-            longest = self.lengths[waiting[0]]
-            size = max(1, _CHUNK_VALUES // (longest * max(longest * heads, 3 * width)))
-            members, waiting = waiting[:size], waiting[size:]
-            filled = np.arange(longest) < self.lengths[members, None]
-            entries = starts[members, None] + np.arange(longest) * filled
-            queries = np.where(filled, np.log(self.counts[entries]), -np.inf).astype(dtype)
-            keys = np.where(self.visible[entries], queries, -np.inf)
-            yield members, self.rows[entries], queries, keys
+# Sequences are attended in chunks of about this size, which keeps them in the CPU cache.
+_CHUNK_BYTES = 2**21
 
 
 class Encoder:
     """Multi-head self-attention, then attention pooling: one ``output`` row per sequence.
 
-    Everything after the attention weights is linear. So each input row is projected once however
-    often it occurs, and the output layer is applied after pooling instead of at every position. A
-    sequence with nothing visible gives the output bias.
+    Everything after the attention weights is linear. So an input row gets its query and key once
+    however often it occurs, and the value and output layers are applied after pooling instead of at
+    every position. The key bias cancels in the softmax. A sequence with nothing visible gives the
+    output bias.
     """
 
     def __init__(
@@ -67,84 +32,111 @@ class Encoder:
         for_training: bool = False,
     ) -> None:
         width = inputs.shape[1]
-        self._name, self._inputs, self._scale = name, inputs, (heads / width) ** 0.5
+        self._name, self._inputs, self._sequences = name, inputs, sequences
+        self._heads, self._width, self._scale = heads, width, (heads / width) ** 0.5
         self._wo, self._pool = weights[f"{name}_wo"], weights[f"{name}_pool"]
-        self._wqkv = np.vstack([weights[f"{name}_w{part}"] for part in "qkv"])
-        projected = inputs @ self._wqkv.T
-        projected += np.hstack([weights[f"{name}_b{part}"] for part in "qkv"])
-        projected[:, :width] *= self._scale
-        self._projected = projected.reshape(len(inputs), 3, heads, width // heads)
-        # What a row adds, per head, to the pooling logit of a position that attends to it.
-        self._direction = (self._pool @ self._wo).reshape(heads, width // heads)
-        self._salience = np.einsum("rhd,hd->rh", self._projected[:, 2], self._direction)
-        self._pooled = np.zeros((len(sequences.lengths), width), projected.dtype)
+        self._wv = weights[f"{name}_wv"].reshape(heads, width // heads, width)
+        self._direction = (self._pool @ self._wo).reshape(heads, 1, width // heads)
+        # A row's salience is what it adds, per head, to the pooling logit of a position attending.
+        salience = (self._direction @ self._wv)[:, 0]
+        self._projection = np.vstack([weights[f"{name}_wq"], weights[f"{name}_wk"], salience])
+        # Per input row: itself, its query, its key and its saliences.
+        self._features = np.empty((len(inputs), 3 * width + heads), inputs.dtype)
+        self._features[:, :width] = inputs
+        np.matmul(inputs, self._projection.T, out=self._features[:, width:])
+        self._features[:, width : 2 * width] += weights[f"{name}_bq"]
+        self._pooled = np.zeros((len(sequences.lengths), width), inputs.dtype)
         self._tape = []
-        for chunk in sequences.chunks(heads, width, projected.dtype):
-            record = self._attend(*chunk)
+        for chunk in sequences.chunks(_CHUNK_BYTES // (3 * width * inputs.itemsize)):
+            record = self._attend(chunk)
             if for_training:
                 self._tape.append(record)
+        self._pooled[sequences.attended] += weights[f"{name}_bv"]
         self.output = self._pooled @ self._wo.T + weights[f"{name}_bo"]
 
     def backward(self, d_output: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The gradients of the inputs and of this encoder's tensors, given that of ``output``."""
-        d_pooled = (d_output @ self._wo).reshape(len(d_output), *self._direction.shape)
-        d_projected = np.zeros((len(self._inputs), len(self._wqkv)), d_output.dtype)
-        d_direction = np.zeros_like(self._pool)
-        for members, *record in self._tape:
-            d_direction += self._attend_backward(d_pooled[members], d_projected, *record)
-        d_projected[:, : self._inputs.shape[1]] *= self._scale
+        width, d_pooled = self._width, d_output @ self._wo
+        d_features, d_wv = np.empty_like(self._features), np.zeros_like(self._wv)
+        unused = np.ones(len(d_features), bool)
+        for chunk, *record in self._tape:
+            chunk.hand_back(self._attend_backward(d_pooled, d_wv, chunk, *record), d_features)
+            unused[chunk.rows] = False
+        d_features[unused] = 0
+        d_direct, d_projected = np.hsplit(d_features, [width])
+        d_wq, d_wk, d_salience = np.vsplit(d_projected.T @ self._inputs, [width, 2 * width])
+        d_wv += self._direction.mT * d_salience[:, None]
+        d_direction = (self._wv @ d_salience[..., None]).reshape(1, width)
         gradients = {
-            **dict(zip(("wq", "wk", "wv"), np.vsplit(d_projected.T @ self._inputs, 3))),
-            **dict(zip(("bq", "bk", "bv"), np.hsplit(d_projected.sum(0, keepdims=True), 3))),
-            "wo": d_output.T @ self._pooled + self._pool.T * d_direction,
+            "wq": d_wq,
+            "wk": d_wk,
+            "wv": d_wv.reshape(width, width),
+            "wo": np.vstack([d_output, self._pool]).T @ np.vstack([self._pooled, d_direction]),
+            "bq": d_projected[:, :width].sum(0, keepdims=True),
+            "bk": np.zeros_like(self._pool),
+            "bv": d_pooled[self._sequences.attended].sum(0, keepdims=True),
             "bo": d_output.sum(0, keepdims=True),
             "pool": d_direction @ self._wo.T,
         }
-        named = {f"{self._name}_{part}": gradient for part, gradient in gradients.items()}
-        return d_projected @ self._wqkv, named
-
-    def _attend(self, members, rows, log_queries, log_keys) -> tuple[np.ndarray, ...]:
+        d_inputs = d_projected @ self._projection
+        d_inputs += d_direct
+        return d_inputs, {f"{self._name}_{part}": value for part, value in gradients.items()}
+
+    def _parts(self, features: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Views of a chunk's inputs and, by head, of its queries, keys and saliences."""
+        width = self._width
+        both = features[..., width : 3 * width].reshape(*features.shape[:2], 2, self._heads, -1)
+        queries, keys = both.transpose(2, 0, 3, 1, 4)
+        return features[..., :width], queries, keys, features[..., 3 * width :].mT[..., None]
+
+    def _attend(self, chunk: Chunk) -> tuple:
         """Pool one chunk. Axes are sequence, head, key position and query position."""
-        queries, keys, values = _by_head(self._projected[rows])
+        inputs, queries, keys, salience = self._parts(self._features[chunk.rows])
         count, heads, length, _ = keys.shape
         # With keys outermost in memory, the softmax over them runs on long contiguous stretches.
         attention = np.empty((length, count, heads, length), keys.dtype).transpose(1, 2, 0, 3)
         np.matmul(keys, queries.mT, out=attention)
-        attention += log_keys[:, None, :, None]
+        attention *= self._scale
+        attention += chunk.log_keys[:, None, :, None].astype(keys.dtype)
         _softmax_in_place(attention, axis=2)
-        salience = self._salience[rows].mT[..., None].copy()
+        salience = salience.copy()
         logits = salience.mT @ attention
-        pooling = logits.sum(1, keepdims=True) + log_queries[:, None, None]
+        pooling = logits.sum(1, keepdims=True)
+        pooling += chunk.log_queries[:, None, None]
         _softmax_in_place(pooling, axis=3)
-        shares = attention @ pooling.mT
-        self._pooled[members] = (shares.mT @ values).reshape(count, -1)
-        return members, rows, attention, salience, logits, pooling, shares
+        shares = (attention @ pooling.mT)[..., 0]
+        mixed = (shares @ inputs).swapaxes(0, 1)
+        self._pooled[chunk.members] = (mixed @ self._wv.mT).swapaxes(0, 1).reshape(count, -1)
+        return chunk, attention, salience, logits, pooling, shares
 
     def _attend_backward(
-        self, d_pooled, d_projected, rows, attention, salience, logits, pooling, shares
+        self, d_pooled, d_wv, chunk, attention, salience, logits, pooling, shares
     ) -> np.ndarray:
-        """Add one chunk's part to ``d_projected`` and return its gradient of the direction."""
-        gathered = self._projected[rows]
-        queries, keys, values = _by_head(gathered)
-        d_shares = values @ d_pooled[..., None]
-        d_mixed = d_shares.mT @ attention
-        d_pooling = d_mixed.sum(1, keepdims=True)
+        """Add one chunk's part to ``d_wv``, and return the gradient of its positions' features."""
+        features = self._features[chunk.rows]
+        inputs, queries, keys, _ = self._parts(features)
+        d_values = d_pooled[chunk.members].reshape(len(features), self._heads, -1).swapaxes(0, 1)
+        d_wv += d_values.mT @ (shares @ inputs).swapaxes(0, 1)
+        d_mixed = (d_values @ self._wv).swapaxes(0, 1)
+        d_shares = (d_mixed @ inputs.mT)[..., None]
+        d_weighted = d_shares.mT @ attention
+        d_pooling = d_weighted.sum(1, keepdims=True)
         d_logits = pooling * (d_pooling - (pooling * d_pooling).sum(3, keepdims=True))
-        d_salience = attention @ d_logits.mT
         per_key = np.concatenate([d_shares, salience], axis=3)
-        per_query = np.concatenate([pooling, d_logits], axis=2)
+        per_query = np.concatenate([pooling, d_logits], axis=2) * self._scale
         d_affinity = np.matmul(per_key, per_query, out=np.empty_like(attention))
-        d_affinity -= d_mixed * pooling + logits * d_logits
+        d_affinity -= (d_weighted * pooling + logits * d_logits) * self._scale
         d_affinity *= attention
 
-        d_gathered = np.empty_like(gathered)
-        d_queries, d_keys, d_values = _by_head(d_gathered)
+        d_features = np.empty((chunk.rows.size + 1, features.shape[2]), features.dtype)
+        d_inputs, d_queries, d_keys, d_salience = self._parts(
+            d_features[:-1].reshape(features.shape)
+        )
+        np.matmul(shares.mT, d_mixed, out=d_inputs)
         np.matmul(d_affinity.mT, keys, out=d_queries)
         np.matmul(d_affinity, queries, out=d_keys)
-        uses = np.stack(np.broadcast_arrays(d_pooled, self._direction), axis=2)
-        np.matmul(np.concatenate([shares, d_salience], axis=3), uses, out=d_values)
-        add_rows(d_projected, rows.ravel(), d_gathered.reshape(rows.size, -1))
-        return (d_salience.mT @ values).sum(0).ravel()
+        d_salience[:] = attention @ d_logits.mT
+        return d_features
 
 
 def unit_backward(vectors: np.ndarray, d_unit: np.ndarray) -> np.ndarray:
@@ -161,10 +153,6 @@ def hidden_share(weights: Weights, kind: str, vectors: np.ndarray) -> np.ndarray
     return vectors @ for_users.T + weights["b1"] if kind == "user" else vectors @ for_items.T
 
 
-def _by_head(gathered: np.ndarray) -> np.ndarray:
-    return gathered.transpose(2, 0, 3, 1, 4)
-
-
 def _softmax_in_place(values: np.ndarray, axis: int) -> None:
     values -= values.max(axis, keepdims=True)
     np.exp(values, out=values)

@@ -1,11 +1,14 @@
 """Finding stored models by name and version. The case of a name does not matter."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import asdict
 from functools import partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.models.attention import AttentionModel
@@ -91,10 +94,12 @@ class ModelTables(ModelSource):
 
 
 class ModelRegistry(ModelSource):
-    """Models as tables in ``<root>/<name>/<version>/``.
+    """Models as tables below ``<root>/<name>/``, safe for any number of writers.
 
-    A version exists once its card, a record of kind, sizes and tables, has been written after
-    the tables. It never changes afterwards.
+    Every save writes its tables into a folder of its own, and then claims a version by creating
+    ``<version>/card.json``, a record of kind, sizes and tables. Only one save can create a card,
+    and the others move on to the next number. So a version is whole from the moment it exists and
+    never changes, and a save that stops uses up no number.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -109,8 +114,14 @@ class ModelRegistry(ModelSource):
             if version.isdigit() and self._read_card(name, int(version))
         )
 
-    def save(self, model: Model, name: str | None = None, version: int | None = None) -> int:
-        """Store a model, by default under its kind and as the next version, which is returned."""
+    def save(
+        self, model: Model, name: str | None = None, version: int | None = None, *, after: int = 0
+    ) -> int:
+        """Store a model, by default under its kind, and return its version.
+
+        That is the next one, and later than ``after``. If a ``version`` is asked for and another
+        save has it or gets it first, this raises :class:`FileExistsError`.
+        """
         tables = {"weights": model.weights}
         if isinstance(model, AttentionModel):
             tables["vocabulary"] = model.vocabulary
@@ -118,7 +129,13 @@ class ModelRegistry(ModelSource):
             tables["id_vectors"] = model.id_vectors
             if model.dictionaries is not None:
                 tables["dictionaries"] = model.dictionaries
-        return self._store(model, name or model.kind, version, tables)
+        name = name or model.kind
+        return self._store(model, name, self._wanted(name, version, after), tables)
+
+    def adopt(self, model: Model, name: str, version: int) -> None:
+        """Store a model under the version that it has elsewhere, unless that version is here."""
+        with suppress(FileExistsError):
+            self.save(model, name, version)
 
     def save_quantized(
         self, model: AttentionModel, name: str, version: int | None, check: Callable[[Model], None]
@@ -130,7 +147,7 @@ class ModelRegistry(ModelSource):
         scales = Lookup(quantization.fit_scales(model.weights, "tensor"), ["tensor"], pinned=True)
         codes = quantization.quantize(model.weights, scales).select("tensor", "row_no", "codes")
         tables = {"codes": codes, "scales": scales.table, "vocabulary": model.vocabulary}
-        return self._store(model, name, version, tables, check)
+        return self._store(model, name, self._wanted(name, version), tables, check)
 
     def card(self, name: str, version: int) -> dict:
         """The record of a version's kind, sizes and tables."""
@@ -140,7 +157,7 @@ class ModelRegistry(ModelSource):
 
     def codes(self, name: str, version: int) -> DataFrame:
         """The ``codes`` of a quantised version, each row with its ``scale``."""
-        return _scaled_codes(self._tables(name, version, self.card(name, version)))
+        return _scaled_codes(self._tables(name, self.card(name, version)))
 
     def attach(self, name: str, version: int, title: str, record: dict) -> None:
         """Keep a finding about a version, such as its calibration, beside it."""
@@ -156,51 +173,65 @@ class ModelRegistry(ModelSource):
 
     def load(self, name: str, version: int) -> Model:
         card = self.card(name, version)
-        return _assemble(card, self._tables(name, version, card))
+        return _assemble(card, self._tables(name, card))
 
-    def _tables(self, name: str, version: int, card: dict) -> dict[str, DataFrame]:
-        place = self._place(name, version)
+    def _tables(self, name: str, card: dict) -> dict[str, DataFrame]:
+        place = self._place(name, card["folder"])
         return {
             table: folders.read_table(self.spark, schema, place.path(table))
             for table, schema in card["tables"].items()
         }
 
+    def _wanted(self, name: str, version: int | None, after: int = 0) -> Iterable[int]:
+        """The versions that a save may claim, in the order in which it tries them."""
+        if version is None:
+            return count(max([after, *self.versions(name)]) + 1)
+        if self._read_card(name, version):
+            raise _taken(name, version)
+        return [version]
+
     def _store(
         self,
         model: Model,
         name: str,
-        version: int | None,
+        versions: Iterable[int],
         tables: dict[str, DataFrame],
         check: Callable[[Model], None] | None = None,
     ) -> int:
-        version = max(self.versions(name), default=0) + 1 if version is None else version
-        if self._read_card(name, version):
-            raise FileExistsError(f"version {version} of model {name!r} is already registered")
-        place = self._place(name, version)
+        folder = f"tables/{uuid.uuid4().hex}"
 
         def write(table: str) -> int:
-            return place.write(table, tables[table]).count()
+            written = Observation()
+            counted = tables[table].observe(written, F.count("*").alias("rows"))
+            self._place(name, folder).write(table, counted)
+            return written.get["rows"]
 
         writes = (partial(write, table) for table in tables)
         width, *row_counts = together(self.spark, lambda: model.width, *writes)
         card = {
             "kind": model.kind,
             "width": width,
+            "folder": folder,
             "rows": dict(zip(tables, row_counts)),
             "tables": {table: rows.schema.toDDL() for table, rows in tables.items()},
         }
         if isinstance(model, AttentionModel):
             card |= {"heads": model.heads, **asdict(model.shape)}
         if check:
-            check(_assemble(card, self._tables(name, version, card)))
-        place.write_record(_CARD, card)
-        return version
+            check(_assemble(card, self._tables(name, card)))
+        for version in versions:
+            path = folders.join(self._place(name, version).root, _CARD)
+            if folders.create_record(self.spark, path, card):
+                return version
+        raise _taken(name, version)
 
     def _read_card(self, name: str, version: int) -> dict | None:
-        return self._place(name, version).record(_CARD)
+        """A card that names no folder has its tables beside it."""
+        card = self._place(name, version).record(_CARD)
+        return card and {"folder": str(version), **card}
 
-    def _place(self, name: str, version: int) -> Dataset:
-        return Dataset(self.spark, folders.join(self.root, folders.plain(name).lower(), version))
+    def _place(self, name: str, folder: str | int) -> Dataset:
+        return Dataset(self.spark, folders.join(self.root, folders.plain(name).lower(), folder))
 
 
 def open_models(data: Dataset, registry_dir: str | None = None) -> ModelSource:
@@ -232,7 +263,11 @@ def _assemble(card: dict, tables: dict[str, DataFrame]) -> Model:
         vec = quantization.restored().alias("vec")
         weights = _scaled_codes(tables).select("tensor", "row_no", vec)
     shape = SampleShape(card["title_len"], card["hist_slots"])
-    return AttentionModel(weights, tables["vocabulary"], card["heads"], shape)
+    return AttentionModel(weights, tables["vocabulary"], card["heads"], shape, card["width"])
+
+
+def _taken(name: str, version: int) -> FileExistsError:
+    return FileExistsError(f"version {version} of model {name!r} is already registered")
 
 
 def _scaled_codes(tables: dict[str, DataFrame]) -> DataFrame:

@@ -32,7 +32,9 @@ def resized(stream: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 
 def whole(values: Values) -> pa.Array:
     """A column as one contiguous array."""
-    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    if not isinstance(values, pa.ChunkedArray):
+        return values
+    return values.chunk(0) if values.num_chunks == 1 else values.combine_chunks()
 
 
 def unnest(lists: Values) -> tuple[pa.Array, np.ndarray]:
@@ -79,16 +81,17 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 def pack(matrix: np.ndarray) -> pa.Array:
     """Each matrix row as one binary value, which Spark moves much faster than an array."""
-    row = pa.binary(matrix.shape[1] * matrix.itemsize)
+    offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize, pa.int32())
     content = pa.py_buffer(np.ascontiguousarray(matrix).ravel())
-    return pa.FixedSizeBinaryArray.from_buffers(row, len(matrix), [None, content]).cast(pa.binary())
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, offsets.buffers()[1], content])
 
 
 def unpack(rows: Values, dtype: np.dtype) -> np.ndarray:
-    """The inverse of :func:`pack` for at least one row. The result is read-only."""
-    rows = whole(rows)
-    content = pc.binary_join(nest(rows, np.array([len(rows)])), b"")[0]
-    return np.frombuffer(content.as_buffer(), dtype).reshape(len(rows), -1)
+    """The inverse of :func:`pack` for at least one row. The result is a view, not to be changed."""
+    rows = whole(rows).cast(pa.binary())
+    _, offsets, content = rows.buffers()
+    first, end = np.frombuffer(offsets, np.int32, len(rows) + 1, 4 * rows.offset)[[0, -1]]
+    return np.frombuffer(content[first:end], dtype).reshape(len(rows), -1)
 
 
 def positions(keys: Values, among: Values) -> np.ndarray:

@@ -1,9 +1,10 @@
 """Small conveniences for combining DataFrames and actions."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import product
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -45,8 +46,13 @@ def spare_name(purpose: str, *tables: DataFrame) -> str:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a table that is part of the plan and needs no Python worker."""
     fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(arrow_table(rows, fields), fields)
+
+
+def arrow_table(rows: Iterable[Sequence], fields: StructType) -> pa.Table:
+    """A few rows in Arrow's form of the given columns."""
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
 
 
 def combinations(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
@@ -89,3 +95,18 @@ def together(spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -
             return [action.result() for action in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+class Once:
+    """Results that several threads ask for by key. The first computes one while the others wait."""
+
+    def __init__(self) -> None:
+        self._locks: dict[Hashable, Lock] = {}
+        self._results: dict[Hashable, object] = {}
+
+    def get(self, key: Hashable, action: Callable[[], T]) -> T:
+        """The result of ``action``, or of the one that was run for the same key."""
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._results:
+                self._results[key] = action()
+            return self._results[key]

@@ -2,11 +2,15 @@
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 from os import PathLike
 from typing import Any
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -70,6 +74,31 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def create_once(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Make a small file appear whole unless it exists, and tell whether this call made it.
+
+    Of several callers exactly one succeeds, on local disks and on any file system whose rename is
+    atomic and refuses to replace, such as HDFS. A store without that needs one writer at a time.
+    """
+    files, location = locate(spark, path)
+    draft_path = join(location.getParent().toString(), f"_draft-{uuid.uuid4().hex}")
+    write_bytes(spark, draft_path, content)
+    _, draft = locate(spark, draft_path)
+    try:
+        if files.getUri().getScheme() != "file":
+            return files.rename(draft, location)
+        # A local rename would replace the file, whereas a link is refused.
+        link, target = (files.pathToFile(end).toPath() for end in (location, draft))
+        spark._jvm.java.nio.file.Files.createLink(link, target)
+        return True
+    except Py4JJavaError:
+        if files.exists(location):
+            return False
+        raise
+    finally:
+        files.delete(draft, False)
+
+
 def read_record(spark: SparkSession, path: str) -> dict | None:
     """A JSON record, or None if it is missing or was cut off while being written."""
     if not exists(spark, path):
@@ -85,6 +114,23 @@ def write_record(spark: SparkSession, path: str, record: dict) -> None:
     write_bytes(spark, path, json.dumps(record, sort_keys=True).encode())
 
 
+def create_record(spark: SparkSession, path: str, record: dict) -> bool:
+    """:func:`create_once` for a JSON record."""
+    if create_once(spark, path, json.dumps(record, sort_keys=True).encode()):
+        return True
+    if not exists(spark, path):
+        raise OSError(f"could not create {path}")
+    return False
+
+
+def append_rows(spark: SparkSession, path: str, rows: pa.Table, name: str | None = None) -> None:
+    """Add a few rows to a Parquet table without a Spark job; a ``name`` that it has adds none."""
+    content, file = pa.BufferOutputStream(), join(path, f"{name or uuid.uuid4().hex}.parquet")
+    pq.write_table(rows, content)
+    if not create_once(spark, file, content.getvalue().to_pybytes()) and not exists(spark, file):
+        raise OSError(f"could not create {file}")
+
+
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     """Parquet folders of a known schema, which spares Spark a look at the files."""
     if not paths:

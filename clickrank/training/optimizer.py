@@ -2,30 +2,44 @@
 
 import math
 from collections import defaultdict
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.models.registry import Model
 from clickrank.operators.samples import count_samples
+from clickrank.plans.frames import union
 from clickrank.plans.lineage import Scratch
 from clickrank.training import adam
 from clickrank.training.cycles import BEFORE_FIRST, REPORTS, Cycles, PlannedCycles
 from clickrank.training.examples import Shards
 from clickrank.training.exchange import Combine, Totals, merge, run_workers
 from clickrank.training.losses import Loss
-from clickrank.training.networks import Network
+from clickrank.training.networks import network_of
 from clickrank.training.state import STATE_ROWS, TrainingState
 from clickrank.training.tracking import Run
 from clickrank.training.worker import Worker
 
-_REPORTS = "batch_no int, samples bigint, loss double, logits array<float>, labels array<int>"
+_REPORTS = (
+    "member int, batch_no int, samples bigint, loss double, logits array<float>, labels array<int>"
+)
+
+
+@dataclass(frozen=True)
+class Member:
+    """One model of a cohort, with its learning rate and the run that records its training."""
+
+    model: Model
+    lr: float
+    run: Run
 
 
 class Optimizer:
-    """Takes Adam steps through ``cycles``, and logs the ``batch_loss`` before each to the run.
+    """Takes a cohort's Adam steps through ``cycles``, and logs the ``batch_loss`` before each.
 
     Its ``scratch`` folder holds every parameter row's latest value and the reports of all cycles,
     so losing an executor costs at most the current cycle.
@@ -33,98 +47,107 @@ class Optimizer:
 
     def __init__(
         self,
-        network: Network,
+        members: Sequence[Member],
         state: TrainingState,
         cycles: Cycles,
         scratch: Scratch,
-        lr: float,
         loss: Loss,
-        run: Run,
     ) -> None:
-        self.scratch, self._cycles = scratch, cycles
-        self._network, self._lr, self._loss, self._run = network, lr, loss, run
+        self.scratch, self._cycles, self._members, self._loss = scratch, cycles, members, loss
+        self._networks = [network_of(member.model) for member in members]
+        self._rates = [member.lr for member in members]
         self._start, self._step, self._cycle = state, state.step, 0
-        self._tables_due: dict[int, list[str]] = defaultdict(list)
+        self._buckets: dict[int, list[str]] = defaultdict(list)
         if isinstance(cycles, PlannedCycles):
             self._pass_on(state.rows, BEFORE_FIRST)
 
     @property
     def state(self) -> TrainingState:
         """The rows that the next cycle uses; after the last cycle, all rows."""
-        tables = self._tables_due[self._cycle]
-        rows = self.scratch.read(STATE_ROWS, *tables) if tables else self._start.rows
+        rows = self._start.rows
+        if self._buckets[self._cycle]:
+            rows = self._opened().where(F.col("due") == self._cycle).drop("due")
         return replace(self._start, rows=rows, step=self._step)
 
     def synchronous_step(self, samples: int | None = None) -> None:
         """One step on the mean loss of the cycle; pass its ``samples`` to spare counting."""
         shards = self._cycles.shards_of(self._cycle)
-        loss, lr, step = self._loss, self._lr, self._step + 1
+        loss, rates, step = self._loss, self._rates, self._step + 1
         samples = samples or count_samples(shards.rows)
 
         def sum_gradients(worker: Worker) -> pa.Table:
             return worker.sum_gradients(loss)
 
-        def take_step(values: np.ndarray, moments: np.ndarray, totals: Totals) -> None:
+        def take_step(member: int, values: np.ndarray, moments: np.ndarray, totals: Totals) -> None:
             if samples:
-                adam.update(values, adam.stacked(moments), totals.value / samples, step, lr)
+                gradient = np.divide(totals.value, samples, out=np.empty_like(values))
+                adam.update(values, adam.stacked(moments), gradient, step, rates[member])
 
-        self._finish_cycle(run_workers(self._network, shards, self.state, sum_gradients), take_step)
+        results = run_workers(self._networks, shards, self.state, sum_gradients)
+        self._finish_cycle(results, take_step)
 
     def local_steps(self, batch_size: int, summed_steps: float) -> None:
         """Train on each shard of the cycle apart, then :func:`combine_changes` row by row."""
         shards = self._cycles.shards_of(self._cycle)
-        loss, lr, step, workers = self._loss, self._lr, self._step, shards.workers
+        loss, rates, step, workers = self._loss, self._rates, self._step, shards.workers
 
         def take_steps(worker: Worker) -> pa.Table:
-            return worker.take_steps(loss, batch_size, lr, step)
+            return worker.take_steps(loss, batch_size, rates, step)
 
-        def combine(values: np.ndarray, moments: np.ndarray, totals: Totals) -> None:
+        def combine(member: int, values: np.ndarray, moments: np.ndarray, totals: Totals) -> None:
             if totals.samples.any():
-                values += combine_changes(totals.value, totals.square, summed_steps * lr)
+                values += combine_changes(totals.value, totals.square, summed_steps * rates[member])
                 np.divide(totals.moments, totals.samples, out=moments, where=totals.samples > 0)
                 # Every worker goes on with this momentum, which must not count once for each.
                 adam.stacked(moments)[0] /= workers
 
-        results = run_workers(self._network, shards, self.state, take_steps, with_moments=True)
+        results = run_workers(self._networks, shards, self.state, take_steps, with_moments=True)
         self._finish_cycle(results, combine)
 
     def reports(self) -> DataFrame:
         """The mean ``loss``, the ``logits`` and the ``labels`` of every batch trained on."""
-        return self.scratch.read(_REPORTS, *self._tables_due[REPORTS])
+        return self.scratch.read(_REPORTS, *self._buckets[REPORTS])
 
     def evaluate(self, shards: Shards) -> DataFrame:
         """Like :meth:`reports`, for other samples after the last cycle."""
         loss = self._loss
-        return run_workers(self._network, shards, self.state, lambda worker: worker.evaluate(loss))
+        return run_workers(self._networks, shards, self.state, lambda worker: worker.evaluate(loss))
+
+    def _opened(self) -> DataFrame:
+        """The rows of the bucket that opens now, whether they are ``due`` yet or not."""
+        return self.scratch.read(f"{STATE_ROWS}, due int", *self._buckets[self._cycle])
 
     def _finish_cycle(self, results: DataFrame, combine: Combine) -> None:
         merged = merge(self.state, results, combine, self._cycles.shards.workers)
-        tables = self._pass_on(merged, self._cycle)
-        if REPORTS in tables:
-            self._log_losses(self.scratch.read(_REPORTS, tables[REPORTS]))
-        for table in self._tables_due.pop(self._cycle):
-            self.scratch.release(table)
+        parts = self._pass_on(merged, self._cycle)
+        if REPORTS in parts:
+            self._log_losses(self.scratch.read(_REPORTS, parts[REPORTS]))
+        for part in self._buckets.pop(self._cycle):
+            self.scratch.release(part)
         self._cycle += 1
 
     def _pass_on(self, rows: DataFrame, cycle: int) -> dict[int, str]:
-        """Store rows by the cycle in which they are due, and return those parts' names."""
+        """Put a cycle's rows and those that it did not need into buckets, and name the parts."""
         name = f"after-cycle-{cycle}"
-        routed = self._cycles.with_due(rows, cycle, self._network.embeddings)
-        self.scratch.write(name, routed, partition_by=["due"])
+        rows = self._cycles.with_due(rows, cycle, self._networks[0].embeddings)
+        if isinstance(self._cycles, PlannedCycles) and cycle != BEFORE_FIRST:
+            rows = union([rows, self._opened().where(F.col("due") > cycle)])
+        self.scratch.write(name, self._cycles.in_buckets(rows, cycle), partition_by=["opens"])
         parts = {
-            int(part.removeprefix("due=")): f"{name}/{part}" for part in self.scratch.parts(name)
+            int(part.removeprefix("opens=")): f"{name}/{part}" for part in self.scratch.parts(name)
         }
-        for due, part in parts.items():
-            self._tables_due[due].append(part)
+        for opens, part in parts.items():
+            self._buckets[opens].append(part)
         return parts
 
     def _log_losses(self, reports: DataFrame) -> None:
         mean_loss = F.sum(F.col("loss") * F.col("samples")) / F.sum("samples")
-        for _, loss in sorted(reports.groupBy("batch_no").agg(mean_loss).collect()):
-            self._run.log("batch_loss", self._step, loss)
+        losses = sorted(reports.groupBy("batch_no", "member").agg(mean_loss).collect())
+        for batch_no, member, loss in losses:
+            self._members[member].run.log("batch_loss", self._step + batch_no, loss)
             if not math.isfinite(loss):
-                raise FloatingPointError(f"the loss is {loss} at step {self._step}")
-            self._step += 1
+                raise FloatingPointError(f"the loss is {loss} at step {self._step + batch_no}")
+        self._step += len(losses) // len(self._members)
 
 
 def combine_changes(total: np.ndarray, squares: np.ndarray, safe_size: float) -> np.ndarray:
