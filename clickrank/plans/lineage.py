@@ -51,15 +51,19 @@ def store(table: DataFrame, purpose: str) -> DataFrame:
 
 
 class Scratch:
-    """Short-lived tables of an iterative job, in a folder that this object makes for itself."""
+    """Short-lived tables of an iterative job, in a folder that this object makes for itself.
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+    ``options`` go to the Parquet writer.
+    """
+
+    def __init__(self, spark: SparkSession, **options: str) -> None:
+        self._spark, self._options = spark, options
         self._root = fresh_folder(spark, "scratch")
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table under ``name`` and return it without its lineage."""
-        return folders.write_table(table, folders.join(self._root, name), partition_by)
+        path = folders.join(self._root, name)
+        return folders.write_table(table, path, partition_by, **self._options)
 
     def read(self, schema: str, *names: str) -> DataFrame:
         """The rows of several tables, or partitions of tables, written earlier."""

@@ -138,9 +138,11 @@ def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> Da
     return spark.read.schema(schema).parquet(*paths)
 
 
-def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read from there."""
-    table.write.option("partitionOverwriteMode", "static").parquet(
+    table.write.options(partitionOverwriteMode="static", **options).parquet(
         path, mode="overwrite", partitionBy=list(partition_by) or None
     )
     stored = read_table(table.sparkSession, table.schema, path)

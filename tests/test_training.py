@@ -270,7 +270,7 @@ def test_a_search_learns_and_its_winner_is_promoted_without_training(
         assert (run["parent"], best_by_run[run["run_id"]]) == (sweep["run_id"], trial.val_auc)
         assert run["workers"] == 3
 
-    monkeypatch.delattr(trainer, "fit")
+    monkeypatch.delattr(trainer, "fit_cohort")
     with pytest.raises(ValueError, match="was started with"):
         training.tune_attention_ranker(spark, medium_dir, tmp_path, workers=5, **study)
     scored = training.promote_best_trial(spark, medium_dir, tmp_path, tmp_path / "live", **study)
