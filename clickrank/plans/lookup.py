@@ -15,6 +15,7 @@ ROWS_PER_SLICE = 20_000
 # Only the hottest keys are sliced. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 _PROBE_SHARE = 0.01
+_MOST_LISTED_KEYS = 1000
 
 
 class Lookup:
@@ -38,6 +39,19 @@ class Lookup:
         return salted_join(facts, self.table, self.keys, how, probe=probe)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A stored table behind a filter that lets its scan skip the parts without a ``wanted`` key.
+
+    A few keys, which are integers, are listed in the filter. Of many it has only the range, so rows
+    with other keys may remain, and a join must follow.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    listed = [str(value) for (value,) in keys.take(_MOST_LISTED_KEYS + 1)]
+    if len(listed) > _MOST_LISTED_KEYS:
+        return table.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    return table.where(f"{key} IN ({', '.join(listed)})" if listed else "false")
+
+
 def probe_of(rows: DataFrame) -> DataFrame:
     """The sample of rows in which hot keys are looked for."""
     return rows.sample(_PROBE_SHARE, seed=0)

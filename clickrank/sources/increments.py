@@ -3,12 +3,13 @@
 An increment counts only once its marker is written, so a stopped write leaves the table as it
 was, and a repeated number, such as a replayed micro-batch's, is stored once.
 
-When ``compact_after`` increments of one tier have gathered, the next takes them in and forms one
-of the tier above. So a read opens, and a row is rewritten, only logarithmically often. Earlier
-folders stay for readers that are still using them.
+When ``compact_after`` increments of one tier have gathered, the next takes them in and forms one of
+the tier above. So a read opens, and a row is rewritten, only logarithmically often. Earlier folders
+stay, so the table can be read as it was after any increment. A caller that knows the number, as a
+stream does, never makes the folders be listed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,13 @@ COMPACT_AFTER = 16
 _MARKER = "_increment.json"
 
 
-class _Increment(NamedTuple):
-    """A folder that stands for the increments from ``since`` to ``number``."""
+class Increment(NamedTuple):
+    """A folder that stands for the increments from ``since`` to ``number``, and ``facts`` on it."""
 
     number: int
     since: int
     tier: int
+    facts: dict | None = None
 
 
 class AppendTable:
@@ -44,19 +46,19 @@ class AppendTable:
         number = self.next_number() if number is None else number
         if self.holds(number):
             return number
-        live, taken_in, tier = self._live(), [], 0
+        live, taken_in, tier = self._live(number - 1), [], 0
         while len(peers := [part for part in live if part.tier == tier]) >= self.compact_after:
             taken_in, tier = taken_in + peers, tier + 1
         if taken_in:
             rows = self._compacted(self._read(taken_in).unionByName(rows))
-        folders.write_table(rows, self._folder(number))
-        marker = {"since": taken_in[-1].since if taken_in else number, "tier": tier}
+        since = taken_in[-1].since if taken_in else number
+        marker = {"since": since, "tier": tier, "facts": self._write(rows, number)}
         folders.write_record(self.spark, folders.join(self._folder(number), _MARKER), marker)
         return number
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later increments do not affect the returned DataFrame."""
-        live = self._live()
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table now, or ``upto`` an increment. Later ones do not affect the result."""
+        live = self._live(upto)
         return self._compacted(self._read(live)) if len(live) > 1 else self._read(live)
 
     def is_new(self) -> bool:
@@ -69,26 +71,42 @@ class AppendTable:
 
     def next_number(self) -> int:
         """The number after the last complete increment; 0 for a table that has none."""
-        return next((number + 1 for number in self._newest_first() if self.holds(number)), 0)
+        latest = self._latest(None)
+        return latest.number + 1 if latest else 0
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _read(self, parts: list[_Increment]) -> DataFrame:
+    def _write(self, rows: DataFrame, number: int) -> dict:
+        """Fill an increment's folder, and return the facts that its marker is to keep."""
+        folders.write_table(rows, self._folder(number))
+        return {}
+
+    def _read(self, parts: list[Increment]) -> DataFrame:
         paths = (self._folder(part.number) for part in parts)
         return folders.read_table(self.spark, self.schema, *paths)
 
-    def _live(self) -> list[_Increment]:
+    def _live(self, upto: int | None) -> list[Increment]:
         """The complete increments that no later one has taken in, newest first."""
-        live: list[_Increment] = []
-        for number in self._newest_first():
-            if (not live or number < live[-1].since) and (marker := self._marker(number)):
-                live.append(_Increment(number, **marker))
+        live: list[Increment] = []
+        while part := self._latest(live[-1].since - 1 if live else upto):
+            live.append(part)
         return live
 
-    def _newest_first(self) -> list[int]:
-        names = folders.children(self.spark, self.path)
-        return sorted((int(name) for name in names if name.isdigit()), reverse=True)
+    def _latest(self, upto: int | None) -> Increment | None:
+        for number in self._candidates(upto):
+            if marker := self._marker(number):
+                return Increment(number, **marker)
+        return None
+
+    def _candidates(self, upto: int | None) -> Iterator[int]:
+        """The numbers that may be stored, newest first. Only a second one takes a listing."""
+        if upto is not None:
+            if upto < 0:
+                return
+            yield upto
+        numbers = (int(name) for name in folders.children(self.spark, self.path) if name.isdigit())
+        yield from sorted((no for no in numbers if upto is None or no < upto), reverse=True)
 
     def _folder(self, number: int) -> str:
         return folders.join(self.path, f"{number:08d}")

@@ -1,13 +1,17 @@
 """Answering a stream of scoring requests. An invalid request gets its status and no score."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickrank.models.attention import AttentionModel
 from clickrank.models.exported import ExportedModel
 from clickrank.operators.requests import with_status
+from clickrank.plans.frames import together
+from clickrank.plans.lineage import Scratch
 from clickrank.sources import folders
-from clickrank.streaming.job import StreamJob, into
+from clickrank.sources.seen_keys import SeenKeys
+from clickrank.streaming.job import StreamJob
 
 
 class ServeRequests(StreamJob):
@@ -31,7 +35,11 @@ class ServeRequests(StreamJob):
 
 
 class ScoreRequestsOnce(StreamJob):
-    """Answers each ``request_id`` once with stored weights; the ids seen are the stream's state."""
+    """Answers each ``request_id`` once with stored weights, however late it comes again.
+
+    The stream has no state. The ids seen are a table of :class:`SeenKeys` beside the answers, and a
+    micro-batch asks it as it was before that batch, so a replayed one decides as it did at first.
+    """
 
     source_table = "score_requests"
 
@@ -41,13 +49,26 @@ class ScoreRequestsOnce(StreamJob):
         self._answers = self._append_table(
             "answers", "request_id bigint, sent_at timestamp_ntz, status string, score double"
         )
+        self._seen = SeenKeys(spark, self._path("seen_ids"))
 
     def result(self) -> DataFrame:
         return self._answers.read()
 
     def _write(self, stream: DataFrame) -> DataStreamWriter:
-        first_deliveries = stream.dropDuplicates(["request_id"])
-        return first_deliveries.writeStream.foreachBatch(into(self._answers, self._score))
+        return stream.writeStream.foreachBatch(self._answer)
 
-    def _score(self, requests: DataFrame) -> DataFrame:
-        return self.model.score_requests(requests, "request_id", "sent_at")
+    def _answer(self, requests: DataFrame, number: int) -> None:
+        if self._answers.holds(number) and self._seen.holds(number):
+            return
+        scratch = Scratch(self.spark)
+        arrived = scratch.write("ids", requests.select(F.col("request_id").alias("key")).distinct())
+        repeats = self._seen.among(arrived, scratch, upto=number - 1)
+        distinct = requests.dropDuplicates(["request_id"])
+        fresh = distinct.join(repeats.toDF("request_id"), "request_id", "left_anti")
+        answers = self.model.score_requests(fresh, "request_id", "sent_at")
+        together(
+            self.spark,
+            lambda: self._answers.add(answers, number),
+            lambda: self._seen.add(arrived.join(repeats, "key", "left_anti"), number),
+        )
+        scratch.release()
