@@ -1,12 +1,17 @@
-"""Turning the text files of a download into tables."""
+"""Turning the text files of a download into tables, and tables back into such files.
+
+Quotes in the files are ordinary characters unless a job is given a ``quote``.
+"""
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.plans.frames import together, union
+from clickrank.plans.lineage import output_folder
 from clickrank.plans.numbering import number_rows
 from clickrank.sources import text_files
 from clickrank.sources.dataset import Dataset
@@ -14,18 +19,26 @@ from clickrank.sources.schemas import FILE_FIELDS, LIST_FIELDS, NEWS_FIELDS, SPL
 
 
 def scan_news_files(
-    spark: SparkSession, input_dir: str, size: str = "small", splits: Sequence[str] = SPLITS
+    spark: SparkSession,
+    input_dir: str,
+    size: str = "small",
+    splits: Sequence[str] = SPLITS,
+    quote: str | None = None,
 ) -> DataFrame:
     """Read catalogue files, numbering each split's lines in ``ord``, since later lines win."""
-    lines = _scan_splits(spark, input_dir, size, splits, "news")
+    lines = _scan_splits(spark, input_dir, size, splits, "news", quote)
     return number_rows(lines, ["line_no"], "ord", "split").select("split", "ord", *NEWS_FIELDS)
 
 
 def scan_behavior_files(
-    spark: SparkSession, input_dir: str, size: str = "small", splits: Sequence[str] = SPLITS
+    spark: SparkSession,
+    input_dir: str,
+    size: str = "small",
+    splits: Sequence[str] = SPLITS,
+    quote: str | None = None,
 ) -> DataFrame:
     """Read click log files, with the two id lists as arrays."""
-    lines = _scan_splits(spark, input_dir, size, splits, "behaviors")
+    lines = _scan_splits(spark, input_dir, size, splits, "behaviors", quote)
     return lines.select("split", *FILE_FIELDS["behaviors"])
 
 
@@ -44,13 +57,14 @@ def convert_dataset(
     output_dir: str | None = None,
     size: str = "small",
     splits: Sequence[str] = SPLITS,
+    quote: str | None = None,
 ) -> DataFrame:
     """Convert each split's catalogue and log into a data folder, and return the stored lines.
 
     Earlier output of these splits is replaced. The files are read once and nothing is shuffled.
     """
     output = Dataset.for_output(spark, output_dir, "converted")
-    stored = output.replace_splits(splits, partial(_scan, spark, input_dir, size))
+    stored = output.replace_splits(splits, partial(_scan, spark, input_dir, size, quote=quote))
     for split in splits:
         output.mark_own_numbering(split)
     return union(_in_common_form(rows, table) for (_, table), rows in stored.items())
@@ -62,6 +76,7 @@ def ingest_for_exploration(
     output_dir: str | None = None,
     size: str = "small",
     split: str = "train",
+    quote: str | None = None,
 ) -> DataFrame:
     """Load one split and its entity vectors into three flat tables, and count what was stored.
 
@@ -69,7 +84,7 @@ def ingest_for_exploration(
     """
     output = Dataset.for_output(spark, output_dir, "exploration")
     vector_file = text_files.download_file(input_dir, size, split, text_files.ENTITY_FILE)
-    scan = partial(_scan, spark, input_dir, size, split)
+    scan = partial(_scan, spark, input_dir, size, split, quote=quote)
     never_null = F.coalesce("history", F.array(F.lit("")))
     scan_vectors = partial(scan_entity_vectors, spark, vector_file, output.root)
     stored = together(
@@ -93,6 +108,47 @@ def ingest_for_exploration(
     )
 
 
+def export_text_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: str = "small",
+    splits: Sequence[str] = SPLITS,
+    quote: str = '"',
+) -> DataFrame:
+    """Write each split's catalogue and log as quoted text files, and list their lines as read back.
+
+    The output is laid out like a download, each file as a folder of parts in the order of its
+    lines, and replaces earlier output. Line breaks inside values become spaces. The job fails if
+    any value reads back otherwise changed.
+    """
+    data, root = Dataset(spark, data_dir), output_folder(spark, output_dir, "text")
+
+    def export(split: str, table: str) -> tuple[DataFrame, DataFrame]:
+        path = text_files.download_file(root, size, split, text_files.file_name(table))
+        lines = text_files.format_lines(data.lines(table, split), table, quote)
+        text_files.write_lines(lines, path)
+        read = text_files.with_fields(text_files.read_lines(spark, path), table, quote)
+        read = read.select("line_no", "raw_line", F.array(*FILE_FIELDS[table]).alias("fields"))
+        names = {"split": split, "table_name": table, "file": f"{split}/{table}"}
+        labels = {label: F.lit(name) for label, name in names.items()}
+        return lines.withColumns(labels), read.withColumns(labels)
+
+    parts = product(dict.fromkeys(splits), FILE_FIELDS)
+    written, read = map(union, zip(*together(spark, *(partial(export, *part) for part in parts))))
+    read = number_rows(read, ["line_no"], "ord", within="file")
+    expected, found = together(spark, *(partial(_checksums, lines) for lines in (written, read)))
+    if damaged := sorted({file for file, *_ in expected ^ found}):
+        raise ValueError(f"the files of {damaged} in {root} do not read back as they were written")
+    return read.select("split", "table_name", "ord", "raw_line", "fields")
+
+
+def _checksums(lines: DataFrame) -> set[tuple]:
+    """For each ``file``, the number of its lines and the sum of a hash of their ``fields``."""
+    hashed = F.xxhash64(F.array_join("fields", "\n", "")).cast("decimal(20)")
+    return set(map(tuple, lines.groupBy("file").agg(F.count("*"), F.sum(hashed)).collect()))
+
+
 def _in_common_form(rows: DataFrame, table: str) -> DataFrame:
     lists = [name for name in FILE_FIELDS[table] if name in LIST_FIELDS]
     fields = F.array(*(name for name in FILE_FIELDS[table] if name not in lists))
@@ -100,13 +156,20 @@ def _in_common_form(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _scan_splits(
-    spark: SparkSession, input_dir: str, size: str, splits: Sequence[str], table: str
+    spark: SparkSession,
+    input_dir: str,
+    size: str,
+    splits: Sequence[str],
+    table: str,
+    quote: str | None,
 ) -> DataFrame:
-    scans = (partial(_scan, spark, input_dir, size, split, table) for split in splits)
+    scans = (partial(_scan, spark, input_dir, size, split, table, quote) for split in splits)
     return union(together(spark, *scans))
 
 
-def _scan(spark: SparkSession, input_dir: str, size: str, split: str, table: str) -> DataFrame:
+def _scan(
+    spark: SparkSession, input_dir: str, size: str, split: str, table: str, quote: str | None
+) -> DataFrame:
     path = text_files.download_file(input_dir, size, split, text_files.file_name(table))
     lines = text_files.read_lines(spark, path).withColumn("split", F.lit(split))
-    return text_files.parse_lines(lines, table)
+    return text_files.parse_lines(lines, table, quote)

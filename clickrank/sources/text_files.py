@@ -2,15 +2,22 @@
 
 Quotes and backslashes in these files are ordinary characters and lines may have too few or too
 many fields, so they are read as plain lines and cut at tabs rather than parsed as CSV.
+
+Files may also be written and read with a ``quote`` character. It encloses the values that hold a
+tab or itself, and inside them a backslash precedes each quote and backslash. A row is still one
+line, so a file can be read from any place, and a stray quote spoils no other field.
 """
 
 import math
+import re
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.arrays import largest_magnitude
 from clickrank.functions.text import WHITE_SPACE, pieces
+from clickrank.plans.frames import shuffle_width
 from clickrank.plans.lookup import Lookup
 from clickrank.plans.numbering import ROW_IN_TASK_BITS, number_rows, row_in_task
 from clickrank.sources import folders
@@ -25,6 +32,8 @@ ENTITY_FILE = "entity_embedding.vec"
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 _MOST_CORES = 2**16
+# Spark numbers part files with five digits, so more would not be in order by name.
+_MOST_PARTS = 10**5
 
 
 def file_name(table: str) -> str:
@@ -79,23 +88,82 @@ def _is_blank() -> Column:
     return F.col("raw_line").rlike(r"\A[\t ]*+\r?\z")
 
 
-def _cells() -> Column:
+def _plain_line() -> Column:
     line = F.col("raw_line")
-    unterminated = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return F.split(unterminated, "\t")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _quote_pattern(quote: str) -> str:
+    if len(quote) != 1 or quote == "\\" or quote not in string.punctuation:
+        raise ValueError(f"a quote is one punctuation mark other than the backslash, not {quote!r}")
+    return re.escape(quote)
+
+
+def _cells(line: Column, quote: str | None) -> Column:
+    if quote is None:
+        return F.split(line, "\t")
+    mark, closed = _quote_pattern(quote), F.concat(line, F.lit("\t"))
+    cell = rf"(?s)(?:{mark}((?:[^{mark}\\]++|\\.)*+){mark}\t|([^\t]*+)\t)"
+    quoted, plain = (F.regexp_extract_all(closed, F.lit(cell), group) for group in (1, 2))
+    cells = F.zip_with(
+        quoted, plain, lambda a, b: F.concat(F.regexp_replace(a, rf"\\([{mark}\\])", "$1"), b)
+    )
+    return F.when(line.contains(quote), cells).otherwise(F.split(line, "\t"))
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Replace ``raw_line`` by the fields of ``news`` or ``behaviors``.
+def with_fields(lines: DataFrame, table: str, quote: str | None = None) -> DataFrame:
+    """Add to each ``raw_line`` the textual fields of ``news`` or ``behaviors``.
 
-    Blank lines are skipped, an empty or missing field is null and surplus fields are ignored.
+    Blank lines are skipped, an empty or missing field is null and surplus fields are ignored. Given
+    a ``quote``, a field that it encloses from tab to tab is unquoted, and any other stays as it is.
     """
-    cells = lines.where(~_is_blank()).withColumn("raw_line", _cells())
+    cells = lines.where(~_is_blank()).withColumn("cells", _cells(_plain_line(), quote))
     fields = {
-        name: F.nullif(F.get("raw_line", place), F.lit(""))
+        name: F.nullif(F.get("cells", place), F.lit(""))
         for place, name in enumerate(FILE_FIELDS[table])
     }
-    return split_lists(cells.withColumns(fields).drop("raw_line"))
+    return cells.withColumns(fields).drop("cells")
+
+
+def parse_lines(lines: DataFrame, table: str, quote: str | None = None) -> DataFrame:
+    """Replace ``raw_line`` by the columns of :func:`with_fields`, with the id lists as arrays."""
+    return split_lists(with_fields(lines, table, quote).drop("raw_line"))
+
+
+def format_lines(rows: DataFrame, table: str, quote: str) -> DataFrame:
+    """Each row's ``line_no``, its ``raw_line``, and the ``fields`` that the line stands for.
+
+    These are the row's values, except that a line break becomes a space and an empty value null.
+    Rows that would give a blank line are left out.
+    """
+    mark, kinds = _quote_pattern(quote), dict(rows.dtypes)
+
+    def flat(name: str) -> Column:
+        text = F.col(name) if kinds[name] == "string" else F.array_join(name, " ")
+        for line_break in "\r\n":
+            text = F.replace(text, F.lit(line_break), F.lit(" "))
+        return F.coalesce(text, F.lit(""))
+
+    def cell(name: str) -> Column:
+        escaped = F.regexp_replace(name, rf"[{mark}\\]", r"\\$0")
+        needs_quotes = F.col(name).contains("\t") | F.col(name).contains(quote)
+        enclosed = F.concat(F.lit(quote), escaped, F.lit(quote))
+        return F.when(needs_quotes, enclosed).otherwise(F.col(name))
+
+    names = FILE_FIELDS[table]
+    values = rows.withColumns({name: flat(name) for name in names})
+    return values.where(F.trim(F.concat(*names)) != "").select(
+        "line_no",
+        F.concat_ws("\t", *map(cell, names)).alias("raw_line"),
+        F.array(*(F.nullif(name, F.lit("")) for name in names)).alias("fields"),
+    )
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Replace a folder of text files by the lines, which :func:`read_lines` reads back in order."""
+    parts = min(shuffle_width(lines.sparkSession), _MOST_PARTS)
+    ordered = lines.repartitionByRange(parts, "line_no").sortWithinPartitions("line_no")
+    ordered.select("raw_line").write.mode("overwrite").text(path, lineSep="\n")
 
 
 def split_lists(rows: DataFrame) -> DataFrame:

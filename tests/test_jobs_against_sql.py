@@ -3,6 +3,8 @@
 import pytest
 
 from clickrank.jobs import (
+    conversion,
+    conversion_sql,
     deliveries,
     deliveries_sql,
     evaluation,
@@ -27,6 +29,7 @@ from clickrank.jobs import (
 from tests.helpers import assert_matches_sql
 
 SQL_OF = {
+    conversion.export_text_dataset: conversion_sql.QUOTED_TEXT_LINES,
     deliveries.convert_checked_delivery: deliveries_sql.LINE_VERDICTS,
     deliveries.upsert_catalogue: deliveries_sql.MERGED_CATALOGUE,
     preparation.normalize_id_lists: preparation_sql.NORMALIZED_LISTS,
