@@ -13,6 +13,7 @@ from clickrank.jobs import (
     deliveries,
     evaluation,
     experiments,
+    generations,
     preparation,
     profiling,
     releases,
@@ -27,6 +28,7 @@ from clickrank.jobs import (
 _MODULES = (
     conversion,
     deliveries,
+    generations,
     profiling,
     preparation,
     samples,

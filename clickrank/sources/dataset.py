@@ -1,11 +1,11 @@
 """A data folder: one Parquet file or folder per table, named ``<table>.parquet``.
 
-The catalogue and the click log come in either of two layouts: one table with a ``split`` column,
-or ``<root>/<split>/<table>.parquet`` as the conversion jobs write it.
+The catalogue and the click log come in one of three layouts: one table with a ``split`` column,
+``<root>/<split>/<table>.parquet`` as the conversion jobs write it, or published generations.
 """
 
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import cached_property, partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +14,30 @@ from pyspark.sql import functions as F
 from clickrank.plans.frames import together, union
 from clickrank.plans.lineage import output_folder
 from clickrank.sources import folders
+from clickrank.sources.generations import Generations
 from clickrank.sources.schemas import FILE_FIELDS, SPLITS, TABLES
 
 # Converted splits number their lines separately, each below this value.
 LINES_PER_SPLIT = 2**60
+# A line's number as it stands in its split's files.
+STORED_NO = "stored_no"
+
+# The rows of a split and a table.
+RowsOf = Callable[[str, str], DataFrame]
+Parts = dict[tuple[str, str], DataFrame]
 
 
 class Dataset:
-    """Reads and writes the tables of one data folder."""
+    """Reads and writes the tables of one data folder.
+
+    In a store of generations it keeps to the given one, or to the one that is current when it first
+    looks, so the tables that it hands out always belong together.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, generation: int | None = None) -> None:
         self.spark = spark
         self.root = str(root)
+        self._generation = generation
 
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None, purpose: str) -> "Dataset":
@@ -34,7 +46,14 @@ class Dataset:
 
     def path(self, name: str, split: str | None = None) -> str:
         """Where a table, or one split of it, is stored."""
-        return folders.join(self.root, *([split] if split else []), f"{name}.parquet")
+        plain = folders.join(self.root, *([split] if split else []), f"{name}.parquet")
+        return self._published.get(f"{split}/{name}", plain) if split else plain
+
+    def path_to_change(self, name: str, split: str) -> str:
+        """The :meth:`path` of a split that may be changed in place, as a published one may not."""
+        if f"{split}/{name}" in self._published:
+            raise PermissionError(f"the {name} of {self.root} change only by a new generation")
+        return self.path(name, split)
 
     def has(self, name: str, split: str | None = None) -> bool:
         """Whether a table, or one split of it, is stored."""
@@ -55,7 +74,7 @@ class Dataset:
         return self.lines("behaviors", *splits)
 
     def lines(self, name: str, *splits: str) -> DataFrame:
-        """``news`` or ``behaviors`` in either layout, with a ``line_no`` that is unique overall."""
+        """``news`` or ``behaviors`` in any layout, with a ``line_no`` that is unique overall."""
         _check_splits(splits)
         if self.has(name):
             rows = self.table(name)
@@ -63,7 +82,14 @@ class Dataset:
         wanted = splits or [split for split in SPLITS if self.has(name, split)]
         if not wanted:
             raise FileNotFoundError(f"{self.root} holds no {name} table")
-        return union(self._one_split(name, split) for split in wanted)
+        return union(self.stored_split(name, split).drop(STORED_NO) for split in wanted)
+
+    def stored_split(self, name: str, split: str) -> DataFrame:
+        """A separately stored split, with :data:`STORED_NO`, on which a filter reaches the scan."""
+        own, first_line = F.col("line_no"), SPLITS.index(split) * LINES_PER_SPLIT
+        return self._scan(name, self.path(name, split)).withColumns(
+            {"line_no": own % LINES_PER_SPLIT + first_line, "split": F.lit(split), STORED_NO: own}
+        )
 
     def write(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a table and return what was stored."""
@@ -71,20 +97,25 @@ class Dataset:
 
     def write_split(self, name: str, split: str, rows: DataFrame) -> DataFrame:
         """Replace one split of a table, leave the others alone, and return what was stored."""
-        stored = folders.write_table(rows.drop("split"), self.path(name, split))
+        stored = folders.write_table(rows.drop("split"), self.path_to_change(name, split))
         return stored.withColumn("split", F.lit(split))
 
-    def replace_splits(
-        self, splits: Iterable[str], rows_of: Callable[[str, str], DataFrame]
-    ) -> dict[tuple[str, str], DataFrame]:
-        """Replace the catalogue and the log of each split by ``rows_of(split, table)``."""
+    def replace_splits(self, splits: Iterable[str], rows_of: RowsOf) -> Parts:
+        """Replace the catalogue and the log of each split by ``rows_of(split, table)``.
 
-        def write(split: str, table: str) -> DataFrame:
-            return self.write_split(table, split, rows_of(split, table))
+        In a store of generations this publishes the next one, so a stop on the way changes nothing.
+        """
+        if self._published:
+            return self.publish_splits(splits, rows_of)
+        return self._each_part(splits, lambda s, name: self.write_split(name, s, rows_of(s, name)))
 
-        parts = list(product(dict.fromkeys(splits), FILE_FIELDS))
-        _check_splits(split for split, _ in parts)
-        return dict(zip(parts, together(self.spark, *(partial(write, *part) for part in parts))))
+    def publish_splits(self, splits: Iterable[str], rows_of: RowsOf) -> Parts:
+        """:meth:`replace_splits` as a new generation, the first if need be, and go on from it."""
+        generations = Generations(self.spark, self.root)
+        with generations.publication() as draft:
+            stored = self._each_part(splits, lambda *part: draft.write(*part, rows_of(*part)))
+        self._published = generations.paths()
+        return {part: rows.withColumn("split", F.lit(part[0])) for part, rows in stored.items()}
 
     def mark_own_numbering(self, split: str) -> None:
         """Note that a split's log is numbered anew, not on from earlier deliveries."""
@@ -102,6 +133,15 @@ class Dataset:
         """Create or replace such a record."""
         folders.write_record(self.spark, folders.join(self.root, name), record)
 
+    @cached_property
+    def _published(self) -> dict[str, str]:
+        return Generations(self.spark, self.root).paths(self._generation)
+
+    def _each_part(self, splits: Iterable[str], write: RowsOf) -> Parts:
+        parts = list(product(dict.fromkeys(splits), FILE_FIELDS))
+        _check_splits(split for split, _ in parts)
+        return dict(zip(parts, together(self.spark, *(partial(write, *part) for part in parts))))
+
     def _numbering_mark(self, split: str) -> str:
         return folders.join(self.path("behaviors", split), "_numbering.json")
 
@@ -113,12 +153,6 @@ class Dataset:
             return rows.select(*(column for column in rows.columns if column in declared))
         return folders.read_table(self.spark, TABLES[name], path)
 
-    def _one_split(self, name: str, split: str) -> DataFrame:
-        first_line = SPLITS.index(split) * LINES_PER_SPLIT
-        return self._scan(name, self.path(name, split)).withColumns(
-            {"line_no": F.col("line_no") % LINES_PER_SPLIT + first_line, "split": F.lit(split)}
-        )
-
 
 def _check_splits(splits: Iterable[str]) -> None:
     if unknown := set(splits) - set(SPLITS):
