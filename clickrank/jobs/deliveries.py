@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.operators.catalogue import ARTICLE_KEY, changed_articles, latest_articles
-from clickrank.plans.frames import combinations, together, union
+from clickrank.operators.profiling import stored_sizes
+from clickrank.plans.frames import together
 from clickrank.plans.lineage import output_folder
 from clickrank.plans.numbering import number_rows
 from clickrank.sources import folders
@@ -16,8 +17,6 @@ from clickrank.sources.sample_store import SampleStore
 from clickrank.sources.schemas import NEWS_FIELDS, SPLITS
 from clickrank.sources.text_files import delivered, judge_lines
 
-_ID_COLUMNS = {"news": "id", "behaviors": "user_id"}
-
 
 def convert_checked_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -45,17 +44,7 @@ def replace_stored_split(
     store = Dataset(spark, store_dir)
     delivery = Dataset(spark, data_dir).table("delivery_lines").where(F.col("split") == split)
     store.replace_splits([split], lambda _, table: delivered(delivery, table))
-    ids = union(
-        store.lines(table).select(
-            "line_no", "split", F.lit(table).alias("table_name"), F.col(column).alias("id")
-        )
-        for table, column in _ID_COLUMNS.items()
-    )
-    return (
-        union([ids, combinations(spark, split=SPLITS, table_name=_ID_COLUMNS)])
-        .groupBy("split", "table_name")
-        .agg(F.count("line_no").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
-    )
+    return stored_sizes(store.news(), store.behaviors())
 
 
 def upsert_catalogue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -97,20 +86,21 @@ def refresh_training_set(
 ) -> DataFrame:
     """Append a delivery's raw files to a stored split, and bring the split's samples up to date.
 
-    The store is a converted data folder, with its samples in ``samples/`` as in a work folder. They
-    are built anew, because a revised or late article changes the samples of old lines too. Each is
-    listed with its line's place in the log, and its ``change`` since before the first delivery.
+    The store is a converted data folder, with its samples in ``samples/`` as in a work folder. Only
+    what the delivery affects is written: its lines, its new or reworded articles, and the old lines
+    that mention a new article. Each sample is listed with its line's place in the log, and its
+    ``change`` since before the first delivery.
     """
-    store, progress = Dataset(spark, store_dir), f"{split}/refresh.json"
+    store, started = Dataset(spark, store_dir), f"{split}/refresh.json"
     samples = SampleStore(spark, folders.join(store_dir, "samples"))
-    if not store.record(progress):
-        start = samples.get(store, split, may_be_empty=True).digests(fingerprints=True)
-        store.write_split("first_samples", split, start.select("line_no", "pos", "fingerprint"))
-        store.write_record(progress, {"deliveries": []})
-
-    reached = {"deliveries": append_delivery(store, split, delivery_dir, delivery_name)}
-    current = samples.get(store, split, force=store.record(progress) != reached, may_be_empty=True)
-    store.write_record(progress, reached)
+    if not store.record(started):
+        start = samples.refresh(store, split)
+        listed = start.digests(fingerprints=True).select("line_no", "pos", "fingerprint")
+        store.write_split("first_samples", split, listed)
+        store.write_record(started, {"first_samples": start.count})
+
+    append_delivery(store, split, delivery_dir, delivery_name)
+    current = samples.refresh(store, split)
 
     first = spark.read.parquet(store.path("first_samples", split)).toDF("line_no", "pos", "before")
     places = number_rows(store.behaviors(split).select("line_no"), ["line_no"], "log_place")

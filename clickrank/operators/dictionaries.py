@@ -15,9 +15,14 @@ ID_KINDS = ("user", "item")
 
 def fit_vocabulary(news: DataFrame, title_len: int = TITLE_LEN) -> DataFrame:
     """``token`` and ``token_id``, numbered after the padding id in order of first appearance."""
-    numbered = number_rows(word_entries(news, title_len), ["first_use"], "rank")
-    token_id = (F.col("rank") + PAD_ID + 1).cast("int")
-    return numbered.select(F.col("entry").alias("token"), token_id.alias("token_id"))
+    return _number_words(word_entries(news, title_len), after=PAD_ID)
+
+
+def further_words(news: DataFrame, vocabulary: DataFrame, title_len: int = TITLE_LEN) -> DataFrame:
+    """The rows by which later catalogue lines lengthen a :func:`fit_vocabulary`."""
+    known = vocabulary.select(F.col("token").alias("entry"))
+    [last] = vocabulary.agg(F.coalesce(F.max("token_id"), F.lit(PAD_ID))).first()
+    return _number_words(word_entries(news, title_len).join(known, "entry", "left_anti"), last)
 
 
 def fit_id_dictionaries(log: DataFrame) -> DataFrame:
@@ -72,3 +77,9 @@ def encode_ids(shown: DataFrame, dictionaries: DataFrame) -> DataFrame:
         numbers = Lookup(entries.toDF(f"{kind}_id", f"{kind}_idx"), [f"{kind}_id"])
         encoded = numbers.join(encoded, probe=probe_of(shown))
     return encoded.select("line_no", "pos", "user_idx", "item_idx", "label")
+
+
+def _number_words(entries: DataFrame, after: int) -> DataFrame:
+    numbered = number_rows(entries, ["first_use"], "rank")
+    token_id = (F.col("rank") + after + 1).cast("int")
+    return numbered.select(F.col("entry").alias("token"), token_id.alias("token_id"))

@@ -1,6 +1,7 @@
-"""Stored training samples, built when they are first asked for."""
+"""Stored training samples, built when they are first asked for and revised by deliveries."""
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from clickrank.operators.dictionaries import fit_vocabulary
 from clickrank.operators.impressions import Shown
 from clickrank.plans.frames import together
 from clickrank.shape import SampleShape
-from clickrank.sources import folders
+from clickrank.sources import appends, folders
 from clickrank.sources.dataset import Dataset
+from clickrank.sources.revisions import Revisions
 
 _MANIFEST = "manifest.json"
 _VOCABULARY_RECORD = "vocabulary.json"
@@ -73,7 +75,7 @@ class SampleStore:
         another state of the given vocabulary count as missing.
         """
         place = self.place(split, shape, vocabulary, shown)
-        manifest, words = place.record(_MANIFEST), _saved_vocabulary(place)
+        manifest, words = place.record(_MANIFEST), _saved_vocabulary(place, shape)
         outdated = words and vocabulary and words.fingerprint != vocabulary.fingerprint
         rebuild = bool(force or outdated or not manifest or not words)
         if rebuild:
@@ -97,24 +99,55 @@ class SampleStore:
             manifest = {"samples": count}
             if count:
                 place.write_record(_MANIFEST, manifest)
-            elif not may_be_empty:
-                raise NoSamplesError(split)
-
-        return SampleSet(
-            lines=folders.read_table(self.spark, samples.SAMPLE_LINES, place.path("lines")),
-            articles=folders.read_table(self.spark, samples.ARTICLE_TOKENS, place.path("articles")),
-            shape=shape,
-            vocabulary=words,
-            count=manifest["samples"],
-            rebuilt=rebuild,
-        )
+        if not manifest["samples"] and not may_be_empty:
+            raise NoSamplesError(split)
+        stored = _built(place, shape)
+        if revised := len(manifest.get("revisions", ())):
+            stored = _revisions(place, shape, manifest).samples(revised)
+        return SampleSet(stored.lines, stored.articles, shape, words, manifest["samples"], rebuild)
+
+    def refresh(self, data: Dataset, split: str, shape: SampleShape = SampleShape()) -> SampleSet:
+        """Hand out a split's own samples, brought up to date with the deliveries appended to it.
+
+        Each new delivery becomes one of the :class:`Revisions`, which counts once the manifest
+        lists it. The samples are built in full only if it is not known which lines they came from:
+        when they were not refreshed before the first delivery, or around one that was left
+        unfinished while another came.
+        """
+        place, deliveries = self.place(split, shape), appends.deliveries(data, split)
+        states = [[delivery.name, delivery.is_complete] for delivery in deliveries]
+        news, log = (data.stored_split(table, split) for table in ("news", "behaviors"))
+        manifest = place.record(_MANIFEST) or {}
+        known = len(manifest.get("deliveries", ()))
+        later = deliveries[known:]
+        if manifest.get("deliveries") != states[:known] or not all(d.is_complete for d in later):
+            stale = bool(deliveries or known)
+            built = self.get(data, split, shape, force=stale, may_be_empty=True)
+            manifest = {"samples": built.count, "deliveries": states, "revisions": []}
+            manifest["folder"] = f"revisions-{uuid.uuid4().hex}"
+            _revisions(place, shape, manifest).index(log)
+            place.write_record(_MANIFEST, manifest)
+            return built
+        revisions = _revisions(place, shape, manifest)
+        for number, delivery in enumerate(later, start=len(manifest["revisions"])):
+            changes = revisions.add(number, delivery, news, log)
+            manifest["samples"] += changes.new_samples
+            manifest["deliveries"].append([delivery.name, True])
+            manifest["revisions"].append({"delivery": delivery.name, **asdict(changes)})
+            manifest["vocabulary"] = _vocabulary_record(revisions.vocabulary(number + 1), split)
+            place.write_record(_MANIFEST, manifest)
+        return self.get(data, split, shape, may_be_empty=True)
+
+    def revisions(self, split: str, shape: SampleShape = SampleShape()) -> list[dict]:
+        """What each delivery has changed since a split's own samples were last built in full."""
+        return (self.place(split, shape).record(_MANIFEST) or {}).get("revisions", [])
 
     def vocabulary(
         self, data: Dataset, split: str, shape: SampleShape = SampleShape()
     ) -> Vocabulary:
         """The vocabulary saved with a split's own samples; fitted and saved if there is none."""
         place = self.place(split, shape)
-        if saved := _saved_vocabulary(place):
+        if saved := _saved_vocabulary(place, shape):
             return saved
         return _save_vocabulary(place, fit_vocabulary(data.news(split), shape.title_len), split)
 
@@ -131,7 +164,22 @@ class SampleStore:
         return Dataset(self.spark, folders.join(self.root, split, name))
 
 
-def _saved_vocabulary(place: Dataset) -> Vocabulary | None:
+def _built(place: Dataset, shape: SampleShape) -> samples.Samples:
+    lines = folders.read_table(place.spark, samples.SAMPLE_LINES, place.path("lines"))
+    articles = folders.read_table(place.spark, samples.ARTICLE_TOKENS, place.path("articles"))
+    return samples.Samples(lines, articles, shape)
+
+
+def _revisions(place: Dataset, shape: SampleShape, manifest: dict) -> Revisions:
+    folder = folders.join(place.root, manifest["folder"])
+    return Revisions(place.spark, folder, _built(place, shape), place.table("vocabulary"))
+
+
+def _saved_vocabulary(place: Dataset, shape: SampleShape) -> Vocabulary | None:
+    manifest = place.record(_MANIFEST) or {}
+    if revised := len(manifest.get("revisions", ())):
+        words = _revisions(place, shape, manifest).vocabulary(revised)
+        return Vocabulary(words, **manifest["vocabulary"])
     record = place.record(_VOCABULARY_RECORD)
     return Vocabulary(place.table("vocabulary"), **record) if record else None
 
@@ -141,8 +189,12 @@ def _save_vocabulary(place: Dataset, words: DataFrame, split: str) -> Vocabulary
     for name in (_MANIFEST, _VOCABULARY_RECORD):
         place.write_record(name, {})
     words = place.write("vocabulary", words)
-    totals = words.agg(F.count("*"), F.bit_xor(F.xxhash64("token", "token_id")))
-    [(count, fingerprint)] = totals.collect()
-    record = {"split": split, "size": count + 1, "fingerprint": fingerprint or 0}
+    record = _vocabulary_record(words, split)
     place.write_record(_VOCABULARY_RECORD, record)
     return Vocabulary(words, **record)
+
+
+def _vocabulary_record(words: DataFrame, split: str) -> dict:
+    totals = words.agg(F.count("*"), F.bit_xor(F.xxhash64("token", "token_id")))
+    [(count, fingerprint)] = totals.collect()
+    return {"split": split, "size": count + 1, "fingerprint": fingerprint or 0}
