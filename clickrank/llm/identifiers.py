@@ -3,7 +3,7 @@
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +12,9 @@ KINDS = ("email", "ip", "card", "phone")
 # A text without one of these characters holds no identifier and no candidate.
 TELLTALE = "[0-9@]"
 
+# A shorter candidate, such as 12, is too common to mean the same wherever it stands.
+DISTINCTIVE_LENGTH = 6
+
 # Possessive repeats and look-behinds keep every scan linear in the length of the text.
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -22,7 +25,6 @@ _CANDIDATE = re.compile(
     r"(?<![\w@.+%/-])"
     r"(?:\(?\+?[0-9](?:[ ().-]{0,2}[0-9]){5,30}+(?![\w@])|[\w.+%/-]*?[0-9@][\w@.+%/-]*+)"
 )
-_CANDIDATE_LENGTH = 6
 _WORD = re.compile(r"\w{1,40}")
 _SLOT, _EDGE = "<id>", "<edge>"
 
@@ -57,14 +59,17 @@ def recognized(text: str) -> list[Span]:
     return in_order([*_emails(text), *numbers])
 
 
-def contexts(text: str) -> Iterator[tuple[Span, str, int]]:
+def contexts(
+    text: str, known: Sequence[Span] = (), least_length: int = DISTINCTIVE_LENGTH
+) -> Iterator[tuple[Span, str, int]]:
     """Every identifier and candidate with each of its three patterns, and that pattern's misses.
 
-    A candidate is a token with a digit or an at sign, or a row of digit groups. The patterns are
-    the word before, the two words before and the two words after. A miss is a place in this text
-    where the pattern's words stand beside an ordinary word instead.
+    ``known`` are identifiers besides those with a form. A candidate is a token with a digit or an
+    at sign, or a row of digit groups, of ``least_length`` or more. The patterns are the word
+    before, the two words before and the two words after. A miss is a place in this text where the
+    pattern's words stand beside an ordinary word instead.
     """
-    mentions = _mentions(text)
+    mentions = _mentions(text, in_order([*recognized(text), *known]), least_length)
     tokens, slots, done = [_EDGE, _EDGE], [], 0
     for span in mentions:
         tokens += _WORD.findall(text[done : span.start].lower())
@@ -93,19 +98,25 @@ def masked(text: str, spans: Iterable[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _mentions(text: str) -> list[Span]:
-    """Recognised identifiers that do not overlap, and the candidates between them."""
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether neither end of a span lies inside a run of letters and digits."""
+    inner = (cut for cut in (start, end) if 0 < cut < len(text))
+    return not any(text[cut - 1 : cut + 1].isalnum() for cut in inner)
+
+
+def _mentions(text: str, identifiers: list[Span], least_length: int) -> list[Span]:
+    """The identifiers that do not overlap, and the candidates between them."""
     mentions, done = [], 0
-    for span in recognized(text):
+    for span in identifiers:
         if span.start >= done:
-            mentions += [*_candidates(text, done, span.start), span]
+            mentions += [*_candidates(text, done, span.start, least_length), span]
         done = max(done, span.end)
-    return [*mentions, *_candidates(text, done, len(text))]
+    return [*mentions, *_candidates(text, done, len(text), least_length)]
 
 
-def _candidates(text: str, start: int, end: int) -> Iterator[Span]:
+def _candidates(text: str, start: int, end: int, least_length: int) -> Iterator[Span]:
     for match in _CANDIDATE.finditer(text, start, end):
-        if (length := len(match[0].rstrip(".+%/-"))) >= _CANDIDATE_LENGTH:
+        if (length := len(match[0].rstrip(".+%/-"))) >= least_length:
             yield Span(None, match.start(), match.start() + length)
 
 

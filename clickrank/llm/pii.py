@@ -7,28 +7,43 @@ far. That finds what no form describes, such as a telephone number without a cou
 through those values further patterns. Where identifiers have no typical context, nothing is added.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
 from itertools import count
 from typing import Self
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickrank.llm.identifiers import TELLTALE, Span, contexts, in_order, masked, recognized
-from clickrank.llm.kernels import Kernel, annotate, chunks, text_digest, text_of
-from clickrank.plans.frames import column, content_digest, small_table, spare_name
+from clickrank.llm.identifiers import (
+    DISTINCTIVE_LENGTH,
+    TELLTALE,
+    Span,
+    contexts,
+    in_order,
+    masked,
+    recognized,
+    stands_alone,
+)
+from clickrank.llm.kernels import Kernel, annotate, chunks, share, text_digest, text_of
+from clickrank.plans.frames import column, content_digest, small_table, spare_name, union
 from clickrank.plans.lineage import Scratch
 from clickrank.plans.lookup import Lookup, salted_join
+from clickrank.plans.sizes import measure
 
 MIN_CONFIDENCE = 0.8
+# The size of the given seeds that one pass over the texts looks for.
+SEED_BYTES = 16 * 2**20
 
 # A value of unknown kind speaks against a pattern less than an ordinary word or another kind does.
 _UNKNOWN_WEIGHT = 0.25
@@ -41,6 +56,9 @@ _MENTIONS = (
 )
 _PATTERNS = "pattern string, kind string, confidence double"
 
+# Lists a text's mentions, each with a pattern and that pattern's misses, or with neither.
+_Lister = Callable[[str], Iterable[tuple[Span, str | None, int | None]]]
+
 
 @dataclass(frozen=True)
 class PersonalData:
@@ -66,7 +84,12 @@ class PersonalData:
         """Learn from all of ``docs``. Copies of a text or a value add no evidence.
 
         ``seeds`` may name more known identifiers by ``kind`` and ``value``, such as customer
-        numbers. Values are hashed before anything is stored or shuffled.
+        numbers or user names. They are found exactly, whatever their form, wherever they are not
+        part of a longer word. Values are hashed before anything is stored or shuffled.
+
+        A value that trusted patterns discover is found everywhere. One too short to be distinctive
+        is found only where such a pattern stands beside it. Texts of any length are read whole, and
+        an empty table teaches nothing.
 
         Learning goes on until the trusted patterns and their kinds stop changing. Rather than leave
         identifiers unfound, it raises a ``RuntimeError`` if they go round in a cycle, or still
@@ -74,20 +97,20 @@ class PersonalData:
         """
         scratch = Scratch(docs.sparkSession)
         texts = docs.select(text_of(text_col).alias("text"))
-        mentions = scratch.write("mentions", _mentions(texts))
-        known = mentions.select("value", "kind")
-        if seeds is not None:
-            known = known.union(seeds.select(F.xxhash64("value"), "kind"))
-        known = known.dropna().groupBy("value").agg(F.min("kind").alias("kind"))
+        mentions = scratch.write("mentions", _all_mentions(texts, seeds, scratch))
+        known = mentions.dropna(subset="kind").groupBy("value").agg(F.min("kind").alias("kind"))
         values = known = known.withColumn("confidence", F.lit(1.0))
 
         edges = scratch.write("edges", _promising_edges(mentions, scratch, min_confidence))
-        patterns = small_table(docs.sparkSession, [], _PATTERNS)
+        patterns, proposed = small_table(docs.sparkSession, [], _PATTERNS), []
         if not edges.isEmpty():
             patterns, values = _settle(edges, known, scratch, min_confidence, iterations)
+            proposed = [] if patterns.isEmpty() else [_short_fillers(texts, patterns, scratch)]
 
         open_cases = mentions.where("kind IS NULL").select("text", "start", "end", "value")
-        spans = salted_join(open_cases, values, ["value"], "inner").select("text", *Span._fields)
+        found = salted_join(open_cases, values, ["value"], "inner")
+        spans = union([found, mentions.where("pattern IS NULL"), *proposed])
+        spans = spans.select("text", *Span._fields)
         by_text = spans.distinct().groupBy("text").agg(F.collect_list(F.struct(*Span._fields)))
         return cls(patterns, scratch.write("discoveries", by_text.toDF("text", "spans")))
 
@@ -113,16 +136,57 @@ class PersonalData:
         return judged.drop(digest, discovered)
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
+def _all_mentions(texts: DataFrame, seeds: DataFrame | None, scratch: Scratch) -> DataFrame:
+    """Every mention with its patterns, and those of given seeds once more without a pattern."""
+    if seeds is None:
+        return _mentions(texts, contexts)
+    seeds = seeds.select("kind", F.col("value").cast("string")).dropna().where("value != ''")
+    blocks, found = max(math.ceil(measure(seeds).bytes / SEED_BYTES), 1), []
+    for number in range(blocks):
+        block = seeds.where(F.pmod(F.xxhash64("value"), F.lit(blocks)) == number)
+        automaton = ahocorasick.Automaton()
+        for kind, value in sorted(block.toLocalIterator(), reverse=True):
+            automaton.add_word(value, (kind, len(value)))
+        automaton.make_automaton()
+        shared = share(texts.sparkSession, automaton)
+        lister = partial(_seeded_contexts, shared) if len(automaton) else contexts
+        found.append(scratch.write(f"mentions-{number}", _mentions(texts, lister, telltale="")))
+        shared.destroy()
+    return union(found)
+
+
+def _seeded_contexts(seeds: Broadcast, text: str) -> Iterator[tuple[Span, str | None, int | None]]:
+    met = (Span(kind, last + 1 - size, last + 1) for last, (kind, size) in seeds.value.iter(text))
+    known = [span for span in met if stands_alone(text, span.start, span.end)]
+    by_form = {span[1:] for span in recognized(text)} if known else ()
+    known = [span for span in known if span[1:] not in by_form]
+    yield from ((span, None, None) for span in known)
+    yield from contexts(text, known)
+
+
+def _short_fillers(texts: DataFrame, patterns: DataFrame, scratch: Scratch) -> DataFrame:
+    """The candidates that are not distinctive but stand in a trusted pattern, with its kind."""
+
+    def short_contexts(text: str) -> Iterator[tuple[Span, str, int]]:
+        for span, pattern, misses in contexts(text, least_length=1):
+            if not span.kind and span.end - span.start < DISTINCTIVE_LENGTH:
+                yield span, pattern, misses
+
+    short = scratch.write("short", _mentions(texts, short_contexts).drop("kind", "value"))
+    by_span = Lookup(patterns, ["pattern"]).join(short, "inner").groupBy("text", "start", "end")
+    return by_span.agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
+
+
+def _mentions(texts: DataFrame, lister: _Lister, telltale: str = TELLTALE) -> DataFrame:
     schema = StructType.fromDDL(_MENTIONS)
-    found = texts.mapInArrow(partial(_list_mentions, schema=to_arrow_schema(schema)), schema)
-    return found.withColumn("value", F.xxhash64("value"))
+    kernel = partial(_list_mentions, lister, telltale, to_arrow_schema(schema))
+    return texts.mapInArrow(kernel, schema).withColumn("value", F.xxhash64("value"))
 
 
 def _promising_edges(mentions: DataFrame, scratch: Scratch, min_confidence: float) -> DataFrame:
     """The graph, less the patterns that even seeds for all their values would not make trusted."""
-    pairs = mentions.groupBy("pattern", "value").agg(F.max("misses").alias("misses"))
-    pairs = scratch.write("pairs", pairs)
+    by_pair = mentions.where("pattern IS NOT NULL").groupBy("pattern", "value")
+    pairs = scratch.write("pairs", by_pair.agg(F.max("misses").alias("misses")))
     totals = pairs.groupBy("pattern").agg(
         F.count("*").alias("fillers"), (F.sum("misses") + _PRIOR_MISSES).alias("misses")
     )
@@ -178,28 +242,29 @@ def _score_values(edges: DataFrame, patterns: DataFrame, seeds: DataFrame) -> Da
     return by_value.agg(best).select("value", "best.kind", "best.confidence")
 
 
-def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    rows = np.flatnonzero(pc.match_substring_regex(texts, TELLTALE))
+def _chosen(texts: pa.Array, wanted: pa.Array) -> Iterator[tuple[int, str]]:
+    rows = np.flatnonzero(wanted)
     return zip(rows.tolist(), texts.take(rows).to_pylist())
 
 
 def _list_mentions(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+    lister: _Lister, telltale: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch["text"]):
-            found = []
-            for _, text in _suspects(batch["text"][part]):
+            texts, found = batch["text"][part], []
+            for _, text in _chosen(texts, pc.match_substring_regex(texts, telltale)):
                 digest = sha256(text.encode()).digest()
                 found += [
                     (digest, start, end, text[start:end], kind, pattern, misses)
-                    for (kind, start, end), pattern, misses in contexts(text)
+                    for (kind, start, end), pattern, misses in lister(text)
                 ]
             yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(schema)))
 
 
 def _spans_of(texts: pa.Array, discovered: pa.Array) -> Iterator[tuple[int, str, list, list]]:
-    for row, text in _suspects(texts):
+    suspect = pc.or_(pc.match_substring_regex(texts, TELLTALE), discovered.is_valid())
+    for row, text in _chosen(texts, suspect):
         base = recognized(text)
         added = (Span(**span) for span in discovered[row].as_py() or ())
         yield row, text, base, in_order([*base, *added])

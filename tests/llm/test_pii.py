@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickrank.llm import jobs
+from clickrank.llm import jobs, pii
 from clickrank.llm.identifiers import KINDS, Span, contexts, masked, recognized
 from clickrank.llm.pii import PersonalData
 from clickrank.plans.frames import small_table
@@ -119,3 +119,24 @@ def test_given_seeds_teach_a_new_kind_but_copies_and_common_words_teach_nothing(
 def test_overlapping_spans_get_one_tag():
     spans = [Span("phone", 1, 5), Span("card", 2, 7), Span("ip", 8, 9)]
     assert masked("0123456789", spans) == "0[PHONE]7[IP]9"
+
+
+def test_seeds_of_any_form_are_masked_and_patterns_propose_short_values(spark, monkeypatch):
+    monkeypatch.setattr(pii, "SEED_BYTES", 700)
+    numbers = [f"K-{number:05}" for number in range(12)]
+    cases = {
+        "see 48213, not 148213": "see [ACCOUNT], not 148213",
+        "😀 janedoe wrote to janedoes": "😀 [ACCOUNT] wrote to janedoes",
+        "plate AB 123456": "plate [ACCOUNT]",
+        "customer 42 paid": "customer [ACCOUNT] paid",
+        "42 is a number": "42 is a number",
+        "at 10.0.0.1": "at [IP]",
+    }
+    texts = [*cases, *(f"{prose(no, 5)} customer {no} {prose(no * 2, 5)}" for no in numbers)]
+    values = ["48213", "janedoe", "AB 123456", "10.0.0.1", "", None, *numbers]
+    known = [("account", value) for value in values]
+    seeds = small_table(spark, known, "kind string, value string")
+    docs = documents(spark, texts)
+    redacted = dict(rows(PersonalData.bootstrap(docs, seeds=seeds).redact(docs)))
+    assert [redacted.pop(number) for number in range(len(cases))] == list(cases.values())
+    assert all("customer [ACCOUNT]" in text for text in redacted.values())
