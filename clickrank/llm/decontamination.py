@@ -10,6 +10,10 @@ Under one hash function an item's least shingle is in the document with a chance
 block with a chance of at least a third. That holds for documents of any length, also if the item's
 shingles are scattered, and fixes the number of hash functions. Candidates are verified on words.
 
+A shingle that many items share, such as the stem of a question, would make candidates of them all.
+Up to half the threshold's share of an item's shingles are therefore left out of its signature, the
+most shared first, and more hash functions keep the chance of a miss the same.
+
 An item too short for a shingle is one shingle of its own length, looked up at every word of a text.
 """
 
@@ -40,7 +44,11 @@ THRESHOLD = 0.8
 MISS_CHANCE = 1e-6
 # The text of the items that one pass over the documents looks for.
 PASS_BYTES = 8 * 2**20
+# An item shorter than a shingle is everyday language if more than this share of the texts have it.
+COMMON_SHARE = 1e-4
 
+_FEW_TEXTS = 3
+_FEW_ITEMS = 8
 _MATCHES = "array<struct<item_id: {}, containment: double>>"
 _NO_PUNCTUATION = BLANKS.translate(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -65,7 +73,8 @@ def with_benchmark_matches(
     without a word, null ones included, match nothing. Repeated items count once; repeated documents
     are each judged. An item at the threshold is missed with at most ``miss_chance``, and none is
     reported wrongly. The items go to the documents, in blocks of about ``pass_bytes`` with a scan
-    for each; one block needs no shuffle at all.
+    for each; one block needs no shuffle at all. Texts of any length are searched whole, and an
+    empty table gives an empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -92,11 +101,48 @@ def with_benchmark_matches(
     return searched(joined, 0).withColumn(into, matches).drop(digest, earlier, found)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows, unchanged, in which :func:`with_benchmark_matches` finds no item."""
-    matches = spare_name("matches", docs)
-    searched = with_benchmark_matches(docs, items, into=matches, **options)
-    return searched.where(F.size(column(matches)) == 0).drop(matches)
+def common_items(
+    docs: DataFrame, items: DataFrame, *, common_share: float = COMMON_SHARE, **options
+) -> DataFrame:
+    """The items, such as "yes", that are no sign of a leak, each with the number of its ``texts``.
+
+    They are shorter than a shingle, and in more than ``common_share`` of the distinct texts and in
+    more than three. The documents are read only if some item is that short.
+    """
+    short = _with_word_count(items.select("item_id", "text"), "text", "words")
+    length = options.get("shingle_words", SHINGLE_WORDS)
+    short = store(short.where(F.col("words").between(1, length - 1)).distinct(), "short-items")
+    if short.isEmpty():
+        return short.withColumn("texts", F.lit(0).cast("long"))
+    text_col = options.pop("text_col", "text")
+    texts = docs.select(text_of(text_col).alias("text"))
+    searched = with_benchmark_matches(texts, short.withColumn("item_id", F.col("text")), **options)
+    held = searched.select(F.xxhash64("text").alias("holder"), "matches.item_id").distinct()
+    held = store(held, "short-matches")
+    counts = held.select(F.explode("item_id").alias("text")).groupBy("text").count()
+    common = counts.where(F.col("count") > max(common_share * held.count(), _FEW_TEXTS))
+    return store(short.join(common.toDF("text", "texts"), "text"), "common-items")
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, *, common_share: float = COMMON_SHARE, **options
+) -> DataFrame:
+    """The rows, unchanged, in which :func:`with_benchmark_matches` finds no item.
+
+    One of the :func:`common_items` counts only against a text of which it is more than half.
+    """
+    matches, words = spare_name("matches", docs), spare_name("words", docs)
+    common = common_items(docs, items, common_share=common_share, **options)
+    if common.isEmpty():
+        searched = with_benchmark_matches(docs, items, into=matches, **options)
+        return searched.where(F.size(column(matches)) == 0).drop(matches)
+    # In place of its id, each item reports from how many words a text is safe from it.
+    limits = common.select("text", (2 * F.col("words")).alias("item_id")).distinct()
+    limited = items.select("text").join(limits, "text", "left")
+    counted = _with_word_count(docs, options.get("text_col", "text"), words)
+    searched = with_benchmark_matches(counted, limited, into=matches, **options)
+    is_safe = F.forall(F.col(matches)["item_id"], lambda limit: F.col(words) >= limit)
+    return searched.where(is_safe).drop(matches, words)
 
 
 class ItemIndex:
@@ -111,15 +157,17 @@ class ItemIndex:
         self._threshold, self._shingle_words = threshold, shingle_words
         self._ids = items["item_id"].to_pylist()
         self._words = _normal_words(whole(items["text"]))
-        functions = math.ceil(math.log(miss_chance) / math.log(1 - threshold / 3))
-        self._factors = mix(np.arange(1, functions + 1, dtype=np.uint64)) | 1
 
         word_hashes = self._words.hashes()
         hashes, counts = _shingle_hashes(self._words, word_hashes, shingle_words)
+        hashes, counts, left_out = _telling_shingles(hashes, counts, threshold / 2)
+        # At worst, a document has all the shingles that were left out.
+        held = (threshold - left_out) / (1 - left_out)
+        functions = math.ceil(math.log(miss_chance) / math.log(1 - held / 3))
+        self._factors = mix(np.arange(1, functions + 1, dtype=np.uint64)) | 1
         present = np.flatnonzero(counts)
         signatures = self._signatures(hashes, bounds_of(counts)[present])
-        sizes = np.array([len(_shingles(self._words, item, shingle_words)) for item in present])
-        block_sizes = 2 ** np.frexp(sizes)[1]
+        block_sizes = 2 ** np.frexp(counts[present])[1]
         self._classes = {
             int(size): _Postings(signatures[:, block_sizes == size], present[block_sizes == size])
             for size in np.unique(block_sizes)
@@ -211,6 +259,25 @@ def _shingle_hashes(
     return gram_hashes(word_hashes, length)[words.first_words(counts)], counts
 
 
+def _telling_shingles(
+    hashes: np.ndarray, counts: np.ndarray, most_share: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each item's distinct shingles less the most shared, their counts, and the most left out."""
+    values, which = np.unique(hashes, return_inverse=True)
+    item, which = np.divmod(np.unique(owners(counts) << 32 | which), 2**32)
+    sharers, sizes = np.bincount(which)[which], np.bincount(item, minlength=len(counts))
+    order = np.lexsort((-sharers, item))
+    kept = (sharers[order] <= _FEW_ITEMS) | (places(sizes) + 1 > most_share * sizes[item])
+    counts = np.bincount(item[kept], minlength=len(counts))
+    left_out = ((sizes - counts) / np.maximum(sizes, 1)).max(initial=0)
+    return values[which[order][kept]], counts, left_out
+
+
+def _with_word_count(rows: DataFrame, text_col: str, into: str) -> DataFrame:
+    field = f"{into} long"
+    return annotate(rows, lambda texts: [_normal_words(texts).counts], field, text_of(text_col))
+
+
 def _shingles(words: Words, row: int, length: int) -> set[tuple[bytes, ...]]:
     first, last = words.bounds[row], words.bounds[row + 1] - 1
     own = words.data[words.starts[first] : words.ends[last]].split(b" ")

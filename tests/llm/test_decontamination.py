@@ -6,7 +6,12 @@ import re
 import pyarrow as pa
 
 from clickrank.llm import jobs
-from clickrank.llm.decontamination import ItemIndex, drop_contaminated, with_benchmark_matches
+from clickrank.llm.decontamination import (
+    ItemIndex,
+    common_items,
+    drop_contaminated,
+    with_benchmark_matches,
+)
 from clickrank.llm.texts import Words
 from clickrank.plans.frames import small_table
 from tests.helpers import assert_rows, plan_of, records
@@ -95,3 +100,25 @@ def test_items_shorter_than_a_shingle_are_found_as_whole_runs_of_words(spark):
         searched = with_benchmark_matches(docs, small_table(spark, enumerate(items), ITEMS))
         found = [list(map(tuple, row.matches)) for row in searched.orderBy("doc_id").collect()]
         assert found == [[(no, 1.0) for no in ids] for ids in (*dict(cases).values(), last)]
+
+
+def test_an_everyday_word_is_reported_but_drops_only_a_text_that_it_fills(spark):
+    clean = [*(f"the {prose(no, 20)}" for no in range(30)), "the end", None]
+    leaked = ["The!", f"a rare zebra {prose(0, 20)}", f"the {prose(99, 30)}"]
+    docs = with_clashes(documents(spark, clean + leaked))
+    items = small_table(spark, enumerate(["the", "rare zebra", prose(99, 12), None]), ITEMS)
+    assert_rows(common_items(docs, items).select("item_id", "texts"), [(0, 33)])
+    kept = drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), list(enumerate(clean)))
+
+
+def test_a_stem_that_all_items_share_makes_few_candidates():
+    stem = "which of the following is true"
+    items = [(no, f"{stem} {prose(no, 8 + no % 9)}") for no in range(2000)]
+    texts = [f"{prose(-1 - no, 9)} {stem} {prose(-100 - no, 9)}" for no in range(50)]
+    texts += [f"{prose(-200, 90)} {text.rsplit(' ', 2)[0]}" for _, text in items[:50]]
+    index = ItemIndex(pa.table(list(zip(*items)), ["item_id", "text"]), 0.8, 5, 1e-6)
+    candidates = index.candidates(Words.folded(pa.array(texts)))
+    assert sum(map(len, candidates.values())) < 0.005 * len(texts) * len(items)
+    assert index.search(pa.array(texts)) == list(contained(texts, items))
