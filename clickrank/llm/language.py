@@ -8,7 +8,7 @@ its filter's false positives explain, gives the share of the text that the langu
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from typing import Self
 
@@ -23,13 +23,15 @@ from clickrank.llm.hashing import gram_hashes
 from clickrank.llm.kernels import annotate, chunks, share, text_of
 from clickrank.llm.texts import SPACE, bit_totals, code_points, padded, ranges
 from clickrank.plans.batches import steps
-from clickrank.plans.frames import column, shuffle_width, small_table, spare_name
+from clickrank.plans.frames import column, shuffle_width, small_table, spare_name, together
 from clickrank.plans.lineage import store
+from clickrank.plans.lookup import Lookup
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.4
 DOCUMENTS_PER_LANGUAGE = 5_000
-MAX_LANGUAGES = 256
+# The filters of all languages together, and so what is broadcast, take at most this much.
+MODEL_BYTES = 128 * 2**20
 
 # Pairs carry scripts with many characters; groups of four tell related languages apart.
 _GRAM_LENGTHS = (2, 4)
@@ -39,6 +41,7 @@ _FOREIGN_RATIO = 10
 _LOW_QUANTILE = 0.05
 _MARGIN = 2 / 3
 _LEAST_SLOTS = 2**19
+_SLOTS_PER_WORD = 64
 _SLOTS_PER_GRAM = 10
 _PROBES = 2
 _PROBE_BITS = 64 // _PROBES
@@ -64,6 +67,7 @@ class LanguageFilters:
         docs: DataFrame,
         *,
         documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
+        model_bytes: int = MODEL_BYTES,
         text_col: str = "text",
         language_col: str = "lang",
     ) -> Self:
@@ -71,22 +75,24 @@ class LanguageFilters:
 
         A hash of the text draws about ``documents_per_language`` distinct texts of each language,
         or all if it has fewer. Rows without a label, and languages without a letter, are ignored.
+        Texts of any length are read whole, and an empty table teaches no language.
+
+        There may be any number of languages. If their filters would exceed ``model_bytes``, the
+        largest get fewer slots. They still hold every n-gram, with more false positives to correct.
         """
         labelled = docs.select(
             column(language_col).cast("string").alias("lang"), text_of(text_col).alias("text")
         ).where(F.col("lang").isNotNull())
         measures = F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text"))
         by_size = labelled.groupBy("lang").agg(*measures).orderBy(F.desc("rows"), "lang")
-        sizes = by_size.limit(MAX_LANGUAGES + 1).drop("rows").collect()
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"{language_col} holds more than {MAX_LANGUAGES} languages")
+        sizes = by_size.drop("rows").collect()
         shares = small_table(
             docs.sparkSession,
             [(lang, no, documents_per_language / size) for no, (lang, size) in enumerate(sizes)],
             "lang string, language int, share double",
         )
         draw = uniform(F.col("text"))
-        sample = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
+        sample = Lookup(shares, ["lang"]).join(labelled, "inner").where(draw < F.col("share"))
         dealt = sample.select("language", "text").distinct()
         dealt = dealt.repartition(shuffle_width(docs.sparkSession), "language", "text")
         sample = store(dealt, "language-sample")
@@ -94,9 +100,9 @@ class LanguageFilters:
         grams = dict(sorted(profiles.groupBy("language").count().collect()))
         names = [sizes[number]["lang"] for number in grams]
         # Left out of the sample, a text would find just those of its n-grams that another has too.
-        held_out = cls(names, *_filters(profiles.where("is_shared"), grams))
+        held_out = cls(names, *_filters(profiles.where("is_shared"), grams, model_bytes))
         thresholds = _thresholds(held_out.predict(sample), dict(zip(grams, names)))
-        return cls(names, *_filters(profiles, grams), thresholds)
+        return cls(names, *_filters(profiles, grams, model_bytes), thresholds)
 
     def predict(self, docs: DataFrame, *, text_col: str = "text", prefix: str = "") -> DataFrame:
         """Add or replace ``lang_pred`` and its ``score`` from 0 to 1, both named after ``prefix``.
@@ -141,7 +147,7 @@ class LanguageFilters:
         """For each text, each language's estimated share of its n-grams, and their number."""
         hits, grams = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for hashes, counts in _grams(texts):
-            masks = np.stack([_masks(plane, hashes) for plane in self.planes])
+            masks = (_masks(plane, hashes) for plane in self.planes)
             hits += bit_totals(masks, counts)[:, : len(self.languages)]
             grams += counts
         # Of the n-grams that a language lacks, its false positives do not show as misses.
@@ -158,20 +164,35 @@ def _profiles(sample: DataFrame) -> DataFrame:
     counts = store(by_gram.agg(F.sum("uses").alias("uses"), is_shared), "language-counts")
     totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))
     rate = F.col("uses") / F.col("total")
-    rates = counts.join(F.broadcast(totals), "language").withColumn("rate", rate)
+    rates = Lookup(totals, ["language"]).join(counts, "inner").withColumn("rate", rate)
     compared = rates.withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
     own = compared.where(F.col("rate") * _FOREIGN_RATIO >= F.col("highest"))
     return own.select("language", "gram", "is_shared")
 
 
-def _filters(profiles: DataFrame, grams: dict[int, int]) -> tuple[list[np.ndarray], np.ndarray]:
+def _plane_sizes(grams: list[int], model_bytes: int) -> list[int]:
+    """The slots of planes for so many ``grams``: powers of two, the largest halved to fit."""
+    wanted = (max(_LEAST_SLOTS, _SLOTS_PER_GRAM * count) for count in grams)
+    slots = np.array([2 ** min((count - 1).bit_length(), _PROBE_BITS) for count in wanted], int)
+    while slots.sum() > model_bytes:
+        if slots.max() == _SLOTS_PER_WORD:
+            raise ValueError(f"{model_bytes} bytes cannot hold {len(grams)} planes of filters")
+        slots = slots.clip(max=slots.max() // 2)
+    return slots.tolist()
+
+
+def _filters(
+    profiles: DataFrame, grams: dict[int, int], model_bytes: int
+) -> tuple[list[np.ndarray], np.ndarray]:
     """The planes and false positive rates of languages that have so many ``grams`` each."""
+    languages = list(grams)
+    groups = [languages[group] for group in steps(len(languages), 8)]
+    sizes = _plane_sizes([max(map(grams.get, numbers)) for numbers in groups], model_bytes)
+    fills = (partial(_filter_bits, profiles, *plane) for plane in zip(groups, sizes))
     planes, rates = [], []
-    for group in steps(len(grams), 8):
-        numbers = list(grams)[group]
-        wanted = max(_LEAST_SLOTS, _SLOTS_PER_GRAM * max(map(grams.get, numbers)))
-        plane = np.zeros(2 ** min((wanted - 1).bit_length(), _PROBE_BITS), np.uint8)
-        for bit, packed in enumerate(_filter_bits(profiles, numbers, len(plane))):
+    for slots, rows in zip(sizes, together(profiles.sparkSession, *fills)):
+        plane = np.zeros(slots, np.uint8)
+        for bit, packed in enumerate(rows):
             bits = np.unpackbits(packed, bitorder="little")
             rates.append(bits.mean() ** _PROBES)
             plane |= bits << bit
@@ -187,7 +208,7 @@ def _filter_bits(profiles: DataFrame, numbers: list[int], slots: int) -> np.ndar
     by_word = taken.groupBy("language", F.shiftright("slot", 6).cast("int"))
     words = by_word.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
     language, place, word = (values.to_numpy() for values in words)
-    packed = np.zeros((len(numbers), slots // 64), "<i8")
+    packed = np.zeros((len(numbers), slots // _SLOTS_PER_WORD), "<i8")
     packed[np.searchsorted(numbers, language), place] = word
     return packed.view(np.uint8)
 

@@ -4,6 +4,7 @@ Each form comes with ``bounds``: text ``i`` owns the elements from ``bounds[i]``
 1]``.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -52,7 +53,7 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumulative_sum(lengths, dtype=np.intp, include_initial=True)
 
 
-def bit_totals(planes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def bit_totals(planes: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
     """For consecutive parts of a list of bit masks, how many masks have each bit set.
 
     ``planes[j]`` holds byte ``j`` of every mask. The result has a row per part, a column per bit.

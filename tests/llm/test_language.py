@@ -119,3 +119,14 @@ def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
     docs = small_table(spark, given, "lang string, text string")
     _, scores = LanguageFilters.fit(docs, documents_per_language=51).judge(pa.array(texts))
     assert np.count_nonzero(scores == 1) == len(texts)
+
+
+def test_hundreds_of_languages_fit_a_bounded_model_and_a_tie_goes_to_the_first_name(spark):
+    letters = np.random.default_rng(0).integers(0x4E00, 0x9000, (300, 60))
+    given = [(f"l{no:03}", "".join(map(chr, codes))) for no, codes in enumerate(letters)]
+    docs = small_table(spark, [*given, ("l299b", given[-1][1])], "lang string, text string")
+    filters = LanguageFilters.fit(docs, model_bytes=2**17)
+    assert len(filters.languages) == 301 and sum(map(len, filters.planes)) <= 2**17
+    names, texts = zip(*given)
+    predicted, scores = filters.judge(pa.array(texts))
+    assert tuple(predicted) == names and scores.min() == 1
