@@ -84,15 +84,18 @@ class Optimizer:
                 adam.update(values, adam.stacked(moments), gradient, step, rates[member])
 
         results = run_workers(self._networks, shards, self.state, sum_gradients)
-        self._finish_cycle(results, take_step)
+        self._finish_cycle(results, take_step, keep_moments=True)
 
-    def local_steps(self, batch_size: int, summed_steps: float) -> None:
-        """Train on each shard of the cycle apart, then :func:`combine_changes` row by row."""
+    def local_steps(self, batch_size: int, summed_steps: float, is_last: bool) -> None:
+        """Train on each shard of the cycle apart, then :func:`combine_changes` row by row.
+
+        The last cycle of a training hands on no moments, which are two thirds of the state.
+        """
         shards = self._cycles.shards_of(self._cycle)
         loss, rates, step, workers = self._loss, self._rates, self._step, shards.workers
 
         def take_steps(worker: Worker) -> pa.Table:
-            return worker.take_steps(loss, batch_size, rates, step)
+            return worker.take_steps(loss, batch_size, rates, step, is_last)
 
         def combine(member: int, values: np.ndarray, moments: np.ndarray, totals: Totals) -> None:
             if totals.samples.any():
@@ -102,7 +105,7 @@ class Optimizer:
                 adam.stacked(moments)[0] /= workers
 
         results = run_workers(self._networks, shards, self.state, take_steps, with_moments=True)
-        self._finish_cycle(results, combine)
+        self._finish_cycle(results, combine, keep_moments=not is_last)
 
     def reports(self) -> DataFrame:
         """The mean ``loss``, the ``logits`` and the ``labels`` of every batch trained on."""
@@ -115,10 +118,14 @@ class Optimizer:
 
     def _opened(self) -> DataFrame:
         """The rows of the bucket that opens now, whether they are ``due`` yet or not."""
-        return self.scratch.read(f"{STATE_ROWS}, due int", *self._buckets[self._cycle])
-
-    def _finish_cycle(self, results: DataFrame, combine: Combine) -> None:
-        merged = merge(self.state, results, combine, self._cycles.shards.workers)
+        rows = self.scratch.read(f"{STATE_ROWS}, due int", *self._buckets[self._cycle])
+        return rows.coalesce(max(self._start.tasks, self._cycles.shards.workers))
+
+    def _finish_cycle(self, results: DataFrame, combine: Combine, keep_moments: bool) -> None:
+        state = self.state
+        if not keep_moments:
+            state = replace(state, rows=state.rows.drop("moments"))
+        merged = merge(state, results, combine, self._cycles.shards.workers)
         parts = self._pass_on(merged, self._cycle)
         if REPORTS in parts:
             self._log_losses(self.scratch.read(_REPORTS, parts[REPORTS]))
