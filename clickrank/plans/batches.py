@@ -11,6 +11,19 @@ Values = pa.Array | pa.ChunkedArray
 # The row number of something that is not there.
 ABSENT = -1
 
+# Just under the largest block by which glibc's allocator lets itself be taught.
+_REUSED_BLOCK_BYTES = 31 * 2**20
+
+
+def reuse_freed_memory() -> None:
+    """Spare a task that makes and drops large arrays in a loop the page faults of fresh memory.
+
+    glibc hands such arrays back to the system at once, until it has seen a larger block freed. From
+    then on it keeps up to twice that size for reuse. The block here is never touched, so it costs
+    nothing, also under an allocator that ignores it.
+    """
+    np.empty(_REUSED_BLOCK_BYTES, np.uint8)
+
 
 def steps(count: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most ``size`` that cover ``count`` rows."""
