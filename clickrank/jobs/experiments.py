@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrank.operators import runs, trials
+from clickrank.operators import parzen, runs, trials
 from clickrank.sources.dataset import Dataset
 
 
@@ -45,6 +45,24 @@ def plan_next_trials(
     return output.write("planned_trials", planned)
 
 
+def parameter_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every study which values its best trials favour, next to its other trials."""
+    return parzen.densities(_outcomes(spark, data_dir), trials.SearchSpace())
+
+
+def suggest_next_trials(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 10,
+    seed: int = 42,
+    candidates: int = parzen.CANDIDATES,
+) -> DataFrame:
+    """Choose every study's next trials near its best ones; a short study goes on drawing evenly."""
+    slots = trials.next_slots(Dataset(spark, data_dir).table("trials"), count)
+    outcomes = _outcomes(spark, data_dir)
+    return parzen.suggest_trials(slots, outcomes, trials.SearchSpace(), seed, candidates)
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return trials.with_outcomes(data.table("trials"), data.table("run_metrics"))

@@ -53,3 +53,33 @@ best AS (
     FROM outcomes WHERE outcome = 'complete'
     QUALIFY row_number() OVER (PARTITION BY study ORDER BY val_auc DESC, trial_no) = 1)
 SELECT * FROM studies LEFT JOIN best USING (study)"""
+
+PARAMETER_SHARES = f"""
+WITH {_OUTCOMES},
+evidence AS (
+    SELECT study, embed_dim, heads, batch_size,
+        least(floor(ln(lr / 1e-4) / (ln(100) / 16)), 15) AS rate_cell,
+        10 * (row_number() OVER (
+            PARTITION BY study ORDER BY val_auc DESC, trial_no, embed_dim, heads, lr, batch_size
+        ) - 1) < count(*) OVER (PARTITION BY study) AS is_good
+    FROM outcomes
+    WHERE outcome = 'complete' AND embed_dim IN (128, 256, 384) AND heads IN (4, 8, 12)
+        AND batch_size IN (64, 128, 256) AND lr BETWEEN 1e-4 AND 1e-2),
+parts AS (
+    SELECT study, is_good, 'lr' AS parameter, cell, 1e-4 * pow(100, cell / 16) AS value,
+        exp(-pow(cell - rate_cell, 2) / 2)
+            / list_sum([exp(-pow(other - rate_cell, 2) / 2) FOR other IN range(16)]) AS weight,
+        1 / 16 AS prior
+    FROM evidence, range(16) cells(cell)
+    UNION ALL
+    SELECT study, is_good, parameter, cell, options[cell + 1], (own = options[cell + 1])::int, 1 / 3
+    FROM (
+        SELECT *, 'embed_dim' AS parameter, embed_dim AS own, [128, 256, 384] AS options
+        FROM evidence
+        UNION ALL SELECT *, 'heads', heads, [4, 8, 12] FROM evidence
+        UNION ALL SELECT *, 'batch_size', batch_size, [64, 128, 256] FROM evidence
+    ), range(3) cells(cell))
+SELECT study, parameter, cell::int AS cell, value, count(*) AS trials,
+    (sum(if(is_good, weight, 0)) + max(prior)) / (count_if(is_good) + 1) AS good_share,
+    (sum(if(is_good, 0, weight)) + max(prior)) / (count_if(NOT is_good) + 1) AS other_share
+FROM parts GROUP BY ALL"""
