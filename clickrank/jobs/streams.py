@@ -12,7 +12,7 @@ from clickrank.models.attention import AttentionModel
 from clickrank.models.exported import ExportedModel
 from clickrank.models.two_tower import TwoTowerModel
 from clickrank.sources.dataset import Dataset
-from clickrank.streaming.histories import ClickHistories
+from clickrank.streaming.histories import USER_BUCKETS, ClickHistories
 from clickrank.streaming.ingestion import ExtendSamples, IngestBehaviors, UpsertCatalogue
 from clickrank.streaming.monitoring import HourlyQuality, RunProgress
 from clickrank.streaming.requests import ScoreRequestsOnce, ServeRequests
@@ -119,6 +119,8 @@ def stream_click_histories(
     output_dir: str,
     files_per_batch: int | None = None,
     every: str | None = None,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
     """Keep each user's latest clicks current, as the history for their next scoring request."""
-    return ClickHistories(spark, output_dir).run(source_dir, files_per_batch, every)
+    job = ClickHistories(spark, output_dir, buckets=buckets)
+    return job.run(source_dir, files_per_batch, every)

@@ -6,8 +6,10 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -15,15 +17,16 @@ from clickrank.functions.text import log_time
 from clickrank.operators.impressions import shown_items
 from clickrank.plans import batches
 from clickrank.shape import HIST_SLOTS
+from clickrank.sources import folders
 from clickrank.streaming.job import StreamJob, into
 
+USER_BUCKETS = 256
+
 # A click's fields, in the order in which they rank it.
 _CLICK = ("micros", "line_no", "pos", "item_id")
 _CONTENDERS = "user_id string, micros long, line_no long, pos int, item_id string, clicks long"
-_STATE = (
-    "click_count bigint, micros array<bigint>, line_no array<bigint>, pos array<int>, "
-    "item_id array<string>"
-)
+# A bucket's contenders as one serialised Arrow batch.
+_STATE = "contenders binary"
 _HISTORY = (
     "user_id string, recent_ids array<string>, click_count bigint, last_click_at timestamp_ntz"
 )
@@ -33,57 +36,89 @@ _CLICKS_PER_STEP = 2**20
 class ClickHistories(StreamJob):
     """Keeps each user's last clicks as keyed state, and upserts the users who clicked.
 
-    A micro-batch touches only those users. Clicks keep their time, so a late one finds its place.
+    Clicks keep their time, so a late one finds its place. Users are hashed into ``buckets``, and a
+    micro-batch merges each bucket that it touches in one step. A user takes at most ``slots`` rows
+    there however active they are. Allow a bucket for every few thousand users; the number cannot
+    change once the stream has started.
     """
 
     source_table = "behaviors"
 
-    def __init__(self, spark: SparkSession, output_dir: str, slots: int = HIST_SLOTS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        slots: int = HIST_SLOTS,
+        buckets: int = USER_BUCKETS,
+    ) -> None:
+        if min(slots, buckets) < 1:
+            raise ValueError(f"slots and buckets must be positive, got {slots} and {buckets}")
         super().__init__(spark, output_dir)
-        self.slots = slots
+        self.slots, self.buckets = slots, buckets
         self._users = self._upsert_table("histories", _HISTORY, ["user_id"])
 
     def result(self) -> DataFrame:
         return self._users.read().drop("increment")
 
     def _write(self, stream: DataFrame) -> DataStreamWriter:
+        self._settle_buckets()
         lines = stream.withColumn("clicked_at", log_time(F.col("shown_at")))
         shown = shown_items(lines, "user_id", "clicked_at", "line_no")
         clicks = shown.where(F.col("label") == 1).dropna(subset=["user_id", "clicked_at"])
         contenders = clicks.mapInArrow(partial(_newest_clicks, slots=self.slots), _CONTENDERS)
-        histories = contenders.groupBy("user_id").applyInPandasWithState(
-            partial(_update, self.slots), _HISTORY, _STATE, "update", GroupStateTimeout.NoTimeout
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.buckets))
+        by_bucket = contenders.withColumn("bucket", bucket).groupBy("bucket")
+        update = partial(_update, self.slots, to_arrow_schema(contenders.schema))
+        histories = by_bucket.applyInPandasWithState(
+            update, _HISTORY, _STATE, "update", GroupStateTimeout.NoTimeout
         )
         return histories.writeStream.outputMode("update").foreachBatch(into(self._users))
 
+    def _settle_buckets(self) -> None:
+        """With another number of buckets, users would no longer find their earlier clicks."""
+        path = self._path("buckets.json")
+        folders.create_record(self.spark, path, {"buckets": self.buckets})
+        if (recorded := folders.read_record(self.spark, path)["buckets"]) != self.buckets:
+            raise ValueError(f"{self.output_dir} has {recorded} buckets, not {self.buckets}")
+
 
 def _newest_clicks(stream: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
-    """Shrinks a very active user before the shuffle. The newest click carries the count of all."""
+    """Shrinks a very active user before the shuffle."""
     for batch in batches.resized(stream, _CLICKS_PER_STEP):
         batch = batch.append_column("micros", batch["clicked_at"].cast(pa.int64()))
-        fields = ["user_id", *_CLICK]
-        batch = batch.select(fields).sort_by([(name, "descending") for name in fields])
-        counts = batch["user_id"].value_counts().field("counts").to_numpy()
-        age = batches.places(counts)
-        clicks = pa.array(np.repeat(counts, counts) * (age == 0))
-        yield batch.append_column("clicks", clicks).filter(age < slots)
+        singles = batch.select(["user_id", *_CLICK])
+        yield _contenders(singles.append_column("clicks", pa.repeat(1, len(batch))), slots)
+
+
+def _contenders(clicks: pa.RecordBatch, slots: int) -> pa.RecordBatch:
+    """Each user's last clicks, oldest first. The newest carries the count of all."""
+    clicks = clicks.sort_by([(name, "ascending") for name in ("user_id", *_CLICK)])
+    lengths = clicks["user_id"].value_counts().field("counts").to_numpy()
+    age = np.repeat(lengths - 1, lengths) - batches.places(lengths)
+    totals = np.add.reduceat(clicks["clicks"].to_numpy(), np.cumsum(lengths) - lengths)
+    carried = pa.array(np.repeat(totals, lengths) * (age == 0))
+    return clicks.drop_columns("clicks").append_column("clicks", carried).filter(age < slots)
 
 
 def _update(
-    slots: int, key: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState
+    slots: int, schema: pa.Schema, _: tuple, arrived: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    count, *fields = state.get if state.exists else (0,)
-    clicks = list(zip(*fields))
+    known, active = pa.RecordBatch.from_pylist([], schema), pa.array([], pa.string())
+    if state.exists:
+        known = pa.ipc.read_record_batch(bytes(state.get[0]), schema)
     for rows in arrived:
-        count += int(rows["clicks"].sum())
-        clicks = sorted([*clicks, *zip(*(rows[name].tolist() for name in _CLICK))])[-slots:]
-    micros, line_nos, places, item_ids = map(list, zip(*clicks))
-    state.update((count, micros, line_nos, places, item_ids))
-    yield pd.DataFrame(
+        new = pa.record_batch([rows[name] for name in schema.names], schema=schema)
+        known = _contenders(pa.concat_batches([known, new]), slots)
+        active = pa.concat_arrays([active, new["user_id"]]).unique()
+    state.update((known.serialize().to_pybytes(),))
+    changed = known.filter(pc.is_in(known["user_id"], active))
+    lasts = np.flatnonzero(changed["clicks"].to_numpy())
+    newest = changed.take(lasts)
+    yield pa.record_batch(
         {
-            "user_id": key,
-            "recent_ids": [item_ids],
-            "click_count": count,
-            "last_click_at": np.array(micros[-1:], "datetime64[us]"),
+            "user_id": newest["user_id"],
+            "recent_ids": batches.nest(changed["item_id"], np.diff(lasts, prepend=-1)),
+            "click_count": newest["clicks"],
+            "last_click_at": newest["micros"].cast(pa.timestamp("us")),
         }
-    )
+    ).to_pandas()

@@ -99,6 +99,19 @@ def test_a_late_click_takes_its_place_by_time(spark, feed, tmp_path):
     assert_rows(histories, [("U1", ["D", "D", "C"], 4, datetime(2024, 3, 3, 13))])
 
 
+def test_users_of_one_bucket_stay_apart_and_only_the_active_are_written(spark, feed, tmp_path):
+    first, second = "3/1/2024 1:00:00 PM", "3/2/2024 1:00:00 PM"
+    early = [log_line(1, "U1", second, "A-1 B-1 C-1"), log_line(2, "u1", second, "D-1")]
+    late = [log_line(3, "U1", first, "E-1"), log_line(4, "U0", first, "F-1 G-0")]
+    histories = feed(ClickHistories(spark, tmp_path, slots=2, buckets=1), early, late)
+    expected = [("U0", ["F"], 1), ("U1", ["B", "C"], 4), ("u1", ["D"], 1)]
+    assert_rows(histories.drop("last_click_at"), expected)
+    written = spark.read.parquet(str(tmp_path / "histories" / "00000001"))
+    assert_rows(written.select("user_id"), [("U0",), ("U1",)])
+    with pytest.raises(ValueError, match="has 1 buckets"):
+        ClickHistories(spark, tmp_path, slots=2, buckets=2).start(tmp_path / "histories")
+
+
 def test_a_late_line_counts_in_its_own_hour(spark, feed, awkward_dir, tmp_path):
     model = registry.load(Dataset(spark, awkward_dir), "two_tower")
     job = HourlyQuality(spark, tmp_path, model.scorer())
