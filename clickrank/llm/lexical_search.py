@@ -9,9 +9,9 @@ No term is ever a shuffle key, so a word that is in every document costs no more
 
 import math
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from clickrank.plans.sizes import measure
 TOP = 10
 # Items are searched for in blocks of about this size, which bounds all that is broadcast.
 BLOCK_BYTES = 2**21
+# Blocks share one pass over the documents while their distinct terms stay within this size.
+VOCABULARY_BYTES = 2**23
 
 # Terms are runs of ASCII letters and digits and of any other scripts, with A to Z lower-cased.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -94,7 +96,8 @@ def top_documents(
     that only share an id, or have none, are ranked apart. Other columns do not matter. If either
     table is empty, so is the result.
 
-    The documents are read once for every :data:`BLOCK_BYTES` of items.
+    The texts are read and their classes formed once for every :data:`VOCABULARY_BYTES` of distinct
+    item terms, however many items use them.
     """
     if top < 1:
         raise ValueError(f"top must be positive, got {top}")
@@ -103,10 +106,23 @@ def top_documents(
     items = store(items.distinct(), "items")
     blocks = max(math.ceil(measure(items).bytes / BLOCK_BYTES), 1)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    results = Scratch(docs.sparkSession)
-    for number in range(blocks):
-        own = items.where(block == number).toArrow()
-        found = _search_block(docs, own, top, scoring, partial(results.write, str(number)))
+    spark, results = docs.sparkSession, Scratch(docs.sparkSession)
+
+    @lru_cache(maxsize=1)
+    def items_of(number: int) -> pa.Table:
+        return items.where(block == number).toArrow()
+
+    for numbers, vocabulary in _passes(map(items_of, range(blocks))):
+        scratch = Scratch(spark)
+        classes, weights = _classes_and_weights(docs, vocabulary, top, scoring, scratch)
+        if len(numbers) > 1:
+            classes = scratch.write("classes", classes)
+            scratch.release("bags")
+        for number in numbers:
+            own, keep = items_of(number), partial(results.write, str(number))
+            index = _ItemIndex(_item_terms(own, vocabulary), weights)
+            found = _search_block(classes, own, index, top, scoring, keep)
+        scratch.release()
     return results.read(found.schema, *map(str, range(blocks)))
 
 
@@ -126,42 +142,66 @@ def bag_classes(bags: DataFrame, top: int) -> DataFrame:
     return classes.agg(members.alias("members")).drop("hash")
 
 
-def _search_block(
-    docs: DataFrame,
-    items: pa.Table,
-    top: int,
-    scoring: Scoring,
-    keep: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Search for one block of items, ``keep`` the result, and free all else."""
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    # One more item, without terms, spares the arrays below the case of being empty.
-    asked = TermCounts.of(pa.array([*items["text"].to_pylist(), ""]), _FOLDING)
-    vocabulary = share(spark, asked.vocabulary)
-    count, fields = partial(_bags, vocabulary), "length long, terms binary, counts binary"
-    bags = annotate(docs, count, fields, F.col("text"), chunk=_TEXT_BYTES_PER_CALL)
+def _item_terms(items: pa.Table, vocabulary: pa.Array | None = None) -> TermCounts:
+    """One more item, without terms, spares later arrays the case of being empty."""
+    return TermCounts.of(pa.array([*items["text"].to_pylist(), ""]), _FOLDING, vocabulary)
+
+
+def _passes(blocks: Iterable[pa.Table]) -> Iterator[tuple[list[int], pa.Array]]:
+    """The numbers of the blocks that share a pass over the documents, and all their terms."""
+    numbers, vocabulary = [], pa.array([], pa.large_binary())
+    for number, items in enumerate(blocks):
+        own = _item_terms(items).vocabulary
+        joint = pa.concat_arrays([vocabulary, own]).unique()
+        if numbers and joint.nbytes > VOCABULARY_BYTES:
+            yield numbers, vocabulary
+            numbers, joint = [], own
+        numbers, vocabulary = [*numbers, number], joint
+    yield numbers, vocabulary
+
+
+def _classes_and_weights(
+    docs: DataFrame, vocabulary: pa.Array, top: int, scoring: Scoring, scratch: Scratch
+) -> tuple[DataFrame, np.ndarray]:
+    """From one pass over the texts, their :func:`bag_classes` and the weight of every term."""
+    spark, shared = docs.sparkSession, share(docs.sparkSession, vocabulary)
+    count, fields = partial(_bags, shared), "length long, terms binary, counts binary"
+    # Every call hashes the vocabulary anew, which should not cost more than its texts do.
+    chunk = max(_TEXT_BYTES_PER_CALL, vocabulary.nbytes)
+    bags = annotate(docs, count, fields, F.col("text"), chunk=chunk)
     bags = scratch.write("bags", bags.drop("text"))
+    shared.destroy()
     (documents, terms), frequencies = together(
         spark,
         bags.agg(F.count_if(F.col("length") > 0), F.sum("length")).first,
-        lambda: _document_frequencies(bags, len(asked.vocabulary)),
+        lambda: _document_frequencies(bags, len(vocabulary)),
     )
-    index = share(spark, _ItemIndex(asked, _weights(frequencies, documents)))
     matching = bags.where(F.length("terms") > 0).withColumn(
         "length_factor", scoring.length_factor("length", documents, terms or 0)
     )
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    contenders = bag_classes(matching, top).mapInArrow(
-        partial(_contenders, index, scoring, top), f"item long, score long, doc_id {id_type}"
+    return bag_classes(matching, top), _weights(frequencies, documents)
+
+
+def _search_block(
+    classes: DataFrame,
+    items: pa.Table,
+    index: "_ItemIndex",
+    top: int,
+    scoring: Scoring,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Score the classes for one block of items, and ``keep`` the result."""
+    spark, shared = classes.sparkSession, share(classes.sparkSession, index)
+    id_type = classes.schema["members"].dataType.elementType.simpleString()
+    contenders = classes.mapInArrow(
+        partial(_contenders, shared, scoring, top), f"item long, score long, doc_id {id_type}"
     )
     by_merit = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = contenders.withColumn("rank", F.row_number().over(by_merit))
     ids = pa.table({"item": np.arange(len(items)), "item_id": batches.whole(items["item_id"])})
     best = ranked.where(F.col("rank") <= top).join(F.broadcast(spark.createDataFrame(ids)), "item")
     found = keep(best.select("item_id", "rank", "doc_id", "score"))
-    for shared in (vocabulary, index):
-        shared.destroy()
-    scratch.release()
+    shared.destroy()
     return found
 
 

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,21 @@ def test_blocks_of_items_slabs_of_text_and_other_settings(spark, monkeypatch):
     assert_rows(found, brute_force(docs, items, 3, b=100, k1=12))
 
 
+@pytest.mark.parametrize("vocabulary_bytes", [lexical_search.VOCABULARY_BYTES, 1])
+def test_blocks_share_one_pass_if_their_terms_fit(spark, monkeypatch, vocabulary_bytes):
+    counted = Mock(wraps=lexical_search._classes_and_weights)
+    searched = Mock(wraps=lexical_search._search_block)
+    monkeypatch.setattr(lexical_search, "_classes_and_weights", counted)
+    monkeypatch.setattr(lexical_search, "_search_block", searched)
+    monkeypatch.setattr(lexical_search, "BLOCK_BYTES", 1500)
+    monkeypatch.setattr(lexical_search, "VOCABULARY_BYTES", vocabulary_bytes)
+    docs = list(enumerate([*ODD_TEXTS, *(prose(no % 20, 30) for no in range(90))]))
+    items = list(enumerate([None, *(prose(no, 8) for no in range(30))]))
+    assert_rows(search(spark, docs, items, 3), brute_force(docs, items, 3))
+    assert searched.call_count > 1
+    assert counted.call_count == (searched.call_count if vocabulary_bytes == 1 else 1)
+
+
 def test_scores_beyond_the_precision_of_a_double_are_exact(spark):
     docs = [(0, "a " * 999), *((no, "b " * 999) for no in range(1, 700))]
     items = [(0, "a " * 1_500_001), (1, "a")]
