@@ -31,6 +31,9 @@ MOST_FILTERS = 7
 SYMBOLS = b"#$%&*|"
 
 _CELL_FACTS = ("filter_order", "filter", "documents", "fails", "unique_fails")
+_RESULT_COLUMNS = frozenset(
+    "part filter_order step kept removed redundant unique_fails shapley filter".split()
+)
 _MEASURES = "n_words long, n_distinct long, n_chars long, n_capitals long, n_symbols long"
 
 
@@ -90,7 +93,10 @@ def audit_orders(
     names, losses = list(filters), dict(losses or {})
     if not 0 < len(names) <= MOST_FILTERS:
         raise ValueError(f"an audit of all orders takes 1 to {MOST_FILTERS} filters, not {names}")
-    tallies = {"removed": F.lit(True), **losses}
+    if taken := _RESULT_COLUMNS.intersection(map(str.lower, losses)):
+        raise ValueError(f"a loss cannot be called {sorted(taken)}, as columns of the audit are")
+    tally_of = {name: f"loss_{no}" for no, name in enumerate(losses)}
+    tallies = {"removed": F.lit(True), **{tally_of[name]: losses[name] for name in losses}}
     mask = sum(F.when(filters[name], 1 << no).otherwise(0) for no, name in enumerate(names))
     part = F.coalesce(F.lit(part).cast("string"), F.lit(""))
     masks = docs.groupBy(part.alias("part"), mask.alias("mask")).agg(
@@ -116,12 +122,31 @@ def audit_orders(
         "removed",
         (F.col("fails") - F.col("removed")).alias("redundant"),
         "unique_fails",
-        *losses,
+        *(F.col(tally).alias(name) for name, tally in tally_of.items()),
         F.sum("removed").over(Window.partitionBy("part", "filter")).alias("shapley"),
         "filter",
     )
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """The ``cost`` of each ``filter_order`` of an audit over all parts, and its ``place`` from 1.
+
+    Every order keeps the same documents, but a filter only costs its price in ``costs`` for those
+    that reach it. Equal costs go by the order's name. A filter without a price is an error, and an
+    empty audit gives no rows. The one task that ranks has a row per order, so at most 5,040.
+    """
+    prices = F.create_map(*(F.lit(part) for name in costs for part in (name, float(costs[name]))))
+    unpriced = F.raise_error(F.concat(F.lit("no cost is given for the filter "), "filter"))
+    price = F.coalesce(F.try_element_at(prices, "filter"), unpriced)
+    reached = F.sum(F.col("kept") + F.col("removed")).alias("reached")
+    steps = audit.groupBy("filter_order", "filter").agg(reached)
+    # Added in ascending order, so that equally costly orders tie exactly.
+    parts = F.sort_array(F.collect_list(price * F.col("reached")))
+    cost = F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part).alias("cost")
+    place = F.row_number().over(Window.orderBy("cost", "filter_order"))
+    return steps.groupBy("filter_order").agg(cost).withColumn("place", place)
+
+
 def lehmer_rank(beginning: Sequence[int], count: int) -> int:
     """The lexicographic rank of the first order of ``count`` filters that has this beginning."""
     digits = (no - sum(used < no for used in beginning[:step]) for step, no in enumerate(beginning))

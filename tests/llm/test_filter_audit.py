@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank.llm import jobs, jobs_sql, terms
-from clickrank.llm.filter_audit import audit_orders, lehmer_rank, measured, removal_intervals
+from clickrank.llm.filter_audit import (
+    audit_orders,
+    lehmer_rank,
+    measured,
+    order_costs,
+    removal_intervals,
+)
 from clickrank.plans.frames import small_table
 from tests.helpers import assert_matches_sql, assert_rows, plan_of, records
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
@@ -87,6 +93,33 @@ def test_any_conditions_can_be_audited_with_nulls_repeats_and_clashing_columns(s
     assert_rows(audit, run_every_order("", judged, "xam"))
 
 
+def test_losses_may_be_named_like_working_columns_but_not_like_results(spark):
+    filters, large = {"e": F.col("id") % 2 == 0}, F.col("id") > 5
+    losses = dict.fromkeys(["rank", "sign", "a.b"], large)
+    audit = audit_orders(spark.range(10), filters, losses=losses)
+    assert audit.columns[7:10] == list(losses)
+    assert_rows(audit, [("", "e", 1, 5, 5, 0, 5, 2, 2, 2, 5, "e")])
+    with pytest.raises(ValueError, match="cannot be called"):
+        audit_orders(spark.range(10), filters, losses={"Removed": large})
+
+
+def test_an_order_costs_each_filters_price_for_the_documents_that_reach_it(spark):
+    divisors, costs = {"a": 2, "b": 4, "c": 3}, {"a": 5, "b": 1, "c": 1}
+
+    def cost(order):
+        left, total = range(60), 0
+        for name in order:
+            total, left = total + costs[name] * len(left), [n for n in left if n % divisors[name]]
+        return float(total)
+
+    ranked = sorted((cost(order), "".join(order)) for order in permutations(divisors))
+    filters = {name: F.col("id") % divisor == 0 for name, divisor in divisors.items()}
+    audit = audit_orders(spark.range(60), filters, F.col("id") % 7)
+    expected = [(order, total, place) for place, (total, order) in enumerate(ranked, 1)]
+    assert_rows(order_costs(audit, costs), expected)
+    assert order_costs(audit.limit(0), costs).isEmpty()
+
+
 def test_texts_are_measured_exactly_across_slabs(spark, monkeypatch):
     monkeypatch.setattr(terms, "SLAB_BYTES", 50)
     texts = [*ODD_TEXTS, prose("long", 3000), "A|b #1 $ % & * < > a A"]
