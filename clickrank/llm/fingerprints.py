@@ -22,7 +22,7 @@ from clickrank.llm.hashing import BASE, mix, xxh64
 from clickrank.llm.kernels import CHUNK_BYTES, annotate, text_of
 from clickrank.llm.texts import cut_bytes, flat_bytes, padded
 from clickrank.plans import batches
-from clickrank.plans.frames import spare_name
+from clickrank.plans.frames import column, spare_name, union
 
 # A block size is made for this many pieces, and adjusted if it gives under half or over twice that.
 PIECES = 64
@@ -79,6 +79,39 @@ def likeness(left: Column, right: Column, common_run: int = COMMON_RUN) -> Colum
     )
 
 
+def compare_versions(
+    before: DataFrame, after: DataFrame, doc_id: str = "doc_id", fingerprint: str = "fingerprint"
+) -> DataFrame:
+    """What became of each ``doc_id`` between two fingerprinted versions of a corpus.
+
+    Its ``change`` is ``added``, ``removed``, ``unchanged``, ``edited`` if the two texts have some
+    :func:`likeness`, and ``replaced`` if they have none. Repeated rows count once, but an id with
+    several fingerprints in one version is ``ambiguous``. ``likeness`` is null unless there is
+    exactly one on each side. Null is an id like any other, a row without a fingerprint counts as
+    absent, and other columns do not matter. Two empty tables give no rows.
+
+    No text is read, and each task reduces an id's rows to one before the only shuffle.
+    """
+    sides = {"before": before, "after": after}
+    both = union(
+        rows.select(column(doc_id).alias("doc_id"), column(fingerprint).alias(side))
+        for side, rows in sides.items()
+    )
+    by_id = both.dropna(how="all", subset=list(sides)).groupBy("doc_id")
+    several = (F.min("before") != F.max("before")) | (F.min("after") != F.max("after"))
+    paired = by_id.agg(*(F.min(side).alias(side) for side in sides), several.alias("several"))
+    alike = F.when(F.col("several"), None).otherwise(likeness(F.col("before"), F.col("after")))
+    change = (
+        F.when(F.col("several"), "ambiguous")
+        .when(F.isnull("before"), "added")
+        .when(F.isnull("after"), "removed")
+        .when(F.col("likeness") == 1, "unchanged")
+        .when(F.col("likeness") > 0, "edited")
+        .otherwise("replaced")
+    )
+    return paired.withColumn("likeness", alike).select("doc_id", change.alias("change"), "likeness")
+
+
 def _fields(fingerprint: Column) -> tuple[Column, Column, Column]:
     size, fine, coarse = (F.split_part(fingerprint, F.lit(":"), F.lit(no)) for no in (1, 2, 3))
     return size.try_cast("long"), fine, coarse

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from clickrank.llm import jobs
-from clickrank.llm.fingerprints import likeness, with_fingerprints
+from clickrank.llm.fingerprints import compare_versions, likeness, with_fingerprints
 from clickrank.llm.hashing import BASE, mix
 from clickrank.plans.frames import small_table
 from tests.helpers import assert_rows, plan_of, records, rows
@@ -116,6 +116,28 @@ def test_the_end_of_a_very_long_text_counts_like_its_start(spark):
     assert 0.6 < start < 0.95 and 0.6 < end < 0.95 and 0.9 < last_byte < 1
 
 
+def test_two_versions_of_a_corpus_are_compared_id_by_id(spark):
+    text = prose("base", 300)
+    old, edited, other = map(fingerprint, (text, f"{text} more", prose("other", 300)))
+    before = [(1, old), (2, old), (3, old), (4, old), (6, old), (6, other), (None, old), (7, None)]
+    after = [*[(1, old)] * 50, (2, edited), (3, other), (4, None), (5, old), (6, old), (None, old)]
+    before, after = (
+        with_clashes(small_table(spark, given, "doc_id long, after string"))
+        for given in (before, after)
+    )
+    expected = [
+        (1, "unchanged", 1.0),
+        (2, "edited", alike(old, edited)),
+        (3, "replaced", 0.0),
+        (4, "removed", None),
+        (5, "added", None),
+        (6, "ambiguous", None),
+        (None, "unchanged", 1.0),
+    ]
+    assert_rows(compare_versions(before, after, fingerprint="after"), expected)
+    assert compare_versions(before.limit(0), after.limit(0)).isEmpty()
+
+
 def test_a_null_fingerprint_has_no_likeness(spark):
     pairs = [(None, fingerprint("")), ("not one", fingerprint(""))]
     table = small_table(spark, pairs, "a string, b string")
