@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +32,7 @@ _RECORDS = (
     "record_id string, refers_to string, url string, date string, payload_bytes long, "
     "payload_digest string, payload binary"
 )
+_MANIFEST, _ATTEMPTS = "_archives.json", "_attempts"
 _BATCH_BYTES = 2**20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
@@ -38,6 +40,10 @@ _HTTP_HEAD = (
 )
 
 
+class IncompleteArchivesError(OSError):
+    """A folder's archives were not written to the end, or some have since been lost."""
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -53,8 +59,15 @@ def write_archives(
 
     Of equal payloads of at least ``min_revisit_bytes``, the rows with the largest id are responses
     and the others revisit them. A null id is the smallest, a null payload is empty and a null URL
-    is ``about:blank``. Repeated rows give repeated records, and other columns are ignored.
+    is ``about:blank``. Repeated rows give repeated records, and other columns are ignored. A
+    payload of any length is one record, and an empty table gives a folder without archives.
+
+    A manifest is written last. Until then :func:`read_archives` refuses the folder, and the write
+    may be run again. What a stopped one left stays, but is not among the manifest's archives.
     """
+    spark, attempt = pages.sparkSession, uuid.uuid4().hex
+    if folders.exists(spark, folder) and not _is_unfinished(spark, folder):
+        raise AnalysisException(f"{folder} already exists")
     payload = F.coalesce(column(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(column(id_col), F.coalesce(column(url_col), F.lit("about:blank")), payload)
     rows = rows.toDF("id", "url", "payload").withColumn("digest", F.unhex(F.sha2("payload", 256)))
@@ -73,8 +86,10 @@ def write_archives(
     # each task's files once. Its separator supplies the zero byte that every block ends with.
     writer = blocks.select(F.col("block").cast("string")).write
     writer.option("maxRecordsPerFile", max(archive_bytes // _BATCH_BYTES, 1))
-    writer.text(folder, compression="none", lineSep="\0")
-    _name_archives(pages.sparkSession, folder)
+    writer.text(folders.join(folder, _ATTEMPTS, attempt), compression="none", lineSep="\0")
+    manifest = {"attempt": attempt, **_name_archives(spark, folder, attempt)}
+    if not folders.create_record(spark, folders.join(folder, _MANIFEST), manifest):
+        raise AnalysisException(f"{folder} already exists")
 
 
 def read_archives(
@@ -89,10 +104,19 @@ def read_archives(
     The columns are ``archive`` and those of :class:`~clickrank.llm.warc_format.Record`. Damage
     never fails the job: it shows in ``status``. Without ``payloads`` they are checked but left
     null. Files up to ``whole_file_bytes`` come through Spark's reader. Larger ones are streamed,
-    and must lie in a store that PyArrow can open too.
+    and must lie in a store that PyArrow can open too. A folder without archives gives no rows.
+
+    If ``folder`` itself was made by :func:`write_archives`, its files must match its manifest in
+    number and size, or :class:`IncompleteArchivesError` is raised.
     """
+    if _is_unfinished(spark, folder):
+        raise IncompleteArchivesError(f"the writing of {folder} has not finished")
+    manifest = folders.read_record(spark, folders.join(folder, _MANIFEST)) or {}
+    attempt = manifest.pop("attempt", "")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(folder, pathGlobFilter=f"*{SUFFIX}")
+    files = reader.load(folder, pathGlobFilter=f"{attempt}*{SUFFIX}")
+    if manifest and (found := _totals(files)) != manifest:
+        raise IncompleteArchivesError(f"{folder} should have {manifest}, but has {found}")
     is_small = F.col("length") <= whole_file_bytes
     loaded = files.where(is_small).select("path", "length", "content")
     streamed = files.where(~is_small).select("path", "length", F.lit(None).cast("binary"))
@@ -146,12 +170,54 @@ def _closing_record(date: str) -> bytes:
     return member(fields, b"")
 
 
-def _name_archives(spark: SparkSession, folder: str) -> None:
-    for name in folders.children(spark, folder):
-        files, written = folders.locate(spark, folders.join(folder, name))
-        _, named = folders.locate(spark, folders.join(folder, name.removesuffix(".txt") + SUFFIX))
-        if not files.rename(written, named):
-            raise OSError(f"could not name the archive {named}")
+def _is_unfinished(spark: SparkSession, folder: str) -> bool:
+    begun, ended = (folders.exists(spark, folders.join(folder, n)) for n in (_ATTEMPTS, _MANIFEST))
+    return begun and not ended
+
+
+def _totals(files: DataFrame) -> dict[str, int]:
+    count, size = files.agg(F.count("*"), F.sum("length")).first()
+    return {"archives": count, "bytes": size or 0}
+
+
+def _name_archives(spark: SparkSession, folder: str, attempt: str) -> dict[str, int]:
+    """Move an attempt's files up under their final names, and return their :func:`_totals`.
+
+    Tasks do that. Only in a store that PyArrow cannot open are the files moved from here.
+    """
+    files, staged = folders.locate(spark, folders.join(folder, _ATTEMPTS, attempt))
+    staged = files.makeQualified(staged)
+    written = spark.read.format("binaryFile").load(staged.toString()).select("path", "length")
+    prefix = folders.join(staged.getParent().getParent().toString(), f"{attempt}-")
+    part = F.regexp_extract("path", r"([^/]*)\.txt$", 1)
+    moves = written.withColumn("target", F.concat(F.lit(prefix), part, F.lit(SUFFIX)))
+    if _tasks_reach(staged.toString()):
+        totals = _totals(moves.mapInArrow(_move, moves.schema))
+    else:
+        totals = _totals(moves)
+        for move in moves.toLocalIterator():
+            if not files.rename(*(folders.locate(spark, p)[1] for p in (move.path, move.target))):
+                raise OSError(f"could not name the archive {move.target}")
+    files.delete(staged, True)
+    return totals
+
+
+def _tasks_reach(folder: str) -> bool:
+    try:
+        files, location = _located(folder)
+        return files.get_file_info(location).type == pyarrow.fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A retried task skips the files that it has moved before."""
+    for batch in batches:
+        for move in batch.to_pylist():
+            (files, source), (_, target) = _located(move["path"]), _located(move["target"])
+            if files.get_file_info(target).size != move["length"]:
+                files.move(source, target)
+        yield batch
 
 
 def _read(
@@ -167,8 +233,12 @@ def _read(
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
+def _located(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), "/:@"))
+
+
 def _open(path: str) -> pa.NativeFile:
-    files, location = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), "/:@"))
+    files, location = _located(path)
     return files.open_input_file(location)
 
 

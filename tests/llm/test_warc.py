@@ -1,6 +1,8 @@
 """Archives round-trip, are plain gzip to other tools, and damage is reported record by record."""
 
+import base64
 import gzip
+import hashlib
 import io
 import random
 
@@ -10,7 +12,7 @@ from pyspark.errors import AnalysisException
 from clickrank.llm import jobs, jobs_sql, warc
 from clickrank.llm.warc_format import labelled_digest, member, read_records
 from clickrank.plans.frames import small_table
-from tests.helpers import assert_matches_sql, assert_rows, rows
+from tests.helpers import assert_matches_sql, assert_rows, records, rows
 from tests.llm.corpora import with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -63,6 +65,38 @@ def test_a_huge_page_may_end_an_archive_and_archives_are_cut_by_size(spark, tmp_
     assert len(list(tmp_path.glob("out/*.warc.gz"))) == 3
 
 
+def test_the_job_equals_comparing_all_payloads(spark, odd_dir):
+    pages = {row["page_id"]: (row["html"] or "").encode() for row in records(odd_dir, "pages")}
+    expected = []
+    for page_id, payload in pages.items():
+        last = max(other for other in pages if pages[other] == payload)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        role = ("response", None) if last == page_id else ("revisit", last)
+        expected.append((page_id, len(payload), digest, *role))
+    assert_rows(jobs.archive_pages(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_a_stopped_write_is_refused_and_can_be_run_again(spark, tmp_path, monkeypatch, in_tasks):
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(warc, "_tasks_reach", lambda folder: in_tasks)
+    pages, folder = small_table(spark, [(1, "", "a"), (2, "", "b")], PAGES), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(warc.folders, "create_record", stop)
+        warc.write_archives(pages, folder)
+    with pytest.raises(warc.IncompleteArchivesError, match="not finished"):
+        warc.read_archives(spark, folder)
+
+    left_over = set(tmp_path.glob("out/*.warc.gz"))
+    warc.write_archives(pages, folder)
+    assert_rows(warc.read_archives(spark, folder).select("payload"), [(b"a",), (b"b",)])
+    min(set(tmp_path.glob("out/*.warc.gz")) - left_over).unlink()
+    with pytest.raises(warc.IncompleteArchivesError, match="should have"):
+        warc.read_archives(spark, folder)
+
+
 def test_damage_is_named_and_the_following_records_are_still_read():
     block = random.Random(0).randbytes(50_000)
     sound = member({"WARC-Type": "resource"}, block)
