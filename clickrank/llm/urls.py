@@ -2,7 +2,7 @@
 
 The URLs that rules allow and block train two variable-order Markov models over bytes, smoothed as
 by Witten and Bell (1991). Another URL's score is the difference of its two log-likelihoods per
-byte. A logistic curve fitted on held-out URLs (Platt, 1999) turns that into the chance that the
+byte. A logistic curve fitted on held-out hosts (Platt, 1999) turns that into the chance that the
 URL is of the blocked sort.
 
 The models keep every n-gram. The most used are broadcast, and URLs fetch the others by a join.
@@ -26,7 +26,7 @@ from clickrank.llm.kernels import annotate, chunks, share, text_of
 from clickrank.llm.key_index import KeyIndex
 from clickrank.llm.texts import bounds_of, flat_bytes, padded, ranges
 from clickrank.plans.batches import nest
-from clickrank.plans.frames import column, shuffle_width, spare_name
+from clickrank.plans.frames import column, shuffle_width, small_table, spare_name
 from clickrank.plans.lineage import store
 from clickrank.plans.lookup import Lookup, probe_of, salted_join
 
@@ -34,6 +34,8 @@ ORDER = 5
 # How many n-grams and contexts are broadcast. It affects the cost, never a score.
 MODEL_GRAMS = 500_000
 BLOCK_ABOVE = 0.5
+# Up to this many rules are one expression, and more are joined. It never affects a verdict.
+INLINE_RULES = 32
 
 _VERDICTS = ("allow", "block")
 # No packed n-gram has this bit, so contexts can be keys of the same table.
@@ -65,26 +67,35 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[Rule], *, url_col: str = "url") -> DataFrame:
+# Rules as a list, or any number of them as a table with a column for each field.
+Rules = Sequence[Rule] | DataFrame
+
+
+def apply_rules(pages: DataFrame, rules: Rules, *, url_col: str = "url") -> DataFrame:
     """Add or replace ``host``, ``path``, the longest ``rule`` that fits, and its ``verdict``.
 
     The host follows the first ``://`` and has A to Z lower-cased. Host and path are empty if the
     URL is null or has no ``://``. Of equally long rules a blocking one wins; with none, both are
-    null.
+    null. A row of a rule table counts only with a host and a known verdict, and its null path fits
+    every path. Repeated rules count once, repeated pages all stay, and no pages give no rows.
     """
     host, path = (F.regexp_extract(text_of(url_col), "://([^/?#]*)([^?#]*)", no) for no in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parsed = pages.withColumns({"host": host, "path": path})
+    if not isinstance(rules, DataFrame) and len(rules) > INLINE_RULES:
+        rules = small_table(pages.sparkSession, rules, "verdict string, host string, path string")
+    if isinstance(rules, DataFrame):
+        return _join_rules(parsed, rules)
     dotted, chosen = F.concat(F.lit("."), "host"), F.when(F.lit(False), _outcome(None, None))
     for rule in sorted(rules, key=lambda rule: (len(rule.name), rule), reverse=True):
         fits = dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
         chosen = chosen.when(fits, _outcome(rule.name, rule.verdict))
-    parsed = pages.withColumns({"host": host, "path": path})
     return parsed.withColumns({"rule": chosen["rule"], "verdict": chosen["verdict"]})
 
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Rules,
     *,
     block_above: float = BLOCK_ABOVE,
     order: int = ORDER,
@@ -93,11 +104,12 @@ def judge_urls(
 ) -> DataFrame:
     """:func:`apply_rules`, with the verdict of a :class:`UrlClassifier` where no rule fits.
 
-    The classifier learns from all URLs that a rule fits, and its columns are added too. If the
-    rules give it only one sort of example, or none, every other URL is allowed.
+    The classifier learns from all URLs that a rule fits, less the text that the rule matched, so it
+    does not merely learn the rules again. Its columns are added too. If the rules give it only one
+    sort of example, or none, every other URL is allowed.
     """
     url_only = pages.select(column(url_col).alias("url"))
-    examples = apply_rules(url_only, rules).select("url", "verdict")
+    examples = apply_rules(url_only, rules).select(_without_rule().alias("url"), "verdict")
     classifier = UrlClassifier.fit(examples, order=order, model_grams=model_grams)
     judged = apply_rules(classifier.score(pages, url_col=url_col), rules, url_col=url_col)
     learned = F.when(F.col("block_chance") > block_above, "block").otherwise("allow")
@@ -199,14 +211,20 @@ class UrlClassifier:
         """Learn from all distinct rows of ``url`` and ``verdict``, which is allow or block.
 
         Contexts have up to ``order`` bytes, and about ``model_grams`` n-grams are broadcast.
-        The curve comes from a fifth of the URLs, scored by models of the rest.
+        The curve comes from a fifth of the hosts, scored by models of the rest. Where that would
+        leave either side without one sort of example, it comes from a fifth of the URLs.
         """
         if not 0 <= order <= 6:
             raise ValueError(f"the order must be from 0 to 6, not {order}")
         labelled = examples.where(F.col("verdict").isin(*_VERDICTS))
         distinct = labelled.select(_spelling("url").alias("spelling"), "verdict").distinct()
-        held_out = F.pmod(F.xxhash64("spelling"), F.lit(_HELD_OUT_ONE_IN)) == 0
-        distinct = store(distinct.withColumn("held_out", held_out), "url-examples")
+        distinct = store(distinct, "url-examples")
+        by_host, by_url = (
+            F.pmod(F.xxhash64(key), F.lit(_HELD_OUT_ONE_IN)) == 0
+            for key in (F.substring_index("spelling", "/", 1), "spelling")
+        )
+        sides = distinct.select(by_host, "verdict").distinct().collect()
+        distinct = distinct.withColumn("held_out", by_host if len(sides) == 4 else by_url)
         counts = store(_count(distinct, order), "url-grams")
 
         def models_of(part: DataFrame) -> MarkovPair:
@@ -215,7 +233,7 @@ class UrlClassifier:
 
         unseen = distinct.where("held_out").withColumn("url", F.concat(F.lit("://"), "spelling"))
         scored = models_of(counts.where("NOT held_out")).with_ratio(unseen, "url")
-        classes = distinct.select("verdict").distinct().count()
+        classes = len({side.verdict for side in sides})
         return cls(models_of(counts), _calibrate(scored) if classes == 2 else None)
 
     def score(self, pages: DataFrame, *, url_col: str = "url") -> DataFrame:
@@ -231,6 +249,44 @@ class UrlClassifier:
         return scored.withColumn("block_chance", 1 / (1 + odds))
 
 
+def _join_rules(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Look each distinct address up under its host's suffixes, at their rules' path lengths.
+
+    Every join finds at most one row, so a host with a million rules costs an address no more than
+    its path has characters.
+    """
+    usable = rules.where(F.col("verdict").isin(*_VERDICTS) & F.isnotnull("host"))
+    keys = (F.col("host").alias("suffix"), F.coalesce("path", F.lit("")).alias("prefix"))
+    table = store(usable.groupBy(*keys).agg(F.max("verdict").alias("verdict")), "url-rules")
+    lengths = table.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    [most_labels] = table.agg(F.max(F.size(F.split("suffix", r"\.")))).first()
+
+    addresses = store(parsed.select("host", "path").distinct(), "url-addresses")
+    labels = F.least(F.size(F.split("host", r"\.")), F.lit(most_labels or 1))
+    suffixes = addresses.withColumn("labels", F.explode(F.sequence(F.lit(1), labels)))
+    suffixes = suffixes.withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
+    ruled = Lookup(lengths, ["suffix"]).join(suffixes, "inner")
+    fitting = F.filter("lengths", lambda length: length <= F.length("path"))
+    prefixes = F.explode(F.transform(fitting, lambda length: F.left("path", length)))
+    asked = ruled.select("host", "path", "suffix", prefixes.alias("prefix"))
+    fits = Lookup(table, ["suffix", "prefix"]).join(asked, "inner")
+
+    name, chosen = F.concat("suffix", "prefix"), spare_name("chosen", parsed)
+    standing = F.struct(F.length(name).alias("length"), "verdict", "suffix", name.alias("rule"))
+    longest = store(fits.groupBy("host", "path").agg(F.max(standing).alias(chosen)), "url-fits")
+    joined = Lookup(longest, ["host", "path"]).join(parsed)
+    outcome = {field: F.col(chosen)[field] for field in ("rule", "verdict")}
+    return joined.select(*map(column, parsed.columns), chosen).withColumns(outcome).drop(chosen)
+
+
+def _without_rule() -> Column:
+    """A ruled ``url`` with a slash in place of the end of its host and the start of its path."""
+    suffix = F.length(F.substring_index("rule", "/", 1))
+    after_host = F.regexp_extract(text_of("url"), "(?s)://[^/?#]*(.*)", 1)
+    rest = F.substr(after_host, F.length("rule") - suffix + 1)
+    return F.concat(F.lit("://"), F.left("host", F.length("host") - suffix), F.lit("/"), rest)
+
+
 def _outcome(name: str | None, verdict: str | None) -> Column:
     return F.struct(F.lit(name), F.lit(verdict)).cast("struct<rule: string, verdict: string>")
 

@@ -1,7 +1,9 @@
 """Rules decide where they fit; elsewhere the Markov models do, as their formulas say."""
 
 import math
+import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -35,6 +37,15 @@ def mean_log_likelihood(url, examples, order):
     return np.mean(logs)
 
 
+def by_every_rule(url, rules):
+    found = re.search("://([^/?#]*)([^?#]*)", url or "")
+    host, path = found.groups() if found else ("", "")
+    host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
+    fits = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    best = max(fits, key=lambda rule: (len(rule.name), rule), default=None)
+    return host, path, best and best.name, best and best.verdict
+
+
 def test_the_longest_fitting_rule_wins(spark):
     cases = [
         (None, "", "", None, None),
@@ -56,11 +67,44 @@ def test_the_longest_fitting_rule_wins(spark):
         Rule.parse("permit com/")
 
 
+def test_joined_rules_decide_like_inline_ones_also_in_ties(spark, without_broadcasts):
+    rules = [*RULES * 2, Rule("allow", "a.org", "/x"), Rule("block", "org", "/x/y")]
+    rules += [Rule("allow", "b.org", ""), Rule("block", "b.org", "")]
+    hosts = ["com", "telecom", "WWW.Example.com", "é.example.com", "a.org", "b.org", ".net", ""]
+    urls = [f"a://{host}{path}" for host, path in product(hosts, ["", "/en/", "/fr/?", "/x/y/z"])]
+    urls += [None, "com/", urls[1]]
+    pages = with_clashes(small_table(spark, zip(urls), "url string"))
+    inline, joined = apply_rules(pages, rules), apply_rules(pages, rules * 3)
+    assert joined.columns == inline.columns
+    for found in (inline, joined):
+        expected = [(url, *by_every_rule(url, rules)) for url in urls]
+        assert_rows(found.select("url", "host", "path", "rule", "verdict"), expected)
+
+
+def test_a_table_of_many_rules_of_which_a_third_share_a_host(spark):
+    host = "if(id % 3 = 0, 'hot.example', concat('h', id, '.example'))"
+    fields = ("'block' AS verdict", f"{host} AS host", "concat('/', id, '/') AS path")
+    rules = spark.range(100_000).selectExpr(*fields)
+    pages = spark.range(95_000, 105_000).selectExpr(f"concat('a://w.', {host}, '/', id, '/x') url")
+    verdicts = apply_rules(pages, rules).groupBy("verdict").count()
+    assert_rows(verdicts, [("block", 5000), (None, 5000)])
+
+
+def test_the_models_do_not_see_what_a_rule_matched(spark):
+    urls = ["a://news.good/en/one?q", "a://win.bad/fr/two", "a://bad/en/"]
+    rules = [Rule("allow", "good", "/en/"), Rule("block", "bad", "/fr/")]
+    judged = judge_urls(small_table(spark, zip(urls), "url string"), rules).where("rule IS NULL")
+    blocked, allowed = (mean_log_likelihood("bad/en/", [u], 5) for u in ("win./two", "news./one?q"))
+    assert_rows(judged.select("log_ratio"), [(blocked - allowed,)])
+
+
 def test_the_job_gives_every_page_a_verdict_and_never_overrules_a_rule(spark, corpus_dir):
     judged = jobs.filter_urls(spark, corpus_dir).collect()
     assert len(judged) == len(records(corpus_dir, "pages"))
     by_rule = {rule.name: rule.verdict for rule in RULES}
+    urls = {row["page_id"]: row["url"] for row in records(corpus_dir, "pages")}
     for page in judged:
+        assert (page.host, page.path, page.rule) == by_every_rule(urls[page.page_id], RULES)[:3]
         assert page.verdict == by_rule.get(page.rule, ["allow", "block"][page.block_chance > 0.5])
 
 
