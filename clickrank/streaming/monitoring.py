@@ -9,8 +9,10 @@ from clickrank.functions.text import log_time
 from clickrank.operators.impressions import Shown
 from clickrank.operators.scoring import Scorer, score_shown
 from clickrank.plans.frames import together, union
+from clickrank.plans.lineage import Scratch
 from clickrank.sources.schemas import TABLES
-from clickrank.streaming.job import StreamJob, into
+from clickrank.sources.seen_keys import SeenKeys
+from clickrank.streaming.job import StreamJob
 
 
 class HourlyQuality(StreamJob):
@@ -82,39 +84,69 @@ class HourlyQuality(StreamJob):
 
 
 class RunProgress(StreamJob):
-    """Upserts a progress row per training run from a metric stream that may repeat entries."""
+    """Upserts a progress row per training run from a metric stream that may repeat entries.
+
+    The stream has no state. The entries and epochs counted so far are tables beside the board. A
+    micro-batch reads all three as they were before it, so a replayed one counts as it did at first.
+    """
 
     source_table = "run_metrics"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
+        self._seen = SeenKeys(spark, self._path("seen_entries"))
+        self._epochs = self._append_table("epochs", "run_id string, step bigint")
         self._runs = self._upsert_table(
             "runs",
             "run_id string, entries bigint, epochs bigint, last_batch_loss double, "
-            "best_val_auc double, last_logged_at timestamp_ntz",
+            "best_val_auc double, last_logged_at timestamp_ntz, last_batch_no bigint",
             ["run_id"],
         )
 
     def result(self) -> DataFrame:
-        return self._runs.read().drop("increment")
+        return self._runs.read().drop("last_batch_no", "increment")
 
     def _write(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._store)
+
+    def _store(self, entries: DataFrame, number: int) -> None:
+        if all(table.holds(number) for table in (self._seen, self._epochs, self._runs)):
+            return
+        scratch, before, key = Scratch(self.spark), number - 1, F.col("log_no").alias("key")
+        arrived = scratch.write("entries", entries.dropDuplicates(["log_no"]))
+        repeats = self._seen.among(arrived.select(key), scratch, upto=before)
+        fresh = arrived.join(repeats.toDF("log_no"), "log_no", "left_anti")
+        logged = arrived.where("metric = 'train_loss' AND step IS NOT NULL")
+        epochs = logged.select("run_id", "step").distinct().subtract(self._epochs.read(before))
+        together(
+            self.spark,
+            lambda: self._seen.add(fresh.select(key), number),
+            lambda: self._epochs.add(epochs, number),
+            lambda: self._runs.add(self._changed_runs(fresh, epochs, before), number),
+        )
+        scratch.release()
+
+    def _changed_runs(self, entries: DataFrame, epochs: DataFrame, before: int) -> DataFrame:
+        """The board's rows for the runs that have new entries, as every new epoch does."""
         metric, value = F.col("metric"), nan_to_null(F.col("metric_value"))
-        # A stream cannot count distinct values. So a row states up to two facts, that an entry
-        # exists and that an epoch does, and one de-duplication makes both countable.
-        epoch = F.when(metric == "train_loss", F.col("step"))
-        fact = F.stack(F.lit(2), F.lit("entry"), "log_no", F.lit("epoch"), epoch)
-        facts = (
-            stream.select("*", fact.alias("fact", "number"))
-            .where(F.isnotnull("number"))
-            .dropDuplicates(["run_id", "fact", "number"])
+        is_batch_loss = (metric == "batch_loss") & value.isNotNull()
+        arrived = entries.select(
+            "run_id",
+            F.lit(1).alias("entries"),
+            F.lit(0).alias("epochs"),
+            value.alias("last_batch_loss"),
+            F.when(metric == "val_auc", value).alias("best_val_auc"),
+            F.col("logged_at").alias("last_logged_at"),
+            F.when(is_batch_loss, F.col("log_no")).alias("last_batch_no"),
         )
-        batch_order = F.when((metric == "batch_loss") & value.isNotNull(), F.col("log_no"))
-        runs = facts.groupBy("run_id").agg(
-            F.count_if(F.col("fact") == "entry").alias("entries"),
-            F.count_if(F.col("fact") == "epoch").alias("epochs"),
-            F.max_by(value, batch_order).alias("last_batch_loss"),
-            F.max(F.when(metric == "val_auc", value)).alias("best_val_auc"),
-            F.max("logged_at").alias("last_logged_at"),
+        begun = epochs.select("run_id", F.lit(1).alias("epochs"))
+        runs = union([arrived, begun, self._runs.read(before)]).groupBy("run_id").agg(
+            F.sum("entries").alias("entries"),
+            F.sum("epochs").alias("epochs"),
+            F.max_by("last_batch_loss", "last_batch_no").alias("last_batch_loss"),
+            F.max("best_val_auc").alias("best_val_auc"),
+            F.max("last_logged_at").alias("last_logged_at"),
+            F.max("last_batch_no").alias("last_batch_no"),
+            F.some(F.isnull("increment")).alias("changed"),
         )
-        return runs.writeStream.outputMode("update").foreachBatch(into(self._runs))
+        return runs.where("changed").drop("changed")

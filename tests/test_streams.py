@@ -128,6 +128,23 @@ def test_a_repeated_metric_entry_counts_once(spark, feed, tmp_path):
     assert_rows(feed(RunProgress(spark, tmp_path), early, late), [("a", 4, 1, 0.4, None, None)])
 
 
+def test_run_progress_keeps_no_state_and_mends_a_half_stored_batch(spark, tmp_path):
+    first = [(1, "a", "train_loss", 0, 0.5, None), (2, "b", "val_auc", 0, 0.7, None)]
+    second = [(3, "a", "train_loss", 1, 0.4, None), (4, "a", "batch_loss", 9, 0.3, None)]
+    job = RunProgress(spark, tmp_path)
+    for portion in (first, first + second * 500):
+        arriving = small_table(spark, portion, TABLES["run_metrics"]).coalesce(2)
+        arriving.write.parquet(str(tmp_path / "inbox"), "append")
+        job.run(tmp_path / "inbox")
+    forget_last_commit(tmp_path)
+    (tmp_path / "runs" / "00000001" / "_increment.json").unlink()
+    expected = [("a", 3, 2, 0.3, None, None), ("b", 1, 0, None, 0.7, None)]
+    assert_rows(job.run(tmp_path / "inbox"), expected)
+    changed = spark.read.parquet(str(tmp_path / "runs" / "00000001"))
+    assert rows(changed.select("run_id")) == [("a",)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_streamed_samples_read_back_at_their_full_shape(spark, feed, tmp_path):
     news = small_table(spark, [news_line(1, "N1", "a b"), news_line(2, "N2", "b")], TABLES["news"])
     job = ExtendSamples(spark, tmp_path, news, shape=SampleShape(2, 2))
