@@ -17,42 +17,37 @@ most shared first, and more hash functions keep the chance of a miss the same.
 An item too short for a shingle is one shingle of its own length, looked up at every word of a text.
 """
 
-import math
-import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.hashing import gram_hashes, mix
+from clickrank.llm.containment_join import ItemTables
+from clickrank.llm.hashing import gram_hashes
 from clickrank.llm.kernels import annotate, share, text_digest, text_of
 from clickrank.llm.key_index import KeyIndex
-from clickrank.llm.texts import BLANKS, Words, bounds_of, ranges
+from clickrank.llm.minhash import FEW_ITEMS, MinHash, block_sizes, normal_words, shingle_hashes
+from clickrank.llm.texts import Words, bounds_of, ranges
 from clickrank.plans.batches import owners, places, whole
-from clickrank.plans.frames import column, spare_name, union
-from clickrank.plans.lineage import store
+from clickrank.plans.frames import column, spare_name
+from clickrank.plans.lineage import Scratch, store
 from clickrank.plans.lookup import Lookup
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 MISS_CHANCE = 1e-6
-# The text of the items that one pass over the documents looks for.
+# Items with up to this much text are broadcast, and more are joined.
 PASS_BYTES = 8 * 2**20
 # An item shorter than a shingle is everyday language if more than this share of the texts have it.
 COMMON_SHARE = 1e-4
 
 _FEW_TEXTS = 3
-_FEW_ITEMS = 8
 _MATCHES = "array<struct<item_id: {}, containment: double>>"
-_NO_PUNCTUATION = BLANKS.translate(
-    bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-)
 
 
 def with_benchmark_matches(
@@ -72,33 +67,31 @@ def with_benchmark_matches(
     than ``shingle_words`` words is in the texts that have all its words in a row. Texts and items
     without a word, null ones included, match nothing. Repeated items count once; repeated documents
     are each judged. An item at the threshold is missed with at most ``miss_chance``, and none is
-    reported wrongly. The items go to the documents, in blocks of about ``pass_bytes`` with a scan
-    for each; one block needs no shuffle at all. Texts of any length are searched whole, and an
-    empty table gives an empty one.
+    reported wrongly. Up to ``pass_bytes`` of items go to the documents, with no shuffle at all. Any
+    more are joined: the texts are then searched once, and read once more to receive their matches.
+    Texts of any length are searched whole, and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     items = store(items.select("item_id", text_of("text").alias("text")).distinct(), "test-items")
     # A short item's signature outweighs its text.
     [(size,)] = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).collect()
-    passes = math.ceil((size or 1) / pass_bytes)
     kind = _MATCHES.format(items.schema["item_id"].dataType.simpleString())
-    digest, earlier, found = (spare_name(name, docs) for name in ("digest", "earlier", "found"))
-
-    def searched(rows: DataFrame, number: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        index = ItemIndex(block.toArrow(), threshold, shingle_words, miss_chance)
-        search = partial(_search, index=share(rows.sparkSession, index))
-        return annotate(rows, search, f"{found} {kind}", text_of(text_col))
-
-    if passes == 1:
-        return searched(docs, 0).withColumn(into, F.sort_array(found)).drop(found)
-    hit = text_digest(text_col).alias(digest), F.explode(found).alias("match")
-    hits = union(store(searched(docs, no).select(*hit), "matches") for no in range(1, passes))
-    by_text = hits.distinct().groupBy(digest).agg(F.collect_list("match").alias(earlier))
+    digest, found = spare_name("digest", docs), spare_name("found", docs)
+    if (size or 0) <= pass_bytes:
+        index = ItemIndex(items.toArrow(), threshold, shingle_words, miss_chance)
+        search = partial(_search, index=share(docs.sparkSession, index))
+        searched = annotate(docs, search, f"{found} {kind}", text_of(text_col))
+        return searched.withColumn(into, F.sort_array(found)).drop(found)
+
+    scratch = Scratch(docs.sparkSession)
+    texts = docs.select(text_digest(text_col).alias("digest"), text_of(text_col).alias("text"))
+    pairs = ItemTables(items, scratch, threshold, shingle_words, miss_chance).matches(texts)
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "containment")))
+    by_text = store(pairs.groupBy("digest").agg(listed).toDF(digest, found), "matches")
+    scratch.release()
     joined = Lookup(by_text, [digest]).join(docs.withColumn(digest, text_digest(text_col)))
-    matches = F.sort_array(F.concat(found, F.coalesce(earlier, F.array())))
-    return searched(joined, 0).withColumn(into, matches).drop(digest, earlier, found)
+    return joined.withColumn(into, F.coalesce(found, F.array().cast(kind))).drop(digest, found)
 
 
 def common_items(
@@ -156,21 +149,18 @@ class ItemIndex:
     ) -> None:
         self._threshold, self._shingle_words = threshold, shingle_words
         self._ids = items["item_id"].to_pylist()
-        self._words = _normal_words(whole(items["text"]))
+        self._words = normal_words(whole(items["text"]))
 
         word_hashes = self._words.hashes()
-        hashes, counts = _shingle_hashes(self._words, word_hashes, shingle_words)
+        hashes, counts = shingle_hashes(self._words, word_hashes, shingle_words)
         hashes, counts, left_out = _telling_shingles(hashes, counts, threshold / 2)
-        # At worst, a document has all the shingles that were left out.
-        held = (threshold - left_out) / (1 - left_out)
-        functions = math.ceil(math.log(miss_chance) / math.log(1 - held / 3))
-        self._factors = mix(np.arange(1, functions + 1, dtype=np.uint64)) | 1
+        self._minhash = MinHash(threshold, left_out, miss_chance)
         present = np.flatnonzero(counts)
-        signatures = self._signatures(hashes, bounds_of(counts)[present])
-        block_sizes = 2 ** np.frexp(counts[present])[1]
+        signatures = self._minhash.signatures(hashes, bounds_of(counts)[present])
+        sizes = block_sizes(counts[present])
         self._classes = {
-            int(size): _Postings(signatures[:, block_sizes == size], present[block_sizes == size])
-            for size in np.unique(block_sizes)
+            int(size): _Postings(signatures[:, sizes == size], present[sizes == size])
+            for size in np.unique(sizes)
         }
 
         self._lengths = np.minimum(self._words.counts, shingle_words)
@@ -182,7 +172,7 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id and exact containment of the items that it holds."""
-        words = _normal_words(texts)
+        words = normal_words(texts)
         matches: list[list[tuple]] = [[] for _ in range(len(texts))]
         for row, items in self.candidates(words).items():
             lengths = {item: self._lengths[item] for item in items}
@@ -205,32 +195,16 @@ class ItemIndex:
     def _probes(self, words: Words) -> Iterator[tuple["_Postings", np.ndarray, np.ndarray]]:
         """For each table of items: the table, every block's signature, and each text's block count.
 
-        For short items every run of their length is a block. A larger block's signature is the
-        minimum over those of the smaller blocks in it.
+        For short items every run of their length is a block.
         """
         word_hashes = words.hashes()
         for length, postings in self._short.items():
-            values, counts = _shingle_hashes(words, word_hashes, length)
+            values, counts = shingle_hashes(words, word_hashes, length)
             yield postings, values[None], counts
-        values, counts = _shingle_hashes(words, word_hashes, self._shingle_words)
-        unit = 1
-        for size, postings in self._classes.items():
-            step = size // unit
-            blocks = -(-counts // step)
-            firsts = np.repeat(bounds_of(counts)[:-1], blocks) + step * places(blocks)
-            if unit == 1:
-                values = self._signatures(values, firsts)
-            else:
-                values = _side_by_side(values, firsts).min(axis=-2)
-            counts, unit = blocks, size
-            yield postings, values, blocks
-
-    def _signatures(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """A row per hash function and a column per part of ``hashes``."""
-        if len(firsts) * np.diff(firsts, append=len(hashes)).max(initial=0) >= 2 * len(hashes):
-            return np.stack([np.minimum.reduceat(hashes * f, firsts) for f in self._factors])
-        grid = _side_by_side(hashes, firsts)
-        return np.stack([(grid * factor).min(axis=0) for factor in self._factors])
+        values, counts = shingle_hashes(words, word_hashes, self._shingle_words)
+        by_size = self._minhash.of_blocks(values, counts, self._classes)
+        for postings, (signatures, blocks) in zip(self._classes.values(), by_size):
+            yield postings, signatures, blocks
 
 
 class _Postings:
@@ -252,13 +226,6 @@ class _Postings:
         return np.repeat(hits % signatures.shape[1], counts), self._items[ranges(first, counts)]
 
 
-def _shingle_hashes(
-    words: Words, word_hashes: np.ndarray, length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.maximum(words.counts - length + 1, 0)
-    return gram_hashes(word_hashes, length)[words.first_words(counts)], counts
-
-
 def _telling_shingles(
     hashes: np.ndarray, counts: np.ndarray, most_share: float
 ) -> tuple[np.ndarray, np.ndarray, float]:
@@ -267,7 +234,7 @@ def _telling_shingles(
     item, which = np.divmod(np.unique(owners(counts) << 32 | which), 2**32)
     sharers, sizes = np.bincount(which)[which], np.bincount(item, minlength=len(counts))
     order = np.lexsort((-sharers, item))
-    kept = (sharers[order] <= _FEW_ITEMS) | (places(sizes) + 1 > most_share * sizes[item])
+    kept = (sharers[order] <= FEW_ITEMS) | (places(sizes) + 1 > most_share * sizes[item])
     counts = np.bincount(item[kept], minlength=len(counts))
     left_out = ((sizes - counts) / np.maximum(sizes, 1)).max(initial=0)
     return values[which[order][kept]], counts, left_out
@@ -275,7 +242,7 @@ def _telling_shingles(
 
 def _with_word_count(rows: DataFrame, text_col: str, into: str) -> DataFrame:
     field = f"{into} long"
-    return annotate(rows, lambda texts: [_normal_words(texts).counts], field, text_of(text_col))
+    return annotate(rows, lambda texts: [normal_words(texts).counts], field, text_of(text_col))
 
 
 def _shingles(words: Words, row: int, length: int) -> set[tuple[bytes, ...]]:
@@ -284,18 +251,5 @@ def _shingles(words: Words, row: int, length: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(own[offset:] for offset in range(length))))
 
 
-def _side_by_side(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The parts of the last axis as equal columns; short ones repeat their last value."""
-    lengths = np.diff(firsts, append=values.shape[-1])
-    offsets = np.minimum(np.arange(lengths.max(initial=1))[:, None], lengths - 1)
-    return values.take(firsts + offsets, axis=-1)
-
-
-def _normal_words(texts: pa.Array) -> Words:
-    other_signs = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), other_signs, " ")
-    return Words.folded(plain, _NO_PUNCTUATION)
-
-
 def _search(texts: pa.Array, index: Broadcast) -> tuple[list]:
     return (index.value.search(texts),)

@@ -4,16 +4,20 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 
-from clickrank.llm import jobs
+from clickrank.llm import containment_join, jobs
 from clickrank.llm.decontamination import (
+    PASS_BYTES,
     ItemIndex,
     common_items,
     drop_contaminated,
     with_benchmark_matches,
 )
+from clickrank.llm.kernels import text_digest
 from clickrank.llm.texts import Words
 from clickrank.plans.frames import small_table
+from clickrank.plans.lineage import Scratch
 from tests.helpers import assert_rows, plan_of, records
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
@@ -47,7 +51,8 @@ def test_the_job_flags_the_documents_that_hold_an_item(spark, corpus_dir):
     assert_rows(jobs.find_benchmark_items(spark, corpus_dir), expected)
 
 
-def test_cut_and_scattered_items_of_all_sizes_are_found_over_several_passes(spark):
+@pytest.mark.parametrize("pass_bytes", [30_000, PASS_BYTES])
+def test_cut_and_scattered_items_of_all_sizes_are_found_joined_or_broadcast(spark, pass_bytes):
     chance = random.Random(0)
     items = [(no, prose(no, chance.choice([5, 6, 9, 20, 40, 150, 600]))) for no in range(60)]
     texts = list(ODD_TEXTS)
@@ -57,7 +62,7 @@ def test_cut_and_scattered_items_of_all_sizes_are_found_over_several_passes(spar
         words.insert(chance.choice([0, len(words) // 2]), prose(chance.random(), 300))
         texts.append(f"{prose(1000 + number, 1500)} «{', '.join(words).upper()}»")
     searched = with_benchmark_matches(
-        documents(spark, texts), small_table(spark, items, ITEMS), pass_bytes=30_000
+        documents(spark, texts), small_table(spark, items, ITEMS), pass_bytes=pass_bytes
     )
     found = [list(map(tuple, row.matches)) for row in searched.orderBy("doc_id").collect()]
     assert found == list(contained(texts, items))
@@ -113,12 +118,53 @@ def test_an_everyday_word_is_reported_but_drops_only_a_text_that_it_fills(spark)
     assert_rows(kept.select("doc_id", "text"), list(enumerate(clean)))
 
 
-def test_a_stem_that_all_items_share_makes_few_candidates():
+def questions_with_one_stem():
     stem = "which of the following is true"
     items = [(no, f"{stem} {prose(no, 8 + no % 9)}") for no in range(2000)]
     texts = [f"{prose(-1 - no, 9)} {stem} {prose(-100 - no, 9)}" for no in range(50)]
     texts += [f"{prose(-200, 90)} {text.rsplit(' ', 2)[0]}" for _, text in items[:50]]
+    return items, texts
+
+
+def test_a_stem_that_all_items_share_makes_few_candidates():
+    items, texts = questions_with_one_stem()
     index = ItemIndex(pa.table(list(zip(*items)), ["item_id", "text"]), 0.8, 5, 1e-6)
     candidates = index.candidates(Words.folded(pa.array(texts)))
     assert sum(map(len, candidates.values())) < 0.005 * len(texts) * len(items)
     assert index.search(pa.array(texts)) == list(contained(texts, items))
+
+
+def test_joined_items_keep_few_shingles_and_make_few_candidates(spark):
+    items, texts = questions_with_one_stem()
+    unrelated = " ".join(map(str, range(100_000)))
+    docs = documents(spark, [*texts, unrelated]).select(text_digest("text").alias("digest"), "text")
+    given = small_table(spark, items, ITEMS)
+    tables = containment_join.ItemTables(given, Scratch(spark), 0.8, 5, 1e-6)
+    sifted = tables.sift(docs)
+    assert sifted.where("string(shingle) RLIKE '^[0-9]'").count() < 1000
+    assert 50 <= tables.candidates(sifted).count() < 0.005 * len(texts) * len(items)
+
+
+def test_joined_items_take_one_search_and_are_exact_behind_a_full_filter(spark, monkeypatch):
+    monkeypatch.setattr(containment_join, "FILTER_BYTES", 16)
+    items = [*((no, prose(no, 1 + no)) for no in range(30)), (30, None), (31, "?"), (32, "a " * 9)]
+    texts = [*ODD_TEXTS, *(f"{prose(-1 - no, 40)} {prose(no, 20)}" for no in range(30))] * 2
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts)
+    docs = with_clashes(docs.mapInArrow(counted, docs.schema))
+    searched = with_benchmark_matches(docs, small_table(spark, items * 2, ITEMS), pass_bytes=1)
+    assert (read.value, searched.columns) == (len(texts), docs.columns)
+    found = [list(map(tuple, row.matches)) for row in searched.orderBy("doc_id").collect()]
+    assert found == list(contained(texts, items))
+    assert sum(map(bool, found)) >= 40
+
+
+def test_joined_items_without_words_and_no_documents_give_no_rows(spark):
+    items = small_table(spark, [(1, None)], ITEMS)
+    assert with_benchmark_matches(documents(spark, []), items, pass_bytes=1).isEmpty()
