@@ -12,9 +12,8 @@ _P5 = np.uint64(0x27D4EB2F165667C5)
 _SEED = 42
 _STRIPE_BYTES = 32
 
-# The base of polynomial hashes. It is odd, so it has an inverse modulo 2 ** 64.
+# The base of polynomial hashes. It is odd, so multiplying by it loses no bit.
 BASE = np.uint64(0xD1342543DE82EF95)
-_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 
 def xxh64(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -60,15 +59,5 @@ def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return mix(state)
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span of already hashed values, at a cost that its length does not affect."""
-    sums = np.cumulative_sum(values * _powers(BASE, len(values)), include_initial=True)
-    return (sums[ends] - sums[starts]) * _powers(_INVERSE, len(values) + 1)[starts]
-
-
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base))
-
-
 def _rotate(values: np.ndarray, bits: int) -> np.ndarray:
     return values << bits | values >> 64 - bits

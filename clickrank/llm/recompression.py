@@ -8,6 +8,9 @@ except near their ends.
 Each symbol carries its *context*: the span of words that alone forces it to be formed. A window's
 *anchor* is the longest symbol whose context is short and lies inside the window. It depends on
 nothing outside the window, so equal windows have equal anchors wherever they stand.
+
+Likewise the highest symbols whose contexts lie inside a span *spell* it. Two spans are equal
+exactly if their spellings are, and pairing a spelling up from the left gives its *top symbol*.
 """
 
 from collections.abc import Iterator
@@ -21,6 +24,8 @@ from clickrank.llm.hashing import BASE, mix
 MAX_CONTEXT_WORDS = 14
 _PHASES = 12
 _SLAB_WINDOWS = 2**17
+# What the two halves of a top symbol's name start from.
+_HALVES = np.array([1, 2], np.uint64)
 
 
 class Level(NamedTuple):
@@ -32,17 +37,77 @@ class Level(NamedTuple):
     context_end: np.ndarray
 
 
-def anchor_stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of the hashed ``words``: its anchor's name, and whether a stretch begins.
-
-    A stretch is a row of windows anchored at the same place. No two windows of one are equal.
+class Parse:
+    """The symbols of all levels over some hashed words, in the order of their making."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        # By word, the highest symbol that begins there.
+        self._highest = np.zeros(len(words), np.intp)
+        steps, count = [], 0
+        for level, made in levels(words):
+            start, end = level.edges[made], level.edges[made + 1]
+            context = level.context_start[made], level.context_end[made]
+            steps.append((level.names[made], end - start, self._highest[start], *context))
+            self._highest[start] = np.arange(count, count + len(made))
+            count += len(made)
+        columns = map(np.concatenate, zip(*steps))
+        self._names, self._lengths, self._first_parts, self._from, self._to = columns
+
+    def anchors(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every window: its anchor's name, and whether a stretch begins.
+
+        A stretch is a row of windows anchored at the same place. No two windows of one are equal.
+        """
+        most, words = min(MAX_CONTEXT_WORDS, window // 2 + 1), len(self._highest)
+        start, end = self._from, self._to
+        fits = np.flatnonzero((end - start <= most) & (start >= 0) & (end <= words))
+        names, length = self._names[fits], self._lengths[fits].astype(np.uint64)
+
+        # By length, then name, then order of making: all the same in every copy of a window.
+        rank = length << 60 | names >> 36 << 32 | np.arange(len(names), dtype=np.uint64)
+        # A symbol fits between `reach` and twice as many windows, so two such ranges cover them.
+        reach = window - most + 1
+        best = np.zeros(words + window, np.uint64)
+        np.maximum.at(best, end[fits], rank)
+        np.maximum.at(best, start[fits] + most, rank)
+        winners = _sliding_maxima(best, reach)[most : most + words - window + 1]
+        chosen = (winners & 0xFFFFFFFF).view(np.int64)
+        return names[chosen], np.diff(chosen, prepend=-1) != 0
+
+    def spell(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Symbol by symbol: the numbers of the spans that have another one, and its names."""
+        spans, at = np.arange(len(starts)), starts
+        while len(spans):
+            symbols = self._highest[at]
+            loose = np.flatnonzero((self._from[symbols] < starts) | (self._to[symbols] > ends))
+            while len(loose):
+                symbols[loose] = parts = self._first_parts[symbols[loose]]
+                loose = loose[(self._from[parts] < starts[loose]) | (self._to[parts] > ends[loose])]
+            yield spans, self._names[symbols]
+            at = at + self._lengths[symbols]
+            going = np.flatnonzero(at < ends)
+            spans, at, starts, ends = spans[going], at[going], starts[going], ends[going]
+
+    def top_symbols(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The 128-bit name of each span's top symbol, as a row of high and a row of low halves."""
+        halves = np.repeat(_HALVES[:, None], len(starts), axis=1)
+        for spans, names in self.spell(starts, ends):
+            for half in halves:
+                half[spans] = _pair_names(half[spans], names)
+        return halves
+
+
+def parses(
+    words: np.ndarray, starts: np.ndarray, window: int
+) -> Iterator[tuple[slice, int, Parse]]:
+    """Cover the windows at ascending ``starts`` with parses of a bounded size.
+
+    Each comes with its part of ``starts`` and the position of its first word.
     """
-    names, begins = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-    for start in range(0, len(words) - window + 1, _SLAB_WINDOWS):
-        symbols, chosen = _anchors(words[start : start + _SLAB_WINDOWS + window - 1], window)
-        names.append(symbols[chosen])
-        begins.append(np.diff(chosen, prepend=-1) != 0)
-    return np.concatenate(names), np.concatenate(begins)
+    for first in range(0, len(words) - window + 1, _SLAB_WINDOWS):
+        part = slice(*np.searchsorted(starts, [first, first + _SLAB_WINDOWS]))
+        if part.start < part.stop:
+            yield part, first, Parse(words[first : first + _SLAB_WINDOWS + window - 1])
 
 
 def levels(words: np.ndarray) -> Iterator[tuple[Level, np.ndarray]]:
@@ -93,31 +158,12 @@ def _name_pairs(level: Level, phase: int) -> tuple[Level, np.ndarray]:
     context_end = np.maximum(level.context_end[first], ends[faced])
 
     names, made = level.names[first], np.flatnonzero(pairs_up[first])
-    names[made] = mix(names[made] * BASE + level.names[first[made] + 1])
+    names[made] = _pair_names(names[made], level.names[first[made] + 1])
     return Level(names, level.edges[borders], context_start, context_end), made
 
 
-def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The names of all symbols with a short context, and which of them anchors each window."""
-    most = min(MAX_CONTEXT_WORDS, window // 2 + 1)
-    offers = []
-    for level, made in levels(words):
-        start, end = level.context_start[made], level.context_end[made]
-        fits = np.flatnonzero((end - start <= most) & (start >= 0) & (end <= len(words)))
-        made = made[fits]
-        length = level.edges[made + 1] - level.edges[made]
-        offers.append((level.names[made], length, start[fits], end[fits]))
-    names, length, start, end = map(np.concatenate, zip(*offers))
-
-    # By length, then name, then order of making: all the same in every copy of a window.
-    rank = length.astype(np.uint64) << 60 | names >> 36 << 32 | np.arange(len(names), dtype="u8")
-    # A symbol fits between `reach` and twice as many windows, so two ranges of `reach` cover them.
-    reach = window - most + 1
-    best = np.zeros(len(words) + window, np.uint64)
-    np.maximum.at(best, end, rank)
-    np.maximum.at(best, start + most, rank)
-    winners = _sliding_maxima(best, reach)[most : most + len(words) - window + 1]
-    return names, (winners & 0xFFFFFFFF).view(np.int64)
+def _pair_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(left * BASE + right)
 
 
 def _sliding_maxima(values: np.ndarray, width: int) -> np.ndarray:

@@ -9,8 +9,9 @@ Comparing all windows would shuffle a row per word. Instead:
 3. Only where an anchor's stretches differ, as at the ends of a shared passage, are windows compared
    one by one, and only for one copy of each distinct stretch.
 
-Stretches and windows are compared by 128 bits: their anchor's name and a hash of all their words.
-Every count is aggregated before its shuffle, so a passage may be in any share of the documents.
+Stretches and windows are compared by their top symbols, whose names have 128 bits. Every count is
+aggregated before its shuffle, so a passage may be in any share of the documents. A crowd of rows
+with the same id and text is cut where it lies, since all its windows repeat.
 """
 
 from collections.abc import Iterator
@@ -22,21 +23,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.hashing import span_hashes
 from clickrank.llm.kernels import annotate, chunks, text_of
-from clickrank.llm.recompression import anchor_stretches
-from clickrank.llm.texts import Words, cut_bytes, ranges
+from clickrank.llm.recompression import parses
+from clickrank.llm.texts import Words, bounds_of, cut_bytes, ranges
 from clickrank.plans.batches import nest, owners, unnest
-from clickrank.plans.frames import column, spare_name
+from clickrank.plans.frames import column, small_table, spare_name, union
 from clickrank.plans.lineage import Scratch
-from clickrank.plans.lookup import salted_join
+from clickrank.plans.lookup import MAX_HOT_KEYS, salted_join
 
 WINDOW_WORDS = 35
+# Rows with the same id and text are a crowd above this many words. It never affects a result.
+CROWD_WORDS = 2**20
 
 # A row is known by 96 bits of its id and text, so ids may be null or repeated.
 _ROW = ["row_hash", "id_hash"]
-_STRETCHES = "row_hash long, id_hash int, start int, windows int, anchor long, content long"
-_WINDOWS = "row_hash long, id_hash int, start int, copies long, anchor long, content long"
+_SYMBOL = ["high", "low"]
+_STRETCHES = "row_hash long, id_hash int, start int, windows int, anchor long, high long, low long"
+_WINDOWS = "row_hash long, id_hash int, start int, copies long, high long, low long"
 _RESULT = (
     "kept_text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 )
@@ -56,7 +59,8 @@ def remove_repeated_passages(
     positions, replacing columns of those names. A kept word keeps the white space after it, or one
     space without ``keep_spacing``; outer white space goes. All occurrences are cut, also within one
     document and in repeated rows, and windows are judged on the input. A text shorter than a window
-    stays whole, and a null text counts as empty. Ids only spread the work, and may be null.
+    stays whole, and a null text counts as empty. Ids only spread the work, and may be null. A very
+    long text is judged whole and parsed in slabs. An empty table gives an empty one.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
@@ -66,95 +70,125 @@ def remove_repeated_passages(
         dict(zip(keys, [F.xxhash64(own_id, column(text_col)), F.hash(own_id)]))
     )
     texts = keyed.select(*keys, text_of(text_col)).toDF(*_ROW, "text")
-    shared = _shared_stretches(texts, window)
+    shared, crowds = _shared_and_crowded(texts, window)
+    listed, in_place = spare_name("listed", keyed), None
+    if crowds is not None:
+        crowds = F.broadcast(crowds.toDF(*keys, listed))
+        keyed, in_place = keyed.join(crowds, keys, "left_anti"), keyed.join(crowds, keys)
 
     # Both joins read this one shuffle of the texts, provided that they ask for the same columns.
-    placed, listed = keyed.repartition(*keys), spare_name("listed", keyed)
+    placed = keyed.repartition(*keys)
     others = [column(name) for name in docs.columns if name != text_col]
-    doubtful = placed.join(_doubtful_stretches(shared).toDF(*keys, listed), keys)
-    doubtful = doubtful.select(*keys, text_of(text_col), listed, F.struct(*others))
+    stretches = _doubtful_stretches(shared).toDF(*keys, listed)
+    needed = [*keys, text_of(text_col).alias("text"), listed]
+    doubtful = placed.join(stretches, keys).select(*needed, F.struct(*others).alias("others"))
+    if in_place is not None:
+        one_of_each = in_place.select(*needed[:-1]).distinct()
+        doubtful = union([doubtful, one_of_each.join(stretches, keys)])
     unique = _unique_windows(doubtful.toDF(*_ROW, "text", "stretches", "others"), window)
 
     findings = shared.select(*_ROW, "start", "windows").unionByName(unique)
     by_row = findings.groupBy(*_ROW).agg(F.collect_set(F.struct("start", "windows")))
     judged = placed.join(by_row.toDF(*keys, listed), keys, "left")
+    judged = judged if in_place is None else judged.union(in_place)
     cut = partial(_cut, window=window, keep_spacing=keep_spacing)
     return annotate(judged, cut, _RESULT, text_of(text_col), F.col(listed)).drop(*keys, listed)
 
 
-def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """The stretches of shared anchors, each with whether the stretches of its anchor ``differ``."""
+def _shared_and_crowded(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`_shared_stretches` and :func:`_crowds`, from one pass over the texts."""
     scratch = Scratch(texts.sparkSession)
     found = texts.mapInArrow(partial(_stretches, window=window), _STRETCHES)
-    stretches = scratch.write("stretches", found)
+    # The task's number gives the salted join something to tell equal rows apart by.
+    stretches = scratch.write("stretches", found.withColumn("task", F.spark_partition_id()))
+    shared = scratch.write("shared", _shared_stretches(stretches.where("windows > 0")))
+    crowds = _crowds(stretches, window)
+    scratch.release("stretches")
+    return shared, crowds
+
+
+def _shared_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches of shared anchors, each with whether the stretches of its anchor ``differ``."""
+    # Half a name is enough here, as it takes all stretches of an anchor to collide.
     anchors = stretches.groupBy("anchor").agg(
-        F.count("*").alias("uses"), (F.min("content") != F.max("content")).alias("differ")
+        F.count("*").alias("uses"), (F.min("high") != F.max("high")).alias("differ")
     )
     joined = salted_join(stretches, anchors.where("uses > 1").drop("uses"), ["anchor"], "inner")
-    shared = scratch.write("shared", joined)
-    scratch.release("stretches")
-    return shared
+    return joined.drop("anchor", "task")
+
+
+def _crowds(stretches: DataFrame, window: int) -> DataFrame | None:
+    """The largest crowds, if there are any, each with one stretch of all its windows."""
+    copies, windows = F.col("copies"), F.col("windows")
+    groups = stretches.groupBy(*_ROW).agg(
+        F.count_if(F.col("start") == 0).alias("copies"),
+        F.max(F.col("start") + windows).alias("windows"),
+    )
+    words = copies * (windows + window)
+    largest = groups.where((copies > 1) & (words > CROWD_WORDS)).orderBy(words.desc())
+    if not (crowds := largest.take(MAX_HOT_KEYS)):
+        return None
+    whole = F.when(windows > 0, F.array(F.struct(F.lit(0).alias("start"), windows)))
+    return small_table(stretches.sparkSession, crowds, groups.schema.toDDL()).select(*_ROW, whole)
 
 
 def _doubtful_stretches(shared: DataFrame) -> DataFrame:
     """By row, the stretches that stand for all their copies in the comparison of windows."""
-    distinct = shared.where("differ").groupBy("anchor", "content").agg(
+    distinct = shared.where("differ").groupBy(*_SYMBOL).agg(
         F.count("*").alias("copies"), F.min(F.struct(*_ROW, "start", "windows")).alias("example")
     )
-    examples = distinct.select("example.*", "copies", "anchor")
-    listed = F.collect_list(F.struct("start", "windows", "copies", "anchor"))
-    return examples.groupBy(*_ROW).agg(listed)
+    examples = distinct.select("example.*", "copies")
+    return examples.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "windows", "copies")))
 
 
 def _unique_windows(doubtful: DataFrame, window: int) -> DataFrame:
     """The windows that prove unique after all, marked as stretches of no windows."""
     windows = doubtful.mapInArrow(partial(_windows, window=window), _WINDOWS)
     places = (F.min(name).alias(name) for name in [*_ROW, "start"])
-    counted = windows.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), *places)
+    counted = windows.groupBy(*_SYMBOL).agg(F.sum("copies").alias("copies"), *places)
     return counted.where("copies = 1").select(*_ROW, "start", F.lit(0).alias("windows"))
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch["text"]):
-            words = Words.of(batch["text"][part])
-            hashes = words.hashes()
-            anchors, begins = anchor_stretches(hashes, window)
-            counts = np.maximum(words.counts - window + 1, 0)
-            begins[words.bounds[:-1][counts > 0]] = True
-            inside = words.first_words(counts)
-            firsts = np.flatnonzero(begins[inside])
-            start, windows = inside[firsts], np.diff(firsts, append=len(inside))
-            row = np.searchsorted(words.bounds, start, "right") - 1
-            content = span_hashes(hashes, start, start + windows + window - 1)
-            yield pa.record_batch(
-                {name: batch[name][part].take(row) for name in _ROW}
-                | {
-                    "start": (start - words.bounds[row]).astype(np.int32),
-                    "windows": windows.astype(np.int32),
-                    "anchor": anchors[start].view(np.int64),
-                    "content": content.view(np.int64),
-                }
-            )
+    """Every text's stretches. A text shorter than a window has one of no windows."""
+    for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
+        words = Words.of(rows["text"])
+        counts = np.maximum(words.counts - window + 1, 0)
+        inside, holders = words.first_words(counts), owners(counts)
+        for part, offset, parse in parses(words.hashes(), inside, window):
+            (anchors, begins), at, row = parse.anchors(window), inside[part] - offset, holders[part]
+            firsts = np.flatnonzero(begins[at] | (np.diff(row, prepend=-1) != 0))
+            at, row, windows = at[firsts], row[firsts], np.diff(firsts, append=len(at))
+            high, low = parse.top_symbols(at, at + windows + window - 1).view(np.int64)
+            names = {"anchor": anchors[at].view(np.int64), "high": high, "low": low}
+            start = at + offset - words.bounds[row]
+            yield _located(rows, row, start, windows=windows.astype(np.int32), **names)
+        short = np.flatnonzero(counts == 0)
+        names = dict.fromkeys(["anchor", *_SYMBOL], counts[short])
+        yield _located(rows, short, counts[short], windows=counts[short].astype(np.int32), **names)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch["text"]):
-            words = Words.of(batch["text"][part])
-            stretches, per_row = unnest(batch["stretches"][part])
-            starts, windows, copies, anchors = (field.to_numpy() for field in stretches.flatten())
-            row, start = np.repeat(owners(per_row), windows), ranges(starts, windows)
-            at = words.bounds[row] + start
-            yield pa.record_batch(
-                {name: batch[name][part].take(row) for name in _ROW}
-                | {
-                    "start": start.astype(np.int32),
-                    "copies": np.repeat(copies, windows),
-                    "anchor": np.repeat(anchors, windows),
-                    "content": span_hashes(words.hashes(), at, at + window).view(np.int64),
-                }
-            )
+    """The windows of the listed stretches. Only those stretches' words are parsed again."""
+    for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
+        words = Words.of(rows["text"])
+        stretches, per_row = unnest(rows["stretches"])
+        starts, windows, copies = (field.to_numpy() for field in stretches.flatten())
+        holders, lengths = owners(per_row), windows + window - 1
+        excerpts = words.hashes()[ranges(words.bounds[holders] + starts, lengths)]
+        inside, start = ranges(bounds_of(lengths)[:-1], windows), ranges(starts, windows)
+        row, copies = np.repeat(holders, windows), np.repeat(copies, windows)
+        for part, offset, parse in parses(excerpts, inside, window):
+            at = inside[part] - offset
+            high, low = parse.top_symbols(at, at + window).view(np.int64)
+            yield _located(rows, row[part], start[part], copies=copies[part], high=high, low=low)
+
+
+def _located(
+    rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, **columns: np.ndarray
+) -> pa.RecordBatch:
+    keys = {name: rows[name].take(row) for name in _ROW}
+    return pa.record_batch(keys | {"start": start.astype(np.int32)} | columns)
 
 
 def _cut(texts: pa.Array, findings: pa.Array, window: int, keep_spacing: bool) -> tuple:

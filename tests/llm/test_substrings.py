@@ -7,17 +7,30 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from clickrank.llm import jobs, jobs_sql, recompression
-from clickrank.llm.hashing import mix
+from clickrank.llm import jobs, jobs_sql, recompression, substrings
+from clickrank.llm.hashing import gram_hashes, mix
 from clickrank.llm.substrings import remove_repeated_passages
 from clickrank.plans.frames import small_table
 from tests.helpers import assert_matches_sql, assert_rows, plan_of
 from tests.llm.corpora import documents, with_clashes, words_of
 
 
+def hashed(words):
+    return mix(np.array(words, np.uint64) + 1)
+
+
 def anchors_of(words, window):
-    return recompression.anchor_stretches(mix(np.array(words, np.uint64) + 1), window)
+    slabs = recompression.parses(hashed(words), np.arange(len(words) - window + 1), window)
+    found = [(np.zeros(0, np.uint64), np.zeros(0, bool)), *(p.anchors(window) for *_, p in slabs)]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def repetitive_words(seed, letters):
+    chance = random.Random(seed)
+    blocks = [chance.choices(range(letters), k=chance.choice([1, 2, 3, 7, 60])) for _ in range(6)]
+    return [word for _ in range(30) for word in chance.choice(blocks) * chance.randint(1, 4)]
 
 
 def kept_words(texts, window):
@@ -38,15 +51,53 @@ def test_the_job_cuts_what_sql_cuts(spark, corpus_dir):
 @settings(max_examples=150, deadline=None)
 @given(st.integers(), st.integers(1, 5), st.sampled_from([1, 2, 3, 8, 20, 35, 50]))
 def test_equal_windows_have_one_anchor_and_never_share_a_stretch(seed, letters, window):
-    chance = random.Random(seed)
-    blocks = [chance.choices(range(letters), k=chance.choice([1, 2, 3, 7, 60])) for _ in range(6)]
-    words = [word for _ in range(30) for word in chance.choice(blocks) * chance.randint(1, 4)]
+    words = repetitive_words(seed, letters)
     anchors, begins = anchors_of(words, window)
     passages = [tuple(words[start : start + window]) for start in range(len(anchors))]
     assert len(set(zip(passages, anchors))) == len(set(passages))
     assert len(set(zip(passages, np.cumsum(begins)))) == len(passages)
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.integers(), st.sampled_from([1, 2, 3, 5, 500]), st.sampled_from([1, 2, 8, 35, 69]))
+def test_spans_share_a_top_symbol_exactly_if_they_are_equal(seed, letters, length):
+    words = repetitive_words(seed, letters)
+    starts = np.arange(len(words) - length + 1)
+    symbols = list(zip(*recompression.Parse(hashed(words)).top_symbols(starts, starts + length)))
+    spans = [tuple(words[start : start + length]) for start in starts]
+    assert len(set(zip(spans, symbols))) == len(set(spans)) == len(set(symbols))
+
+
+def test_a_long_span_is_spelled_by_few_symbols():
+    parse = recompression.Parse(hashed(random.Random(0).choices(range(500), k=3000)))
+    assert len(list(parse.spell(np.array([500]), np.array([2500])))) < 200
+
+
+def test_texts_that_every_rolling_hash_confuses_are_told_apart(spark):
+    # The Thue-Morse sequence and its complement collide modulo 2 ** 64 under any odd base.
+    bits, frame = [number.bit_count() % 2 for number in range(2048)], list(range(2, 300))
+    twins = [[*frame, *(bit ^ flip for bit in bits), *frame] for flip in (0, 1)]
+    window = len(twins[0])
+    assert gram_hashes(hashed(twins[0]), window) == gram_hashes(hashed(twins[1]), window)
+    texts = [" ".join(map(str, words)) for words in (*twins, twins[0])]
+    cut = remove_repeated_passages(documents(spark, texts), window=window)
+    assert_rows(cut.select("doc_id", "n_removed"), [(0, window), (1, 0), (2, window)])
+
+
+def test_crowds_without_ids_stay_spread_over_their_tasks(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWD_WORDS", 100)
+    texts = ["a b c d e", "a b", None] * 80 + ["x b c d y", "p q r s", "p q r s", "u v w"]
+    text = F.get(F.array(*map(F.lit, texts)), F.col("id").cast("int")).alias("text")
+    docs = spark.range(len(texts), numPartitions=4).select(text)
+    docs = with_clashes(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    cut = remove_repeated_passages(docs, window=3)
+    assert cut.columns[: len(docs.columns)] == docs.columns
+    found = cut.select("text", "kept_text", F.spark_partition_id()).collect()
+    expected = zip(texts, map(" ".join, kept_words(texts, 3)))
+    assert Counter(row[:2] for row in found) == Counter(expected)
+    assert max(Counter(found).values()) <= 21
+
+
 def test_anchors_are_sparse_and_do_not_depend_on_slabs(monkeypatch):
     words = random.Random(0).choices(range(500), k=20_000)
     anchors, begins = anchors_of(words, 35)
