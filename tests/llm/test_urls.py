@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from clickrank.llm import jobs
-from clickrank.llm.urls import Rule, UrlClassifier, apply_rules, judge_urls
+from clickrank.llm.urls import Rule, UrlClassifier, _calibrate, apply_rules, judge_urls
 from clickrank.plans.frames import small_table
 from tests.helpers import assert_rows, records, rows
 from tests.llm.corpora import prose, with_clashes
@@ -152,3 +152,21 @@ def test_grams_beyond_the_broadcast_count_like_all_others(spark, without_broadca
     scored = UrlClassifier.fit(examples, model_grams=50).score(pages)
     assert scored.columns == [*pages.columns, "log_ratio", "block_chance"]
     assert_rows(scored.select("url", "log_ratio"), [(url, ratio(url or "")) for url in urls])
+
+
+def test_no_curve_of_a_fine_grid_fits_better_than_the_calibrated_one(spark):
+    random = np.random.default_rng(0)
+    ratios = random.normal(size=200).round(1)
+    blocked = random.random(200) < 1 / (1 + np.exp(0.5 - 2 * ratios))
+    given = zip(ratios.tolist(), np.where(blocked, "block", "allow").tolist())
+    curve = _calibrate(small_table(spark, given, "log_ratio double, verdict string"))
+
+    def cost(candidate):
+        slope, intercept = candidate
+        logits = slope * ratios + intercept
+        pull = ((slope - 1) ** 2 + intercept**2) / 2
+        return (np.logaddexp(0, logits) - blocked * logits).sum() + pull
+
+    best = min(product(np.arange(0, 4, 0.02), np.arange(-2, 2, 0.02)), key=cost)
+    assert cost(curve) <= cost(best)
+    assert curve == pytest.approx(best, abs=0.02)
