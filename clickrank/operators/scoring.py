@@ -30,14 +30,15 @@ def score_lines(log: DataFrame, scorers: Mapping[str, Scorer], *keep: str) -> Da
     """
     kept = list(dict.fromkeys(("line_no", *keep, "impressions")))
     inputs = (column for scorer in scorers.values() for column in scorer.inputs)
-    lists = [name for name in LIST_FIELDS if name in log.columns]
-    lines = (
-        normalize_lists(spread(log, "line_no"), lists)
-        .withColumn("item_ids", F.transform("impressions", item_of))
-        .select(*dict.fromkeys((*kept, *inputs, "item_ids")))
-    )
+    lines = spread(log, "line_no").select(*dict.fromkeys((*kept, *inputs)))
+    lists = [name for name in LIST_FIELDS if name in lines.columns]
+
+    def parse(rows: DataFrame) -> DataFrame:
+        item_ids = F.transform("impressions", item_of)
+        return normalize_lists(rows, lists).withColumn("item_ids", item_ids)
+
     steps = [scorer.step(name) for name, scorer in scorers.items()]
-    return apply_steps(lines, steps, kept, key="line_no")
+    return apply_steps(lines, steps, kept, key="line_no", parse=parse)
 
 
 def score_shown(
