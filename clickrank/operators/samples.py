@@ -6,6 +6,7 @@ and each article's tokens once. :meth:`Samples.dense` joins them into the full f
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions import arrays
 from clickrank.operators.catalogue import ARTICLE_KEY, article_numbers, article_words, encode_words
-from clickrank.operators.impressions import LINE_KEY, Shown, id_list, mentions
+from clickrank.operators.impressions import LINE_KEY, Shown, id_list, mentions, normalize_lists
 from clickrank.plans.frames import spread
 from clickrank.plans.lookup import Lookup, probe_of
 from clickrank.shape import SampleShape
@@ -141,15 +142,7 @@ def resolve_histories(
     """
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', got {keep!r}")
-    fields = [name for name in catalogue.table.columns if name not in ARTICLE_KEY]
-    history = F.posexplode_outer(id_list(log, "history")).alias("place", "id")
-    found = arrays.collect_in_order("place", "id", *fields, where=F.isnotnull(fields[0]))
-    lines = (
-        catalogue.join(_by_line(log, catalogue).select(*LINE_KEY, history))
-        .groupBy(*LINE_KEY)
-        .agg(found.alias("known"), F.count("id").alias("ids"))
-    )
-    known = F.col("known")
+    lines, known = _known_clicks(log, catalogue), F.col("known")
     kept = F.slice(known, 1, slots) if keep == "first" else arrays.last(known, slots)
     return lines.select(
         *LINE_KEY,
@@ -159,6 +152,29 @@ def resolve_histories(
     )
 
 
+def _known_clicks(log: DataFrame, catalogue: Lookup) -> DataFrame:
+    """Each line's number of history ``ids``, and in order those that are ``known``."""
+    fields = [name for name in catalogue.table.columns if name not in ARTICLE_KEY]
+    if catalogue.is_broadcast:
+        history = F.posexplode_outer(id_list(log, "history")).alias("place", "id")
+        found = arrays.collect_in_order("place", "id", *fields, where=F.isnotnull(fields[0]))
+        return (
+            catalogue.join(_by_line(log, catalogue).select(*LINE_KEY, history))
+            .groupBy(*LINE_KEY)
+            .agg(found.alias("known"), F.count("id").alias("ids"))
+        )
+
+    def click(article: Column, place: Column) -> Column:
+        own = (article[name].alias(name) for name in fields)
+        entry = F.struct(place.alias("place"), F.get("history", place).alias("id"), *own)
+        return F.when(article[fields[0]].isNotNull(), entry)
+
+    keep, parse = (*LINE_KEY, "history"), partial(normalize_lists, names=["history"])
+    lines = catalogue.gather(log.select(*keep), "line_no", F.col("history"), keep, parse)
+    known = F.array_compact(F.transform("found", click))
+    return lines.select(*LINE_KEY, known.alias("known"), F.size("history").alias("ids"))
+
+
 def _by_line(log: DataFrame, catalogue: Lookup) -> DataFrame:
     """Before a broadcast join, shuffle the compact lines, so that the joined rows never are."""
     return spread(log.repartition("line_no"), "line_no") if catalogue.is_broadcast else log
