@@ -5,6 +5,7 @@ from clickrank.operators.catalogue import ARTICLE_KEY
 from clickrank.plans import lookup
 from clickrank.plans.frames import small_table
 from clickrank.plans.lookup import Lookup
+from clickrank.shape import SampleShape
 from tests.helpers import assert_rows, plan_of
 
 
@@ -25,3 +26,23 @@ def test_histories_stay_whole_in_a_large_catalogue(spark, without_broadcasts, mo
             (4, [], [], 1, 0),
         ],
     )
+
+
+def test_dense_samples_get_their_titles_without_regrouping(spark, without_broadcasts):
+    lines = [(1, "train", [8, 7], [(0, 7, 1), (2, 8, 0)]), (2, "train", [], [(1, 7, 0)])]
+    articles = [("N7", "train", 7, [4, 5]), ("N8", "train", 8, [])]
+    dense = samples.Samples(
+        small_table(spark, lines, samples.SAMPLE_LINES),
+        small_table(spark, articles, samples.ARTICLE_TOKENS),
+        SampleShape(3, 2),
+    ).dense()
+    title, empty = [4, 5, 0], [0, 0, 0]
+    assert "collect_list" not in plan_of(dense)
+    assert_rows(
+        dense,
+        [
+            (1, 0, "train", 1, title, [empty, title]),
+            (1, 2, "train", 0, empty, [empty, title]),
+            (2, 1, "train", 0, title, [empty, empty]),
+        ],
+    )
