@@ -1,5 +1,7 @@
 """Taking later deliveries into stored tables. Each job may be repeated with the same delivery."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +111,23 @@ def refresh_training_set(
         .when(F.col("before") == F.col("fingerprint"), "unchanged")
         .otherwise("changed")
     )
-    compared = current.digests(fingerprints=True).join(places, "line_no")
-    return compared.join(first, ["line_no", "pos"], "left").select(
+    lines = _with_places_and_fingerprints(current.lines, places, first)
+    beside = ("log_place", "before")
+    compared = replace(current, lines=lines).digests(fingerprints=True, beside=beside)
+    return compared.select(
         "log_place", "pos", "label", "cand", "hist_len", "hist_sum", change.alias("change")
     )
+
+
+def _with_places_and_fingerprints(
+    lines: DataFrame, places: DataFrame, first: DataFrame
+) -> DataFrame:
+    """Lines with each sample's ``log_place`` and ``before``, joined while they have no titles."""
+    by_pos = F.map_from_entries(F.collect_list(F.struct("pos", "before"))).alias("before")
+    wanted = F.map_from_arrays("samples.pos", "samples.pos")
+    # The zipped map starts with the keys of the first, in their order.
+    aligned = F.map_values(F.map_zip_with(wanted, "before", lambda pos, _, before: before))
+    joined = lines.join(places, "line_no")
+    return joined.join(first.groupBy("line_no").agg(by_pos), "line_no", "left").withColumns(
+        {"log_place": F.array_repeat("log_place", F.size("samples")), "before": aligned}
+    )

@@ -5,6 +5,7 @@ samples are built, stored and shuffled as two tables: log lines that refer to ar
 and each article's tokens once. :meth:`Samples.dense` joins them into the full form.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,17 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions import arrays
+from clickrank.functions.elements import item_of, label_of
 from clickrank.operators.catalogue import ARTICLE_KEY, article_numbers, article_words, encode_words
 from clickrank.operators.impressions import LINE_KEY, Shown, id_list, mentions, normalize_lists
 from clickrank.plans.frames import spread
 from clickrank.plans.lookup import Lookup, probe_of
 from clickrank.shape import SampleShape
+from clickrank.sources.schemas import LIST_FIELDS
 
 SAMPLE_LINES = (
     "line_no bigint, split string, history array<bigint>, "
     "samples array<struct<pos: int, article: bigint, label: int>>"
 )
 ARTICLE_TOKENS = "id string, split string, article bigint, tokens array<int>"
+# A task sorts a row for every article that its lines mention. So many lines need not spill.
+LINES_PER_TASK = 2**14
 
 
 @dataclass(frozen=True)
@@ -99,7 +104,7 @@ def _joined_titles(
     """Each line's ``clicks`` and articles ``shown``, by one join with broadcast titles."""
     both = F.posexplode(F.concat("history", "samples.article")).alias("place", "article")
     nth = F.col("place") - F.size("history")
-    mentioned = _by_line(lines, titles).select("*", both)
+    mentioned = _by_line(lines).select("*", both)
     mentioned = mentioned.select(
         *LINE_KEY,
         "article",
@@ -145,17 +150,38 @@ def sample_lines(
     log: DataFrame, index: Lookup, slots: int, shown: Shown = Shown.LABELLED
 ) -> DataFrame:
     """The :data:`SAMPLE_LINES` of a log. Articles that the ``index`` lacks are left out."""
+    if not index.is_broadcast:
+        return _gathered_lines(log, index, slots, shown)
     in_history = F.col("in_history")
     history = arrays.collect_in_order("pos", "article", where=in_history)["article"]
     samples = arrays.collect_in_order("pos", "article", "label", where=~in_history)
     return (
-        index.join(mentions(_by_line(log, index), shown), "inner")
+        index.join(mentions(_by_line(log), shown), "inner")
         .groupBy(*LINE_KEY)
         .agg(F.slice(history, 1, slots).alias("history"), samples.alias("samples"))
         .where(F.size("samples") > 0)
     )
 
 
+def _gathered_lines(log: DataFrame, index: Lookup, slots: int, shown: Shown) -> DataFrame:
+    """:func:`sample_lines` for a large catalogue."""
+    keep, clicks = (*LINE_KEY, *LIST_FIELDS), F.size("history")
+
+    def sample(element: Column, pos: Column) -> Column:
+        article = F.get("found", clicks + pos)["article"]
+        fields = (pos.alias("pos"), article.alias("article"), label_of(element).alias("label"))
+        return F.when(shown.takes(element) & article.isNotNull(), F.struct(*fields))
+
+    listed = F.concat("history", F.transform("impressions", item_of))
+    history = F.slice(F.array_compact(F.slice("found.article", 1, clicks)), 1, slots)
+    samples = F.array_compact(F.transform("impressions", sample))
+    return (
+        index.gather(log.select(*keep), "line_no", listed, keep, normalize_lists)
+        .select(*LINE_KEY, history.alias("history"), samples.alias("samples"))
+        .where(F.size("samples") > 0)
+    )
+
+
 def count_samples(lines: DataFrame) -> int:
     """The number of samples in lines that each have an array of ``samples``."""
     [(samples,)] = lines.agg(F.sum(F.array_size("samples.label"))).collect()
@@ -189,7 +215,7 @@ def _known_clicks(log: DataFrame, catalogue: Lookup) -> DataFrame:
         history = F.posexplode_outer(id_list(log, "history")).alias("place", "id")
         found = arrays.collect_in_order("place", "id", *fields, where=F.isnotnull(fields[0]))
         return (
-            catalogue.join(_by_line(log, catalogue).select(*LINE_KEY, history))
+            catalogue.join(_by_line(log).select(*LINE_KEY, history))
             .groupBy(*LINE_KEY)
             .agg(found.alias("known"), F.count("id").alias("ids"))
         )
@@ -205,6 +231,12 @@ def _known_clicks(log: DataFrame, catalogue: Lookup) -> DataFrame:
     return lines.select(*LINE_KEY, known.alias("known"), F.size("history").alias("ids"))
 
 
-def _by_line(log: DataFrame, catalogue: Lookup) -> DataFrame:
-    """Before a broadcast join, shuffle the compact lines, so that the joined rows never are."""
-    return spread(log.repartition("line_no"), "line_no") if catalogue.is_broadcast else log
+def _by_line(log: DataFrame) -> DataFrame:
+    """Before a broadcast join, shuffle the compact lines, so that the joined rows never are.
+
+    Spark would size the tasks by the compact lines, which the join makes many times larger.
+    """
+    tasks = math.ceil(log.count() / LINES_PER_TASK)
+    if tasks <= 1:
+        return spread(log.repartition("line_no"), "line_no")
+    return log.repartition(max(tasks, log.sparkSession.sparkContext.defaultParallelism), "line_no")

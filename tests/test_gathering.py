@@ -1,5 +1,7 @@
 """Lists of ids are resolved in a large catalogue without a shuffled row for each id."""
 
+from pyspark.sql import functions as F
+
 from clickrank.operators import samples
 from clickrank.operators.catalogue import ARTICLE_KEY
 from clickrank.plans import lookup
@@ -46,3 +48,14 @@ def test_dense_samples_get_their_titles_without_regrouping(spark, without_broadc
             (2, 1, "train", 0, title, [empty, empty]),
         ],
     )
+
+
+def test_a_longer_log_is_regrouped_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(samples, "LINES_PER_TASK", 50)
+    news = small_table(spark, [(1, "train", "N1")], "line_no bigint, split string, id string")
+    log = spark.range(2000).selectExpr(
+        "id AS line_no", "'train' AS split", "'N1 N2' AS history", "'N1-1' AS impressions"
+    )
+    lines = samples.sample_lines(log, samples.article_index(news), 50)
+    sizes = [size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 100
