@@ -1,11 +1,15 @@
 """A user's vector is sent to about one block, unless the user has rows enough for several."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank.models import registry
 from clickrank.operators.embeddings import cosine_scores
+from clickrank.operators.scoring import score_lines
+from clickrank.sources.dataset import Dataset
 from tests.helpers import rows
 
 
@@ -31,3 +35,9 @@ def assert_users_stay_together(scored):
 
 def test_pairs_are_dealt_by_user(pairs, id_vectors):
     assert_users_stay_together(cosine_scores(pairs, id_vectors))
+
+
+def test_log_lines_are_dealt_by_user(spark, awkward_dir, pairs, id_vectors):
+    model = replace(registry.load(Dataset(spark, awkward_dir), "two_tower"), id_vectors=id_vectors)
+    log = pairs.withColumnRenamed("item_id", "impressions")
+    assert_users_stay_together(score_lines(log, {"score": model.scorer()}, "user_id"))
