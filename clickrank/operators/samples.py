@@ -175,9 +175,11 @@ def _gathered_lines(log: DataFrame, index: Lookup, slots: int, shown: Shown) ->
     listed = F.concat("history", F.transform("impressions", item_of))
     history = F.slice(F.array_compact(F.slice("found.article", 1, clicks)), 1, slots)
     samples = F.array_compact(F.transform("impressions", sample))
+    # In one select, the lambda's "history" would mean the new column of that name.
     return (
         index.gather(log.select(*keep), "line_no", listed, keep, normalize_lists)
-        .select(*LINE_KEY, history.alias("history"), samples.alias("samples"))
+        .withColumn("samples", samples)
+        .select(*LINE_KEY, history.alias("history"), "samples")
         .where(F.size("samples") > 0)
     )
 
