@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.jobs import scoring, vectors
+from clickrank.jobs import evaluation, scoring, vectors
 from clickrank.plans import blocks, vector_table
 from clickrank.plans.sizes import BROADCAST_SETTING
 from clickrank.plans.vector_table import VectorTable
@@ -15,6 +15,8 @@ from tests.helpers import assert_rows, plan_of, rows, settings
 
 # Room for the word vectors, but not for a vector per line of the long catalogue.
 WORDS_ONLY = {BROADCAST_SETTING: 10_000_000}
+# Room for the word vectors and the tokens of the longer catalogue, but not for its vectors.
+WORDS_AND_TOKENS = {BROADCAST_SETTING: 16_000_000}
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +32,18 @@ def long_catalogue_dir(spark, awkward_dir, tmp_path_factory):
     return copy.root
 
 
+@pytest.fixture(scope="module")
+def longer_catalogue_dir(spark, long_catalogue_dir, tmp_path_factory):
+    """The long catalogue with another 40,000 such lines."""
+    data = Dataset(spark, long_catalogue_dir)
+    copy = Dataset(spark, tmp_path_factory.mktemp("longer"))
+    for name in ("behaviors", "model_words", "model_weights"):
+        copy.write(name, data.table(name))
+    more = spark.range(40_000).selectExpr("id + 2000000 AS line_no", "'dev' AS split", "'x' AS id")
+    copy.write("news", data.table("news").unionByName(more, allowMissingColumns=True))
+    return copy.root
+
+
 def look_up(spark, facts, near=None):
     """Each row's key, value, task and number of vectors at hand; and how many vectors were sent."""
     sent = spark.sparkContext.accumulator(0)
@@ -77,3 +91,12 @@ def test_a_large_catalogue_is_shuffled_as_tokens(
         assert re.search("ReadSchema: .*tokens:array<int>", plan_of(found))
         assert "ExistingRDD" not in plan_of(found)
         assert_rows(found, expected, tolerance=1e-12)
+
+
+@pytest.mark.parametrize("job", [evaluation.ranking_metrics, vectors.encode_histories])
+def test_tokens_that_fit_beside_the_words_are_not_shuffled(spark, longer_catalogue_dir, job):
+    expected = rows(job(spark, longer_catalogue_dir))
+    with settings(spark, WORDS_AND_TOKENS):
+        found = job(spark, longer_catalogue_dir)
+        assert "_block" in plan_of(found) and "tokens" not in plan_of(found)
+        assert_rows(found, expected, tolerance=1e-12)
