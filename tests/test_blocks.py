@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.jobs import evaluation, scoring, vectors
+from clickrank.jobs import evaluation, scoring, training, vectors
 from clickrank.plans import blocks, vector_table
 from clickrank.plans.sizes import BROADCAST_SETTING
 from clickrank.plans.vector_table import VectorTable
@@ -33,12 +33,13 @@ def long_catalogue_dir(spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def longer_catalogue_dir(spark, long_catalogue_dir, tmp_path_factory):
+def longer_catalogue_dir(spark, awkward_dir, long_catalogue_dir, tmp_path_factory):
     """The long catalogue with another 40,000 such lines."""
     data = Dataset(spark, long_catalogue_dir)
     copy = Dataset(spark, tmp_path_factory.mktemp("longer"))
     for name in ("behaviors", "model_words", "model_weights"):
         copy.write(name, data.table(name))
+    copy.write("id_vectors", Dataset(spark, awkward_dir).table("id_vectors"))
     more = spark.range(40_000).selectExpr("id + 2000000 AS line_no", "'dev' AS split", "'x' AS id")
     copy.write("news", data.table("news").unionByName(more, allowMissingColumns=True))
     return copy.root
@@ -100,3 +101,23 @@ def test_tokens_that_fit_beside_the_words_are_not_shuffled(spark, longer_catalog
         found = job(spark, longer_catalogue_dir)
         assert "_block" in plan_of(found) and "tokens" not in plan_of(found)
         assert_rows(found, expected, tolerance=1e-12)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        evaluation.evaluate_models,
+        evaluation.quantized_score_drift,
+        evaluation.calibrate_scores,
+        scoring.predict_clicks,
+        scoring.recommend_articles,
+        training.attention_gradient,
+    ],
+)
+def test_broadcast_tokens_give_the_same_results_without_a_join(
+    spark, longer_catalogue_dir, monkeypatch, job
+):
+    expected = rows(job(spark, longer_catalogue_dir))
+    monkeypatch.setattr(blocks, "_supplied", lambda *_: pytest.fail("a table was joined"))
+    with settings(spark, WORDS_AND_TOKENS):
+        assert_rows(job(spark, longer_catalogue_dir), expected)
