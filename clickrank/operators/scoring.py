@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from clickrank.functions.elements import item_of
 from clickrank.functions.scores import grade
 from clickrank.operators.impressions import Shown, item_fields, normalize_lists
-from clickrank.plans.frames import spread
 from clickrank.plans.vector_table import Step, apply_steps
 from clickrank.sources.schemas import LIST_FIELDS
 
@@ -30,7 +29,7 @@ def score_lines(log: DataFrame, scorers: Mapping[str, Scorer], *keep: str) -> Da
     """
     kept = list(dict.fromkeys(("line_no", *keep, "impressions")))
     inputs = (column for scorer in scorers.values() for column in scorer.inputs)
-    lines = spread(log, "line_no").select(*dict.fromkeys((*kept, *inputs)))
+    lines = log.select(*dict.fromkeys((*kept, *inputs)))
     lists = [name for name in LIST_FIELDS if name in lines.columns]
 
     def parse(rows: DataFrame) -> DataFrame:
