@@ -14,7 +14,7 @@ from clickrank.operators.calibration import fit_calibration
 from clickrank.operators.catalogue import latest_articles
 from clickrank.operators.impressions import Shown, shown_items
 from clickrank.operators.scoring import Scorer, ranking, score_lines, score_shown
-from clickrank.plans.frames import small_table, together, union
+from clickrank.plans.frames import Once, small_table, together, union
 from clickrank.plans.lineage import output_folder, pin
 from clickrank.plans.lookup import Lookup, probe_of
 from clickrank.sources.dataset import Dataset
@@ -208,9 +208,10 @@ def _scorers(
     data: Dataset, split: str, loaders: Mapping[str, Callable[[], registry.Model]]
 ) -> dict[str, Scorer]:
     """Load several models and get them ready for a split, side by side."""
+    shared = Once()
 
     def prepare(name: str) -> Scorer:
-        return loaders[name]().scorer(data.news(split))
+        return loaders[name]().scorer(data.news(split), shared)
 
     return dict(zip(loaders, together(data.spark, *(partial(prepare, name) for name in loaders))))
 
