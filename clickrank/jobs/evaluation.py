@@ -182,18 +182,19 @@ def calibrate_scores(
     data = Dataset(spark, data_dir)
     source = registry.open_models(data, registry_dir)
     root = output_folder(spark, output_dir or registry_dir, "calibration")
+    chosen = {f"model_{no}": key for no, key in enumerate(source.matching(AttentionModel.kind))}
+    scorers = _scorers(data, split, {n: partial(source.load, *key) for n, key in chosen.items()})
+    scored = pin(_samples(data, split, scorers).select("label", *chosen)) if chosen else None
 
-    def calibrate(name: str, version: int) -> tuple:
-        scorer = source.load(name, version).scorer(data.news(split))
-        scored = _samples(data, split, {"score": scorer})
-        fitted = fit_calibration(pin(scored.select("score", "label").dropna()))
+    def calibrate(column: str) -> tuple:
+        name, version = chosen[column]
+        fitted = fit_calibration(scored.select(F.col(column).alias("score"), "label").dropna())
         registry.ModelRegistry(spark, root).attach(name, version, "calibration", fitted._asdict())
         return (version, *fitted)
 
-    versions = source.matching(AttentionModel.kind)
     return small_table(
         spark,
-        together(spark, *(partial(calibrate, *key) for key in versions)),
+        together(spark, *(partial(calibrate, column) for column in chosen)),
         "model_version int, samples bigint, slope double, intercept double, "
         "loss_before double, loss_after double",
     )
