@@ -8,7 +8,7 @@ from clickrank.plans import blocks, lookup, vector_table
 from clickrank.plans.lookup import Lookup
 from clickrank.plans.sizes import BROADCAST_SETTING
 from clickrank.plans.vector_table import VectorTable
-from tests.helpers import rows, settings
+from tests.helpers import plan_of, rows, settings
 
 LIMIT = 8000
 # Each of 2,000 keys once, and then the first 50 over and over.
@@ -61,3 +61,9 @@ def test_gathering_finds_popular_rare_and_unknown_keys(spark, supplied):
         (no, [[key, 1] if key < 1990 else None, None]) for no, key in enumerate(KEYS)
     ]
     assert len(supplied[0][1].value) > 0
+
+
+def test_broadcast_rows_leave_both_sides_before_the_join(spark, supplied):
+    look_up(spark, KEYS)
+    [(copies, _)] = supplied
+    assert plan_of(copies).count("Join type: LeftAnti") == 2
